@@ -1,0 +1,80 @@
+"""A table keyed by `id` into which changes are merged, the newest change of each id winning.
+
+Beside its own columns, a ledger stores the `changed_at` and `update_id` of the change that made each
+row, and keeps a row with `is_live` false for a removed id. A late or replayed change is then simply
+not newer than what is stored, so the outcome doesn't depend on arrival order or batch borders.
+Rows are partitioned by a hash of the id, and a merge reads and rewrites only the buckets it touches.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from rentlake.storage.lakehouse import Lakehouse, Table
+from rentlake.storage.scratch import materialize
+
+VERSION = ["changed_at", "update_id"]
+
+_ROWS_PER_BUCKET = 2_000_000
+_FEWEST_BUCKETS, _MOST_BUCKETS = 4, 4096
+
+
+class Ledger:
+    """The ledger stored as the table `<layer>.<name>`."""
+
+    def __init__(self, lake: Lakehouse, layer: str, name: str):
+        self.lake = lake
+        self.table = Table(layer, name, partition_by="bucket")
+
+    def exists(self) -> bool:
+        """Whether the ledger has been started."""
+        return self.lake.current(self.table) is not None
+
+    def start(self, rows: DataFrame, expected_rows: int) -> None:
+        """Write the starting rows, which any change outranks. Their ids may repeat."""
+        buckets = min(max(math.ceil(expected_rows / _ROWS_PER_BUCKET), _FEWEST_BUCKETS), _MOST_BUCKETS)
+        bookkeeping = {
+            "changed_at": F.lit(None).cast("timestamp_ntz"),
+            "update_id": F.lit(None).cast("bigint"),
+            "is_live": F.lit(True),
+            "bucket": _bucket(buckets),
+        }
+        self.lake.publish(self.table, _by_bucket(rows.withColumns(bookkeeping)), buckets=buckets)
+
+    def merge(self, changes: DataFrame) -> None:
+        """Apply changes that have the ledger's own columns, the `VERSION` columns and `is_live`."""
+        newest_first = Window.partitionBy("id").orderBy(*map(F.desc, VERSION))
+        newest = materialize(
+            changes.withColumn("place", F.row_number().over(newest_first))
+            .where(F.col("place") == 1)
+            .drop("place")
+            .withColumn("bucket", _bucket(self.lake.notes(self.table)["buckets"]))
+        )
+        touched = newest.agg(F.collect_set("bucket")).first()[0]
+        if not touched:
+            return
+
+        old, new = self.lake.read(self.table).where(F.col("bucket").isin(touched)).alias("old"), newest.alias("new")
+        old_version, new_version = (F.struct(*(f"{side}.{name}" for name in VERSION)) for side in ("old", "new"))
+        same_id, changed_before = F.col("old.id") == F.col("new.id"), F.col("old.update_id").isNotNull()
+        kept = old.join(new, same_id & (~changed_before | (new_version > old_version)), "left_anti")
+        added = new.join(old.where(changed_before), same_id & (new_version <= old_version), "left_anti")
+        self.lake.replace_partitions(self.table, _by_bucket(kept.unionByName(added)))
+
+    def entries(self) -> DataFrame:
+        """All stored rows with their version and `is_live`."""
+        return self.lake.read(self.table).drop("bucket")
+
+    def live_rows(self) -> DataFrame:
+        """The current rows, in the ledger's own columns."""
+        return self.entries().where("is_live").drop(*VERSION, "is_live")
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
+
+
+def _by_bucket(rows: DataFrame) -> DataFrame:
+    """Rebalancing gives a small bucket one file and spreads a large one over many tasks."""
+    return rows.hint("rebalance", "bucket")

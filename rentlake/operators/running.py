@@ -1,0 +1,41 @@
+"""Running sums and maxima that don't put a whole key into one task."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+
+def with_preceding(
+    rows: DataFrame,
+    name: str,
+    combine: Callable[[str], Column],
+    value: Column,
+    *,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    bucket: Column,
+) -> DataFrame:
+    """Add `name`: `combine` (`F.sum`, `F.max` or `F.min`) of `value` over the key's earlier rows.
+
+    A key's first row gets null. `bucket` cuts the order into stretches, such as the day of a time,
+    and must never fall along it. Each stretch is a window of its own, opened by one extra row that
+    carries the total of all stretches before it, so a hot key is spread over its buckets.
+    """
+
+    def over_earlier(window: WindowSpec) -> Column:
+        return combine("_value").over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    tagged = rows.withColumns({"_bucket": bucket, "_value": value, "_is_row": F.lit(True)})
+    openers = (
+        tagged.groupBy(*keys, "_bucket")
+        .agg(combine("_value").alias("_value"))
+        .withColumns({"_value": over_earlier(Window.partitionBy(*keys).orderBy("_bucket")), "_is_row": F.lit(False)})
+        .where(F.col("_value").isNotNull())
+    )
+    return (
+        tagged.unionByName(openers, allowMissingColumns=True)
+        .withColumn(name, over_earlier(Window.partitionBy(*keys, "_bucket").orderBy("_is_row", *order)))
+        .where("_is_row")
+        .drop("_bucket", "_value", "_is_row")
+    )

@@ -1,0 +1,3 @@
+-- Patterns whose first group is the part of a plain decimal that a conversion keeps.
+SELECT '^[\s\v]*([+-]?[0-9]+)(\.[0-9]+)?[\s\v]*$' AS whole,
+       '^[\s\v]*([+-]?[0-9]+(\.[0-9]+)?)[\s\v]*$' AS fractional

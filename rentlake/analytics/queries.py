@@ -7,10 +7,10 @@ the raw rows are cleaned only once.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlake.analytics import rankings, resales, sketches, supply, valuation, weather, yields
-from rentlake.plans import gold
-from rentlake.plans.inputs import clean_listings, clean_sales, clean_weather, market, opportunities
-from rentlake.storage.scratch import materialize
+from rentlake.analytics import rankings, resales, robust_yields, sketches, supply, valuation, weather, yields
+from rentlake.plans import gold, inputs
+from rentlake.plans.inputs import clean_listings, clean_sales, clean_weather, listings_and_sales
+from rentlake.storage.scratch import materialize, materialize_all
 
 _SALE = ["borough_name", "neighborhood", "address", "sale_date", "sale_price"]
 
@@ -23,81 +23,80 @@ def avg_price_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def property_types_in_high_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rentals by building class in the high-demand neighbourhoods, to recommend property types."""
-    listings, sales = market(spark, data_dir)
-    return rankings.property_types_in_demand(materialize(gold.neighborhood_stats(listings)), sales)
+    by_class = gold.property_stats(clean_sales(spark, data_dir), "building_class_category")
+    return rankings.property_types_in_demand(*materialize_all(inputs.neighborhood_stats(spark, data_dir), by_class))
 
 
 def peak_and_off_season_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order the months by rental count and mark the three quietest as off-season."""
-    listings, sales = market(spark, data_dir)
-    trends = gold.seasonal_trends(gold.neighborhood_stats(listings), sales, clean_weather(spark, data_dir))
-    return rankings.months_by_demand(trends)
+    offered, sales = inputs.neighborhood_stats(spark, data_dir), clean_sales(spark, data_dir)
+    return rankings.months_by_demand(gold.seasonal_trends(offered, sales, clean_weather(spark, data_dir)))
 
 
 def best_areas_by_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the ten areas with the highest rental yield, for buying property."""
-    return rankings.best_by_yield(opportunities(*market(spark, data_dir)))
+    return rankings.best_by_yield(inputs.opportunities(spark, data_dir))
 
 
 def best_areas_by_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the ten areas with the highest occupancy, for letting short stays."""
-    return rankings.best_by_occupancy(opportunities(*market(spark, data_dir)))
+    return rankings.best_by_occupancy(inputs.opportunities(spark, data_dir))
 
 
 def best_areas_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the ten areas with the best combined investment score."""
-    return rankings.best_overall(opportunities(*market(spark, data_dir)))
+    return rankings.best_overall(inputs.opportunities(spark, data_dir))
 
 
 def property_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every sold property and rank it within its neighbourhood."""
-    listings, sales = market(spark, data_dir)
-    sales = materialize(sales.select(*_SALE))
-    return rankings.ranked_properties(sales, materialize(opportunities(listings, sales)))
+    sales = clean_sales(spark, data_dir).select(*_SALE)
+    offered, sales = materialize_all(inputs.neighborhood_stats(spark, data_dir), sales)
+    opportunities = materialize(gold.investment_opportunities(offered, gold.property_stats(sales)))
+    return rankings.ranked_properties(sales, opportunities)
 
 
 def listing_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every area its own three best listings, keeping namesakes in different boroughs apart."""
-    listings, sales = market(spark, data_dir)
-    listings = materialize(listings.select(*gold.TOP_LISTING_SUMMARY, "availability_365"))
-    return rankings.shortlist(listings, materialize(opportunities(listings, sales)))
+    listings = clean_listings(spark, data_dir).select(*gold.TOP_LISTING_SUMMARY, "availability_365")
+    listings, sold = materialize_all(listings, inputs.property_stats(spark, data_dir))
+    opportunities = materialize(gold.investment_opportunities(gold.neighborhood_stats(listings), sold))
+    return rankings.shortlist(listings, opportunities)
 
 
 def yield_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every borough's return and every area's yield as low, moderate, good or high."""
-    listings, sales = market(spark, data_dir)
-    return yields.bands(gold.property_revenue(listings, sales), opportunities(listings, sales))
+    return yields.bands(materialize(inputs.area_totals(spark, data_dir)))
 
 
 def roi_occupancy_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each borough's revenue and return depend on the assumed occupancy."""
-    return yields.occupancy_scenarios(*market(spark, data_dir))
+    return yields.occupancy_scenarios(*listings_and_sales(spark, data_dir))
 
 
 def yield_by_room_and_building_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which class of building to buy and which kind of room to let in each area."""
-    return yields.by_room_and_building_type(*market(spark, data_dir))
+    return yields.by_room_and_building_type(*listings_and_sales(spark, data_dir))
 
 
 def trailing_area_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each area's twelve-month mean sale price, its yearly change and the yield at today's rents."""
-    listings, sales = market(spark, data_dir)
-    return yields.trailing(gold.neighborhood_stats(listings), sales)
+    return yields.trailing(inputs.neighborhood_stats(spark, data_dir), clean_sales(spark, data_dir))
 
 
 def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give listing and sale figures with yield for areas, boroughs and the city in one table."""
-    return yields.rollup(*market(spark, data_dir))
+    return yields.rollup(inputs.area_totals(spark, data_dir))
 
 
 def median_rental_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each area a yield from exact medians, which extreme prices can't distort."""
-    return yields.from_medians(*market(spark, data_dir))
+    return robust_yields.from_medians(_stored_price_counts(spark, data_dir))
 
 
 def yield_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put bootstrap error bars on each area's yield, so that thin markets aren't mistaken for good ones."""
-    return yields.uncertainty(*market(spark, data_dir))
+    return robust_yields.with_error_bars(_stored_price_counts(spark, data_dir))
 
 
 def comparable_sales_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +157,7 @@ def listing_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give quick percentiles of nightly and sale prices per borough."""
-    return sketches.price_percentiles(*market(spark, data_dir))
+    return sketches.price_percentiles(*listings_and_sales(spark, data_dir))
 
 
 def approx_distinct_properties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,3 +168,7 @@ def approx_distinct_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hosts that hold at least half a percent of all listings, with approximate counts."""
     return sketches.top_hosts(clean_listings(spark, data_dir))
+
+
+def _stored_price_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(robust_yields.price_counts(*listings_and_sales(spark, data_dir)))

@@ -28,11 +28,14 @@ def best_overall(opportunities: DataFrame, limit: int = TOP_LIST_LENGTH) -> Data
     return numbered_top(scored, [comparable("investment_score").desc(), *AREA], limit)
 
 
-def property_types_in_demand(supply: DataFrame, sales: DataFrame) -> DataFrame:
-    """Rentals per building class under the names of the high-demand areas, namesakes added in; most first."""
+def property_types_in_demand(supply: DataFrame, sold_by_class: DataFrame) -> DataFrame:
+    """Rentals per building class under the names of the high-demand areas, namesakes added in; most first.
+
+    The inputs are `gold.neighborhood_stats`, and `gold.property_stats` by building class.
+    """
     in_demand = supply.join(gold.high_demand_neighborhoods(supply), "neighbourhood", "left_semi")
     return (
-        gold.with_supply(gold.property_stats(sales, "building_class_category"), in_demand)
+        gold.with_supply(sold_by_class, in_demand)
         .groupBy(F.col("neighborhood").alias("neighbourhood"), "building_class_category")
         .agg(F.sum(F.col("listing_count") * F.col("sales_count")).alias("rental_count"))
         .orderBy(F.desc("rental_count"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlake.functions import places
+from rentlake.functions.arrays import array_mean
 from rentlake.functions.places import AREA, LISTING_SPELLING, is_located, with_listing_area
 from rentlake.operators.components import connected_components
 from rentlake.operators.nearest import nearest_neighbors
@@ -44,13 +45,12 @@ def competitor_prices(listings: DataFrame, competitors: int = 5) -> DataFrame:
     points = listings.where(is_located()).withColumns(
         position | {"kind": F.col("room_type"), "owner": F.col("id"), "value": F.col("price")}
     )
-    price_total = F.aggregate("neighbors.value", F.lit(0.0), lambda total, price: total + price)
     return nearest_neighbors(points, competitors, (north - south) * places.METRES_PER_DEGREE_NORTH).select(
         F.col("owner").alias("id"),
         F.col("kind").alias("room_type"),
         F.col("value").cast("int").alias("price"),
         F.size("neighbors").alias("competitor_count"),
-        F.try_divide(price_total, F.size("neighbors")).alias("competitor_price"),
+        array_mean(F.col("neighbors.value")).alias("competitor_price"),
         F.array_max("neighbors.metres").alias("farthest_metres"),
     )
 

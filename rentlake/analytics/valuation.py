@@ -49,7 +49,7 @@ def price_outliers(sales: DataFrame, spreads: float = 1.5) -> DataFrame:
         (F.col("sale_price") / F.col("gross_square_feet")).alias("price_per_foot"),
     )
     places = {"lower_quartile": lambda count: F.ceil(count / 4), "upper_quartile": lambda count: F.ceil(3 * count / 4)}
-    quartiles = materialize(values_at(priced, AREA, "price_per_foot", places))
+    quartiles = materialize(values_at(priced.groupBy(*AREA, per_foot).count(), AREA, "price_per_foot", places))
     lower, upper = map(F.col, places)
     margin = spreads * (upper - lower)
     side = F.when(per_foot < lower - margin, "low").when(per_foot > upper + margin, "high")

@@ -1,4 +1,4 @@
-"""Rental yield from other angles: by band, scenario, property type, time and level, and how sure it is."""
+"""Rental yield from other angles: by band, scenario, property type, time and level."""
 
 from collections.abc import Sequence
 
@@ -6,29 +6,38 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rentlake.functions.calendar import month_number
-from rentlake.functions.metrics import average_yield, rental_yield, yield_band
-from rentlake.functions.places import AREA, with_listing_area, with_sale_area
-from rentlake.operators.bootstrap import resampled_means
+from rentlake.functions.metrics import (
+    BOROUGH_OCCUPANCY,
+    annual_revenue,
+    average_yield,
+    rental_yield,
+    return_on_investment,
+    to_cents,
+    yield_band,
+)
+from rentlake.functions.places import AREA, with_sale_area
 from rentlake.operators.levels import aggregate_levels
-from rentlake.operators.quantiles import medians
 from rentlake.plans import gold
-from rentlake.storage.scratch import materialize
+from rentlake.plans.market import combined_figures
 
 OCCUPANCY_PERCENTS = (50, 60, 70, 80, 90)
 
-_WHOLE_PARTITION = (Window.unboundedPreceding, Window.unboundedFollowing)
 
-
-def bands(borough_revenue: DataFrame, opportunities: DataFrame) -> DataFrame:
-    """Each borough's return and each area's yield with its band."""
-    boroughs = borough_revenue.select(
-        F.lit("borough").alias("level"),
-        "borough_name",
-        F.lit(None).cast("string").alias("neighbourhood"),
-        F.col("roi").alias("yield_percent"),
+def bands(area_totals: DataFrame) -> DataFrame:
+    """Each borough's return and each area's yield with its band, from `market.area_totals`."""
+    nightly_price, open_nights, property_price = (
+        to_cents(F.col(name)) for name in ("avg_rental_price", "avg_availability", "avg_sale_price")
+    )
+    roi = return_on_investment(annual_revenue(nightly_price, open_nights, BOROUGH_OCCUPANCY), property_price)
+    percent = F.when(F.col("level") == "borough", roi.cast("double")).when(
+        F.col("neighborhood").isNotNull(), average_yield()
+    )
+    return (
+        aggregate_levels(area_totals, {"area": AREA, "borough": ["borough_name"]}, combined_figures())
+        .select("level", "borough_name", F.col("neighborhood").alias("neighbourhood"), percent.alias("yield_percent"))
+        .dropna(subset="yield_percent")
+        .withColumn("yield_band", yield_band(F.col("yield_percent")))
     )
-    areas = opportunities.select(F.lit("area"), "borough_name", "neighborhood", "rental_yield")
-    return boroughs.union(areas).withColumn("yield_band", yield_band(F.col("yield_percent")))
 
 
 def occupancy_scenarios(
@@ -89,93 +98,16 @@ def trailing(supply: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
-def rollup(listings: DataFrame, sales: DataFrame) -> DataFrame:
-    """Counts, mean prices and yield per area, per borough and for the city. Means are over rows at every level."""
-    areas = (
-        _prices(listings, sales)
-        .groupBy(*AREA, "is_listing")
-        .agg(F.count("*").alias("count"), F.sum(F.col("price").cast("double")).alias("total"))
-    )
-    listed, sold = _by_source("count")
-    rents, prices = _by_source("total")
-    figures = {
-        "listing_count": F.zeroifnull(F.sum(listed)),
-        "sales_count": F.zeroifnull(F.sum(sold)),
-        "avg_rental_price": F.sum(rents) / F.sum(listed),
-        "avg_sale_price": F.sum(prices) / F.sum(sold),
-    }
+def rollup(area_totals: DataFrame) -> DataFrame:
+    """Counts, mean prices and yield per area, per borough and for the city, from `market.area_totals`."""
     levels = {"area": AREA, "borough": ["borough_name"], "city": []}
-    return aggregate_levels(areas, levels, [figure.alias(name) for name, figure in figures.items()]).select(
+    return aggregate_levels(area_totals, levels, combined_figures()).select(
         "level",
         "borough_name",
         F.col("neighborhood").alias("neighbourhood"),
-        *figures,
+        "listing_count",
+        "sales_count",
+        "avg_rental_price",
+        "avg_sale_price",
         average_yield().alias("rental_yield"),
     )
-
-
-def from_medians(listings: DataFrame, sales: DataFrame) -> DataFrame:
-    """Each area's yield from exact median prices, beside that from the means."""
-    prices = materialize(_prices(listings, sales).dropna(subset="neighborhood"))
-    median_rent, median_price = map(F.max, _by_source("median"))
-    middle = (
-        medians(prices, [*AREA, "is_listing"], "price")
-        .groupBy(*AREA)
-        .agg(
-            median_rent.alias("median_rental_price"),
-            median_price.alias("median_sale_price"),
-            rental_yield(median_rent, median_price).alias("median_yield"),
-        )
-    )
-    means = _area_yields(prices).select(*AREA, F.col("rental_yield").alias("mean_yield"))
-    return middle.join(means, AREA).withColumnRenamed("neighborhood", "neighbourhood")
-
-
-def uncertainty(listings: DataFrame, sales: DataFrame, resamples: int = 200, seed: int = 0) -> DataFrame:
-    """Each area's yield with a bootstrap standard error and a 90 percent interval.
-
-    Listings and sales are resampled independently. With a single listing or sale, there are no error bars.
-    """
-    prices = materialize(_prices(listings, sales).dropna(subset="neighborhood"))
-    areas = materialize(_area_yields(prices))
-    resampled = prices.join(areas.where(F.least("listing_count", "sales_count") >= 2), AREA, "left_semi")
-    in_order = Window.partitionBy(*AREA).orderBy("resample").rowsBetween(*_WHOLE_PARTITION)
-    error_bars = (
-        resampled_means(resampled, [*AREA, "is_listing"], "price", resamples, seed)
-        .repartition(*AREA)
-        .groupBy(*AREA, "resample")
-        .agg(rental_yield(*map(F.max, _by_source("mean"))).alias("yield"))
-        # An area's few yields are summed in one task and in one order, so reruns agree to the last bit.
-        .withColumn("spread", F.stddev("yield").over(in_order))
-        .groupBy(*AREA)
-        .agg(
-            F.max("spread").alias("std_error"),
-            F.percentile("yield", 0.05).alias("yield_low"),
-            F.percentile("yield", 0.95).alias("yield_high"),
-        )
-    )
-    return areas.join(error_bars, AREA, "left")
-
-
-def _prices(listings: DataFrame, sales: DataFrame) -> DataFrame:
-    """The nightly prices and the sale prices in one column, each with its area and `is_listing`."""
-    nightly = with_listing_area(listings).select(*AREA, F.lit(True).alias("is_listing"), "price")
-    return nightly.union(with_sale_area(sales).select(*AREA, F.lit(False), "sale_price"))
-
-
-def _by_source(column: str) -> tuple[Column, Column]:
-    """A column of `_prices` split in two: its values for listings, and those for sales."""
-    return F.when(F.col("is_listing"), F.col(column)), F.when(~F.col("is_listing"), F.col(column))
-
-
-def _area_yields(prices: DataFrame) -> DataFrame:
-    rents, sale_prices = _by_source("price")
-    return (
-        prices.groupBy(*AREA)
-        .agg(
-            F.count(rents).alias("listing_count"),
-            F.count(sale_prices).alias("sales_count"),
-            rental_yield(F.avg(rents), F.avg(sale_prices)).alias("rental_yield"),
-        )
-        .where(F.col("rental_yield").isNotNull())
-    )

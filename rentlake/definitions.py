@@ -11,6 +11,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_definition(name: str) -> bool:
+    """Whether there is a statement of this name."""
+    return name in _FILES
+
+
 def definition(name: str) -> str:
     """The named statement, ready to run."""
     return with_dependencies(_FILES[name].read_text())

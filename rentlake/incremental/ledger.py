@@ -16,7 +16,7 @@ from rentlake.storage.scratch import materialize
 
 VERSION = ["changed_at", "update_id"]
 
-_ROWS_PER_BUCKET = 2_000_000
+_ROWS_PER_BUCKET = 250_000
 _FEWEST_BUCKETS, _MOST_BUCKETS = 4, 4096
 
 

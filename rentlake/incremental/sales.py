@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.functions.places import AREA, with_sale_area
+from rentlake.operators.tasks import spread
 from rentlake.plans.silver import clean_sales
 from rentlake.storage.lakehouse import Lakehouse, Table
 from rentlake.storage.scratch import materialize
@@ -59,7 +60,7 @@ def publish_monthly_sales(lake: Lakehouse, raw_sales: DataFrame, before: datetim
         "previous_total": F.col("price_total"),
         "restated_by": F.lit(None).cast("timestamp_ntz"),
     }
-    rows = _by_month(totals.withColumns(unrestated))
+    rows = spread(totals.withColumns(unrestated), "sale_month")
     return lake.publish(MONTHLY_SALES, rows, complete_before=before.isoformat(), applied=[])
 
 
@@ -85,7 +86,7 @@ def apply_delivery(lake: Lakehouse, raw_sales: DataFrame, delivered_at: datetime
             _time(delivered_at).alias("restated_by"),
         )
     )
-    lake.replace_partitions(MONTHLY_SALES, _by_month(restated), applied=[*notes["applied"], delivery])
+    lake.replace_partitions(MONTHLY_SALES, spread(restated, "sale_month"), applied=[*notes["applied"], delivery])
 
 
 def restatement(lake: Lakehouse, delivered_at: datetime) -> DataFrame:
@@ -110,11 +111,6 @@ def _monthly_totals(raw_sales: DataFrame) -> DataFrame:
     return dated.groupBy(F.trunc("sale_date", "month").alias("sale_month"), "borough_name").agg(*_totals())
 
 
-def _by_month(rows: DataFrame) -> DataFrame:
-    """Months are many and tiny. A fixed task count keeps Spark from leaving all their files to one task."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "sale_month")
-
-
 def _totals() -> list[Column]:
     return [F.count("*").alias("sales_count"), F.sum("sale_price").alias("price_total")]
 

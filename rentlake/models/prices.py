@@ -1,16 +1,15 @@
-"""Hedonic price models: a ridge regression on the logarithm of the price, plus a premium per area.
+"""Hedonic price models: log price is linear in a few numbers, plus premiums for kind, borough and area.
 
-Areas are too many, with all their misspellings, to be features of the regression. Their premiums are
-the mean residuals, kept in a table and joined in, so neither fitting nor predicting collects them.
+Fitting takes one aggregation over the rows. It gives sums and cross products per area and kind, from
+which the slopes follow by least squares within those cells, and the premiums as mean residuals. Areas,
+with all their misspellings, are too many to be regression features; here they stay rows of a table.
 """
 
-import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlake.functions.places import AREA, place_name
@@ -18,12 +17,13 @@ from rentlake.operators.quantiles import medians
 from rentlake.storage.lakehouse import Lakehouse, Table
 from rentlake.storage.scratch import materialize
 
-_CATEGORY_SLOTS = 512
-_RIDGE = 0.001
-# An area's premium is shrunk as if it had this many more rows without any.
+# A premium is shrunk as if it had this many more rows without any.
 _PRIOR_ROWS = 2
+# Keeps the slope of a number that hardly varies near zero.
+_RIDGE = 0.01
 # Predictions stay between 1 and about the largest 32-bit price, however odd the inputs are.
 _LOG_PRICE_RANGE = (0.0, 21.5)
+_INTERCEPT = "intercept"
 
 
 @dataclass(frozen=True)
@@ -32,77 +32,104 @@ class PriceModel:
 
     name: str
     price: str
-    categories: tuple[str, ...]
+    kind: str
     numbers: Callable[[], Mapping[str, Column]]
 
     @property
     def table(self) -> Table:
-        """The area premiums. The table's notes say where the regression that belongs to them is saved."""
+        """The saved model: the `weight` of each `term`, which for a premium also has a `level`."""
         return Table("models", self.name)
 
     def fit(self, lake: Lakehouse, training: DataFrame) -> None:
-        """Fit the model in two passes over the rows, and save it."""
-        regression, location = None, None
-        if not training.isEmpty():
-            examples = self._with_features(training).select("features", F.ln(self.price).alias("label"))
-            regression = LinearRegression(regParam=_RIDGE, solver="normal").fit(examples)
-            location = f"{lake.root}/regressions/{self.name}/{uuid.uuid4().hex}"
-            regression.save(location)
-        residual = F.ln(self.price) - F.col("prediction")
-        premiums = (
-            self._with_regression(training, regression)
-            .groupBy(*AREA)
-            .agg((F.sum(residual) / (F.count("*") + _PRIOR_ROWS)).alias("premium"))
+        """Fit the model and save it. Without rows it predicts a price of 1."""
+        numbers = self._numbers()
+        values = {f"value_{index}": value for index, value in enumerate([*numbers.values(), F.ln(self.price)])}
+        products = {f"{a}_{b}": F.col(a) * F.col(b) for a in values for b in values if a <= b}
+        cells = materialize(
+            training.withColumns(values)
+            .withColumns(products)
+            .groupBy(*AREA, self.kind)
+            .agg(F.count("*").alias("rows"), *(F.sum(name).alias(name) for name in [*values, *products]))
         )
-        lake.publish(self.table, premiums, regression=location)
+        intercept, slopes = _least_squares_within(cells, list(values))
+
+        *number_sums, log_price_sum = map(F.col, values)
+        explained = sum((total * slope for total, slope in zip(number_sums, slopes)), F.col("rows") * intercept)
+        premiums = self._premiums(cells.withColumn("residual", log_price_sum - explained))
+        weights = F.map_from_arrays(F.lit([_INTERCEPT, *numbers]), F.lit([intercept, *slopes]))
+        coefficients = lake.spark.tvf.explode(weights).toDF("term", "weight")
+        lake.publish(self.table, premiums.unionByName(coefficients, allowMissingColumns=True))
 
     def predict(self, lake: Lakehouse, rows: DataFrame) -> DataFrame:
-        """The rows with the saved model's `predicted_price`. An unseen area or category adds nothing."""
-        premiums, location = lake.read(self.table), lake.notes(self.table)["regression"]
-        regression = LinearRegressionModel.load(location) if location else None
+        """The rows with the saved model's `predicted_price`. An unseen or null level has no premium."""
+        model, numbers = lake.read(self.table), self._numbers()
+        weights = dict(model.where(F.col("level").isNull()).select("term", "weight").collect())
+        linear = sum((number * weights[name] for name, number in numbers.items()), F.lit(weights[_INTERCEPT]))
+        priced = rows.withColumn("log_price", linear)
+        for term, level in self._levels().items():
+            priced = priced.join(model.where(F.col("term") == term), level == F.col("level"), "left").select(
+                *rows.columns, (F.col("log_price") + F.zeroifnull("weight")).alias("log_price")
+            )
         lowest, highest = map(F.lit, _LOG_PRICE_RANGE)
-        log_price = F.least(F.greatest(F.col("prediction") + F.zeroifnull("premium"), lowest), highest)
-        return (
-            self._with_regression(rows, regression)
-            .join(premiums, AREA, "left")
-            .select(*rows.columns, F.exp(log_price).alias("predicted_price"))
-        )
+        predicted = F.exp(F.least(F.greatest("log_price", lowest), highest))
+        return priced.select(*rows.columns, predicted.alias("predicted_price"))
 
-    def evaluate(self, predicted: DataFrame, baseline_by: str) -> DataFrame:
-        """One row: the mean absolute log error on the `held_out` rows, beside that of a baseline.
-
-        The baseline is the training median of the row's `baseline_by` value, or else that of all rows.
-        """
-        group = F.concat(F.lit("="), baseline_by)
-        training = predicted.where(~F.col("held_out"))
-        grouped = training.select(F.explode(F.array(group, F.lit("all"))).alias("group"), self.price).dropna()
-        middle = materialize(medians(grouped, ["group"], self.price))
-        baseline = F.coalesce("median", middle.where(F.col("group") == "all").select("median").scalar())
-
-        def error(prediction: Column) -> Column:
-            return F.avg(F.abs(F.ln(prediction / F.col(self.price))))
-
-        return (
-            predicted.where("held_out")
-            .join(middle, group == F.col("group"), "left")
-            .agg(
-                F.count("*").alias("held_out_rows"),
-                error(F.col("predicted_price")).alias("error"),
-                error(baseline).alias("baseline_error"),
-            )
-        )
+    def _numbers(self) -> dict[str, Column]:
+        return {name: F.zeroifnull(number.cast("double")) for name, number in self.numbers().items()}
+
+    def _levels(self) -> dict[str, Column]:
+        borough = place_name("borough_name")
+        return {"kind": place_name(self.kind), "borough": borough, "area": F.concat(borough, F.lit("/"), "neighborhood")}
+
+    def _premiums(self, cells: DataFrame) -> DataFrame:
+        """Each term in turn takes the mean of the residual that the terms before it left."""
+        entries = []
+        for term, level in self._levels().items():
+            peers, premium = Window.partitionBy(level), f"{term}_premium"
+            mean_residual = F.sum("residual").over(peers) / (F.sum("rows").over(peers) + _PRIOR_ROWS)
+            cells = cells.withColumn(premium, F.when(level.isNotNull(), mean_residual).otherwise(0.0))
+            cells = cells.withColumn("residual", F.col("residual") - F.col("rows") * F.col(premium))
+            entries.append(F.struct(F.lit(term).alias("term"), level.alias("level"), F.col(premium).alias("weight")))
+        return cells.select(F.inline(F.array(*entries))).dropna(subset="level").distinct()
+
+
+def median_baseline(training: DataFrame, price: str, by: str) -> DataFrame:
+    """The `median` price for each `group`: every value of one column, and all rows together."""
+    grouped = training.select(F.explode(F.array(_group(by), F.lit("all"))).alias("group"), price).dropna()
+    return medians(grouped.groupBy("group", price).count(), ["group"], price)
+
+
+def log_errors(predicted: DataFrame, price: str, baseline: DataFrame, by: str) -> DataFrame:
+    """One row: the mean absolute log error of predicted rows, beside that of a stored `median_baseline`."""
+
+    def error(prediction: Column) -> Column:
+        return F.avg(F.abs(F.ln(prediction / F.col(price))))
+
+    overall = baseline.where(F.col("group") == "all").select("median").scalar()
+    return predicted.join(baseline, _group(by) == F.col("group"), "left").agg(
+        F.count("*").alias("held_out_rows"),
+        error(F.col("predicted_price")).alias("error"),
+        error(F.coalesce("median", overall)).alias("baseline_error"),
+    )
+
+
+def _group(by: str) -> Column:
+    return F.concat(F.lit(f"{by}="), by)
+
+
+def _least_squares_within(cells: DataFrame, values: list[str]) -> tuple[float, list[float]]:
+    """The intercept and slopes of the last value on the others, from variation inside the cells only."""
 
-    def _with_features(self, rows: DataFrame) -> DataFrame:
-        labels = {f"{name}_label": place_name(name) for name in self.categories}
-        numbers = {name: F.zeroifnull(number.cast("double")) for name, number in self.numbers().items()}
-        hasher = FeatureHasher(inputCols=list(labels), outputCol="labels", numFeatures=_CATEGORY_SLOTS)
-        assembler = VectorAssembler(inputCols=[*numbers, "labels"], outputCol="features")
-        return assembler.transform(hasher.transform(rows.withColumns(labels | numbers)))
+    def scatter(a: str, b: str) -> Column:
+        return F.sum(F.col(f"{min(a, b)}_{max(a, b)}") - F.col(a) * F.col(b) / F.col("rows"))
 
-    def _with_regression(self, rows: DataFrame, regression: LinearRegressionModel | None) -> DataFrame:
-        if regression is None:
-            return rows.withColumn("prediction", F.lit(0.0))
-        return regression.transform(self._with_features(rows))
+    totals = cells.agg(
+        F.array(*(F.sum(name) / F.sum("rows") for name in values)),
+        F.array(*(F.array(*(scatter(a, b) for b in values)) for a in values)),
+    ).first()
+    means, within = (np.nan_to_num(np.array(total, float)) for total in totals)
+    slopes = np.linalg.solve(within[:-1, :-1] + _RIDGE * np.eye(len(values) - 1), within[:-1, -1])
+    return float(means[-1] - means[:-1] @ slopes), slopes.tolist()
 
 
 def _listing_numbers() -> dict[str, Column]:
@@ -118,10 +145,10 @@ def _sale_numbers() -> dict[str, Column]:
     return {
         "log_gross_feet": F.ln("gross_square_feet"),
         "log_land_feet": F.ln("land_square_feet"),
-        "built": F.col("year_built"),
-        "sale_day": F.unix_date("sale_date"),
+        "built_in_centuries": F.col("year_built") / 100,
+        "sold_in_years": F.unix_date("sale_date") / 365.25,
     }
 
 
-NIGHTLY_PRICE = PriceModel("nightly_price", "price", ("borough_name", "room_type"), _listing_numbers)
-SALE_PRICE = PriceModel("sale_price", "sale_price", ("borough_name", "building_class_category"), _sale_numbers)
+NIGHTLY_PRICE = PriceModel("nightly_price", "price", "room_type", _listing_numbers)
+SALE_PRICE = PriceModel("sale_price", "sale_price", "building_class_category", _sale_numbers)

@@ -4,13 +4,16 @@ Models are saved in the `models` schema of `Lakehouse.of_session`, and each held
 published beside its model as `<model>_evaluation`.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.functions.places import AREA, is_located, place_name, with_listing_area, with_sale_area
 from rentlake.models import forecast, neighborhoods, segments
-from rentlake.models.prices import NIGHTLY_PRICE, SALE_PRICE, PriceModel
+from rentlake.models.prices import NIGHTLY_PRICE, SALE_PRICE, PriceModel, log_errors, median_baseline
 from rentlake.plans.inputs import clean_listings, clean_sales
+from rentlake.session import side_by_side
 from rentlake.storage.lakehouse import Lakehouse, Table
 from rentlake.storage.scratch import materialize
 
@@ -77,8 +80,10 @@ def _is_test_listing() -> Column:
 
 
 def _fit_and_test(model: PriceModel, rows: DataFrame, baseline_by: str) -> DataFrame:
-    lake = Lakehouse.of_session(rows.sparkSession)
-    model.fit(lake, rows.where(~F.col("held_out")))
+    lake, training = Lakehouse.of_session(rows.sparkSession), rows.where(~F.col("held_out"))
+    medians = median_baseline(training, model.price, baseline_by)
+    _, baseline = side_by_side(lake.spark, [partial(model.fit, lake, training), partial(materialize, medians)])
     predicted = model.predict(lake, rows)
-    lake.publish(evaluation_table(model.name), model.evaluate(predicted, baseline_by))
+    errors = log_errors(predicted.where("held_out"), model.price, baseline, baseline_by)
+    lake.publish(evaluation_table(model.name), errors)
     return predicted

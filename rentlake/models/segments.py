@@ -13,8 +13,8 @@ SEGMENTS = Table("models", "listing_segments")
 FEATURES = ["price", "minimum_nights", "number_of_reviews", "availability_365"]
 
 _LOGARITHMIC = {"price", "minimum_nights", "number_of_reviews"}
-_ROWS_PER_TASK = 100_000
-_MOST_TASKS = 20_000
+# Points within a quarter of a standard deviation of each other are clustered as one.
+_CELLS_PER_DEVIATION = 4
 # Fitted numbers are kept to this many decimals, so that the order of a sum can't change a rerun.
 _DECIMALS = 9
 
@@ -31,15 +31,8 @@ def fit(lake: Lakehouse, listings: DataFrame, segments: int = 6, seed: int = 1)
 
     centres = [[0.0] * len(FEATURES)]
     if count:
-        # Equal points become one with a weight. A fixed layout of them makes the seeded start repeatable.
-        points = (
-            listings.groupBy(*FEATURES)
-            .count()
-            .repartition(min(math.ceil(count / _ROWS_PER_TASK), _MOST_TASKS), *FEATURES)
-            .sortWithinPartitions(*FEATURES)
-            .select(array_to_vector(F.array(*map(_scaled, FEATURES, means, deviations))).alias("features"), "count")
-        )
-        centres = KMeans(k=segments, seed=seed, weightCol="count", maxIter=50, tol=0.01).fit(points).clusterCenters()
+        points = _weighted_points(listings.select(*map(_scaled, FEATURES, means, deviations)).toDF(*FEATURES), count)
+        centres = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=50, tol=0.02).fit(points).clusterCenters()
 
     rows = (
         F.struct(
@@ -69,6 +62,22 @@ def assign(lake: Lakehouse, listings: DataFrame) -> DataFrame:
     )
 
 
+def _weighted_points(scaled: DataFrame, row_count: int) -> DataFrame:
+    """The mean and row count of each cell of a fine grid, so that iterations don't pass over all rows.
+
+    Their layout depends on nothing but the data, which makes the seeded start of k-means repeatable.
+    """
+    cell = F.array(*(F.floor(F.col(name) * _CELLS_PER_DEVIATION) for name in FEATURES)).alias("cell")
+    mean = F.array(*(F.round(F.avg(name), _DECIMALS) for name in FEATURES))
+    return (
+        scaled.groupBy(cell)
+        .agg(mean.alias("mean"), F.count("*").alias("weight"))
+        .repartition(math.ceil(row_count**0.25 / 4), "cell")
+        .sortWithinPartitions("cell")
+        .select(array_to_vector("mean").alias("features"), "weight")
+    )
+
+
 def _feature(name: str) -> Column:
     return F.ln(name) if name in _LOGARITHMIC else F.col(name).cast("double")
 

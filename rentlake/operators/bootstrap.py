@@ -1,13 +1,14 @@
 """Bootstrap resampling of group means, without multiplying rows by the number of resamples."""
 
 from collections.abc import Sequence
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlake.operators.tasks import ship_with_tasks
+from rentlake.operators.tasks import ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
@@ -16,39 +17,43 @@ _BLOCK_BITS = 20
 _DRAWS_AT_ONCE = 4_000_000
 
 
-def resampled_means(rows: DataFrame, keys: Sequence[str], value: str, resamples: int, seed: int) -> DataFrame:
-    """Per key and `resample` number, the `mean` of n draws with replacement from the key's n values.
+def resampled_means(counts: DataFrame, keys: Sequence[str], value: str, resamples: int, seed: int) -> DataFrame:
+    """Per key, the array `means`: for each resample, the mean of n draws with replacement from its n values.
 
-    Values are 32-bit integers, reduced to counts and cut into blocks by size. A resample first
-    divides its n draws among the blocks, then each block's draws among its values. Every block
-    repeats the first step from the key's seed, so blocks run in separate tasks and still add up to
-    an exact multinomial resample that no partitioning or task retry changes.
+    `counts` has the `count` of each distinct 32-bit `value` of a key. Values are cut into blocks by
+    size. A resample first divides its n draws among the blocks, then each block's draws among its
+    values. Every block repeats the first step from the key's seed, so blocks run in separate tasks and
+    still add up to an exact multinomial resample that no partitioning or task retry changes.
     """
 
     @F.arrow_udf("array<double>")
-    def shares_of_mean(key_hash: pa.Array, block: pa.Array, layout: pa.Array, counts: pa.Array) -> pa.Array:
+    def shares_of_mean(key_hash: pa.Array, block: pa.Array, layout: pa.Array, content: pa.Array) -> pa.Array:
         shares = [
-            _block_shares([seed, hashed % 2**64], number, _pairs(blocks), _pairs(values), resamples)
-            for hashed, number, blocks, values in zip(key_hash.to_pylist(), block.to_pylist(), layout, counts)
+            _block_shares([seed, hashed % 2**64], number, _fields(blocks), _fields(values), resamples)
+            for hashed, number, blocks, values in zip(key_hash.to_pylist(), block.to_pylist(), layout, content)
         ]
         return pa.array(shares, pa.list_(pa.float64()))
 
-    counted = rows.groupBy(*keys, value).count()
-    by_block = counted.groupBy(*keys, F.shiftright(value, _BLOCK_BITS).alias("block"))
-    blocks = by_block.agg(F.sort_array(F.collect_list(F.struct(value, "count"))).alias("counts"))
+    block_key = [*keys, "block"]
+    counts = counts.withColumn("block", F.shiftright(value, _BLOCK_BITS))
     layout = F.sort_array(F.collect_list(F.struct("block", "size")).over(Window.partitionBy(*keys)))
-    layouts = by_block.agg(F.sum("count").alias("size")).select(*keys, "block", layout.alias("layout"))
+    layouts = counts.groupBy(*block_key).agg(F.sum("count").alias("size")).withColumn("layout", layout)
+    in_block_order = F.sort_array(F.collect_list(F.struct("block", "shares")))["shares"]
+    means = F.aggregate(
+        in_block_order, F.array_repeat(F.lit(0.0), resamples), lambda sums, shares: F.zip_with(sums, shares, add)
+    )
     return (
-        blocks.join(layouts, [*keys, "block"])
-        .withColumn("shares", shares_of_mean(F.xxhash64(*keys), "block", "layout", "counts"))
-        .select(*keys, F.posexplode_outer("shares").alias("resample", "share"))
-        .groupBy(*keys, "resample")
-        # A decimal sum doesn't depend on the order in which the blocks arrive.
-        .agg(F.sum(F.col("share").cast("decimal(18,8)")).cast("double").alias("mean"))
+        spread(counts, *block_key)
+        .groupBy(*block_key)
+        .agg(F.sort_array(F.collect_list(F.struct(value, "count"))).alias("content"))
+        .join(layouts, block_key, "left")
+        .withColumn("shares", shares_of_mean(F.xxhash64(*keys), "block", "layout", "content"))
+        .groupBy(*keys)
+        .agg(means.alias("means"))
     )
 
 
-def _pairs(entries: pa.ListScalar) -> list[np.ndarray]:
+def _fields(entries: pa.ListScalar) -> list[np.ndarray]:
     return [field.to_numpy() for field in entries.values.flatten()]
 
 

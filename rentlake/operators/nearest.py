@@ -148,55 +148,57 @@ def _search_tiles(seekers: DataFrame, candidates: DataFrame, k: int) -> DataFram
 
 def _neighbors(seeking: pa.Table, offered: pa.Table, k: int) -> pa.ListArray:
     offered = offered.sort_by([("owner", "ascending"), ("value", "ascending")])
-    # Positions are complex numbers, so that a distance is the absolute value of a difference.
-    here, there = (table["x"].to_numpy() + 1j * table["y"].to_numpy() for table in (seeking, offered))
-    owners = offered["owner"].to_numpy()
-    chosen = _nearest_indices(here, seeking["owner"].to_numpy(), there, owners, k)
-
-    filled = chosen >= 0
-    index = chosen[filled]
-    metres = np.abs(here[filled.nonzero()[0]] - there[index])
-    fields = [_millimetres(metres), owners[index], offered["value"].to_numpy()[index], metres]
-    offsets = np.concatenate([[0], filled.sum(axis=1).cumsum()]).astype(np.int32)
+    here, there = (np.stack([table["x"].to_numpy(), table["y"].to_numpy()]) for table in (seeking, offered))
+    owners, values = offered["owner"].to_numpy(), offered["value"].to_numpy()
+    seeker, candidate = _close_pairs(here, seeking["owner"].to_numpy(), there, owners, k)
+
+    metres = np.sqrt(((here[:, seeker] - there[:, candidate]) ** 2).sum(axis=0))
+    millimetres = (metres * 1000 + 0.5).astype(np.int64)
+    order = np.lexsort((millimetres * len(owners) + candidate, seeker))
+    counts = np.bincount(seeker, minlength=len(seeking))
+    taken = order[np.arange(len(order)) - np.repeat(counts.cumsum() - counts, counts) < k]
+
+    fields = [millimetres[taken], owners[candidate[taken]], values[candidate[taken]], metres[taken]]
+    offsets = np.concatenate([[0], np.minimum(counts, k).cumsum()]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, _NEIGHBOR_FIELDS))
 
 
-def _nearest_indices(here: np.ndarray, own: np.ndarray, there: np.ndarray, owners: np.ndarray, k: int) -> np.ndarray:
-    """Per seeker the indices of its k nearest candidates, lower index first among ties, padded with -1.
+def _close_pairs(here: np.ndarray, own: np.ndarray, there: np.ndarray, owners: np.ndarray, k: int) -> np.ndarray:
+    """The indices of each seeker and of its k nearest candidates, with any that may tie with the last.
 
     The seekers are halved again and again, and each half keeps only the candidates it can still need.
     """
-    chosen, never = np.full((len(here), k), -1), np.iinfo(np.int64).max
-    pending = [(np.arange(len(here)), np.arange(len(there)))] if len(here) and len(there) else []
+    pairs = [np.empty((2, 0), np.int64)]
+    pending = [(np.arange(len(own)), np.arange(len(owners)))] if len(own) and len(owners) else []
     while pending:
         seekers, near = pending.pop()
-        spots = here[seekers]
-        near = near[_within_reach(spots, there[near], owners[near], k)]
+        spots = here.take(seekers, axis=1)
+        near = near[_within_reach(spots, there.take(near, axis=1), owners[near], k)]
         if len(seekers) > 1 and len(seekers) * len(near) > _DISTANCES_AT_ONCE:
-            along = spots.real if np.ptp(spots.real) > np.ptp(spots.imag) else spots.imag
-            pending += [(half, near) for half in np.array_split(seekers[np.argsort(along)], 2)]
+            longer_side = spots[np.ptp(spots, axis=1).argmax()]
+            middle = len(seekers) // 2
+            seekers = seekers[np.argpartition(longer_side, middle)]
+            pending += [(seekers[:middle], near), (seekers[middle:], near)]
             continue
-        order = _millimetres(np.abs(spots[:, None] - there[near])) * len(there) + near
-        order[own[seekers, None] == owners[near]] = never
-        best = np.sort(np.partition(order, min(k, len(near)) - 1)[:, :k])
-        chosen[seekers, : best.shape[1]] = np.where(best == never, -1, best % len(there))
-    return chosen
+        squares = (spots[0, :, None] - there[0, near]) ** 2 + (spots[1, :, None] - there[1, near]) ** 2
+        squares[own[seekers, None] == owners[near]] = np.inf
+        last = min(k, len(near)) - 1
+        limit = (np.sqrt(np.partition(squares, last)[:, last]) + _SLACK_METRES) ** 2
+        row, column = np.divmod(np.flatnonzero(squares < limit[:, None]), len(near))
+        pairs.append(np.stack([seekers[row], near[column]]))
+    return np.concatenate(pairs, axis=1)
 
 
 def _within_reach(spots: np.ndarray, there: np.ndarray, owners: np.ndarray, k: int) -> np.ndarray:
     """Which candidates are no farther from the seekers' box than k + 1 different owners are from any seeker."""
-    low, high = complex(spots.real.min(), spots.imag.min()), complex(spots.real.max(), spots.imag.max())
-    half, offset = (high - low) / 2, there - (high + low) / 2
-    from_centre = np.abs(offset)
-    by_distance = np.argsort(from_centre)
-    for looked_at in (by_distance[: 4 * k], by_distance):
-        first_seen = np.sort(np.unique(owners[looked_at], return_index=True)[1])
-        if len(first_seen) > k:
-            reach = from_centre[looked_at[first_seen[k]]] + abs(half) + _SLACK_METRES
-            east, north = np.abs(offset.real) - half.real, np.abs(offset.imag) - half.imag
-            return np.maximum(east, 0) ** 2 + np.maximum(north, 0) ** 2 <= reach**2
-    return np.ones(len(there), bool)
-
-
-def _millimetres(metres: np.ndarray) -> np.ndarray:
-    return (metres * 1000 + 0.5).astype(np.int64)
+    low, high = spots.min(axis=1, keepdims=True), spots.max(axis=1, keepdims=True)
+    half, offset = (high - low) / 2, np.abs(there - (high + low) / 2)
+    from_centre = (offset**2).sum(axis=0)
+    looked_at = k + 1
+    while looked_at < len(owners):
+        closest = np.argpartition(from_centre, looked_at)[:looked_at]
+        if len(set(owners[closest].tolist())) > k:
+            reach = math.sqrt(from_centre[closest].max()) + math.hypot(*half.flat) + _SLACK_METRES
+            return (np.maximum(offset - half, 0) ** 2).sum(axis=0) <= reach**2
+        looked_at *= 3
+    return np.ones(len(owners), bool)

@@ -12,16 +12,16 @@ _BUCKETS_PER_LOG_UNIT = 1024
 
 
 def values_at(
-    rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Callable[[Column], Column]]
+    counts: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Callable[[Column], Column]]
 ) -> DataFrame:
     """Per key, the values at given places of its ascending order, repeats included.
 
-    `positions` maps each result column to a function from the key's row count to a place counted
-    from 1. Counts per logarithmic bucket show which buckets hold those places, and only the distinct
-    values in them are sorted. Keys and values must not be null.
+    `counts` has the `count` of each distinct value of a key, without nulls. `positions` maps each
+    result column to a function from the key's total count to a place counted from 1. Totals per
+    logarithmic bucket show which buckets hold those places, and only the values in them are sorted.
     """
     bucket = F.floor(F.signum(value) * F.log1p(F.abs(F.col(value).cast("double"))) * _BUCKETS_PER_LOG_UNIT)
-    counts = rows.groupBy(*keys, value).count().withColumn("_bucket", bucket)
+    counts = counts.withColumn("_bucket", bucket)
 
     def reaches(name: str, last: Column, size: Column) -> Column:
         return positions[name](F.col("_total")).between(last - size + 1, last)
@@ -45,8 +45,8 @@ def values_at(
     )
 
 
-def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The exact `median` per key; with an even count, the mean of the two middle values."""
+def medians(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The exact `median` per key of such `counts`; with an even count, the mean of the two middle values."""
     middles = {"_low": lambda count: F.ceil(count / 2), "_high": lambda count: F.floor(count / 2) + 1}
     median = (F.col("_low").cast("double") + F.col("_high")) / 2
-    return values_at(rows, keys, value, middles).select(*keys, median.alias("median"))
+    return values_at(counts, keys, value, middles).select(*keys, median.alias("median"))

@@ -1,10 +1,19 @@
-"""Support for the few modules whose Python functions run inside Spark tasks."""
+"""Getting work to Spark's tasks: the code that they need, and enough of them."""
 
 import sys
 
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by the keys into the session's full number of partitions.
+
+    Adaptive execution merges partitions by their bytes. This prevents it where few bytes mean much work.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

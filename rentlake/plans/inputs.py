@@ -1,9 +1,17 @@
-"""Clean rows straight from a folder of raw tables, for jobs that run without a refreshed lakehouse."""
+"""Silver and gold rows straight from a folder of raw tables, for jobs that run without a refreshed lakehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlake.plans import gold, silver
+from rentlake.plans import gold, market, silver
+from rentlake.plans.tables import BRONZE_LISTINGS, BRONZE_SALES, BRONZE_WEATHER
 from rentlake.sources.raw import read_raw
+from rentlake.storage.lakehouse import Table
+
+
+def raw_as_bronze(spark: SparkSession, data_dir: str) -> dict[Table, DataFrame]:
+    """The three raw tables as the sources of a refresh that starts at silver."""
+    names = {BRONZE_LISTINGS: "listings", BRONZE_SALES: "property_sales", BRONZE_WEATHER: "weather_sheet"}
+    return {table: read_raw(spark, data_dir, name) for table, name in names.items()}
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,11 +29,26 @@ def clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.clean_weather(read_raw(spark, data_dir, "weather_sheet"))
 
 
-def market(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def listings_and_sales(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The clean listings and the clean sales."""
     return clean_listings(spark, data_dir), clean_sales(spark, data_dir)
 
 
-def opportunities(listings: DataFrame, sales: DataFrame) -> DataFrame:
+def area_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts and sums of both sources per area."""
+    return market.area_totals(*listings_and_sales(spark, data_dir))
+
+
+def neighborhood_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the gold neighbourhood statistics table would hold."""
+    return gold.neighborhood_stats(clean_listings(spark, data_dir))
+
+
+def property_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the gold property statistics table would hold."""
+    return gold.property_stats(clean_sales(spark, data_dir))
+
+
+def opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the gold investment opportunities table would hold."""
-    return gold.investment_opportunities(gold.neighborhood_stats(listings), gold.property_stats(sales))
+    return gold.investment_opportunities(neighborhood_stats(spark, data_dir), property_stats(spark, data_dir))

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from rentlake.plans import gold, silver
 from rentlake.plans import tables as t
 from rentlake.plans.bronze import EXPORT_INDEX
+from rentlake.plans.inputs import raw_as_bronze
 from rentlake.plans.refresh import full_refresh, refresh
 from rentlake.sources import landing
 from rentlake.sources.raw import SALE_COLUMNS, read_raw
 from rentlake.storage.lakehouse import Lakehouse, Table
 
 _LANDED = {t.LANDED_TEXT_FILES: "landing_files", t.LANDED_WORKBOOKS: "weather_workbooks"}
-_RAW_AS_BRONZE = {t.BRONZE_LISTINGS: "listings", t.BRONZE_SALES: "property_sales", t.BRONZE_WEATHER: "weather_sheet"}
 
 
 def landing_zone_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def gold_weather_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the pairs of listings and sales in one area, counted by sale day and building class."""
-    return _publish(spark, data_dir, t.RENTALS, t.NEIGHBORHOOD_STATS)
+    return _publish(spark, data_dir, t.RENTALS)
 
 
 def gold_high_demand_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,21 +115,16 @@ def gold_investment_opportunities(spark: SparkSession, data_dir: str) -> DataFra
 
 def gold_top_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ten best-scoring sold properties from the top three ranks of each neighbourhood."""
-    return _publish(spark, data_dir, t.TOP_PROPERTIES, t.SILVER_SALES, t.INVESTMENT_OPPORTUNITIES)
+    return _publish(spark, data_dir, t.TOP_PROPERTIES, t.SILVER_SALES, t.NEIGHBORHOOD_STATS, t.INVESTMENT_OPPORTUNITIES)
 
 
 def gold_top_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ten best-scoring listings from the top three ranks of each neighbourhood."""
-    stored = _publish(spark, data_dir, t.TOP_LISTINGS, t.SILVER_LISTINGS, t.INVESTMENT_OPPORTUNITIES)
+    stored = _publish(spark, data_dir, t.TOP_LISTINGS, t.SILVER_LISTINGS, t.PROPERTY_STATS, t.INVESTMENT_OPPORTUNITIES)
     figures = ["rental_yield", "occupancy_rate", "price_difference_percentage", "listing_score", "rank"]
     return stored.select(*gold.TOP_LISTING_SUMMARY, *figures)
 
 
-def raw_as_bronze(spark: SparkSession, data_dir: str) -> dict[Table, DataFrame]:
-    """The three raw tables as the sources of a refresh that starts at silver."""
-    return {table: read_raw(spark, data_dir, name) for table, name in _RAW_AS_BRONZE.items()}
-
-
 def _load(spark: SparkSession, data_dir: str, landed: Table, table: Table, *reports: Table) -> DataFrame:
     sources = {landed: read_raw(spark, data_dir, _LANDED[landed])}
     return refresh(Lakehouse.of_session(spark), sources, [table, *reports])[table]

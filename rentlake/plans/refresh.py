@@ -12,6 +12,7 @@ from rentlake.plans import tables as t
 from rentlake.plans.rules import AS_OF_YEAR
 from rentlake.session import side_by_side
 from rentlake.sources import landing
+from rentlake.sources.delimited import read_export
 from rentlake.storage.lakehouse import Lakehouse, Table
 
 # The column whose sum lets an operator compare a table between runs and against its source.
@@ -28,75 +29,68 @@ CONTROL_TOTALS = {
 class Step:
     """How one table is made: `build` takes the rows of the `inputs`, in their order."""
 
-    table: Table
     build: Callable[..., DataFrame]
     inputs: Sequence[Table]
 
 
-def medallion_plan(as_of_year: int = AS_OF_YEAR) -> list[list[Step]]:
-    """All steps in waves. The steps of a wave read only earlier waves, so they run side by side."""
-    return [
-        [
-            Step(t.LANDING_MANIFEST, landing.manifest, [t.LANDED_TEXT_FILES, t.LANDED_WORKBOOKS]),
-            Step(t.REFUSED_LISTING_FILES, bronze.refused_listing_files, [t.LANDED_TEXT_FILES]),
-            Step(t.UNREADABLE_WORKBOOKS, bronze.unreadable_workbooks, [t.LANDED_WORKBOOKS]),
-            Step(t.BRONZE_LISTINGS, bronze.listings, [t.LANDED_TEXT_FILES]),
-            Step(t.BRONZE_SALES, bronze.property_sales, [t.LANDED_TEXT_FILES]),
-            Step(t.BRONZE_WEATHER, bronze.weather, [t.LANDED_WORKBOOKS]),
-        ],
-        [
-            Step(t.SILVER_LISTINGS, silver.clean_listings, [t.BRONZE_LISTINGS]),
-            Step(t.SILVER_SALES, partial(silver.clean_sales, as_of_year=as_of_year), [t.BRONZE_SALES]),
-            Step(t.SILVER_WEATHER, silver.clean_weather, [t.BRONZE_WEATHER]),
-        ],
-        [
-            Step(t.PROPERTY_REVENUE, gold.property_revenue, [t.SILVER_LISTINGS, t.SILVER_SALES]),
-            Step(t.NEIGHBORHOOD_STATS, gold.neighborhood_stats, [t.SILVER_LISTINGS]),
-            Step(t.PROPERTY_STATS, gold.property_stats, [t.SILVER_SALES]),
-            Step(t.WEATHER_TRENDS, gold.weather_trends, [t.SILVER_WEATHER]),
-        ],
-        [
-            Step(t.HIGH_DEMAND_NEIGHBORHOODS, gold.high_demand_neighborhoods, [t.NEIGHBORHOOD_STATS]),
-            Step(t.RENTALS, gold.rentals, [t.NEIGHBORHOOD_STATS, t.SILVER_SALES]),
-            Step(t.SEASONAL_TRENDS, gold.seasonal_trends, [t.NEIGHBORHOOD_STATS, t.SILVER_SALES, t.SILVER_WEATHER]),
-            Step(t.INVESTMENT_OPPORTUNITIES, gold.investment_opportunities, [t.NEIGHBORHOOD_STATS, t.PROPERTY_STATS]),
-        ],
-        [
-            Step(t.RENTAL_YIELD, gold.rental_yield, [t.INVESTMENT_OPPORTUNITIES]),
-            Step(t.TOP_PROPERTIES, gold.top_properties, [t.SILVER_SALES, t.INVESTMENT_OPPORTUNITIES]),
-            Step(t.TOP_LISTINGS, gold.top_listings, [t.SILVER_LISTINGS, t.INVESTMENT_OPPORTUNITIES]),
-        ],
-    ]
+def medallion_plan(as_of_year: int = AS_OF_YEAR) -> dict[Table, Step]:
+    """The step that makes each table. Replace an entry to run a refresh with other parameters."""
+    return {
+        t.LANDING_MANIFEST: Step(landing.manifest, [t.LANDED_TEXT_FILES, t.LANDED_WORKBOOKS]),
+        t.REFUSED_LISTING_FILES: Step(bronze.refused_listing_files, [t.LANDED_TEXT_FILES]),
+        t.UNREADABLE_WORKBOOKS: Step(bronze.unreadable_workbooks, [t.LANDED_WORKBOOKS]),
+        t.BRONZE_LISTINGS: Step(bronze.listings, [t.LANDED_TEXT_FILES]),
+        t.BRONZE_SALES: Step(bronze.property_sales, [t.LANDED_TEXT_FILES]),
+        t.BRONZE_WEATHER: Step(bronze.weather, [t.LANDED_WORKBOOKS]),
+        t.SILVER_LISTINGS: Step(silver.clean_listings, [t.BRONZE_LISTINGS]),
+        t.SILVER_SALES: Step(partial(silver.clean_sales, as_of_year=as_of_year), [t.BRONZE_SALES]),
+        t.SILVER_WEATHER: Step(silver.clean_weather, [t.BRONZE_WEATHER]),
+        t.PROPERTY_REVENUE: Step(gold.property_revenue, [t.SILVER_LISTINGS, t.SILVER_SALES]),
+        t.NEIGHBORHOOD_STATS: Step(gold.neighborhood_stats, [t.SILVER_LISTINGS]),
+        t.PROPERTY_STATS: Step(gold.property_stats, [t.SILVER_SALES]),
+        t.WEATHER_TRENDS: Step(gold.weather_trends, [t.SILVER_WEATHER]),
+        t.HIGH_DEMAND_NEIGHBORHOODS: Step(gold.high_demand_neighborhoods, [t.NEIGHBORHOOD_STATS]),
+        t.RENTALS: Step(gold.rentals, [t.NEIGHBORHOOD_STATS, t.SILVER_SALES]),
+        t.SEASONAL_TRENDS: Step(gold.seasonal_trends, [t.NEIGHBORHOOD_STATS, t.SILVER_SALES, t.SILVER_WEATHER]),
+        t.INVESTMENT_OPPORTUNITIES: Step(gold.investment_opportunities, [t.NEIGHBORHOOD_STATS, t.PROPERTY_STATS]),
+        t.RENTAL_YIELD: Step(gold.rental_yield, [t.INVESTMENT_OPPORTUNITIES]),
+        t.TOP_PROPERTIES: Step(gold.top_properties, [t.SILVER_SALES, t.INVESTMENT_OPPORTUNITIES]),
+        t.TOP_LISTINGS: Step(gold.top_listings, [t.SILVER_LISTINGS, t.INVESTMENT_OPPORTUNITIES]),
+    }
 
 
 def refresh(
     lake: Lakehouse,
     sources: Mapping[Table, DataFrame],
     tables: Collection[Table],
-    plan: Sequence[Sequence[Step]] | None = None,
+    plan: Mapping[Table, Step] | None = None,
     refresh_id: str | None = None,
 ) -> dict[Table, DataFrame]:
     """Publish the given `tables` from the `sources` and return them as stored.
 
     A table reads its inputs from storage if they are published too; any other input is computed on
-    the way. Each write records the `refresh_id` and the number of the run. Calling again with the
-    same id resumes: tables that this refresh has finished are left as they are.
+    the way. Tables that don't wait for each other are written side by side. Each write records the
+    `refresh_id` and the number of the run. Calling again with the same id resumes: tables that this
+    refresh has finished are left as they are.
     """
     plan = plan or medallion_plan()
-    steps = {step.table: step for wave in plan for step in wave}
     finished = finished_by_run(lake, tables, refresh_id) if refresh_id else {}
     run = max(finished.values(), default=0) + 1
     known = dict(sources) | {table: lake.read(table) for table in finished}
+    pending = [table for table in tables if table not in finished]
+
+    def waits(table: Table) -> bool:
+        return table not in known and any(source in pending or waits(source) for source in plan[table].inputs)
 
     def rows_of(table: Table) -> DataFrame:
-        return known[table] if table in known else steps[table].build(*map(rows_of, steps[table].inputs))
+        return known[table] if table in known else plan[table].build(*map(rows_of, plan[table].inputs))
 
     def publish(table: Table) -> DataFrame:
         return lake.publish(table, rows_of(table), refresh_id=refresh_id, run=run)
 
-    for wave in plan:
-        due = [step.table for step in wave if step.table in tables and step.table not in finished]
-        known |= zip(due, side_by_side(lake.spark, publish, due), strict=True)
+    while due := [table for table in pending if not waits(table)]:
+        known.update(zip(due, side_by_side(lake.spark, [partial(publish, table) for table in due]), strict=True))
+        pending = [table for table in pending if table not in due]
     return {table: known[table] for table in tables}
 
 
@@ -117,11 +111,27 @@ def full_refresh(
 
     What has landed and what couldn't be loaded is recorded in the audit schema.
     """
-    lake.create_schemas()
     sources = {t.LANDED_TEXT_FILES: text_files, t.LANDED_WORKBOOKS: workbooks}
-    layers = (*t.BRONZE, *t.SILVER, *t.GOLD)
-    stored = refresh(lake, sources, (*t.AUDIT, *layers), medallion_plan(as_of_year), refresh_id)
-    return control_report({table: stored[table] for table in layers})
+    return _refresh_layers(lake, sources, t.AUDIT, medallion_plan(as_of_year), refresh_id)
+
+
+def refresh_from_exports(
+    lake: Lakehouse,
+    listings_csv: str,
+    sales_csv: str,
+    weather_xlsx: str,
+    as_of_year: int = AS_OF_YEAR,
+    refresh_id: str | None = None,
+    line_breaks: bool = False,
+) -> DataFrame:
+    """Like `full_refresh`, for sources that come as one export each, too large to be read by one task."""
+    spark = lake.spark
+    plan = medallion_plan(as_of_year) | {
+        t.BRONZE_LISTINGS: Step(partial(read_export, spark, listings_csv, line_breaks=line_breaks), []),
+        t.BRONZE_SALES: Step(partial(read_export, spark, sales_csv, line_breaks=line_breaks), []),
+    }
+    sources = {t.LANDED_WORKBOOKS: spark.read.format("binaryFile").load(weather_xlsx)}
+    return _refresh_layers(lake, sources, [t.UNREADABLE_WORKBOOKS], plan, refresh_id)
 
 
 def control_report(stored: Mapping[Table, DataFrame]) -> DataFrame:
@@ -150,3 +160,16 @@ def run_report(lake: Lakehouse, stored: Mapping[Table, DataFrame]) -> DataFrame:
         )
 
     return reduce(DataFrame.unionByName, map(summary, stored))
+
+
+def _refresh_layers(
+    lake: Lakehouse,
+    sources: Mapping[Table, DataFrame],
+    audits: Collection[Table],
+    plan: Mapping[Table, Step],
+    refresh_id: str | None,
+) -> DataFrame:
+    lake.create_schemas()
+    layers = (*t.BRONZE, *t.SILVER, *t.GOLD)
+    stored = refresh(lake, sources, (*audits, *layers), plan, refresh_id)
+    return control_report({table: stored[table] for table in layers})

@@ -1,7 +1,6 @@
 """From raw text to clean, typed rows.
 
-Copies are judged on the raw text of all columns. Rows are tested before copies are removed, so
-rejected rows are never shuffled, and Spark's partial aggregation thins copies out in every task.
+Copies are judged on the raw text of all columns. Rows are tested first, so rejected ones are never shuffled.
 """
 
 from functools import reduce
@@ -14,6 +13,7 @@ from rentlake.functions.calendar import season
 from rentlake.functions.conversions import whole_number
 from rentlake.functions.names import quoted, with_lower_case_names
 from rentlake.functions.places import borough_name
+from rentlake.operators.copies import without_copies
 from rentlake.plans.bronze import EXPORT_INDEX
 from rentlake.plans.rules import AS_OF_YEAR, TemperatureLimits, listing_rules, sale_rules, weather_rules
 from rentlake.sources.raw import WEATHER_COLUMNS
@@ -33,7 +33,7 @@ def clean_listings(raw: DataFrame) -> DataFrame:
     raw, rules = with_lower_case_names(raw), listing_rules()
     text_ids = [name for name, data_type in raw.dtypes if name in ("id", "host_id") and data_type == "string"]
     typed = rules.typed | {name: whole_number(F.col(name), "bigint") for name in text_ids}
-    return raw.where(rules.accepts()).distinct().withColumns(typed)
+    return without_copies(raw.where(rules.accepts())).withColumns(typed)
 
 
 def clean_sales(raw: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
@@ -41,7 +41,7 @@ def clean_sales(raw: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
 
     The export's index takes part in telling copies apart, so a resubmitted sale stays.
     """
-    return typed_sales(with_lower_case_names(raw).where(sale_rules(as_of_year).accepts()).distinct())
+    return typed_sales(without_copies(with_lower_case_names(raw).where(sale_rules(as_of_year).accepts())))
 
 
 def typed_sales(accepted: DataFrame) -> DataFrame:
@@ -57,8 +57,7 @@ def clean_weather(raw: DataFrame, limits: TemperatureLimits = TemperatureLimits(
     """One row per distinct plausible daily reading, with its season. A date may have several."""
     rules = weather_rules(limits)
     return (
-        raw.where(rules.accepts())
-        .distinct()
+        without_copies(raw.where(rules.accepts()))
         .select(*(rules.typed[column].alias(name) for column, name in _WEATHER_NAMES.items()))
         .withColumn("season", season(F.month("date")))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rentlake.functions.conversions import has_fraction, whole_number
 from rentlake.functions.places import borough_name, place_name
+from rentlake.operators.copies import with_copy_counts
 from rentlake.plans import rules
 
 _union = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
@@ -88,9 +89,8 @@ def _area(neighborhood: str, borough: Column) -> Column:
 
 def _tally(table: str, raw: DataFrame, table_rules: rules.Rules, key_name: str, key: Column) -> DataFrame:
     return (
-        raw.groupBy(*raw.columns)
-        .count()
+        with_copy_counts(raw)
         .withColumn("clean", ~table_rules.rejects())
         .groupBy("clean", F.when(F.col("clean"), key).alias(key_name))
-        .agg(F.lit(table).alias("table_name"), F.sum("count").alias("raw_rows"), F.count("*").alias("distinct_rows"))
+        .agg(F.lit(table).alias("table_name"), F.sum("copies").alias("raw_rows"), F.count("*").alias("distinct_rows"))
     )

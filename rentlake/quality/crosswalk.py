@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlake.functions.metrics import average_yield
-from rentlake.functions.places import AREA, with_listing_area, with_sale_area
+from rentlake.functions.places import AREA, with_sale_area
 from rentlake.operators.spelling import PATTERN, with_gap_patterns
-from rentlake.quality.neighborhoods import area_counts
+from rentlake.plans.market import combined_figures
 from rentlake.storage.scratch import materialize
 
 # Ways in which a register name can match, most trustworthy first.
@@ -48,17 +48,13 @@ _STRAY_RATIO = 20
 _ACCENTED = [letter for letter in map(chr, range(0xC0, 0x180)) if len(unicodedata.normalize("NFD", letter)) > 1]
 
 
-def crosswalk(listings: DataFrame, sales: DataFrame) -> DataFrame:
+def crosswalk(area_totals: DataFrame) -> DataFrame:
     """One row per named area of the sales, with the listing neighbourhood of its borough that it stands for.
 
     `match_method` is one of `METHODS`, or `unmatched` with a null `listing_neighbourhood`.
     """
-    areas = materialize(
-        area_counts(listings, sales)
-        .where(F.col("neighborhood").isNotNull())
-        .withColumn("plain", _plain(F.col("neighborhood")))
-    )
-    sold = areas.where(F.col("sales_count") > 0).drop("listing_count")
+    areas = materialize(area_totals.dropna(subset="neighborhood").withColumn("plain", _plain(F.col("neighborhood"))))
+    sold = areas.where(F.col("sales_count") > 0).select(*AREA, "plain", "sales_count")
     strongest = F.max("target.listing_count").over(Window.partitionBy(*AREA))
     preference = F.struct(
         F.array_position(F.lit(METHODS), F.col("method")), -F.col("target.listing_count"), F.col("target.name")
@@ -81,7 +77,7 @@ def crosswalk(listings: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def with_listing_names(sales: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Clean sales under the names that a stored `crosswalk` gives; unmatched ones keep their own."""
+    """Clean sales under the names that a `crosswalk` gives; unmatched ones keep their own."""
     names = mapping.select(F.col("sales_neighborhood").alias("neighborhood"), "borough_name", "listing_neighbourhood")
     return (
         with_sale_area(sales)
@@ -91,20 +87,19 @@ def with_listing_names(sales: DataFrame, mapping: DataFrame) -> DataFrame:
     )
 
 
-def recovered_yield(listings: DataFrame, sales: DataFrame) -> DataFrame:
-    """Each area's yield after the crosswalk; `recovered_count` of its sales came under another name."""
-    registered = with_sale_area(sales).withColumn("registered_as", F.col("neighborhood"))
-    sold = (
-        with_listing_names(registered, materialize(crosswalk(listings, sales)))
+def recovered_yield(area_totals: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Each area's yield after a `crosswalk`; `recovered_count` of its sales came under another name."""
+    sold = area_totals.select(*AREA, "sales_count", "sale_total", F.col("neighborhood").alias("registered_as"))
+    recovered = F.when(F.col("registered_as") != F.col("neighborhood"), F.col("sales_count")).otherwise(0)
+    return (
+        area_totals.drop("sales_count", "sale_total")
+        .unionByName(with_listing_names(sold, mapping), allowMissingColumns=True)
         .groupBy(*AREA)
-        .agg(
-            F.count("*").alias("sales_count"),
-            F.count_if(F.col("registered_as") != F.col("neighborhood")).alias("recovered_count"),
-            F.avg("sale_price").alias("avg_sale_price"),
-        )
+        .agg(F.sum(recovered).alias("recovered_count"), *combined_figures())
+        .withColumn("rental_yield", average_yield())
+        .drop("avg_availability")
+        .dropna()
     )
-    rents = with_listing_area(listings).groupBy(*AREA).agg(F.avg("price").alias("avg_rental_price"))
-    return sold.join(rents, AREA).withColumn("rental_yield", average_yield())
 
 
 def _plain(name: Column) -> Column:

@@ -1,26 +1,18 @@
-"""Neighbourhood names that only one source has, and names that are misspellings of each other."""
+"""Neighbourhood names that only one source has, and names that are misspellings of each other.
+
+Both reports start from `market.area_totals`.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlake.functions.places import AREA, with_listing_area, with_sale_area
+from rentlake.functions.places import AREA
 from rentlake.operators.components import connected_components
 from rentlake.operators.spelling import one_edit_links
 from rentlake.storage.scratch import materialize
 
 
-def area_counts(listings: DataFrame, sales: DataFrame) -> DataFrame:
-    """The `listing_count` and `sales_count` of every area in either source; 0 where a source lacks it."""
-    from_listings = with_listing_area(listings).select(*AREA, F.lit(True).alias("is_listing"))
-    from_sales = with_sale_area(sales).select(*AREA, F.lit(False).alias("is_listing"))
-    return (
-        from_listings.unionByName(from_sales)
-        .groupBy(*AREA)
-        .agg(F.count_if("is_listing").alias("listing_count"), F.count_if(~F.col("is_listing")).alias("sales_count"))
-    )
-
-
-def unmatched_areas(listings: DataFrame, sales: DataFrame) -> DataFrame:
+def unmatched_areas(area_totals: DataFrame) -> DataFrame:
     """The areas that the inner joins of the yield tables drop, and whether the name exists elsewhere."""
     namesakes, named = Window.partitionBy("neighborhood"), F.col("neighborhood").isNotNull()
     sides = [
@@ -36,8 +28,7 @@ def unmatched_areas(listings: DataFrame, sales: DataFrame) -> DataFrame:
         )
     ]
     return (
-        area_counts(listings, sales)
-        .withColumn("sides", F.array(*sides))
+        area_totals.withColumn("sides", F.array(*sides))
         .select(*AREA, F.inline("sides"))
         .where((F.col("row_count") > 0) & ~F.col("matched"))
         .select(
@@ -46,11 +37,10 @@ def unmatched_areas(listings: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
-def spelling_groups(listings: DataFrame, sales: DataFrame) -> DataFrame:
+def spelling_groups(area_totals: DataFrame) -> DataFrame:
     """Every named area with the most common spelling among those that chains of single edits link it to."""
     areas = materialize(
-        area_counts(listings, sales)
-        .where(F.col("neighborhood") != "")
+        area_totals.where(F.col("neighborhood") != "")
         .select(
             F.monotonically_increasing_id().alias("node"),
             "borough_name",

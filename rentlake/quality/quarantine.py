@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.functions.names import quoted
+from rentlake.operators.copies import with_copy_counts, without_copies
 from rentlake.plans.rules import AS_OF_YEAR, listing_rules, sale_rules
 from rentlake.plans.silver import typed_sales
 from rentlake.sources.raw import SALE_COLUMNS
@@ -17,12 +18,7 @@ def rejected_listings(raw: DataFrame) -> DataFrame:
     """Each distinct rejected listing with its number of `copies` and all its `failed_columns`."""
     rules = listing_rules()
     failed = F.concat_ws(",", *(F.when(rules.fails(name), name) for name in rules.checks))
-    return (
-        raw.where(rules.rejects())
-        .groupBy(*map(quoted, raw.columns))
-        .agg(F.count("*").alias("copies"))
-        .withColumn("failed_columns", failed)
-    )
+    return with_copy_counts(raw.where(rules.rejects())).withColumn("failed_columns", failed)
 
 
 def rejected_sales(raw: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
@@ -42,15 +38,14 @@ def rejected_sales(raw: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
         )
         for name in rules.checks
     )
-    rejected = raw.where(rules.rejects()).distinct().withColumn("failure", F.coalesce(*failures))
+    rejected = without_copies(raw.where(rules.rejects())).withColumn("failure", F.coalesce(*failures))
     return rejected.select(*map(quoted, raw.columns), "failure.*")
 
 
 def sales_counted_once(raw: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """Clean sales in which rows that differ only in export index and delivery are one sale."""
     return typed_sales(
-        raw.where(sale_rules(as_of_year).accepts())
-        .distinct()
+        without_copies(raw.where(sale_rules(as_of_year).accepts()))
         .groupBy(*SALE_COLUMNS)
         .agg(F.min("delivered_at").alias("first_delivered_at"), F.count("*").alias("submissions"))
     )

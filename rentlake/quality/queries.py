@@ -53,22 +53,20 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the areas that the yield tables drop because only one source has them."""
-    return neighborhoods.unmatched_areas(*inputs.market(spark, data_dir))
+    return neighborhoods.unmatched_areas(inputs.area_totals(spark, data_dir))
 
 
 def neighborhood_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the misspelt neighbourhood names of both sources under their most common spelling."""
-    return neighborhoods.spelling_groups(*inputs.market(spark, data_dir))
+    return neighborhoods.spelling_groups(inputs.area_totals(spark, data_dir))
 
 
 def neighborhood_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map abbreviated, split and misread names of the sales register onto listing neighbourhoods."""
-    return crosswalk.crosswalk(*inputs.market(spark, data_dir))
+    return crosswalk.crosswalk(inputs.area_totals(spark, data_dir))
 
 
 def crosswalked_rental_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each area's yield with the sales that the crosswalk recovers, and say how many those are."""
-    listings, sales = inputs.market(spark, data_dir)
-    listings = materialize(listings.select("neighbourhood", "neighbourhood_group", "price"))
-    sales = materialize(sales.select("neighborhood", "borough_name", "sale_price"))
-    return crosswalk.recovered_yield(listings, sales)
+    totals = materialize(inputs.area_totals(spark, data_dir))
+    return crosswalk.recovered_yield(totals, crosswalk.crosswalk(totals))

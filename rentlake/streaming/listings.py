@@ -1,41 +1,47 @@
 """Following listing updates: borough returns and listing scores."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rentlake.incremental.ledger import VERSION, Ledger
+from rentlake.incremental.ledger import VERSION
 from rentlake.incremental.listings import listing_changes
-from rentlake.plans import gold, silver
+from rentlake.plans import gold
 from rentlake.storage.lakehouse import Lakehouse, Table
 from rentlake.streaming.sinks import appending_to, for_each_batch
 
+NEWEST_CHANGES = Table("state", "newest_listing_changes")
 CURRENT_REVENUE = Table("gold", "current_property_revenue")
 LISTING_SCORES = Table("gold", "listing_update_scores")
 
-_REVENUE_INPUTS = ["id", "neighbourhood_group", "price", "availability_365"]
+REVENUE_INPUTS = ["id", "neighbourhood_group", "price", "availability_365"]
 
 
 def borough_returns(
-    lake: Lakehouse, updates: DataFrame, raw_listings: DataFrame, borough_prices: DataFrame
+    lake: Lakehouse, updates: DataFrame, listings: DataFrame, borough_prices: DataFrame
 ) -> DataStreamWriter:
     """Republish each borough's revenue and return after every batch of updates.
 
-    An update takes a listing's old row out of the figures, which a streaming aggregation can't do. So
-    the four columns that matter live in a ledger, started from `raw_listings` on the first run.
+    The stream's state is the newest change of every updated id. Laid over the stored clean `listings`,
+    of which only the `REVENUE_INPUTS` are read, it gives the current listings without rewriting any.
     `borough_prices` are stored rows of `gold.borough_prices`.
     """
-    ledger = Ledger(lake, "state", "listing_revenue_inputs")
-    if not ledger.exists():
-        ledger.start(silver.clean_listings(raw_listings).select(*_REVENUE_INPUTS), raw_listings.count())
+    newest = (
+        listing_changes(updates)
+        .groupBy("id")
+        .agg(F.max(F.struct(*VERSION, "is_live", *REVENUE_INPUTS)).alias("change"))
+        .select("change.*")
+    )
 
-    def apply(changes: DataFrame, batch_id: int) -> None:
-        ledger.merge(changes)
-        averages = gold.borough_averages(ledger.live_rows(), borough_prices)
+    def publish(changes: DataFrame, batch_id: int) -> None:
+        changes = lake.publish(NEWEST_CHANGES, changes, batch_id=batch_id)
+        unchanged = listings.select(*REVENUE_INPUTS).join(changes, "id", "left_anti")
+        current = unchanged.unionByName(changes.where("is_live").select(*REVENUE_INPUTS))
+        averages = gold.borough_averages(current, borough_prices)
         revenue = averages.select("borough_name", *gold.revenue_columns(), "listing_count")
         lake.publish(CURRENT_REVENUE, revenue, batch_id=batch_id)
 
-    changes = listing_changes(updates).select(*_REVENUE_INPUTS, *VERSION, "is_live")
-    return for_each_batch(lake, CURRENT_REVENUE, changes, apply)
+    return for_each_batch(lake, CURRENT_REVENUE, newest, publish).outputMode("complete")
 
 
 def score_updates(lake: Lakehouse, updates: DataFrame, opportunities: DataFrame) -> DataStreamWriter:

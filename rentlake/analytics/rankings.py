@@ -8,6 +8,7 @@ from rentlake.functions.places import AREA
 from rentlake.operators.ranking import best_ranks, numbered_top, with_rank
 from rentlake.plans import gold
 from rentlake.plans.gold import RANKS_PER_NEIGHBORHOOD, TOP_LIST_LENGTH
+from rentlake.storage.scratch import materialize
 
 OFF_SEASON_MONTHS = 3
 
@@ -55,10 +56,17 @@ def months_by_demand(seasonal_trends: DataFrame) -> DataFrame:
 
 
 def ranked_properties(sales: DataFrame, opportunities: DataFrame) -> DataFrame:
-    """Every scored sale with its rank among the sales under the same neighbourhood name."""
-    shown = ["address", *AREA, "sale_date", "sale_price", "price_difference_percentage", "property_score"]
-    scored = gold.scored_sales(sales, opportunities).select(*shown)
-    return with_rank(scored, ["neighborhood"], comparable("property_score")).select(*shown, "rank")
+    """Every scored sale with its rank among the sales under the same neighbourhood name.
+
+    A score depends only on area and price, so those are scored and ranked, and each sale looks its own up.
+    """
+    price_level, figures = [*AREA, "sale_price"], ["price_difference_percentage", "property_score", "rank"]
+    sales = with_sale_area(sales)
+    scored = gold.scored_sales(sales.groupBy(*price_level).count(), opportunities)
+    ranked = with_rank(scored, ["neighborhood"], comparable("property_score"), weight=F.col("count"))
+    return sales.join(materialize(ranked.select(*price_level, *figures)), price_level).select(
+        "address", *AREA, "sale_date", "sale_price", *figures
+    )
 
 
 def shortlist(listings: DataFrame, opportunities: DataFrame, ranks: int = RANKS_PER_NEIGHBORHOOD) -> DataFrame:

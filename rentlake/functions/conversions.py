@@ -4,6 +4,8 @@ Each conversion tests the shape of the text before casting it. Spark's casts alo
 (`1e3`, `NaN`, the date `2020`), and they pay for an exception on every value they turn down.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,8 +16,13 @@ _NUMBER = r"^\s*+[+-]?+[0-9]++(?:\.[0-9]++)?+\s*+\z"
 
 
 def whole_number(text: Column, integer_type: str = "int") -> Column:
-    """A plain decimal cut toward zero; null if it doesn't fit `integer_type`."""
-    return F.when(text.rlike(_NUMBER), F.substring_index(text, ".", 1).try_cast(integer_type))
+    """A plain decimal cut toward zero; null if it doesn't fit `integer_type`.
+
+    Nearly all values are bare digits, and those skip the regular expression, which costs three times as much.
+    """
+    only_digits = F.ltrim(text, F.lit(string.digits)) == ""
+    whole_part = F.when(only_digits, text).when(text.rlike(_NUMBER), F.substring_index(text, ".", 1))
+    return whole_part.try_cast(integer_type)
 
 
 def real_number(text: Column) -> Column:
@@ -30,9 +37,9 @@ def has_fraction(text: Column) -> Column:
 
 def leading_date(text: Column) -> Column:
     """The valid yyyy-MM-dd that opens the text, alone or followed by a space or `T`."""
-    return F.when(text.rlike(rf"^\s*+{DAY}(?:[ T]|\s*+\z)"), F.regexp_extract(text, DAY, 0).try_cast("date"))
+    return F.when(text.rlike(rf"^\s*+{DAY}(?:[ T]|\s*+\z)"), text.try_cast("date"))
 
 
 def day_of_timestamp(text: Column) -> Column:
     """The day of a valid time that is written exactly as yyyy-MM-ddTHH:mm:ss."""
-    return F.when(text.rlike(rf"^{DAY}T{TIME_OF_DAY}\z"), F.substring(text, 1, 10).try_cast("date"))
+    return F.when(text.rlike(rf"^{DAY}T{TIME_OF_DAY}\z"), text.try_cast("date"))

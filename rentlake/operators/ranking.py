@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlake.operators.running import with_preceding
 from rentlake.storage.scratch import materialize
 
 
@@ -60,20 +59,19 @@ def best_ranks(rows: DataFrame, keys: Sequence[str], score: Column, max_rank: in
     return scored.join(materialize(ranks), [*keys, "_score"]).drop("_score")
 
 
-def with_rank(rows: DataFrame, keys: Sequence[str], score: Column) -> DataFrame:
-    """Every row with its `rank` within its key.
+def with_rank(rows: DataFrame, keys: Sequence[str], score: Column, weight: Column | int = 1) -> DataFrame:
+    """Every row with its `rank` within its key. A row may stand for `weight` equal ones.
 
-    Ranks are worked out on the counts of distinct scores, one whole score point per window, and
-    joined back, so no task sorts all rows of a key.
+    Scores are cut into bands of one point. Totals per band say how many rows lie in better bands, so
+    a task sorts only one band of a key. Merge equal rows into weighted ones first where ties abound.
     """
-    scored = rows.withColumn("_score", score)
-    ranks = with_preceding(
-        scored.groupBy(*keys, "_score").count(),
-        "_ahead",
-        F.sum,
-        F.col("count"),
-        keys=keys,
-        order=[F.desc("_score")],
-        bucket=F.floor(-F.col("_score")),
-    ).select(*keys, "_score", (F.zeroifnull("_ahead") + 1).cast("int").alias("rank"))
-    return scored.join(ranks, [*keys, "_score"], "left").drop("_score")
+    banded = rows.withColumns({"_score": score, "_band": F.floor(score), "_weight": F.lit(weight)})
+    band = [*keys, "_band"]
+    in_this_band_or_better = F.sum(F.sum("_weight")).over(Window.partitionBy(*keys).orderBy(F.desc("_band")))
+    reach = banded.groupBy(*band).agg(in_this_band_or_better.alias("_reach"))
+    no_better = F.sum("_weight").over(Window.partitionBy(*band).orderBy("_score"))
+    return (
+        banded.join(reach, band)
+        .withColumn("rank", (F.col("_reach") - no_better + 1).cast("int"))
+        .select(*rows.columns, "rank")
+    )

@@ -32,7 +32,9 @@ def fit(lake: Lakehouse, listings: DataFrame, segments: int = 6, seed: int = 1)
     centres = [[0.0] * len(FEATURES)]
     if count:
         points = _weighted_points(listings.select(*map(_scaled, FEATURES, means, deviations)).toDF(*FEATURES), count)
-        centres = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=50, tol=0.02).fit(points).clusterCenters()
+        # The block solver fails when there are fewer distinct points than segments.
+        k_means = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=50, tol=0.02, solver="row")
+        centres = k_means.fit(points).clusterCenters()
 
     rows = (
         F.struct(

@@ -1,45 +1,46 @@
-"""Conversions from raw text to typed values. Unreadable text gives null, never an error.
+"""Conversions of a named raw text column to typed values. Unreadable text gives null, never an error.
 
 Each conversion tests the shape of the text before casting it. Spark's casts alone accept too much
 (`1e3`, `NaN`, the date `2020`), and they pay for an exception on every value they turn down.
 """
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rentlake.functions.names import quoted
+
 DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_OF_DAY = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 _NUMBER = r"^\s*+[+-]?+[0-9]++(?:\.[0-9]++)?+\s*+\z"
+_LEADING_DAY = rf"^\s*+{DAY}(?:[ T]|\s*+\z)"
+_TIMESTAMP = rf"^{DAY}T{TIME_OF_DAY}\z"
 
 
-def whole_number(text: Column, integer_type: str = "int") -> Column:
-    """A plain decimal cut toward zero; null if it doesn't fit `integer_type`.
-
-    Nearly all values are bare digits, and those skip the regular expression, which costs three times as much.
-    """
-    only_digits = F.ltrim(text, F.lit(string.digits)) == ""
-    whole_part = F.when(only_digits, text).when(text.rlike(_NUMBER), F.substring_index(text, ".", 1))
-    return whole_part.try_cast(integer_type)
+def whole_number(column: str, integer_type: str = "int") -> Column:
+    """A plain decimal cut toward zero; null if it doesn't fit `integer_type`."""
+    return F.expr(f"try_cast(substring_index({_if_shaped(column, _NUMBER)}, '.', 1) AS {integer_type})")
 
 
-def real_number(text: Column) -> Column:
+def real_number(column: str) -> Column:
     """A plain decimal as a 32-bit float."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("float"))
+    return F.expr(f"try_cast({_if_shaped(column, _NUMBER)} AS float)")
 
 
-def has_fraction(text: Column) -> Column:
+def has_fraction(column: str) -> Column:
     """Whether a plain decimal has a fraction other than zero, which `whole_number` would cut off."""
-    return text.rlike(r"\.0*+[1-9]")
+    return F.col(quoted(column)).rlike(r"\.0*+[1-9]")
 
 
-def leading_date(text: Column) -> Column:
+def leading_date(column: str) -> Column:
     """The valid yyyy-MM-dd that opens the text, alone or followed by a space or `T`."""
-    return F.when(text.rlike(rf"^\s*+{DAY}(?:[ T]|\s*+\z)"), text.try_cast("date"))
+    return F.expr(f"try_cast({_if_shaped(column, _LEADING_DAY)} AS date)")
 
 
-def day_of_timestamp(text: Column) -> Column:
+def day_of_timestamp(column: str) -> Column:
     """The day of a valid time that is written exactly as yyyy-MM-ddTHH:mm:ss."""
-    return F.when(text.rlike(rf"^{DAY}T{TIME_OF_DAY}\z"), text.try_cast("date"))
+    return F.expr(f"try_cast({_if_shaped(column, _TIMESTAMP)} AS date)")
+
+
+def _if_shaped(column: str, pattern: str) -> str:
+    return f"if({quoted(column)} RLIKE r'{pattern}', {quoted(column)}, NULL)"

@@ -41,7 +41,7 @@ def price_history(updates: DataFrame) -> DataFrame:
     hour can run on into another, so only they go through the window over the whole listing, and even
     a listing that changes constantly brings it at most two rows an hour.
     """
-    state = F.struct(is_delete().alias("deleted"), F.when(~is_delete(), whole_number(F.col("price"))).alias("price"))
+    state = F.struct(is_delete().alias("deleted"), F.when(~is_delete(), whole_number("price")).alias("price"))
     states = updates.groupBy("id", F.col("changed_at").alias("valid_from")).agg(
         F.max_by(state, "update_id").alias("state")
     )

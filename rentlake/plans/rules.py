@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rentlake.functions.conversions import day_of_timestamp, leading_date, real_number, whole_number
 
-Conversions = Mapping[str, Callable[[Column], Column]]
+Conversions = Mapping[str, Callable[[str], Column]]
 
 # The latest plausible year of construction. It is a parameter, not the clock, so that reruns agree.
 AS_OF_YEAR = 2026
@@ -114,4 +114,4 @@ def weather_rules(limits: TemperatureLimits = TemperatureLimits()) -> Rules:
 
 
 def _converted(conversions: Conversions) -> dict[str, Column]:
-    return {name: convert(F.col(name)) for name, convert in conversions.items()}
+    return {name: convert(name) for name, convert in conversions.items()}

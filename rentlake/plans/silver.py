@@ -32,7 +32,7 @@ def clean_listings(raw: DataFrame) -> DataFrame:
     """One typed row per distinct raw listing that passes the rules. Ids may repeat."""
     raw, rules = with_lower_case_names(raw), listing_rules()
     text_ids = [name for name, data_type in raw.dtypes if name in ("id", "host_id") and data_type == "string"]
-    typed = rules.typed | {name: whole_number(F.col(name), "bigint") for name in text_ids}
+    typed = rules.typed | {name: whole_number(name, "bigint") for name in text_ids}
     return without_copies(raw.where(rules.accepts())).withColumns(typed)
 
 

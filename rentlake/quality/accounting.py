@@ -69,14 +69,13 @@ def reconciliation(listings: DataFrame, sales: DataFrame, weather: DataFrame) ->
     return judged.agg(accounts.alias("accounts")).select(F.inline_outer("accounts"))
 
 
-def _losses(column: str, convert: Callable[[Column], Column]) -> Column:
-    text = F.col(column)
-    converted = F.count(convert(text))
-    is_cut = has_fraction(text) & convert(text).isNotNull() if convert is whole_number else F.lit(False)
+def _losses(column: str, convert: Callable[[str], Column]) -> Column:
+    filled, converted = F.count(column), F.count(convert(column))
+    is_cut = convert(column).isNotNull() & has_fraction(column) if convert is whole_number else F.lit(False)
     return F.struct(
         F.lit(column).alias("column_name"),
-        (F.count("*") - F.count(text)).alias("null_count"),
-        (F.count(text) - converted).alias("lost_count"),
+        (F.count("*") - filled).alias("null_count"),
+        (filled - converted).alias("lost_count"),
         converted.alias("converted_count"),
         F.count_if(is_cut).alias("cut_count"),
     )

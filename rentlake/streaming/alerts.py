@@ -46,7 +46,7 @@ def price_jumps(
         price_after = F.when(F.col("sets_price"), price).otherwise(previous)
         memory.merge(judged.select("id", price_after.alias("price"), *VERSION, F.lit(True).alias("is_live")))
 
-    price = whole_number(F.col("price"))
+    price = whole_number("price")
     arrivals = updates.select(
         "id", *VERSION, "received_at", F.when(~is_delete() & (price > TOKEN_NIGHTLY_PRICE), price).alias("price"),
         is_delete().alias("deleted"),

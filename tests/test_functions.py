@@ -21,31 +21,37 @@ def check(request, spark, configure):
     return run
 
 
-def test_whole_numbers_are_cut_toward_zero_within_32_bits(check):
+@pytest.fixture
+def check_conversion(check):
+    """Like `check`, for a conversion, which takes its column by name."""
+    return lambda convert, expected: check(lambda _: convert("input"), expected)
+
+
+def test_whole_numbers_are_cut_toward_zero_within_32_bits(check_conversion):
     readable = {"12": 12, " +012.90\t": 12, "-0.9": 0, "-3.5": -3, "2147483647.9": 2**31 - 1, "-2147483648": -(2**31)}
     long_digits = {"0" * 60 + "7": 7, "20." + "9" * 60: 20, "9" * 60: None}
     unreadable = [None, "", " -  ", "$120", "1,200", "1e3", "5.", ".5", "1.0.0", "1 2", "NaN", "٣", "2147483648"]
-    check(conversions.whole_number, readable | long_digits | dict.fromkeys(unreadable))
+    check_conversion(conversions.whole_number, readable | long_digits | dict.fromkeys(unreadable))
 
 
-def test_real_numbers_are_plain_decimals(check):
+def test_real_numbers_are_plain_decimals(check_conversion):
     readable = {" 40.5 ": 40.5, "-73": -73.0, "40.81": float(np.float32("40.81"))}
-    check(conversions.real_number, readable | dict.fromkeys([None, "40,5", "Infinity", "1e1", "5f", "0x10"]))
+    check_conversion(conversions.real_number, readable | dict.fromkeys([None, "40,5", "Infinity", "1e1", "5f", "0x10"]))
 
 
-def test_only_a_fraction_other_than_zero_counts_as_one(check):
-    check(conversions.has_fraction, {"99.9": True, "1.001": True, "99.00": False, "99": False})
+def test_only_a_fraction_other_than_zero_counts_as_one(check_conversion):
+    check_conversion(conversions.has_fraction, {"99.9": True, "1.001": True, "99.00": False, "99": False})
 
 
-def test_a_sale_date_is_a_valid_leading_iso_day(check):
+def test_a_sale_date_is_a_valid_leading_iso_day(check_conversion):
     readable = ["2020-02-29", " 2020-02-29 ", "2020-02-29 00:00:00", "2020-02-29Tjunk"]
     unreadable = [None, "", "2021-02-29", "02/29/2020", "2020-2-29", "2020", "2020-02-290", "0000-01-01"]
-    check(conversions.leading_date, dict.fromkeys(readable, date(2020, 2, 29)) | dict.fromkeys(unreadable))
+    check_conversion(conversions.leading_date, dict.fromkeys(readable, date(2020, 2, 29)) | dict.fromkeys(unreadable))
 
 
-def test_a_weather_day_needs_an_exact_timestamp(check):
+def test_a_weather_day_needs_an_exact_timestamp(check_conversion):
     unreadable = ["lat", "2022-03-13", "2022-03-13 02:30:00", "2022-03-13T24:00:00", "2022-03-13T02:30:00\n"]
-    check(conversions.day_of_timestamp, {"2022-03-13T02:30:00": date(2022, 3, 13)} | dict.fromkeys(unreadable))
+    check_conversion(conversions.day_of_timestamp, {"2022-03-13T02:30:00": date(2022, 3, 13)} | dict.fromkeys(unreadable))
 
 
 def test_borough_codes(check):

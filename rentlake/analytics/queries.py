@@ -1,4 +1,4 @@
-"""Investment analyses over a folder of raw tables.
+"""Investment analyses over a data folder, as `plans.inputs` describes it.
 
 An analysis that passes over the clean rows more than once stores the columns it needs first, so that
 the raw rows are cleaned only once.

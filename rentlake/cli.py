@@ -4,43 +4,48 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from rentlake.analytics import queries as analytics
 from rentlake.analytics.report import investment_report
+from rentlake.incremental import listings, sales
 from rentlake.incremental import queries as incremental
 from rentlake.models import queries as models
 from rentlake.plans import queries as medallion
 from rentlake.plans.refresh import full_refresh, refresh_from_exports
 from rentlake.plans.rules import AS_OF_YEAR
+from rentlake.plans.tables import BRONZE_LISTINGS
 from rentlake.quality import queries as quality
 from rentlake.session import build_session
 from rentlake.sources.landing import read_landing_zone
+from rentlake.sources.raw import read_delivery
 from rentlake.storage.lakehouse import ROOT_SETTING, Lakehouse
+from rentlake.streaming import jobs as streams
 
-Query = Callable[[SparkSession, str], DataFrame]
+Handler = Callable[[SparkSession, argparse.Namespace], None]
 
 
-def named_queries() -> dict[str, Query]:
-    """Every job that runs on a folder of raw tables, under the name of its function."""
-    return {
-        name: function
-        for module in (medallion, quality, analytics, incremental, models)
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and function.__module__ == module.__name__
-        and not name.startswith("_")
-        and "data_dir" in inspect.signature(function).parameters
-    }
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every job that runs on a data folder, under the name of its function."""
+    return _functions_taking("data_dir", medallion, quality, analytics, incremental, models)
+
+
+def named_streams() -> dict[str, Callable[[Lakehouse, str], DataStreamWriter]]:
+    """Every stream that follows an inbox folder, under the name of its function."""
+    return _functions_taking("inbox", streams)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, by default the one that the process was started with."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, query in named_queries().items():
-            print(f"{name:34}{inspect.getdoc(query).splitlines()[0]}")
+        for command, jobs in (("run", named_queries()), ("stream", named_streams())):
+            for name, job in jobs.items():
+                print(f"{command:7}{name:33}{inspect.getdoc(job).splitlines()[0]}")
         return
 
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -48,49 +53,100 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.handler(SparkSession.getActiveSession() or build_session(options.cores), options)
 
 
+def _functions_taking(parameter: str, *modules: ModuleType) -> dict[str, Callable]:
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and parameter in inspect.signature(function).parameters
+    }
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish bronze, silver and gold from a landing zone."""
     landed = read_landing_zone(spark, options.landing)
     full_refresh(Lakehouse(spark, options.root), *landed, options.as_of_year, options.refresh_id).show(truncate=False)
 
 
 def _refresh_exports(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish all layers from one large export per source."""
     lake, exports = Lakehouse(spark, options.root), (options.listings, options.sales, options.weather)
-    refresh_from_exports(lake, *exports, options.as_of_year, options.refresh_id, options.line_breaks).show(truncate=False)
+    report = refresh_from_exports(lake, *exports, options.as_of_year, options.refresh_id, options.line_breaks)
+    report.show(truncate=False)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the investment report from the published tables."""
     for title, rows in investment_report(Lakehouse(spark, options.root)).items():
         print(title)
         rows.show(options.rows, truncate=False)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run one job on a refreshed lakehouse or on a folder of raw tables."""
     if options.root:
         spark.conf.set(ROOT_SETTING, options.root)
-    result = named_queries()[options.query](spark, options.data)
+    result = named_queries()[options.job](spark, options.data)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(options.rows, truncate=False)
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Follow an inbox folder, from where the same stream last stopped."""
+    trigger = {"processingTime": f"{options.every} seconds"} if options.every else {"availableNow": True}
+    writer = named_streams()[options.job](Lakehouse(spark, options.root), options.inbox)
+    writer.trigger(**trigger).start().awaitTermination()
+
+
+def _merge_updates(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge a batch of listing updates into the current listings, which start as the refreshed ones."""
+    lake, updates = Lakehouse(spark, options.root), read_delivery(spark, options.updates, "listing_updates")
+    listings.open_listings(lake, lake.read(BRONZE_LISTINGS)).merge(listings.listing_changes(updates))
+
+
+def _load_stats(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add whole years of sales deliveries to the area statistics."""
+    sales.load_yearly_stats(Lakehouse(spark, options.root), read_delivery(spark, options.sales, "property_sales"))
+
+
+def _apply_delivery(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add one sales delivery to the monthly table, which starts with all deliveries before it."""
+    lake, raw_sales = Lakehouse(spark, options.root), read_delivery(spark, options.sales, "property_sales")
+    if lake.current(sales.MONTHLY_SALES) is None:
+        sales.publish_monthly_sales(lake, raw_sales, before=options.delivered_at)
+    sales.apply_delivery(lake, raw_sales, options.delivered_at)
+
+
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the folders that hold only replaced rows, for a retention job to remove."""
+    lake = Lakehouse(spark, options.root)
+    for table in lake.tables():
+        for folder in lake.superseded(table):
+            print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rentlake", description="Property-investment analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, handler: Callable[..., None], summary: str, needs_root: bool = True):
-        added = commands.add_parser(name, help=summary, description=summary)
+    def command(name: str, handler: Handler, needs_root: bool = True) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         added.set_defaults(handler=handler)
         added.add_argument("--root", required=needs_root, help="folder that holds the published tables")
         added.add_argument("--cores", type=int, help="run on this machine with so many cores, not on the cluster")
         return added
 
-    commands.add_parser("list", help="list the jobs that `run` knows")
+    commands.add_parser("list", help="List the jobs that `run` and `stream` know.")
 
-    refresh = command("refresh", _refresh, "publish bronze, silver and gold from a landing zone")
+    refresh = command("refresh", _refresh)
     refresh.add_argument("--landing", required=True, help="folder with listings/, property_sales/ and the workbooks")
 
-    exports = command("refresh-exports", _refresh_exports, "publish all layers from one large export per source")
+    exports = command("refresh-exports", _refresh_exports)
     exports.add_argument("--listings", required=True, help="CSV export of the listings")
     exports.add_argument("--sales", required=True, help="CSV export of the property sales")
     exports.add_argument("--weather", required=True, help="xlsx workbook with the daily weather")
@@ -100,12 +156,25 @@ def _parser() -> argparse.ArgumentParser:
         publishing.add_argument("--as-of-year", type=int, default=AS_OF_YEAR, help="latest plausible year built")
         publishing.add_argument("--refresh-id", help="name of this refresh; give it again to resume after a stop")
 
-    report = command("report", _report, "show the investment report from the published tables")
-    report.add_argument("--rows", type=int, default=12, help="rows to show per section")
+    command("report", _report).add_argument("--rows", type=int, default=12, help="rows to show per section")
 
-    run = command("run", _run, "run one job on a folder of raw tables", needs_root=False)
-    run.add_argument("query", choices=named_queries(), metavar="QUERY", help="a name that `list` shows")
-    run.add_argument("--data", required=True, help="folder with the raw Parquet tables")
+    run = command("run", _run, needs_root=False)
+    run.add_argument("job", choices=named_queries(), metavar="JOB", help="a name that `list` shows")
+    run.add_argument("--data", required=True, help="root of a refreshed lakehouse, or folder with the raw tables")
     run.add_argument("--output", help="new folder to write the result to, instead of showing it")
     run.add_argument("--rows", type=int, default=20, help="rows to show")
+
+    stream = command("stream", _stream)
+    stream.add_argument("job", choices=named_streams(), metavar="JOB", help="a name that `list` shows")
+    stream.add_argument("--inbox", required=True, help="folder in which the files arrive")
+    stream.add_argument("--every", type=int, help="seconds between batches; without it, catch up and stop")
+
+    command("merge-updates", _merge_updates).add_argument("--updates", required=True, help="Parquet listing updates")
+
+    stats, delivery = command("load-stats", _load_stats), command("apply-delivery", _apply_delivery)
+    for loading in (stats, delivery):
+        loading.add_argument("--sales", required=True, help="Parquet raw sales")
+    delivery.add_argument("--delivered-at", required=True, type=datetime.fromisoformat, help="time of the delivery")
+
+    command("superseded", _superseded)
     return parser

@@ -1,4 +1,4 @@
-"""Fitting, testing and applying the models on a folder of raw tables.
+"""Fitting, testing and applying the models on a data folder, as `plans.inputs` describes it.
 
 Models are saved in the `models` schema of `Lakehouse.of_session`, and each held-out result is
 published beside its model as `<model>_evaluation`.

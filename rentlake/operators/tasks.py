@@ -11,6 +11,15 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def on_all_cores(scanned: DataFrame) -> DataFrame:
+    """Rows from a scan, dealt out to all cores if the scan alone has too few tasks to keep them busy.
+
+    A large input has enough tasks and is never shuffled.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() * 2 <= cores else scanned
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by the keys into the session's full number of partitions.
 

@@ -1,36 +1,58 @@
-"""Silver and gold rows straight from a folder of raw tables, for jobs that run without a refreshed lakehouse."""
+"""The bronze, silver and gold rows that a job finds in its data folder.
+
+If the folder is the root of a refreshed lakehouse, they are read from its published tables, so the raw
+rows are cleaned once for all jobs. Otherwise it holds the raw tables, and they are computed from those.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlake.plans import gold, market, silver
-from rentlake.plans.tables import BRONZE_LISTINGS, BRONZE_SALES, BRONZE_WEATHER
+from rentlake.functions.names import with_lower_case_names
+from rentlake.plans import market
+from rentlake.plans import tables as t
+from rentlake.plans.bronze import EXPORT_INDEX
+from rentlake.plans.refresh import medallion_plan
 from rentlake.sources.raw import read_raw
-from rentlake.storage.lakehouse import Table
+from rentlake.storage.lakehouse import Lakehouse, Table
+
+_RAW_TABLES = {t.BRONZE_LISTINGS: "listings", t.BRONZE_SALES: "property_sales", t.BRONZE_WEATHER: "weather_sheet"}
+
+
+def rows_of(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """A medallion table as it is published in the folder, or else as it would be from the raw tables there."""
+    lake = Lakehouse(spark, data_dir)
+    return lake.read(table) if lake.current(table) else _computed(spark, data_dir, table)
 
 
-def raw_as_bronze(spark: SparkSession, data_dir: str) -> dict[Table, DataFrame]:
-    """The three raw tables as the sources of a refresh that starts at silver."""
-    names = {BRONZE_LISTINGS: "listings", BRONZE_SALES: "property_sales", BRONZE_WEATHER: "weather_sheet"}
-    return {table: read_raw(spark, data_dir, name) for table, name in names.items()}
+def refresh_sources(spark: SparkSession, data_dir: str) -> dict[Table, DataFrame]:
+    """What a refresh of single tables starts from: published bronze and silver, or else the raw tables."""
+    lake = Lakehouse(spark, data_dir)
+    if all(map(lake.current, t.SILVER)):
+        return {table: lake.read(table) for table in (*t.BRONZE, *t.SILVER) if lake.current(table)}
+    return {table: read_raw(spark, data_dir, name) for table, name in _RAW_TABLES.items()}
+
+
+def unclean_rows(spark: SparkSession, data_dir: str, bronze_table: Table) -> DataFrame:
+    """The rows of a bronze table under the column names of the raw table."""
+    return with_lower_case_names(rows_of(spark, data_dir, bronze_table)).withColumnRenamed(EXPORT_INDEX, "row_index")
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that the silver listings table would hold."""
-    return silver.clean_listings(read_raw(spark, data_dir, "listings"))
+    """The silver listings."""
+    return rows_of(spark, data_dir, t.SILVER_LISTINGS)
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that the silver sales table would hold."""
-    return silver.clean_sales(read_raw(spark, data_dir, "property_sales"))
+    """The silver sales."""
+    return rows_of(spark, data_dir, t.SILVER_SALES)
 
 
 def clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that the silver weather table would hold."""
-    return silver.clean_weather(read_raw(spark, data_dir, "weather_sheet"))
+    """The silver weather."""
+    return rows_of(spark, data_dir, t.SILVER_WEATHER)
 
 
 def listings_and_sales(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The clean listings and the clean sales."""
+    """The silver listings and the silver sales."""
     return clean_listings(spark, data_dir), clean_sales(spark, data_dir)
 
 
@@ -40,15 +62,22 @@ def area_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def neighborhood_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that the gold neighbourhood statistics table would hold."""
-    return gold.neighborhood_stats(clean_listings(spark, data_dir))
+    """The gold neighbourhood statistics."""
+    return rows_of(spark, data_dir, t.NEIGHBORHOOD_STATS)
 
 
 def property_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that the gold property statistics table would hold."""
-    return gold.property_stats(clean_sales(spark, data_dir))
+    """The gold property statistics."""
+    return rows_of(spark, data_dir, t.PROPERTY_STATS)
 
 
 def opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that the gold investment opportunities table would hold."""
-    return gold.investment_opportunities(neighborhood_stats(spark, data_dir), property_stats(spark, data_dir))
+    """The gold investment opportunities."""
+    return rows_of(spark, data_dir, t.INVESTMENT_OPPORTUNITIES)
+
+
+def _computed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    if table in _RAW_TABLES:
+        return read_raw(spark, data_dir, _RAW_TABLES[table])
+    step = medallion_plan()[table]
+    return step.build(*(_computed(spark, data_dir, source) for source in step.inputs))

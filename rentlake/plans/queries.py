@@ -1,6 +1,6 @@
-"""Jobs that publish medallion tables from a folder of raw tables and return what they stored.
+"""Jobs that publish medallion tables from a data folder and return what they stored.
 
-They write to `Lakehouse.of_session`. The silver and gold jobs take the raw tables as their bronze.
+They write to `Lakehouse.of_session`. The silver and gold jobs start from `inputs.refresh_sources`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rentlake.plans import gold, silver
 from rentlake.plans import tables as t
 from rentlake.plans.bronze import EXPORT_INDEX
-from rentlake.plans.inputs import raw_as_bronze
+from rentlake.plans.inputs import refresh_sources
 from rentlake.plans.refresh import full_refresh, refresh
 from rentlake.sources import landing
 from rentlake.sources.raw import SALE_COLUMNS, read_raw
@@ -132,4 +132,4 @@ def _load(spark: SparkSession, data_dir: str, landed: Table, table: Table, *repo
 
 def _publish(spark: SparkSession, data_dir: str, table: Table, *stored_inputs: Table) -> DataFrame:
     """Publish a table, and before it the inputs that it reads twice or that a join must know the size of."""
-    return refresh(Lakehouse.of_session(spark), raw_as_bronze(spark, data_dir), [table, *stored_inputs])[table]
+    return refresh(Lakehouse.of_session(spark), refresh_sources(spark, data_dir), [table, *stored_inputs])[table]

@@ -1,6 +1,7 @@
 """Publishing the medallion tables in order, from the start or from where an earlier run stopped."""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from rentlake.plans import bronze, gold, silver
 from rentlake.plans import tables as t
 from rentlake.plans.rules import AS_OF_YEAR
-from rentlake.session import side_by_side
+from rentlake.session import start_job
 from rentlake.sources import landing
 from rentlake.sources.delimited import read_export
 from rentlake.storage.lakehouse import Lakehouse, Table
@@ -34,7 +35,7 @@ class Step:
 
 
 def medallion_plan(as_of_year: int = AS_OF_YEAR) -> dict[Table, Step]:
-    """The step that makes each table. Replace an entry to run a refresh with other parameters."""
+    """The step that makes each table, inputs first. Replace an entry to run a refresh with other parameters."""
     return {
         t.LANDING_MANIFEST: Step(landing.manifest, [t.LANDED_TEXT_FILES, t.LANDED_WORKBOOKS]),
         t.REFUSED_LISTING_FILES: Step(bronze.refused_listing_files, [t.LANDED_TEXT_FILES]),
@@ -69,29 +70,33 @@ def refresh(
     """Publish the given `tables` from the `sources` and return them as stored.
 
     A table reads its inputs from storage if they are published too; any other input is computed on
-    the way. Tables that don't wait for each other are written side by side. Each write records the
+    the way. Every table is written as soon as its own inputs are there. Each write records the
     `refresh_id` and the number of the run. Calling again with the same id resumes: tables that this
     refresh has finished are left as they are.
     """
     plan = plan or medallion_plan()
     finished = finished_by_run(lake, tables, refresh_id) if refresh_id else {}
     run = max(finished.values(), default=0) + 1
-    known = dict(sources) | {table: lake.read(table) for table in finished}
-    pending = [table for table in tables if table not in finished]
-
-    def waits(table: Table) -> bool:
-        return table not in known and any(source in pending or waits(source) for source in plan[table].inputs)
+    writes: dict[Table, Future[DataFrame]] = {}
 
     def rows_of(table: Table) -> DataFrame:
-        return known[table] if table in known else plan[table].build(*map(rows_of, plan[table].inputs))
+        if table in tables:
+            return writes[table].result()
+        return sources[table] if table in sources else build(table)
 
-    def publish(table: Table) -> DataFrame:
-        return lake.publish(table, rows_of(table), refresh_id=refresh_id, run=run)
+    def build(table: Table) -> DataFrame:
+        return plan[table].build(*map(rows_of, plan[table].inputs))
 
-    while due := [table for table in pending if not waits(table)]:
-        known.update(zip(due, side_by_side(lake.spark, [partial(publish, table) for table in due]), strict=True))
-        pending = [table for table in pending if table not in due]
-    return {table: known[table] for table in tables}
+    def publish(table: Table) -> DataFrame:
+        if table in finished:
+            return lake.read(table)
+        return lake.publish(table, build(table), refresh_id=refresh_id, run=run)
+
+    with ThreadPoolExecutor(len(plan)) as pool:
+        for table in plan:
+            if table in tables:
+                writes[table] = start_job(lake.spark, pool, partial(publish, table))
+    return {table: writes[table].result() for table in tables}
 
 
 def finished_by_run(lake: Lakehouse, tables: Collection[Table], refresh_id: str) -> dict[Table, int]:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rentlake.functions import csv_text
 from rentlake.functions.conversions import DAY, TIME_OF_DAY
+from rentlake.operators.tasks import on_all_cores
 from rentlake.sources import delimited, landing
 
 # One bit for each type that a value can fit, narrowest type first.
@@ -26,7 +27,7 @@ def header_map(text_files: DataFrame) -> DataFrame:
 
 def inferred_types(text_files: DataFrame) -> DataFrame:
     """Per CSV file and header position, the narrowest type that fits all values, and how many are filled."""
-    files = text_files.where(landing.is_csv()).select("path", csv_text.records(F.col("content")).alias("records"))
+    files = on_all_cores(text_files.where(landing.is_csv())).withColumn("records", csv_text.records(F.col("content")))
     records = files.select(
         "path",
         (F.size("records") - 1).alias("record_count"),

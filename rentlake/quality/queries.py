@@ -1,16 +1,15 @@
-"""Data-quality reports over a folder of raw tables."""
+"""Data-quality reports over a data folder, as `plans.inputs` describes it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlake.plans import inputs
+from rentlake.plans import tables as t
 from rentlake.plans.rules import listing_rules
 from rentlake.quality import accounting, crosswalk, landed, neighborhoods, quarantine
 from rentlake.sources.raw import read_raw
 from rentlake.storage.lakehouse import Lakehouse
 from rentlake.storage.scratch import materialize
 
-_RAW_TABLES = ("listings", "property_sales", "weather_sheet")
-
 
 def landing_header_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how every landed file's titles become bronze and silver column names."""
@@ -24,14 +23,14 @@ def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the listings that cleaning drops, and show their tested columns with all reasons."""
-    rejected = quarantine.rejected_listings(read_raw(spark, data_dir, "listings"))
+    rejected = quarantine.rejected_listings(inputs.unclean_rows(spark, data_dir, t.BRONZE_LISTINGS))
     stored = Lakehouse.of_session(spark).publish(quarantine.LISTING_QUARANTINE, rejected)
     return stored.select("id", *listing_rules().checks, "failed_columns", "copies")
 
 
 def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales that cleaning drops, telling missing, unreadable and out-of-range values apart."""
-    rejected = quarantine.rejected_sales(read_raw(spark, data_dir, "property_sales"))
+    rejected = quarantine.rejected_sales(inputs.unclean_rows(spark, data_dir, t.BRONZE_SALES))
     stored = Lakehouse.of_session(spark).publish(quarantine.SALES_QUARANTINE, rejected)
     return stored.select("row_index", "address", "failed_column", "raw_value", "reason")
 
@@ -43,12 +42,12 @@ def sales_without_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame
 
 def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per converted column, the values that typing loses or cuts."""
-    return accounting.cast_losses(*(read_raw(spark, data_dir, name) for name in _RAW_TABLES))
+    return accounting.cast_losses(*(inputs.unclean_rows(spark, data_dir, table) for table in t.BRONZE))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw row: removed as a copy, rejected, lost in a join, or used."""
-    return accounting.reconciliation(*(read_raw(spark, data_dir, name) for name in _RAW_TABLES))
+    return accounting.reconciliation(*(inputs.unclean_rows(spark, data_dir, table) for table in t.BRONZE))
 
 
 def unmatched_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:

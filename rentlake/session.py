@@ -1,7 +1,7 @@
-"""Starting a Spark session, and running independent jobs side by side in one."""
+"""Starting a Spark session, and running jobs side by side in one."""
 
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# Results never depend on these settings; they only affect speed.
+# Defaults for the sessions that the command line starts. The jobs give the same rows without them.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -23,22 +23,35 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Streams remember every sale and update they have seen, which on a cluster outgrows the executors' heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A local session on `cores` cores or, without them, one on the cluster that spark-submit names."""
     builder = SparkSession.builder.appName("rentlake").config(map=SETTINGS)
-    if cores is not None:
+    if cores is None:
+        builder = builder.config(map=CLUSTER_SETTINGS)
+    else:
         builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def start_job(spark: SparkSession, pool: ThreadPoolExecutor, job: Callable[[], Result]) -> Future[Result]:
+    """Run a job on a thread of the pool, in the caller's job group and scheduler pool."""
+    return pool.submit(inheritable_thread_target(spark)(job))
+
+
 def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent jobs at once, so that the tail of one doesn't idle the cluster.
 
-    Every job keeps the caller's job group and scheduler pool. All jobs end before an error is raised.
+    All jobs end before an error is raised.
     """
-    if len(jobs) <= 1:
-        return [job() for job in jobs]
     with ThreadPoolExecutor(len(jobs)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [future.result() for future in running]
+        running = [start_job(spark, pool, job) for job in jobs]
+    return [job.result() for job in running]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rentlake.functions import csv_text
 from rentlake.functions.names import number_repeats, tidy_titles
+from rentlake.operators.tasks import on_all_cores
 
 # More titles than this mean that files without a header have landed; no table should take them.
 MAX_COLUMNS = 10_000
@@ -33,7 +34,7 @@ def data_records(files: DataFrame, *keep: str) -> DataFrame:
 def read_by_position(files: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
     """The records of files that all have the given columns in the given order, as text."""
     values = (csv_text.field_at(F.col("fields"), position).alias(name) for position, name in enumerate(columns))
-    return data_records(files, *keep).select(*keep, *values)
+    return data_records(on_all_cores(files.select(*keep, "content")), *keep).select(*keep, *values)
 
 
 def read_by_header(files: DataFrame, expected: Sequence[str] = ()) -> DataFrame:
@@ -53,7 +54,7 @@ def read_by_header(files: DataFrame, expected: Sequence[str] = ()) -> DataFrame:
         csv_text.field_at(F.col("fields"), F.col("places")[index]).alias(name)
         for index, name in enumerate(columns.values())
     )
-    return data_records(folded.withColumn("places", places), "places").select(*values)
+    return data_records(on_all_cores(folded.select("content", places.alias("places"))), "places").select(*values)
 
 
 def read_export(spark: SparkSession, path: str, infer_types: bool = False, line_breaks: bool = False) -> DataFrame:

@@ -6,12 +6,15 @@ Paths start at the landing zone's own folder, as in `landing-zone/listings/2026-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentlake.sources.raw import arriving_files
 from rentlake.storage.folders import Folder
 
 LANDING_ZONE = "landing-zone/"
 LISTINGS_FOLDER = LANDING_ZONE + "listings/"
 SALES_FOLDER = LANDING_ZONE + "property_sales/"
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def is_csv() -> Column:
     """Whether a landed file is a finished CSV upload, as opposed to a note or a `.csv.tmp`."""
@@ -25,18 +28,13 @@ def in_folder(folder: str) -> Column:
 
 def read_landing_zone(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
     """The text files and the xlsx workbooks below a folder on any file system that Spark can read."""
-    below_location = F.substring(F.col("path"), F.lit(len(Folder(spark, location).qualified()) + 2), F.length("path"))
-    files = (
-        spark.read.format("binaryFile")
-        .load(location, recursiveFileLookup=True)
-        .select(
-            F.concat(F.lit(LANDING_ZONE), below_location).alias("path"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-            "content",
-        )
-    )
-    is_workbook = F.col("path").endswith(".xlsx")
-    return files.where(~is_workbook).withColumn("content", F.col("content").cast("string")), files.where(is_workbook)
+    return _by_kind(spark.read.load(location, "binaryFile", recursiveFileLookup=True), location)
+
+
+def stream_landing_zone(spark: SparkSession, location: str) -> DataFrame:
+    """The text files below a folder as a stream. A file must appear whole, as it does when it is renamed."""
+    text_files, _ = _by_kind(arriving_files(spark).load(location, "binaryFile", _BINARY_FILE), location)
+    return text_files
 
 
 def manifest(text_files: DataFrame, workbooks: DataFrame) -> DataFrame:
@@ -52,3 +50,14 @@ def manifest(text_files: DataFrame, workbooks: DataFrame) -> DataFrame:
         )
 
     return described(text_files, "text").unionByName(described(workbooks, "workbook"))
+
+
+def _by_kind(binary_files: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:
+    top = Folder(binary_files.sparkSession, location).qualified() + "/"
+    files = binary_files.select(
+        F.concat(F.lit(LANDING_ZONE), F.substr("path", F.lit(len(top) + 1))).alias("path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        "content",
+    )
+    is_workbook = F.col("path").endswith(".xlsx")
+    return files.where(~is_workbook).withColumn("content", F.col("content").cast("string")), files.where(is_workbook)

@@ -4,8 +4,11 @@ Declaring a schema saves Spark a job per read and keeps types the same whichever
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import BinaryType, DataType, LongType, StringType, StructField, StructType, TimestampNTZType
 
+BATCH_BYTES = 64 << 30
+
 _TEXT, _ID, _TIME = StringType(), LongType(), TimestampNTZType()
 
 
@@ -55,13 +58,27 @@ SCHEMAS = {
 
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The raw table stored as the file or folder `<data_dir>/<table>.parquet`."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    return read_delivery(spark, f"{data_dir}/{table}.parquet", table)
+
 
+def read_delivery(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Rows of a raw table from any Parquet file or folder."""
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
 
-def stream_raw(spark: SparkSession, inbox: str, table: str, max_bytes_per_batch: int = 64 << 30) -> DataFrame:
+
+def stream_raw(spark: SparkSession, inbox: str, table: str, max_bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """Rows of a raw table as a stream of the Parquet files that arrive anywhere below `inbox`.
 
     A backlog is worked off in batches of `max_bytes_per_batch`, oldest files first.
     """
-    reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes_per_batch).parquet(inbox)
+    return arriving_files(spark, max_bytes_per_batch).schema(SCHEMAS[table]).parquet(inbox)
+
+
+def arriving_files(spark: SparkSession, max_bytes_per_batch: int = BATCH_BYTES) -> DataStreamReader:
+    """A reader for every file that arrives below a folder.
+
+    Spark's default silently skips a file whose time stamp is a week older than that of the newest.
+    """
+    return spark.readStream.options(
+        recursiveFileLookup=True, maxBytesPerTrigger=max_bytes_per_batch, maxFileAge="36500d"
+    )

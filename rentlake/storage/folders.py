@@ -21,15 +21,17 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of what lies directly in the folder; none if it doesn't exist."""
-        if not self._file_system.exists(self._path()):
+        path = self._path()
+        if not self._file_system.exists(path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._path()))
+        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(path))
 
     def read_text(self, name: str) -> str | None:
         """The content of a small file in the folder, or None if there is no such file."""
-        if not self._file_system.exists(self._path(name)):
+        path = self._path(name)
+        if not self._file_system.exists(path):
             return None
-        stream = self._file_system.open(self._path(name))
+        stream = self._file_system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:

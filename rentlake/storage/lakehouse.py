@@ -8,6 +8,7 @@ the finished tables from storage alone. A table takes one writer at a time.
 
 import json
 import logging
+import re
 import uuid
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -25,6 +26,7 @@ LAYERS = ("bronze", "silver", "gold")
 ROOT_SETTING = "spark.rentlake.root"
 
 _MARKER = "_published.json"
+_VERSION_FOLDER = re.compile(r"[0-9]{10}-[0-9a-f]{8}")
 _log = logging.getLogger(__name__)
 
 
@@ -85,10 +87,16 @@ class Lakehouse:
         for layer in layers or LAYERS:
             catalog.create_schema(self.spark, self.prefix + layer, f"{self.root}/{layer}")
 
+    def tables(self) -> list[Table]:
+        """Every table with a finished write below the root, by layer and name alone."""
+        root = Folder(self.spark, self.root)
+        found = (Table(layer, name) for layer in root.names() for name in (root / layer).names())
+        return list(filter(self.current, found))
+
     def current(self, table: Table) -> Version | None:
         """The table's newest finished write, if any."""
         folder = self._folder(table)
-        for name in reversed(folder.names()):
+        for name in reversed(self._version_folders(table)):
             if marker := folder.read_text(f"{name}/{_MARKER}"):
                 return Version(**json.loads(marker))
         return None
@@ -137,15 +145,19 @@ class Lakehouse:
         version = self.current(table)
         if version is None:
             return []
-        folder, in_use = self._folder(table), set(version.partitions.values())
-        return [(folder / name).location for name in folder.names() if name < version.folder and name not in in_use]
+        older = {name for name in self._version_folders(table) if name < version.folder}
+        return [f"{self.location(table)}/{name}" for name in sorted(older - set(version.partitions.values()))]
 
     def _folder(self, table: Table) -> Folder:
         return Folder(self.spark, self.location(table))
 
+    def _version_folders(self, table: Table) -> list[str]:
+        return [name for name in self._folder(table).names() if _VERSION_FOLDER.fullmatch(name)]
+
     def _next_folder(self, table: Table) -> str:
-        taken = [int(name) for name in self._folder(table).names() if name.isdigit()]
-        return f"{max(taken, default=0) + 1:010d}"
+        """A name that sorts last. Its random part keeps out tasks of a stopped run that are still writing."""
+        numbers = [int(name.partition("-")[0]) for name in self._version_folders(table)]
+        return f"{max(numbers, default=0) + 1:010d}-{uuid.uuid4().hex[:8]}"
 
     def _write(self, table: Table, rows: DataFrame, kept: dict[str, str], notes: dict[str, Any]) -> DataFrame:
         name, column = self._next_folder(table), table.partition_by

@@ -1,8 +1,7 @@
 """Alerts on listings whose nightly price jumps.
 
-Each listing's newest update and remembered price are kept in a ledger, and a batch is judged with
-running maxima. Unlike a per-key state function, this spreads a listing with very many updates over
-many tasks and never leaves the JVM.
+The stream remembers each listing's newest update and price. A batch is judged with running maxima over
+one hour of a listing's arrivals at a time, which spreads a listing with very many updates over many tasks.
 """
 
 from functools import partial
@@ -13,63 +12,69 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rentlake.functions.calendar import hour_number
 from rentlake.functions.conversions import whole_number
-from rentlake.incremental.ledger import VERSION, Ledger
+from rentlake.incremental.ledger import VERSION
 from rentlake.incremental.listings import is_delete
 from rentlake.operators.running import with_preceding
 from rentlake.plans.rules import TOKEN_NIGHTLY_PRICE
+from rentlake.session import side_by_side
 from rentlake.storage.lakehouse import Lakehouse, Table
 from rentlake.storage.scratch import materialize
+from rentlake.streaming.memory import Memory
 from rentlake.streaming.sinks import BATCH, append_batch, for_each_batch
 
 PRICE_ALERTS = Table("gold", "price_jump_alerts", partition_by=BATCH)
 
 
-def price_jumps(
-    lake: Lakehouse, updates: DataFrame, factor: float = 2.0, expected_listings: int = 1_000_000
-) -> DataStreamWriter:
+def price_jumps(lake: Lakehouse, updates: DataFrame, factor: float = 2.0) -> DataStreamWriter:
     """Append an alert for each update that moves a listing's price up or down by `factor` or more.
 
     Batches must come in order of `received_at`. An update that isn't newer than all earlier arrivals
     of its listing is ignored, a delete forgets the price, and a token price leaves it as it was.
     """
-    memory = Ledger(lake, "state", "remembered_prices")
-    if not memory.exists():
-        memory.start(lake.spark.range(0).withColumn("price", F.lit(None).cast("int")), expected_listings)
+    memory = Memory(lake, "remembered_prices", "id")
 
     def judge(arrivals: DataFrame, batch_id: int) -> None:
-        remembered = memory.entries().join(arrivals.select("id").distinct(), "id", "left_semi")
-        judged = materialize(_with_previous_price(arrivals, remembered))
-        price, previous = F.col("price"), F.col("previous_price")
-        jumps = judged.where((price >= previous * factor) | (price * factor <= previous))
-        # Alerts go first: once the memory has moved on, a replay finds none and leaves the stored ones be.
-        append_batch(lake, PRICE_ALERTS, jumps.select("update_id", "id", "changed_at", previous, price), batch_id)
-        price_after = F.when(F.col("sets_price"), price).otherwise(previous)
-        memory.merge(judged.select("id", price_after.alias("price"), *VERSION, F.lit(True).alias("is_live")))
+        judged = materialize(_with_previous_price(arrivals, memory.recall(batch_id, arrivals)))
+        alert = partial(append_batch, lake, PRICE_ALERTS, _jumps(judged, factor), batch_id)
+        side_by_side(lake.spark, [alert, partial(memory.remember, batch_id, _states(judged))])
 
+    return for_each_batch(lake, PRICE_ALERTS, _arrivals(updates), judge)
+
+
+def _arrivals(updates: DataFrame) -> DataFrame:
+    """Updates with `sets_price`, and the `price` that they set, which for a delete is null."""
     price = whole_number("price")
-    arrivals = updates.select(
-        "id", *VERSION, "received_at", F.when(~is_delete() & (price > TOKEN_NIGHTLY_PRICE), price).alias("price"),
-        is_delete().alias("deleted"),
-    )
-    arrivals = arrivals.withColumn("sets_price", F.col("deleted") | F.col("price").isNotNull()).drop("deleted")
-    return for_each_batch(lake, PRICE_ALERTS, arrivals, judge)
+    usable_price = F.when(~is_delete() & (price > TOKEN_NIGHTLY_PRICE), price)
+    sets_price = is_delete() | usable_price.isNotNull()
+    return updates.select("id", *VERSION, "received_at", usable_price.alias("price"), sets_price.alias("sets_price"))
 
 
-def _with_previous_price(arrivals: DataFrame, remembered: DataFrame) -> DataFrame:
+def _with_previous_price(arrivals: DataFrame, remembered: DataFrame | None) -> DataFrame:
     """The arrivals that are newer than all before them, each with the price remembered until then."""
-    # What is remembered enters as one more arrival, without a time, which sorts before all others.
-    earliest = remembered.select("id", *VERSION, "price", F.lit(True).alias("sets_price"))
+    if remembered is not None:
+        # What is remembered enters as one more arrival, without a time, which sorts before all others.
+        earliest = remembered.select("id", "state.*", F.lit(True).alias("sets_price"))
+        arrivals = arrivals.unionByName(earliest, allowMissingColumns=True)
+
     in_arrival_order = partial(
         with_preceding, keys=["id"], order=["received_at", "update_id"], bucket=hour_number(F.col("received_at"))
     )
-    version = F.struct(*VERSION)
-    ordered = earliest.unionByName(arrivals.distinct(), allowMissingColumns=True)
-    fresh = in_arrival_order(ordered, "newest", F.max, version).where(
-        F.col("newest").isNull() | (version > F.col("newest"))
-    )
+    version, newest = F.struct(*VERSION), F.col("newest")
+    fresh = in_arrival_order(arrivals, "newest", F.max, version).where(newest.isNull() | (version > newest))
     last_set = F.when(F.col("sets_price"), F.struct(*VERSION, "price"))
     return (
         in_arrival_order(fresh.drop("newest"), "last_set", F.max, last_set)
         .where(F.col("received_at").isNotNull())
         .select("id", *VERSION, "price", "sets_price", F.col("last_set.price").alias("previous_price"))
     )
+
+
+def _jumps(judged: DataFrame, factor: float) -> DataFrame:
+    price, previous = F.col("price"), F.col("previous_price")
+    jumped = (price >= previous * factor) | (price * factor <= previous)
+    return judged.where(jumped).select("update_id", "id", "changed_at", previous, price)
+
+
+def _states(judged: DataFrame) -> DataFrame:
+    price_after = F.when(F.col("sets_price"), F.col("price")).otherwise(F.col("previous_price"))
+    return judged.groupBy("id").agg(F.max(F.struct(*VERSION, price_after.alias("price"))).alias("state"))

@@ -1,20 +1,25 @@
 """Following listing updates: borough returns and listing scores."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from rentlake.functions.metrics import to_cents
 from rentlake.incremental.ledger import VERSION
 from rentlake.incremental.listings import listing_changes
 from rentlake.plans import gold
 from rentlake.storage.lakehouse import Lakehouse, Table
+from rentlake.streaming.memory import Memory
 from rentlake.streaming.sinks import appending_to, for_each_batch
 
-NEWEST_CHANGES = Table("state", "newest_listing_changes")
+STARTING_LISTINGS = Table("state", "starting_listings")
 CURRENT_REVENUE = Table("gold", "current_property_revenue")
 LISTING_SCORES = Table("gold", "listing_update_scores")
 
-REVENUE_INPUTS = ["id", "neighbourhood_group", "price", "availability_365"]
+_REVENUE_INPUTS = ["neighbourhood_group", "price", "availability_365"]
+_TOTALS = ["listing_count", "price_total", "open_night_total"]
 
 
 def borough_returns(
@@ -22,26 +27,31 @@ def borough_returns(
 ) -> DataStreamWriter:
     """Republish each borough's revenue and return after every batch of updates.
 
-    The stream's state is the newest change of every updated id. Laid over the stored clean `listings`,
-    of which only the `REVENUE_INPUTS` are read, it gives the current listings without rewriting any.
-    `borough_prices` are stored rows of `gold.borough_prices`.
+    A batch takes what its listings were before out of the boroughs' running totals and adds what they
+    are now. The clean `listings` are copied at the first start, so that a later refresh of them doesn't
+    unbalance the totals. `borough_prices` are stored rows of `gold.borough_prices`.
     """
-    newest = (
-        listing_changes(updates)
-        .groupBy("id")
-        .agg(F.max(F.struct(*VERSION, "is_live", *REVENUE_INPUTS)).alias("change"))
-        .select("change.*")
-    )
+    if lake.current(STARTING_LISTINGS) is None:
+        lake.publish(STARTING_LISTINGS, listings.select("id", *_REVENUE_INPUTS))
+    starting = lake.read(STARTING_LISTINGS)
+    latest_changes = Memory(lake, "latest_listing_changes", "id")
+    borough_totals = Memory(lake, "borough_listing_totals", "borough_name")
 
-    def publish(changes: DataFrame, batch_id: int) -> None:
-        changes = lake.publish(NEWEST_CHANGES, changes, batch_id=batch_id)
-        unchanged = listings.select(*REVENUE_INPUTS).join(changes, "id", "left_anti")
-        current = unchanged.unionByName(changes.where("is_live").select(*REVENUE_INPUTS))
-        averages = gold.borough_averages(current, borough_prices)
-        revenue = averages.select("borough_name", *gold.revenue_columns(), "listing_count")
-        lake.publish(CURRENT_REVENUE, revenue, batch_id=batch_id)
+    def apply(changes: DataFrame, batch_id: int) -> None:
+        changed = latest_changes.remember(batch_id, _now_and_before(changes, latest_changes.recall(batch_id, changes)))
+        changed_first_time = changed.where(F.col("state.before").isNull())
+        entries = [
+            borough_totals.recall(batch_id).select("borough_name", "state.*") if batch_id else _entries(starting, 1),
+            _entries(starting.join(changed_first_time, "id", "left_semi"), -1),
+            _entries(changed.select("state.before.*").where("is_live"), -1),
+            _entries(changed.select("state.now.*").where("is_live"), 1),
+        ]
+        sums = F.struct(*(F.sum(name).alias(name) for name in _TOTALS)).alias("state")
+        totals = borough_totals.remember(batch_id, reduce(DataFrame.union, entries).groupBy("borough_name").agg(sums))
+        lake.publish(CURRENT_REVENUE, _revenue(totals, borough_prices), batch_id=batch_id)
 
-    return for_each_batch(lake, CURRENT_REVENUE, newest, publish).outputMode("complete")
+    changes = listing_changes(updates).select("id", F.struct(*VERSION, "is_live", *_REVENUE_INPUTS).alias("now"))
+    return for_each_batch(lake, CURRENT_REVENUE, changes, apply)
 
 
 def score_updates(lake: Lakehouse, updates: DataFrame, opportunities: DataFrame) -> DataStreamWriter:
@@ -60,3 +70,34 @@ def score_updates(lake: Lakehouse, updates: DataFrame, opportunities: DataFrame)
         "update_id", "id", "price", "price_difference_percentage", "listing_score"
     )
     return appending_to(lake, LISTING_SCORES, scores)
+
+
+def _now_and_before(changes: DataFrame, remembered: DataFrame | None) -> DataFrame:
+    """The ids whose newest change is newer than the remembered one, with both as their `state`."""
+    both = changes.withColumn("before", F.lit(None).cast(changes.schema["now"].dataType))
+    if remembered is not None:
+        both = both.unionByName(remembered.select("id", F.col("state.now").alias("before")), allowMissingColumns=True)
+    now, before = F.col("now"), F.col("before")
+    return (
+        both.groupBy("id")
+        .agg(F.max(now).alias("now"), F.max(before).alias("before"))
+        .where(before.isNull() | (now > before))
+        .select("id", F.struct(now, before).alias("state"))
+    )
+
+
+def _entries(listings: DataFrame, sign: int) -> DataFrame:
+    """What listings add to their borough's totals or, with a negative sign, take from them."""
+    amounts = F.lit(sign), F.col("price") * sign, F.col("availability_365") * sign
+    return listings.select("neighbourhood_group", *amounts).toDF("borough_name", *_TOTALS)
+
+
+def _revenue(totals: DataFrame, borough_prices: DataFrame) -> DataFrame:
+    means = {"nightly_price": "price_total", "open_nights": "open_night_total"}
+    return (
+        totals.select("borough_name", "state.*")
+        .where(F.col("listing_count") > 0)
+        .withColumns({mean: to_cents(F.try_divide(total, "listing_count")) for mean, total in means.items()})
+        .join(borough_prices, "borough_name")
+        .select("borough_name", *gold.revenue_columns(), "listing_count")
+    )

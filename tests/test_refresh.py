@@ -84,14 +84,14 @@ def test_full_refresh_copes_with_awkward_files(spark, lake, awkward_dir):
 def test_a_refresh_keeps_to_each_tables_schema_rule(spark, lake, awkward_dir):
     lake.publish(t.SILVER_WEATHER, spark.range(1))
     with pytest.raises(SchemaMismatchError):
-        refresh(lake, inputs.raw_as_bronze(spark, awkward_dir), [t.SILVER_WEATHER])
+        refresh(lake, inputs.refresh_sources(spark, awkward_dir), [t.SILVER_WEATHER])
 
 
 def test_a_stopped_refresh_resumes_without_redoing_finished_tables(spark, lake, awkward_dir):
     def failing(listings, sales):
         return gold.property_revenue(listings, sales).withColumn("roi", F.raise_error("power cut").cast("double"))
 
-    sources, tables = inputs.raw_as_bronze(spark, awkward_dir), [*t.SILVER, t.PROPERTY_REVENUE]
+    sources, tables = inputs.refresh_sources(spark, awkward_dir), [*t.SILVER, t.PROPERTY_REVENUE]
     doomed = medallion_plan()
     doomed[t.PROPERTY_REVENUE] = replace(doomed[t.PROPERTY_REVENUE], build=failing)
     with pytest.raises(Exception, match="power cut"):

@@ -106,7 +106,7 @@ def test_a_table_is_registered_as_external_at_its_location(spark, tmp_path, pric
     assert_rows(lake.publish(Table("gold", "by_id", partition_by="id"), prices), prices)
     described = {row.col_name: row.data_type for row in spark.sql("DESCRIBE EXTENDED quoted_silver.prices").collect()}
     assert described["Type"] == "EXTERNAL"
-    assert described["Location"].endswith("lake/silver/prices/0000000001")
+    assert described["Location"].endswith(f"lake/silver/prices/{lake.current(PRICES).folder}")
 
 
 def test_someone_elses_managed_table_is_not_replaced(spark, lake, prices):

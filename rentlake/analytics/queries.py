@@ -125,6 +125,13 @@ def repeat_sales_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return resales.price_index(repeat_sale_returns(spark, data_dir))
 
 
+def index_adjusted_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each area's yield at today's prices, with old sales brought forward by the resale index."""
+    sales = clean_sales(spark, data_dir).select(*_SALE)
+    offered, sales = materialize_all(inputs.neighborhood_stats(spark, data_dir), sales)
+    return yields.at_latest_prices(offered, sales, resales.price_index(resales.returns(sales)))
+
+
 def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches without usable weather and the sales that the seasonal analysis loses to them."""
     return weather.gaps(clean_sales(spark, data_dir), clean_weather(spark, data_dir))

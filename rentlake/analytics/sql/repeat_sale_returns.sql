@@ -6,7 +6,8 @@ WITH transfers AS (
     GROUP BY 1, 2, 3
 )
 SELECT own.*, earlier.sale_date AS previous_date, earlier.sale_price AS previous_price,
-    (own.sale_date - previous_date)::INTEGER AS holding_days, (own.sale_price / previous_price - 1) * 100 AS gain_percent,
+    (own.sale_date - previous_date)::INTEGER AS holding_days,
+    (own.sale_price / previous_price - 1) * 100 AS gain_percent,
     CASE WHEN holding_days >= 365 THEN (pow(own.sale_price / previous_price, 365.25 / holding_days) - 1) * 100 END
         AS annual_return_percent
 FROM transfers AS own

@@ -1,6 +1,7 @@
 -- uses: silver_property_sales, silver_weather
 WITH days AS (
-    SELECT unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY))::DATE AS day FROM silver_property_sales
+    SELECT unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY))::DATE AS day
+    FROM silver_property_sales
 ), marked AS (
     SELECT day, day IN (SELECT date FROM silver_weather) AS covered FROM days
 ), runs AS (

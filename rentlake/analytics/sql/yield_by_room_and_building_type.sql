@@ -5,6 +5,7 @@ FROM (
     SELECT neighborhood, borough_name, room_type, count(*) AS listing_count, avg(price) AS avg_rental_price
     FROM area_listings GROUP BY ALL
 ) JOIN (
-    SELECT neighborhood, borough_name, building_class_category, count(*) AS sales_count, avg(sale_price) AS avg_sale_price
+    SELECT neighborhood, borough_name, building_class_category, count(*) AS sales_count,
+        avg(sale_price) AS avg_sale_price
     FROM area_sales GROUP BY ALL
 ) USING (neighborhood, borough_name)

@@ -55,7 +55,8 @@ def occupancy_scenarios(
 
 def by_room_and_building_type(listings: DataFrame, sales: DataFrame) -> DataFrame:
     """The yield of buying each building class and letting it as each room type, per area."""
-    offers, purchases = gold.listing_totals(listings, "room_type"), gold.property_stats(sales, "building_class_category")
+    offers = gold.listing_totals(listings, "room_type")
+    purchases = gold.property_stats(sales, "building_class_category")
     return offers.join(purchases, AREA).select(
         F.col("neighborhood").alias("neighbourhood"),
         "borough_name",
@@ -98,6 +99,34 @@ def trailing(supply: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
+def at_latest_prices(supply: DataFrame, sales: DataFrame, price_index: DataFrame) -> DataFrame:
+    """Each area's yield with its sales restated to the last quarter of its borough's `resales.price_index`.
+
+    The plain yield sets today's rents against prices paid over many years, which flatters an area whose
+    sales are old. Sales in quarters that the index lacks are left out of both figures.
+    """
+
+    def mean(price: Column) -> Column:
+        return F.sum(price * F.col("sales_count")) / F.sum("sales_count")
+
+    latest = F.max_by("price_index", "quarter_start").over(Window.partitionBy("borough_name"))
+    restated = (
+        gold.property_stats(sales, F.trunc("sale_date", "quarter").alias("quarter_start"))
+        .join(price_index.withColumn("growth", latest / F.col("price_index")), ["borough_name", "quarter_start"])
+        .groupBy(*AREA)
+        .agg(
+            F.sum("sales_count").alias("sales_count"),
+            mean(F.col("avg_sale_price")).alias("avg_sale_price"),
+            mean(F.col("avg_sale_price") * F.col("growth")).alias("adjusted_sale_price"),
+        )
+    )
+    return gold.with_supply(restated, supply).select(
+        *restated.columns,
+        average_yield().alias("rental_yield"),
+        rental_yield(F.col("avg_rental_price"), F.col("adjusted_sale_price")).alias("adjusted_yield"),
+    )
+
+
 def rollup(area_totals: DataFrame) -> DataFrame:
     """Counts, mean prices and yield per area, per borough and for the city, from `market.area_totals`."""
     levels = {"area": AREA, "borough": ["borough_name"], "city": []}

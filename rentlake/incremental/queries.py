@@ -8,8 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlake.incremental import listings, sales
+from rentlake.incremental import listings, sales, supply
 from rentlake.operators.batches import arrival_batch
+from rentlake.plans.inputs import clean_listings
 from rentlake.sources.raw import read_raw
 from rentlake.storage.lakehouse import Lakehouse
 
@@ -30,6 +31,11 @@ def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Lakehouse.of_session(spark).publish(listings.PRICE_HISTORY, history)
 
 
+def monthly_listing_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each area's number and mean price of listings as they stood at the end of every month."""
+    return supply.month_end_supply(clean_listings(spark, data_dir), read_raw(spark, data_dir, "listing_updates"))
+
+
 def incremental_property_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the area sale statistics one year of deliveries at a time, keeping the state after each."""
     return sales.load_yearly_stats(Lakehouse.new(spark), read_raw(spark, data_dir, "property_sales"))

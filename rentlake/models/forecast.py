@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlake.functions.calendar import month_number
+from rentlake.storage.lakehouse import Table
 from rentlake.storage.scratch import materialize
 
+SALES_FORECAST = Table("gold", "sales_forecast")
+
 # How much a year counts in the seasonal pattern, compared with the year after it.
 _YEARLY_DECAY = 0.7
 
@@ -20,10 +23,30 @@ def backtest(sales: DataFrame) -> DataFrame:
 
     Beside `forecast_count` stand the true `sales_count` and `last_year_count`, that of twelve months before.
     """
+    return _twelve_months(sales, months_ahead=0)
+
+
+def next_year(sales: DataFrame) -> DataFrame:
+    """Every borough's `forecast_count` for each of the twelve months after that of the latest sale."""
+    return _twelve_months(sales, months_ahead=12).drop("sales_count")
+
+
+def errors(tested: DataFrame) -> DataFrame:
+    """One row: the summed absolute error of a `backtest`, beside that of repeating last year."""
+    return tested.agg(
+        F.count("*").alias("held_out_rows"),
+        F.sum(F.abs(F.col("forecast_count") - F.col("sales_count"))).alias("error"),
+        F.sum(F.abs(F.col("last_year_count") - F.col("sales_count"))).cast("double").alias("baseline_error"),
+    )
+
+
+def _twelve_months(sales: DataFrame, months_ahead: int) -> DataFrame:
+    """The year that ends `months_ahead` of the latest sale, forecast from the years before it."""
     monthly = materialize(
         sales.groupBy("borough_name", F.trunc("sale_date", "month").alias("month")).count().dropna(subset="month")
     )
     months_back = month_number("sale_month") - month_number("month")
+    in_earlier_year = (months_back > 0) & (months_back % 12 == 0)
 
     def total(weight: Column) -> Column:
         return F.sum(F.zeroifnull(weight) * F.col("count"))
@@ -31,12 +54,12 @@ def backtest(sales: DataFrame) -> DataFrame:
     history = (
         monthly.withColumn("latest", monthly.agg(F.max("month")).scalar())
         .withColumn("step", F.explode(F.lit(list(range(12)))))
-        .withColumn("sale_month", F.add_months("latest", -F.col("step")))
+        .withColumn("sale_month", F.add_months("latest", months_ahead - F.col("step")))
         .groupBy("borough_name", "sale_month")
         .agg(
             total(F.when(months_back == 0, 1)).alias("sales_count"),
             total(F.when(months_back == 12, 1)).alias("last_year_count"),
-            total(F.when((months_back > 0) & (months_back % 12 == 0), _YEARLY_DECAY ** (months_back / 12))).alias("past"),
+            total(F.when(in_earlier_year, _YEARLY_DECAY ** (months_back / 12))).alias("past"),
         )
         .withColumn("city_past", F.sum("past").over(Window.partitionBy("sale_month")))
     )
@@ -54,12 +77,3 @@ def backtest(sales: DataFrame) -> DataFrame:
         (trust * last_year + (1 - trust) * expected).alias("forecast_count"),
         last_year,
     )
-
-
-def errors(tested: DataFrame) -> DataFrame:
-    """One row: the summed absolute error of a `backtest`, beside that of repeating last year."""
-    return tested.agg(
-        F.count("*").alias("held_out_rows"),
-        F.sum(F.abs(F.col("forecast_count") - F.col("sales_count"))).alias("error"),
-        F.sum(F.abs(F.col("last_year_count") - F.col("sales_count"))).cast("double").alias("baseline_error"),
-    )

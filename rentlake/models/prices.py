@@ -79,7 +79,8 @@ class PriceModel:
 
     def _levels(self) -> dict[str, Column]:
         borough = place_name("borough_name")
-        return {"kind": place_name(self.kind), "borough": borough, "area": F.concat(borough, F.lit("/"), "neighborhood")}
+        area = F.concat(borough, F.lit("/"), "neighborhood")
+        return {"kind": place_name(self.kind), "borough": borough, "area": area}
 
     def _premiums(self, cells: DataFrame) -> DataFrame:
         """Each term in turn takes the mean of the residual that the terms before it left."""

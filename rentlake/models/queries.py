@@ -65,10 +65,16 @@ def listing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each borough's monthly sales a year ahead, tested on the last twelve months."""
     tested = materialize(forecast.backtest(clean_sales(spark, data_dir)))
-    Lakehouse.of_session(spark).publish(evaluation_table("sales_forecast"), forecast.errors(tested))
+    Lakehouse.of_session(spark).publish(evaluation_table(forecast.SALES_FORECAST.name), forecast.errors(tested))
     return tested.drop("last_year_count")
 
 
+def next_year_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each borough's expected monthly sales for the twelve months after the latest sale."""
+    expected = forecast.next_year(clean_sales(spark, data_dir))
+    return Lakehouse.of_session(spark).publish(forecast.SALES_FORECAST, expected)
+
+
 def evaluation_table(model_name: str) -> Table:
     """The table that holds a model's held-out result."""
     return Table("models", f"{model_name}_evaluation")

@@ -1,8 +1,9 @@
 """An exact k-nearest-neighbour self-join on a plane, without a search radius.
 
-The plane is cut into cells, and consecutive cells are packed into tiles of about equal load. Every
-point first searches its own tile. That bounds how far its true neighbours can be, and it then visits
-only the other tiles that have a cell within this distance.
+The plane is cut into cells, the finer the denser its most crowded place is, and cells that follow each
+other on a Z-order curve are packed into tiles of about equal load. Every point first searches its own
+tile. That bounds how far its true neighbours can be, and it then visits only the other tiles that have
+a cell within this distance.
 """
 
 import math
@@ -17,7 +18,9 @@ from rentlake.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
-CELL_METRES = 256.0
+_WIDEST_CELL_METRES, _NARROWEST_CELL_METRES = 256.0, 4.0
+# Tiles are packed within blocks of 2**22 cells, which bounds the windows that do it.
+_BLOCK_BITS = 22
 
 _CELL = ["kind", "cell_x", "cell_y"]
 _SEARCH_GROUP = ["kind", "tile", "slice"]
@@ -46,14 +49,15 @@ def nearest_neighbors(points: DataFrame, k: int, extent_metres: float, points_pe
             F.col("value").cast("bigint"),
         )
     )
-    in_cells = points.withColumns({f"cell_{axis}": F.floor(F.col(axis) / CELL_METRES) for axis in "xy"})
+    cell_metres = _cell_size(points, points_per_tile)
+    in_cells = _in_cells(points, cell_metres)
     cells = materialize(_tiled_cells(in_cells, points_per_tile))
     placed = in_cells.join(cells, _CELL)
     candidates = _without_hidden_points(placed, k)
 
     at_home = materialize(_search_tiles(placed.select(*points.columns, "tile", "slices"), candidates, k))
     abroad = (
-        _search_tiles(_visits(at_home, cells, k, extent_metres), candidates, k)
+        _search_tiles(_visits(at_home, cells, k, cell_metres, extent_metres), candidates, k)
         .groupBy("point")
         .agg(F.flatten(F.collect_list("neighbors")).alias("further"))
     )
@@ -63,19 +67,36 @@ def nearest_neighbors(points: DataFrame, k: int, extent_metres: float, points_pe
     return found.select(*lone.columns).unionByName(lone).drop("point")
 
 
-def _tiled_cells(points: DataFrame, points_per_tile: int) -> DataFrame:
-    """Occupied cells with their `tile`, and the number of `slices` that the tile's seekers are dealt into.
+def _in_cells(points: DataFrame, cell_metres: float) -> DataFrame:
+    cell = {f"cell_{axis}": F.floor(F.col(axis) / cell_metres) for axis in "xy"}
+    return points.where(F.col("kind").isNotNull()).withColumns(cell)
 
-    The windows see one row per cell, a number that the extent of the plane bounds.
-    """
-    row_by_row = Window.partitionBy("kind").orderBy("cell_y", "cell_x")
-    tile_load = F.sum("count").over(Window.partitionBy("kind", "tile"))
+
+def _cell_size(points: DataFrame, points_per_tile: int) -> float:
+    """The width at which the fullest of the widest cells falls into parts of about a tile's load."""
+    fullest = _in_cells(points, _WIDEST_CELL_METRES).groupBy(*_CELL).count().agg(F.max("count")).first()[0] or 0
+    halvings = math.ceil(math.log(max(fullest / points_per_tile, 1), 4))
+    return max(_WIDEST_CELL_METRES / 2**halvings, _NARROWEST_CELL_METRES)
+
+
+def _tiled_cells(points: DataFrame, points_per_tile: int) -> DataFrame:
+    """Occupied cells with their `tile`, and the number of `slices` that the tile's seekers are dealt into."""
+    # Reading binary digits in base four spaces them out, so that those of the other axis fit in between.
+    spaced_x, spaced_y = (F.conv(F.bin(f"cell_{axis}"), 4, 10).cast("bigint") for axis in "xy")
+    along_curve = Window.partitionBy("kind", "block").orderBy("z")
+    tile = Window.partitionBy("kind", "block", "stretch")
     return (
-        points.where(F.col("kind").isNotNull())
-        .groupBy(*_CELL)
+        points.groupBy(*_CELL)
         .count()
-        .withColumn("tile", F.floor((F.sum("count").over(row_by_row) - F.col("count")) / points_per_tile))
-        .withColumn("slices", F.ceil(tile_load / (2 * points_per_tile)))
+        .withColumn("z", 2 * spaced_y + spaced_x)
+        .withColumn("block", F.shiftright("z", _BLOCK_BITS))
+        .withColumn("stretch", F.floor((F.sum("count").over(along_curve) - F.col("count")) / points_per_tile))
+        .select(
+            *_CELL,
+            "count",
+            F.min("z").over(tile).alias("tile"),
+            F.ceil(F.sum("count").over(tile) / (2 * points_per_tile)).alias("slices"),
+        )
     )
 
 
@@ -96,12 +117,12 @@ def _without_hidden_points(placed: DataFrame, k: int) -> DataFrame:
     return placed.where(~crowded).unionByName(thinned.drop("place"))
 
 
-def _visits(at_home: DataFrame, cells: DataFrame, k: int, extent_metres: float) -> DataFrame:
+def _visits(at_home: DataFrame, cells: DataFrame, k: int, cell_metres: float, extent_metres: float) -> DataFrame:
     """Each point once per other tile that may hold a nearer neighbour than those found at home.
 
     A point looks tiles up on the level of doubled cells at which a few of them cover its reach.
     """
-    top_level = max(math.ceil(math.log2(extent_metres / CELL_METRES)), 0)
+    top_level = max(math.ceil(math.log2(extent_metres / cell_metres)), 0)
     scale = F.pow(2, "level")
     tiles_by_level = (
         cells.withColumn("level", F.explode(F.lit(list(range(top_level + 1)))))
@@ -111,10 +132,10 @@ def _visits(at_home: DataFrame, cells: DataFrame, k: int, extent_metres: float)
     )
 
     def covered(axis: str) -> Column:
-        first, last = (F.floor((F.col(axis) + sign * F.col("reach")) / (CELL_METRES * scale)) for sign in (-1, 1))
+        first, last = (F.floor((F.col(axis) + sign * F.col("reach")) / (cell_metres * scale)) for sign in (-1, 1))
         return F.explode(F.sequence(first, last))
 
-    level = F.ceil(F.log2(F.greatest(2 * F.col("reach") / CELL_METRES, F.lit(1.0))))
+    level = F.ceil(F.log2(F.greatest(2 * F.col("reach") / cell_metres, F.lit(1.0))))
     return (
         at_home.withColumnRenamed("tile", "home")
         # With fewer than k neighbours at home the first term is null, which `least` skips.

@@ -7,7 +7,8 @@ WITH pieces AS (
         WHERE ends_with(path, '.csv')
     )
 ), quoting AS (
-    SELECT *, sum(length(piece) - length(replace(piece, '"', ''))) OVER (PARTITION BY path ORDER BY place) % 2 = 0 AS closes
+    SELECT *, sum(length(piece) - length(replace(piece, '"', '')))
+        OVER (PARTITION BY path ORDER BY place) % 2 = 0 AS closes
     FROM pieces
 ), numbered AS (
     SELECT *, count(*) FILTER (closes) OVER earlier AS field_number,

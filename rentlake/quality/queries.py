@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentlake.plans import inputs
 from rentlake.plans import tables as t
 from rentlake.plans.rules import listing_rules
-from rentlake.quality import accounting, crosswalk, landed, neighborhoods, quarantine
+from rentlake.quality import accounting, crosswalk, deliveries, landed, neighborhoods, quarantine
 from rentlake.sources.raw import read_raw
 from rentlake.storage.lakehouse import Lakehouse
 from rentlake.storage.scratch import materialize
@@ -21,6 +21,17 @@ def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.inferred_types(read_raw(spark, data_dir, "landing_files"))
 
 
+def resent_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the landed files whose content had landed before, and which bronze therefore holds twice."""
+    text_files, workbooks = (read_raw(spark, data_dir, name) for name in ("landing_files", "weather_workbooks"))
+    return deliveries.resent_files(text_files, workbooks)
+
+
+def sales_delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each month's sales deliveries with the year before: rejected rows and the spread of prices."""
+    return deliveries.sales_drift(read_raw(spark, data_dir, "property_sales"))
+
+
 def listing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the listings that cleaning drops, and show their tested columns with all reasons."""
     rejected = quarantine.rejected_listings(inputs.unclean_rows(spark, data_dir, t.BRONZE_LISTINGS))

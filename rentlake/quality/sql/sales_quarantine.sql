@@ -10,6 +10,7 @@ WITH judged AS (
     FROM typed_sales
 )
 SELECT raw.row_index, raw.address, failure[1] AS failed_column, failure[2] AS raw_value,
-    CASE WHEN failure[2] IS NULL THEN 'missing' WHEN failure[3] IS NULL THEN 'unreadable' ELSE 'out_of_range' END AS reason
+    CASE WHEN failure[2] IS NULL THEN 'missing'
+         WHEN failure[3] IS NULL THEN 'unreadable' ELSE 'out_of_range' END AS reason
 FROM judged
 WHERE failure IS NOT NULL

@@ -1,6 +1,7 @@
 -- uses: typed_sales
 SELECT borough,
-    coalesce(['Manhattan', 'Bronx', 'Brooklyn', 'Queens', 'Staten Island'][greatest(borough, 0)], 'Unknown') AS borough_name,
+    coalesce(['Manhattan', 'Bronx', 'Brooklyn', 'Queens', 'Staten Island'][greatest(borough, 0)], 'Unknown')
+        AS borough_name,
     upper(neighborhood) AS neighborhood, building_class_category, address, land_square_feet, gross_square_feet,
     year_built, sale_price, sale_date, min(delivered_at) AS first_delivered_at,
     count(DISTINCT (row_index, delivered_at)) AS submissions

@@ -31,7 +31,7 @@ def price_jumps(lake: Lakehouse, updates: DataFrame, factor: float = 2.0) -> Dat
     Batches must come in order of `received_at`. An update that isn't newer than all earlier arrivals
     of its listing is ignored, a delete forgets the price, and a token price leaves it as it was.
     """
-    memory = Memory(lake, "remembered_prices", "id")
+    memory = Memory(lake, "remembered_prices")
 
     def judge(arrivals: DataFrame, batch_id: int) -> None:
         judged = materialize(_with_previous_price(arrivals, memory.recall(batch_id, arrivals)))

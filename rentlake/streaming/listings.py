@@ -1,6 +1,6 @@
 """Following listing updates: borough returns and listing scores."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,16 +10,21 @@ from rentlake.functions.metrics import to_cents
 from rentlake.incremental.ledger import VERSION
 from rentlake.incremental.listings import listing_changes
 from rentlake.plans import gold
+from rentlake.session import side_by_side
 from rentlake.storage.lakehouse import Lakehouse, Table
 from rentlake.streaming.memory import Memory
 from rentlake.streaming.sinks import appending_to, for_each_batch
 
 STARTING_LISTINGS = Table("state", "starting_listings")
+STARTING_PRICES = Table("state", "starting_borough_prices")
 CURRENT_REVENUE = Table("gold", "current_property_revenue")
 LISTING_SCORES = Table("gold", "listing_update_scores")
 
+# The sums that the current revenue table keeps for the next batch.
+RUNNING_SUMS = ["price_total", "open_night_total"]
+
 _REVENUE_INPUTS = ["neighbourhood_group", "price", "availability_365"]
-_TOTALS = ["listing_count", "price_total", "open_night_total"]
+_TOTALS = ["listing_count", *RUNNING_SUMS]
 
 
 def borough_returns(
@@ -27,28 +32,26 @@ def borough_returns(
 ) -> DataStreamWriter:
     """Republish each borough's revenue and return after every batch of updates.
 
-    A batch takes what its listings were before out of the boroughs' running totals and adds what they
-    are now. The clean `listings` are copied at the first start, so that a later refresh of them doesn't
-    unbalance the totals. `borough_prices` are stored rows of `gold.borough_prices`.
+    The table carries the boroughs' running totals. A batch takes out of them what its listings were
+    before and adds what they are now. The clean `listings` and the `gold.borough_prices` are copied at
+    the first start, so that a later refresh of either doesn't unbalance the totals.
     """
-    if lake.current(STARTING_LISTINGS) is None:
-        lake.publish(STARTING_LISTINGS, listings.select("id", *_REVENUE_INPUTS))
-    starting = lake.read(STARTING_LISTINGS)
-    latest_changes = Memory(lake, "latest_listing_changes", "id")
-    borough_totals = Memory(lake, "borough_listing_totals", "borough_name")
+    snapshots = {STARTING_LISTINGS: listings.select("id", *_REVENUE_INPUTS), STARTING_PRICES: borough_prices}
+    starting, prices = side_by_side(lake.spark, [partial(_snapshot, lake, *entry) for entry in snapshots.items()])
+    memory = Memory(lake, "latest_listing_changes")
 
     def apply(changes: DataFrame, batch_id: int) -> None:
-        changed = latest_changes.remember(batch_id, _now_and_before(changes, latest_changes.recall(batch_id, changes)))
+        if lake.notes(CURRENT_REVENUE).get("batch_id") == batch_id:
+            return
+        changed = memory.remember(batch_id, _now_and_before(changes, memory.recall(batch_id, changes)))
         changed_first_time = changed.where(F.col("state.before").isNull())
         entries = [
-            borough_totals.recall(batch_id).select("borough_name", "state.*") if batch_id else _entries(starting, 1),
+            lake.read(CURRENT_REVENUE).select("borough_name", *_TOTALS) if batch_id else _entries(starting, 1),
             _entries(starting.join(changed_first_time, "id", "left_semi"), -1),
             _entries(changed.select("state.before.*").where("is_live"), -1),
             _entries(changed.select("state.now.*").where("is_live"), 1),
         ]
-        sums = F.struct(*(F.sum(name).alias(name) for name in _TOTALS)).alias("state")
-        totals = borough_totals.remember(batch_id, reduce(DataFrame.union, entries).groupBy("borough_name").agg(sums))
-        lake.publish(CURRENT_REVENUE, _revenue(totals, borough_prices), batch_id=batch_id)
+        lake.publish(CURRENT_REVENUE, _revenue(reduce(DataFrame.union, entries), prices), batch_id=batch_id)
 
     changes = listing_changes(updates).select("id", F.struct(*VERSION, "is_live", *_REVENUE_INPUTS).alias("now"))
     return for_each_batch(lake, CURRENT_REVENUE, changes, apply)
@@ -72,6 +75,10 @@ def score_updates(lake: Lakehouse, updates: DataFrame, opportunities: DataFrame)
     return appending_to(lake, LISTING_SCORES, scores)
 
 
+def _snapshot(lake: Lakehouse, table: Table, rows: DataFrame) -> DataFrame:
+    return lake.read(table) if lake.current(table) else lake.publish(table, rows)
+
+
 def _now_and_before(changes: DataFrame, remembered: DataFrame | None) -> DataFrame:
     """The ids whose newest change is newer than the remembered one, with both as their `state`."""
     both = changes.withColumn("before", F.lit(None).cast(changes.schema["now"].dataType))
@@ -92,12 +99,13 @@ def _entries(listings: DataFrame, sign: int) -> DataFrame:
     return listings.select("neighbourhood_group", *amounts).toDF("borough_name", *_TOTALS)
 
 
-def _revenue(totals: DataFrame, borough_prices: DataFrame) -> DataFrame:
+def _revenue(entries: DataFrame, borough_prices: DataFrame) -> DataFrame:
     means = {"nightly_price": "price_total", "open_nights": "open_night_total"}
     return (
-        totals.select("borough_name", "state.*")
+        entries.groupBy("borough_name")
+        .agg(*(F.sum(name).alias(name) for name in _TOTALS))
         .where(F.col("listing_count") > 0)
         .withColumns({mean: to_cents(F.try_divide(total, "listing_count")) for mean, total in means.items()})
         .join(borough_prices, "borough_name")
-        .select("borough_name", *gold.revenue_columns(), "listing_count")
+        .select("borough_name", *gold.revenue_columns(), *_TOTALS)
     )

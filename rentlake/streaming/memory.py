@@ -1,4 +1,4 @@
-"""What a stream remembers per key, kept in a table so that a batch is judged with joins and windows.
+"""What a stream remembers per listing, kept in a table so that a batch is judged with joins and windows.
 
 Spark's per-key state functions hand all rows of a key to one task. Here a batch can be aggregated or
 cut up before it meets its state, so a key with a third of all rows is no straggler.
@@ -12,31 +12,35 @@ from rentlake.streaming.sinks import BATCH, append_batch
 
 
 class Memory:
-    """The table `state.<name>` of a `key` column and the struct `state`.
+    """The table `state.<name>` of an `id` and the struct `state`.
 
-    A batch writes only the keys that it changed, as a partition of its own, and reads only the
+    A batch writes only the ids that it changed, as a partition of its own, and reads only the
     partitions of earlier batches. A replayed batch therefore sees what it saw the first time. Once
     there are more than `max_partitions`, the earlier ones are folded into one.
     """
 
-    def __init__(self, lake: Lakehouse, name: str, key: str, max_partitions: int = 30):
+    def __init__(self, lake: Lakehouse, name: str, max_partitions: int = 30):
         self.lake = lake
         self.table = Table("state", name, partition_by=BATCH)
-        self.key = key
         self.max_partitions = max_partitions
 
-    def recall(self, batch_id: int, keys: DataFrame | None = None) -> DataFrame | None:
-        """The `state` before the batch, of all keys or of those in `keys`; None if nothing was ever stored."""
-        if self.lake.current(self.table) is None:
+    def recall(self, batch_id: int, rows: DataFrame) -> DataFrame | None:
+        """The `state` that the ids in `rows` had before the batch; None for the first batch."""
+        if batch_id == 0:
             return None
-        earlier = self.lake.read(self.table).where(F.col(BATCH) < batch_id)
-        if keys is not None:
-            earlier = earlier.join(keys.select(self.key).distinct(), self.key, "left_semi")
-        return earlier.groupBy(self.key).agg(F.max_by("state", BATCH).alias("state"))
+        return _latest(self._before(batch_id).join(rows.select("id").distinct(), "id", "left_semi"))
 
     def remember(self, batch_id: int, states: DataFrame) -> DataFrame:
-        """Store the new `state` of each key that the batch changed, and return those rows as stored."""
+        """Store the new `state` of each id that the batch changed, and return those rows as stored."""
         stored = self.lake.current(self.table)
         if stored and len(stored.partitions) > self.max_partitions:
-            self.lake.publish(self.table, self.recall(batch_id).withColumn(BATCH, F.lit(batch_id - 1).cast("bigint")))
-        return append_batch(self.lake, self.table, states.select(self.key, "state"), batch_id)
+            folded = _latest(self._before(batch_id)).withColumn(BATCH, F.lit(batch_id - 1).cast("bigint"))
+            self.lake.publish(self.table, folded)
+        return append_batch(self.lake, self.table, states.select("id", "state"), batch_id)
+
+    def _before(self, batch_id: int) -> DataFrame:
+        return self.lake.read(self.table).where(F.col(BATCH) < batch_id)
+
+
+def _latest(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("id").agg(F.max_by("state", BATCH).alias("state"))

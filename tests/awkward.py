@@ -7,7 +7,8 @@ from rentlake.sources.raw import LISTING_COLUMNS, SALE_COLUMNS
 from tests.making import NEW_YEAR, csv_text, landed, listing, reading, sale, update, workbook
 
 NOT_NUMBERS = [None, "", " -  ", "$120", "1,200", "1e3", ".5", "5.", "NaN", "٣٣", "4 4", "2147483648", "-7", "0"]
-NAMES = ["Harlem", " harlem ", "HARLEM", "Harlen", "Arlen", "Élan", "Elan", "🌿 Park", "🌳 Park", "\tHarlem", "", " ", None]
+SPELLINGS = ["Harlem", " harlem ", "HARLEM", "Harlen", "Arlen", "Élan", "Elan", "🌿 Park", "🌳 Park", "\tHarlem"]
+NAMES = [*SPELLINGS, "", " ", None]
 FIRST_DAY = date(2019, 12, 1)
 
 

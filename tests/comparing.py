@@ -28,7 +28,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
             path = Path(data_dir, f"{table}.parquet")
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         expected = database.sql(sql)
-        assert result.dtypes == [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
+        expected_types = [_SPARK_TYPES[str(kind)] for kind in expected.types]
+        assert result.dtypes == list(zip(expected.columns, expected_types))
         assert_rows(result, expected.fetchall())
 
 

@@ -54,7 +54,9 @@ def sale(**changes: object) -> dict:
     } | changes
 
 
-def reading(day: str = "2022-01-11", high: str = "6.0", low: str = "-2.0", mean: str = "2.5", **changes: object) -> dict:
+def reading(
+    day: str = "2022-01-11", high: str = "6.0", low: str = "-2.0", mean: str = "2.5", **changes: object
+) -> dict:
     return {"location": f"{day}T00:00:00", "city1": high, "city2": low, "city3": mean} | changes
 
 

@@ -53,7 +53,13 @@ def test_each_kind_of_variant_finds_its_neighbourhood_within_the_borough(spark,
 def test_recovered_sales_are_counted(spark, data_dir):
     assert_rows(
         queries.crosswalked_rental_yield(spark, data_dir).select("neighborhood", "sales_count", "recovered_count"),
-        [("FLUSHING", 4, 3), ("JACKSON HEIGHTS", 3, 3), ("KEW GARDENS", 1, 1), ("CÔTE D'OR", 1, 1), ("PARK WEST", 1, 0)],
+        [
+            ("FLUSHING", 4, 3),
+            ("JACKSON HEIGHTS", 3, 3),
+            ("KEW GARDENS", 1, 1),
+            ("CÔTE D'OR", 1, 1),
+            ("PARK WEST", 1, 0),
+        ],
     )
 
 

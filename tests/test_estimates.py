@@ -13,7 +13,7 @@ from rentlake.analytics import queries, resales, sketches
 from rentlake.functions.places import AREA, PROPERTY, with_listing_area, with_property, with_sale_area
 from rentlake.plans import inputs, silver
 from tests.comparing import assert_rows
-from tests.making import raw_frame, sale
+from tests.making import listing, raw_frame, sale, write_tables
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -97,6 +97,20 @@ def test_price_index_follows_chains_and_leaves_out_unlinked_quarters(spark):
     )
 
 
+def test_old_sales_are_brought_forward_to_the_latest_quarter_of_the_index(spark, tmp_path):
+    sales = [
+        sale(address="1 A ST", sale_date="2020-01-05", sale_price="100000", neighborhood="UNLISTED"),
+        sale(address="1 A ST", sale_date="2024-05-05", sale_price="300000"),
+        sale(address=None, sale_date="2020-03-05", sale_price="200000", neighborhood=" harlem"),
+        sale(address="quarter without index", sale_date="2022-01-05"),
+        sale(address="undated", sale_date=None),
+        sale(borough="2"),
+    ]
+    listings = [listing(), listing(neighbourhood_group="Bronx")]
+    found = queries.index_adjusted_yield(spark, write_tables(tmp_path, listings=listings, property_sales=sales))
+    assert_rows(found, [("HARLEM", "Manhattan", 2, 250_000.0, 450_000.0, 25_550 / 2_500, 25_550 / 4_500)])
+
+
 def test_price_index_equals_least_squares_on_the_single_resales(spark, data_dir):
     def quarter(day):
         return date(day.year, (day.month - 1) // 3 * 3 + 1, 1)

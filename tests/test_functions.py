@@ -1,3 +1,5 @@
+"""The column functions, with ANSI mode on and off. The unreadable texts are made up."""
+
 import statistics
 from datetime import date, datetime
 from decimal import Decimal
@@ -51,7 +53,8 @@ def test_a_sale_date_is_a_valid_leading_iso_day(check_conversion):
 
 def test_a_weather_day_needs_an_exact_timestamp(check_conversion):
     unreadable = ["lat", "2022-03-13", "2022-03-13 02:30:00", "2022-03-13T24:00:00", "2022-03-13T02:30:00\n"]
-    check_conversion(conversions.day_of_timestamp, {"2022-03-13T02:30:00": date(2022, 3, 13)} | dict.fromkeys(unreadable))
+    readable = {"2022-03-13T02:30:00": date(2022, 3, 13)}
+    check_conversion(conversions.day_of_timestamp, readable | dict.fromkeys(unreadable))
 
 
 def test_borough_codes(check):

@@ -1,3 +1,5 @@
+"""Merging updates and deliveries into stored tables, in any order and more than once."""
+
 import random
 from datetime import date, datetime, timedelta
 

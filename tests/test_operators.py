@@ -176,7 +176,8 @@ def test_nearest_neighbors_equal_brute_force(spark, chance, points_per_tile):
             millimetres = np.floor(np.hypot(xs - x, ys - y) * 1000 + 0.5).astype(int)
             order = np.lexsort((values, owners, millimetres))
             taken = order[owners[order] != owner][: 5 if kind else 0]
-            expected.append((kind, x, y, owner, value, *(part[taken].tolist() for part in (millimetres, owners, values))))
+            neighbors = (part[taken].tolist() for part in (millimetres, owners, values))
+            expected.append((kind, x, y, owner, value, *neighbors))
 
     frame = spark.createDataFrame(points, "kind string, x double, y double, owner bigint, value int")
     found = nearest_neighbors(frame, 5, 200_000, points_per_tile)

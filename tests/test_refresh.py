@@ -1,48 +1,19 @@
+"""Refreshing all layers, and resuming a refresh that was stopped."""
+
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from rentlake import cli
 from rentlake.plans import gold, inputs
 from rentlake.plans import tables as t
 from rentlake.plans.refresh import full_refresh, medallion_plan, refresh, run_report
-from rentlake.sources.raw import LISTING_COLUMNS, SALE_COLUMNS, read_raw
-from rentlake.storage.lakehouse import Lakehouse
+from rentlake.sources.raw import read_raw
+from rentlake.storage.lakehouse import LAYERS
 from rentlake.storage.schema_rules import SchemaMismatchError
 from tests.comparing import assert_rows
-from tests.making import csv_text, landed, listing, raw_frame, reading, reopened, sale, workbook
-
-SALE_TITLES = ["", *(name.upper().replace("_", " ") for name in SALE_COLUMNS)]
-LISTINGS = [listing(), listing(), listing(id=2, price="200"), listing(id=3, price="$5")]
-SALES = [sale(), sale(), sale(row_index=2), sale(year_built="2026", sale_price="500000"), sale(sale_price="0")]
-TEXT_FILES = {
-    "listings/a.csv": csv_text([LISTING_COLUMNS, *(row.values() for row in LISTINGS)]),
-    "listings/refused.csv": "id,rate\n9,100\n",
-    "property_sales/a.csv": csv_text([SALE_TITLES, *(list(row.values())[:-1] for row in SALES)]),
-}
-WORKBOOKS = {
-    "weather/a.xlsx": workbook([["location", "City", "City", "City"], ["lat", 40, 40, 40], list(reading().values())]),
-    "weather/cut.xlsx": b"PK",
-}
-REPORT = [
-    ("bronze", "listings", 4, None),
-    ("bronze", "property_sales", 5, None),
-    ("bronze", "weather", 2, None),
-    ("silver", "listings", 2, 300),
-    ("silver", "property_sales", 3, 2_500_000),
-    ("silver", "weather", 1, None),
-    ("gold", "property_revenue", 1, None),
-    ("gold", "neighborhood_stats", 1, None),
-    ("gold", "property_stats", 1, None),
-    ("gold", "high_demand_neighborhoods", 1, 2),
-    ("gold", "rental_yield", 1, None),
-    ("gold", "seasonal_trends", 1, 6),
-    ("gold", "investment_opportunities", 1, 2),
-    ("gold", "top_properties", 3, None),
-    ("gold", "top_listings", 2, None),
-]
+from tests.landing_zone import REPORT, TEXT_FILES, WORKBOOKS
+from tests.making import landed, raw_frame, reopened
 
 
 def landing_frames(spark, text_files=TEXT_FILES):
@@ -52,19 +23,10 @@ def landing_frames(spark, text_files=TEXT_FILES):
     )
 
 
-@pytest.fixture
-def landing_folder(tmp_path) -> Path:
-    for name, content in (TEXT_FILES | WORKBOOKS).items():
-        path = tmp_path / "landed" / name
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(content.encode() if isinstance(content, str) else content)
-    return tmp_path / "landed"
-
-
 def test_full_refresh_publishes_every_layer_and_can_be_repeated(spark, lake):
     for _ in range(2):
         assert_rows(full_refresh(lake, *landing_frames(spark)), REPORT)
-    registered = [(layer, table.name) for layer in ("bronze", "silver", "gold") for table in spark.catalog.listTables(lake.prefix + layer)]
+    registered = [(layer, table.name) for layer in LAYERS for table in spark.catalog.listTables(lake.prefix + layer)]
     assert_rows(registered, [row[:2] for row in REPORT])
     assert [lake.read(table).count() for table in t.AUDIT] == [5, 1, 1]
 
@@ -108,27 +70,3 @@ def test_a_stopped_refresh_resumes_without_redoing_finished_tables(spark, lake,
     assert [lake.current(table) for table in tables] == versions
     refresh(lake, sources, tables, refresh_id="tuesday")
     assert all(lake.current(table) not in versions for table in tables)
-
-
-def test_command_line_refreshes_from_a_folder_and_reports(spark, landing_folder, tmp_path, capsys):
-    root = str(tmp_path / "lake")
-    cli.main(["refresh", "--landing", str(landing_folder), "--root", root])
-    assert "2500000" in capsys.readouterr().out
-    cli.main(["report", "--root", root])
-    shown = capsys.readouterr().out
-    assert "Best areas overall" in shown and "HARLEM" in shown
-
-
-def test_command_line_refreshes_from_exports(spark, landing_folder, tmp_path):
-    exports = {"listings": "listings/a.csv", "sales": "property_sales/a.csv", "weather": "weather/a.xlsx"}
-    options = [f"--{name}={landing_folder / path}" for name, path in exports.items()]
-    cli.main(["refresh-exports", "--root", str(tmp_path / "lake"), *options])
-    lake = Lakehouse(spark, str(tmp_path / "lake"))
-    assert [lake.read(table).count() for table in (*t.BRONZE, *t.SILVER, *t.GOLD)] == [row[2] for row in REPORT]
-
-
-def test_command_line_lists_and_runs_queries(spark, sample_dir, tmp_path, capsys):
-    cli.main(["list"])
-    assert len(capsys.readouterr().out.splitlines()) == len(cli.named_queries())
-    cli.main(["run", "best_areas_overall", "--data", sample_dir, "--output", str(tmp_path / "best")])
-    assert spark.read.parquet(str(tmp_path / "best")).count() == 10

@@ -55,7 +55,7 @@ def test_each_raw_table_is_read_once(spark, sample_dir, query, tables):
 
 def test_top_lists_are_cut_before_they_are_shuffled(stored_sales, stored_opportunities):
     plan = executed_plan(gold.top_properties(stored_sales, stored_opportunities))
-    assert re.search(r"TakeOrderedAndProject.*Exchange hash.*WindowGroupLimit.*Partial.*BroadcastHashJoin", plan, re.DOTALL)
+    assert re.search(r"(?s)TakeOrderedAndProject.*Exchange hash.*WindowGroupLimit.*Partial.*BroadcastHashJoin", plan)
 
 
 @pytest.mark.parametrize(
@@ -68,7 +68,7 @@ def test_top_lists_are_cut_before_they_are_shuffled(stored_sales, stored_opportu
     ],
     ids=["scores", "ranks", "comparables", "outliers"],
 )
-def test_without_broadcasts_every_join_of_single_sales_splits_a_hot_key(hot_sales, stored_opportunities, configure, job):
+def test_without_broadcasts_every_join_of_sales_splits_a_hot_key(hot_sales, stored_opportunities, configure, job):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,

@@ -1,3 +1,5 @@
+"""Publishing tables: schema rules, failed writes, partitions and the shared folder."""
+
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -70,8 +72,9 @@ def test_a_table_can_be_overwritten_from_itself_while_a_reader_keeps_its_rows(la
 @pytest.mark.parametrize("table", [PRICES, BY_ID])
 def test_a_failed_write_is_never_seen(spark, lake, prices, table):
     lake.publish(table, prices)
+    failing_price = F.when(F.col("id") == 2, F.raise_error("disk on fire")).otherwise(0)
     with pytest.raises(Exception, match="disk on fire"):
-        lake.publish(table, prices.withColumn("price", F.when(F.col("id") == 2, F.raise_error("disk on fire")).otherwise(0)))
+        lake.publish(table, prices.withColumn("price", failing_price))
     assert_rows(spark.table(lake.name(table)), prices)
     assert_rows(reopened(lake).read(table), prices)
     assert_rows(lake.publish(table, prices.where("id = 2")), [(20, 2)])

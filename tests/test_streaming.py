@@ -1,5 +1,6 @@
 """Each stream gets its rows in several deliveries, and is stopped and built anew after every one."""
 
+import os
 from collections.abc import Callable
 from datetime import date
 from functools import partial
@@ -9,6 +10,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from rentlake.plans import gold, silver
 from rentlake.plans.tables import SILVER_SALES
@@ -16,6 +18,7 @@ from rentlake.sources.raw import LISTING_COLUMNS, stream_raw
 from rentlake.storage.lakehouse import Lakehouse
 from rentlake.storage.scratch import materialize
 from rentlake.streaming import alerts, landing, listings, sales
+from rentlake.streaming.memory import Memory
 from tests.comparing import assert_rows
 from tests.making import arrow_table, csv_text, landed, listing, raw_frame, reading, sale, update
 
@@ -87,6 +90,15 @@ def test_copies_of_sales_are_removed_across_restarts(spark, lake, configure, sto
     assert_rows(lake.read(SILVER_SALES), clean_sales(spark, *first, *second))
 
 
+def test_a_file_with_an_old_time_stamp_is_not_skipped(lake):
+    feed = Feed(lake, "property_sales", sales.clean_sales)
+    feed.deliver(sale())
+    pq.write_table(arrow_table("property_sales", [sale(row_index=2)]), feed.inbox / "moved in.parquet")
+    os.utime(feed.inbox / "moved in.parquet", (10**9, 10**9))
+    feed.run()
+    assert lake.read(SILVER_SALES).count() == 2
+
+
 def test_a_stream_does_not_append_to_a_table_of_a_batch_job(spark, lake):
     feed = Feed(lake, "property_sales", sales.clean_sales)
     lake.publish(SILVER_SALES, clean_sales(spark, sale()))
@@ -107,7 +119,11 @@ def test_late_sales_count_in_their_own_month(spark, lake):
     assert_rows(lake.read(sales.MONTHLY_TRENDS), [july, (date(2020, 1, 1), "Winter", 150.0, 2.0, 4)])
 
 
-def test_a_moved_listing_stops_counting_in_the_borough_that_it_left(spark, lake):
+@pytest.mark.parametrize("crash_after", [listings.CURRENT_REVENUE.name, "latest_listing_changes"])
+def test_a_moved_listing_stops_counting_in_the_borough_that_it_left(spark, lake, crash_after):
+    def revenue():
+        return lake.read(listings.CURRENT_REVENUE).drop(*listings.RUNNING_SUMS)
+
     job = partial(
         listings.borough_returns,
         listings=clean_listings(spark, listing(id=1), listing(id=1, price="300"), listing(id=2)),
@@ -116,10 +132,12 @@ def test_a_moved_listing_stops_counting_in_the_borough_that_it_left(spark, lake)
     feed, bronx = Feed(lake, "listing_updates", job), ("Bronx", 1000000.0, 8000.0, 0.8, 1)
 
     feed.deliver(update(1, 10, id=1, neighbourhood_group="Bronx", price="50"))
-    assert_rows(lake.read(listings.CURRENT_REVENUE), [bronx, ("Manhattan", 1000000.0, 16000.0, 1.6, 1)])
+    assert_rows(revenue(), [bronx, ("Manhattan", 1000000.0, 16000.0, 1.6, 1)])
     late, removal = update(2, 5, delay=20, id=1), update(3, 30, id=2, change_type="delete")
-    feed.deliver_with_crash(listings.CURRENT_REVENUE.name, late, removal)
-    assert_rows(lake.read(listings.CURRENT_REVENUE), [bronx])
+    feed.deliver_with_crash(crash_after, late, removal)
+    assert_rows(revenue(), [bronx])
+    feed.deliver(removal, update(4, 40, id=1, price="200"))
+    assert_rows(revenue(), [("Manhattan", 1000000.0, 32000.0, 3.2, 1)])
 
 
 def test_each_clean_update_is_scored_once(spark, lake):
@@ -154,3 +172,14 @@ def test_price_jumps_are_alerted_once_from_remembered_prices(lake, crash_after):
     )
     alerted = lake.read(alerts.PRICE_ALERTS).select("update_id", "previous_price", "price")
     assert_rows(alerted, [(2, 100, 200), (7, 200, 100)])
+
+
+def test_memory_is_folded_and_a_replayed_batch_recalls_the_same(spark, lake):
+    memory, expected = Memory(lake, "last_batch", max_partitions=2), {}
+    for batch_id, ids in enumerate([[], [1, 2], [2, 3], [4], [1, 4], [2]]):
+        states = spark.range(5).where(F.col("id").isin(ids)).withColumn("state", F.struct(F.lit(batch_id)))
+        memory.remember(batch_id, states)
+        if batch_id:
+            assert_rows(memory.recall(batch_id, spark.range(4)).select("id", "state.*"), expected.items())
+        expected |= {key: batch_id for key in ids if key < 4}
+    assert lake.current(memory.table).partitions.keys() == {"3", "4", "5"}

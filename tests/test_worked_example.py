@@ -141,7 +141,8 @@ def test_weather_is_dropped_by_content_unless_the_legacy_cut_is_asked_for(raw_we
 
 def test_weather_limits_and_order(spark):
     kept = [("49.5", "-19.5", "0"), ("0.5", "0.5", "0.5")]
-    dropped = [("50", "0", "1"), ("0", "-5", "-1"), ("5", "-20", "0"), ("5", "1", "0"), ("5", "1", "6"), ("5", "1", None)]
+    out_of_range = [("50", "0", "1"), ("0", "-5", "-1"), ("5", "-20", "0")]
+    dropped = [*out_of_range, ("5", "1", "0"), ("5", "1", "6"), ("5", "1", None)]
     raw = raw_frame(spark, "weather_sheet", [reading("2022-01-01", *values) for values in kept + dropped])
     assert_rows(silver.clean_weather(raw).drop("date", "season"), [tuple(map(float, values)) for values in kept])
 
@@ -202,7 +203,8 @@ def test_namesakes_in_two_boroughs_share_their_ranks_unless_asked_otherwise(spar
 
 def test_seasonal_trends_with_and_without_the_legacy_cut(listings, sales, raw_weather):
     supply = gold.neighborhood_stats(listings)
-    assert_rows(gold.seasonal_trends(supply, sales, silver.clean_weather(raw_weather)), [("Winter", 1, 950 / 9, 3.5, 9)])
+    weather = silver.clean_weather(raw_weather)
+    assert_rows(gold.seasonal_trends(supply, sales, weather), [("Winter", 1, 950 / 9, 3.5, 9)])
     legacy = silver.clean_weather(silver.without_leading_rows(raw_weather))
     assert_rows(gold.seasonal_trends(supply, sales, legacy), [("Winter", 1, 108.75, 3.5, 8)])
 

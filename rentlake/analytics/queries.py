@@ -1,15 +1,11 @@
-"""Investment analyses over a data folder, as `plans.inputs` describes it.
-
-An analysis that passes over the clean rows more than once stores the columns it needs first, so that
-the raw rows are cleaned only once.
-"""
+"""Investment analyses over a data folder, as `plans.inputs` describes it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.analytics import rankings, resales, robust_yields, sketches, supply, valuation, weather, yields
 from rentlake.plans import gold, inputs
-from rentlake.plans.inputs import clean_listings, clean_sales, clean_weather, listings_and_sales
+from rentlake.plans.inputs import clean_listings, clean_sales, clean_weather, listings_and_sales, reusable
 from rentlake.storage.scratch import materialize, materialize_all
 
 _SALE = ["borough_name", "neighborhood", "address", "sale_date", "sale_price"]
@@ -51,7 +47,7 @@ def best_areas_overall(spark: SparkSession, data_dir: str) -> DataFrame:
 def property_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every sold property and rank it within its neighbourhood."""
     sales = clean_sales(spark, data_dir).select(*_SALE)
-    offered, sales = materialize_all(inputs.neighborhood_stats(spark, data_dir), sales)
+    offered, sales = reusable(data_dir, inputs.neighborhood_stats(spark, data_dir), sales)
     opportunities = materialize(gold.investment_opportunities(offered, gold.property_stats(sales)))
     return rankings.ranked_properties(sales, opportunities)
 
@@ -59,7 +55,7 @@ def property_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every area its own three best listings, keeping namesakes in different boroughs apart."""
     listings = clean_listings(spark, data_dir).select(*gold.TOP_LISTING_SUMMARY, "availability_365")
-    listings, sold = materialize_all(listings, inputs.property_stats(spark, data_dir))
+    listings, sold = reusable(data_dir, listings, inputs.property_stats(spark, data_dir))
     opportunities = materialize(gold.investment_opportunities(gold.neighborhood_stats(listings), sold))
     return rankings.shortlist(listings, opportunities)
 
@@ -102,12 +98,13 @@ def yield_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
 def comparable_sales_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value each sold property from the past year's sales of its class and area."""
     sales = clean_sales(spark, data_dir).select(*_SALE, "building_class_category", "gross_square_feet")
-    return valuation.from_comparables(materialize(sales))
+    return valuation.from_comparables(*reusable(data_dir, sales))
 
 
 def sale_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the clean sales whose price per square foot is extreme for their area."""
-    return valuation.price_outliers(materialize(clean_sales(spark, data_dir).select(*_SALE, "gross_square_feet")))
+    sales = clean_sales(spark, data_dir).select(*_SALE, "gross_square_feet")
+    return valuation.price_outliers(*reusable(data_dir, sales))
 
 
 def clipped_area_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +125,7 @@ def repeat_sales_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_adjusted_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each area's yield at today's prices, with old sales brought forward by the resale index."""
     sales = clean_sales(spark, data_dir).select(*_SALE)
-    offered, sales = materialize_all(inputs.neighborhood_stats(spark, data_dir), sales)
+    offered, sales = reusable(data_dir, inputs.neighborhood_stats(spark, data_dir), sales)
     return yields.at_latest_prices(offered, sales, resales.price_index(resales.returns(sales)))
 
 

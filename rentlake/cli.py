@@ -18,7 +18,7 @@ from rentlake.models import queries as models
 from rentlake.plans import queries as medallion
 from rentlake.plans.refresh import full_refresh, refresh_from_exports
 from rentlake.plans.rules import AS_OF_YEAR
-from rentlake.plans.tables import BRONZE_LISTINGS
+from rentlake.plans.tables import SILVER_LISTINGS
 from rentlake.quality import queries as quality
 from rentlake.session import build_session
 from rentlake.sources.landing import read_landing_zone
@@ -68,16 +68,20 @@ def _functions_taking(parameter: str, *modules: ModuleType) -> dict[str, Callabl
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish bronze, silver and gold from a landing zone."""
     landed = read_landing_zone(spark, options.landing)
-    full_refresh(Lakehouse(spark, options.root), *landed, options.as_of_year, options.refresh_id).show(truncate=False)
+    full_refresh(Lakehouse(spark, options.root), *landed, **_refresh_options(options)).show(truncate=False)
 
 
 def _refresh_exports(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish all layers from one large export per source."""
     lake, exports = Lakehouse(spark, options.root), (options.listings, options.sales, options.weather)
-    report = refresh_from_exports(lake, *exports, options.as_of_year, options.refresh_id, options.line_breaks)
+    report = refresh_from_exports(lake, *exports, line_breaks=options.line_breaks, **_refresh_options(options))
     report.show(truncate=False)
 
 
+def _refresh_options(options: argparse.Namespace) -> dict[str, object]:
+    return {"as_of_year": options.as_of_year, "refresh_id": options.refresh_id, "match_names": options.match_names}
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the investment report from the published tables."""
     for title, rows in investment_report(Lakehouse(spark, options.root)).items():
@@ -106,7 +110,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 def _merge_updates(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge a batch of listing updates into the current listings, which start as the refreshed ones."""
     lake, updates = Lakehouse(spark, options.root), read_delivery(spark, options.updates, "listing_updates")
-    listings.open_listings(lake, lake.read(BRONZE_LISTINGS)).merge(listings.listing_changes(updates))
+    listings.open_listings(lake, lake.read(SILVER_LISTINGS)).merge(listings.listing_changes(updates))
 
 
 def _load_stats(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -155,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     for publishing in (refresh, exports):
         publishing.add_argument("--as-of-year", type=int, default=AS_OF_YEAR, help="latest plausible year built")
         publishing.add_argument("--refresh-id", help="name of this refresh; give it again to resume after a stop")
+        publishing.add_argument("--match-names", action="store_true", help="map the sales' area names to the listings'")
 
     command("report", _report).add_argument("--rows", type=int, default=12, help="rows to show per section")
 

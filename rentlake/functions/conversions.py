@@ -22,6 +22,11 @@ def whole_number(column: str, integer_type: str = "int") -> Column:
     return F.expr(f"try_cast(substring_index({_if_shaped(column, _NUMBER)}, '.', 1) AS {integer_type})")
 
 
+def whole_part(column: str) -> Column:
+    """`whole_number` without the test of shape, for a column that is known to hold only plain decimals."""
+    return F.expr(f"try_cast(substring_index({quoted(column)}, '.', 1) AS int)")
+
+
 def real_number(column: str) -> Column:
     """A plain decimal as a 32-bit float."""
     return F.expr(f"try_cast({_if_shaped(column, _NUMBER)} AS float)")
@@ -42,5 +47,10 @@ def day_of_timestamp(column: str) -> Column:
     return F.expr(f"try_cast({_if_shaped(column, _TIMESTAMP)} AS date)")
 
 
+def within(number: Column, lowest: int, highest: int) -> Column:
+    """`between` for a converted number. In a filter, `between` would convert the text once for each bound."""
+    return F.abs(number - (lowest + highest) / 2) <= (highest - lowest) / 2
+
+
 def _if_shaped(column: str, pattern: str) -> str:
     return f"if({quoted(column)} RLIKE r'{pattern}', {quoted(column)}, NULL)"

@@ -7,6 +7,8 @@ upper-cased. A *property* is a borough name together with an address in that sam
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentlake.functions.conversions import within
+
 AREA = ["neighborhood", "borough_name"]
 PROPERTY = ["borough_name", "address"]
 
@@ -37,7 +39,7 @@ def place_name(text: Column | str) -> Column:
 
 def is_located() -> Column:
     """Whether a clean listing has plausible coordinates."""
-    return F.col("latitude").between(*LATITUDES) & F.col("longitude").between(*LONGITUDES)
+    return within(F.col("latitude"), *LATITUDES) & within(F.col("longitude"), *LONGITUDES)
 
 
 def plane_metres() -> dict[str, Column]:

@@ -1,80 +1,79 @@
 """A table keyed by `id` into which changes are merged, the newest change of each id winning.
 
-Beside its own columns, a ledger stores the `changed_at` and `update_id` of the change that made each
-row, and keeps a row with `is_live` false for a removed id. A late or replayed change is then simply
-not newer than what is stored, so the outcome doesn't depend on arrival order or batch borders.
-Rows are partitioned by a hash of the id, and a merge reads and rewrites only the buckets it touches.
-"""
+Each row carries the `changed_at` and `update_id` of the change that made it, and a removed id keeps a
+row with `is_live` false. A late or replayed change is then simply not newer than what is stored, so
+the outcome doesn't depend on arrival order or batch borders.
 
-import math
+Even a small batch has ids in nearly every file of a large table. So a merge rewrites only the recent
+changes, which readers see laid over the settled rows, and these are rewritten once enough has changed.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentlake.functions.names import quoted
 from rentlake.storage.lakehouse import Lakehouse, Table
-from rentlake.storage.scratch import materialize
+from rentlake.storage.schema_rules import SchemaRule
 
 VERSION = ["changed_at", "update_id"]
 
-_ROWS_PER_BUCKET = 250_000
-_FEWEST_BUCKETS, _MOST_BUCKETS = 4, 4096
-
 
 class Ledger:
-    """The ledger stored as the table `<layer>.<name>`."""
+    """The view `<layer>.<name>` of the current rows, stored in the tables `<name>_settled` and `<name>_recent`."""
 
     def __init__(self, lake: Lakehouse, layer: str, name: str):
         self.lake = lake
-        self.table = Table(layer, name, partition_by="bucket")
+        self.name = lake.name(Table(layer, name))
+        self.settled = Table(layer, f"{name}_settled", SchemaRule.STRICT)
+        self.recent = Table(layer, f"{name}_recent", SchemaRule.STRICT)
 
     def exists(self) -> bool:
         """Whether the ledger has been started."""
-        return self.lake.current(self.table) is not None
+        return self.lake.current(self.recent) is not None
 
-    def start(self, rows: DataFrame, expected_rows: int) -> None:
+    def start(self, rows: DataFrame) -> None:
         """Write the starting rows, which any change outranks. Their ids may repeat."""
-        buckets = min(max(math.ceil(expected_rows / _ROWS_PER_BUCKET), _FEWEST_BUCKETS), _MOST_BUCKETS)
         bookkeeping = {
             "changed_at": F.lit(None).cast("timestamp_ntz"),
             "update_id": F.lit(None).cast("bigint"),
             "is_live": F.lit(True),
-            "bucket": _bucket(buckets),
         }
-        self.lake.publish(self.table, _by_bucket(rows.withColumns(bookkeeping)), buckets=buckets)
-
-    def merge(self, changes: DataFrame) -> None:
-        """Apply changes that have the ledger's own columns, the `VERSION` columns and `is_live`."""
-        newest_first = Window.partitionBy("id").orderBy(*map(F.desc, VERSION))
-        newest = materialize(
-            changes.withColumn("place", F.row_number().over(newest_first))
-            .where(F.col("place") == 1)
-            .drop("place")
-            .withColumn("bucket", _bucket(self.lake.notes(self.table)["buckets"]))
-        )
-        touched = newest.agg(F.collect_set("bucket")).first()[0]
-        if not touched:
-            return
-
-        old, new = self.lake.read(self.table).where(F.col("bucket").isin(touched)).alias("old"), newest.alias("new")
-        old_version, new_version = (F.struct(*(f"{side}.{name}" for name in VERSION)) for side in ("old", "new"))
-        same_id, changed_before = F.col("old.id") == F.col("new.id"), F.col("old.update_id").isNotNull()
-        kept = old.join(new, same_id & (~changed_before | (new_version > old_version)), "left_anti")
-        added = new.join(old.where(changed_before), same_id & (new_version <= old_version), "left_anti")
-        self.lake.replace_partitions(self.table, _by_bucket(kept.unionByName(added)))
-
-    def entries(self) -> DataFrame:
-        """All stored rows with their version and `is_live`."""
-        return self.lake.read(self.table).drop("bucket")
+        self._settle(rows.select("id", *map(quoted, rows.drop("id").columns)).withColumns(bookkeeping))
 
-    def live_rows(self) -> DataFrame:
-        """The current rows, in the ledger's own columns."""
-        return self.entries().where("is_live").drop(*VERSION, "is_live")
+    def merge(self, changes: DataFrame, settle_above: float = 0.25) -> None:
+        """Apply changes that have the ledger's own columns, the `VERSION` columns and `is_live`.
 
+        The recent changes are settled when they come to more than `settle_above` times the settled rows.
+        """
+        settled, recent = self.lake.read(self.settled), self.lake.read(self.recent)
+        place = F.row_number().over(Window.partitionBy("id").orderBy(*map(F.desc, VERSION)))
+        newest = recent.unionByName(changes).withColumn("place", place).where(F.col("place") == 1).drop("place")
 
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
+        new, old = newest.alias("new"), settled.where(F.col("update_id").isNotNull()).alias("old")
+        new_version, old_version = (F.struct(*(f"{side}.{name}" for name in VERSION)) for side in ("new", "old"))
+        is_outdated = (F.col("new.id") == F.col("old.id")) & (new_version <= old_version)
+        recent = self.lake.publish(self.recent, new.join(old, is_outdated, "left_anti"))
 
+        if recent.count() > settle_above * settled.count():
+            self._settle(self.lake.spark.sql(self._all_entries()))
 
-def _by_bucket(rows: DataFrame) -> DataFrame:
-    """Rebalancing gives a small bucket one file and spreads a large one over many tasks."""
-    return rows.hint("rebalance", "bucket")
+    def live_rows(self) -> DataFrame:
+        """The current rows, in the ledger's own columns, read by name."""
+        self._register()
+        return self.lake.spark.table(self.name)
+
+    def _register(self) -> None:
+        for table in (self.settled, self.recent):
+            self.lake.read(table)
+        current = f"SELECT * EXCEPT (changed_at, update_id, is_live) FROM ({self._all_entries()}) WHERE is_live"
+        self.lake.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {current}")
+
+    def _all_entries(self) -> str:
+        settled, recent = self.lake.name(self.settled), self.lake.name(self.recent)
+        return f"SELECT * FROM {recent} UNION ALL SELECT * FROM {settled} LEFT ANTI JOIN {recent} USING (id)"
+
+    def _settle(self, entries: DataFrame) -> None:
+        # A stop between the two writes does no harm: the recent changes then lie over copies of themselves.
+        stored = self.lake.publish(self.settled, entries)
+        self.lake.create(self.recent, stored.schema)
+        self._register()

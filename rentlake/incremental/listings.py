@@ -7,7 +7,6 @@ from rentlake.functions.calendar import hour_number
 from rentlake.functions.conversions import whole_number
 from rentlake.incremental.ledger import VERSION, Ledger
 from rentlake.plans.rules import listing_rules
-from rentlake.plans.silver import clean_listings
 from rentlake.sources.raw import LISTING_COLUMNS
 from rentlake.storage.lakehouse import Lakehouse, Table
 
@@ -19,11 +18,11 @@ def is_delete() -> Column:
     return F.col("change_type") == "delete"
 
 
-def open_listings(lake: Lakehouse, raw_listings: DataFrame) -> Ledger:
-    """The silver table that takes `listing_changes`, started from the raw listings unless it exists."""
+def open_listings(lake: Lakehouse, listings: DataFrame) -> Ledger:
+    """The silver table that takes `listing_changes`, started from the clean listings unless it exists."""
     ledger = Ledger(lake, "silver", "current_listings")
     if not ledger.exists():
-        ledger.start(clean_listings(raw_listings), raw_listings.count())
+        ledger.start(listings)
     return ledger
 
 

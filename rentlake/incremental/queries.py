@@ -17,7 +17,7 @@ from rentlake.storage.lakehouse import Lakehouse
 
 def listings_upsert(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Merge the listing updates into the stored silver table, in batches by their time of arrival."""
-    ledger = listings.open_listings(Lakehouse.new(spark), read_raw(spark, data_dir, "listings"))
+    ledger = listings.open_listings(Lakehouse.new(spark), clean_listings(spark, data_dir))
     updates = read_raw(spark, data_dir, "listing_updates")
     batch = arrival_batch(updates, "received_at", batches)
     for number in range(batches):

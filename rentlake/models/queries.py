@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rentlake.functions.places import AREA, is_located, place_name, with_listing_area, with_sale_area
 from rentlake.models import forecast, neighborhoods, segments
 from rentlake.models.prices import NIGHTLY_PRICE, SALE_PRICE, PriceModel, log_errors, median_baseline
-from rentlake.plans.inputs import clean_listings, clean_sales
+from rentlake.plans.inputs import clean_listings, clean_sales, reusable
 from rentlake.session import side_by_side
 from rentlake.storage.lakehouse import Lakehouse, Table
 from rentlake.storage.scratch import materialize
@@ -21,9 +21,8 @@ from rentlake.storage.scratch import materialize
 def nightly_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what a listing should cost per night from its place, room type and terms, and price them all."""
     terms = ["minimum_nights", "number_of_reviews", "availability_365"]
-    listings = materialize(
-        with_listing_area(clean_listings(spark, data_dir)).select("id", *AREA, "room_type", "price", *terms)
-    )
+    listings = with_listing_area(clean_listings(spark, data_dir))
+    [listings] = reusable(data_dir, listings.select("id", *AREA, "room_type", "price", *terms))
     predicted = _fit_and_test(NIGHTLY_PRICE, listings.withColumn("held_out", _is_test_listing()), "room_type")
     return predicted.select("id", "room_type", "price", "held_out", "predicted_price")
 
@@ -31,7 +30,7 @@ def nightly_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def sale_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn property values from size, age, class, place and date, and test them on the latest year."""
     sales = with_sale_area(clean_sales(spark, data_dir)).drop("borough", "delivered_at")
-    sales = materialize(sales).where(F.col("sale_date").isNotNull())
+    [sales] = reusable(data_dir, sales.dropna(subset="sale_date"))
     latest_year = sales.agg(F.max(F.year("sale_date"))).first()[0]
     held_out = F.year("sale_date").eqNullSafe(latest_year)
     predicted = _fit_and_test(SALE_PRICE, sales.withColumn("held_out", held_out), "borough_name")
@@ -42,11 +41,8 @@ def missing_neighborhood_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn neighbourhoods from coordinates, and propose one for every located listing."""
     lake, name = Lakehouse.of_session(spark), F.nullif(place_name("neighbourhood"), F.lit(""))
     role = F.when(name.isNull(), "missing").when(_is_test_listing(), "held_out").otherwise("train")
-    listings = materialize(
-        clean_listings(spark, data_dir)
-        .where(is_located())
-        .select("id", "latitude", "longitude", name.alias("neighbourhood"), role.alias("role"))
-    )
+    columns = ["id", "latitude", "longitude", name.alias("neighbourhood"), role.alias("role")]
+    [listings] = reusable(data_dir, clean_listings(spark, data_dir).where(is_located()).select(*columns))
     neighborhoods.fit(lake, listings.where(F.col("role") == "train"))
     predicted = neighborhoods.predict(lake, listings)
     held_out = predicted.where(F.col("role") == "held_out")
@@ -57,7 +53,7 @@ def missing_neighborhood_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the listings into six market segments by price, minimum stay, reviews and availability."""
     lake = Lakehouse.of_session(spark)
-    listings = materialize(clean_listings(spark, data_dir).select("id", *segments.FEATURES))
+    [listings] = reusable(data_dir, clean_listings(spark, data_dir).select("id", *segments.FEATURES))
     segments.fit(lake, listings)
     return segments.assign(lake, listings)
 

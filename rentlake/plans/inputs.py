@@ -13,6 +13,7 @@ from rentlake.plans.bronze import EXPORT_INDEX
 from rentlake.plans.refresh import medallion_plan
 from rentlake.sources.raw import read_raw
 from rentlake.storage.lakehouse import Lakehouse, Table
+from rentlake.storage.scratch import materialize_all
 
 _RAW_TABLES = {t.BRONZE_LISTINGS: "listings", t.BRONZE_SALES: "property_sales", t.BRONZE_WEATHER: "weather_sheet"}
 
@@ -31,6 +32,13 @@ def refresh_sources(spark: SparkSession, data_dir: str) -> dict[Table, DataFrame
     return {table: read_raw(spark, data_dir, name) for table, name in _RAW_TABLES.items()}
 
 
+def reusable(data_dir: str, *selections: DataFrame) -> list[DataFrame]:
+    """Selections from the folder's tables, ready for several passes: stored first unless they are published."""
+    if Lakehouse(selections[0].sparkSession, data_dir).current(t.INVESTMENT_OPPORTUNITIES):
+        return list(selections)
+    return materialize_all(*selections)
+
+
 def unclean_rows(spark: SparkSession, data_dir: str, bronze_table: Table) -> DataFrame:
     """The rows of a bronze table under the column names of the raw table."""
     return with_lower_case_names(rows_of(spark, data_dir, bronze_table)).withColumnRenamed(EXPORT_INDEX, "row_index")

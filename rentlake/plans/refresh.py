@@ -2,15 +2,16 @@
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlake.plans import bronze, gold, silver
+from rentlake.plans import bronze, gold, market, silver
 from rentlake.plans import tables as t
 from rentlake.plans.rules import AS_OF_YEAR
+from rentlake.quality import crosswalk
 from rentlake.session import start_job
 from rentlake.sources import landing
 from rentlake.sources.delimited import read_export
@@ -60,6 +61,23 @@ def medallion_plan(as_of_year: int = AS_OF_YEAR) -> dict[Table, Step]:
     }
 
 
+def with_matched_names(plan: Mapping[Table, Step]) -> dict[Table, Step]:
+    """The plan with a crosswalk, so that gold also counts the sales under abbreviated or misread names."""
+
+    def mapping(listings: DataFrame, sales: DataFrame) -> DataFrame:
+        return crosswalk.crosswalk(market.area_totals(listings, sales))
+
+    def on_renamed_sales(step: Step) -> Step:
+        return replace(step, inputs=[t.RENAMED_SALES if table == t.SILVER_SALES else table for table in step.inputs])
+
+    return {
+        **{table: step for table, step in plan.items() if table.layer != "gold"},
+        t.NEIGHBORHOOD_CROSSWALK: Step(mapping, [t.SILVER_LISTINGS, t.SILVER_SALES]),
+        t.RENAMED_SALES: Step(crosswalk.with_listing_names, [t.SILVER_SALES, t.NEIGHBORHOOD_CROSSWALK]),
+        **{table: on_renamed_sales(step) for table, step in plan.items() if table.layer == "gold"},
+    }
+
+
 def refresh(
     lake: Lakehouse,
     sources: Mapping[Table, DataFrame],
@@ -111,13 +129,15 @@ def full_refresh(
     workbooks: DataFrame,
     as_of_year: int = AS_OF_YEAR,
     refresh_id: str | None = None,
+    match_names: bool = False,
 ) -> DataFrame:
     """Take the landed files through bronze and silver to gold, and return the `control_report`.
 
-    What has landed and what couldn't be loaded is recorded in the audit schema.
+    What has landed and what couldn't be loaded is recorded in the audit schema. For `match_names`,
+    see `with_matched_names`.
     """
     sources = {t.LANDED_TEXT_FILES: text_files, t.LANDED_WORKBOOKS: workbooks}
-    return _refresh_layers(lake, sources, t.AUDIT, medallion_plan(as_of_year), refresh_id)
+    return _refresh_layers(lake, sources, t.AUDIT, medallion_plan(as_of_year), refresh_id, match_names)
 
 
 def refresh_from_exports(
@@ -127,6 +147,7 @@ def refresh_from_exports(
     weather_xlsx: str,
     as_of_year: int = AS_OF_YEAR,
     refresh_id: str | None = None,
+    match_names: bool = False,
     line_breaks: bool = False,
 ) -> DataFrame:
     """Like `full_refresh`, for sources that come as one export each, too large to be read by one task."""
@@ -136,7 +157,7 @@ def refresh_from_exports(
         t.BRONZE_SALES: Step(partial(read_export, spark, sales_csv, line_breaks=line_breaks), []),
     }
     sources = {t.LANDED_WORKBOOKS: spark.read.format("binaryFile").load(weather_xlsx)}
-    return _refresh_layers(lake, sources, [t.UNREADABLE_WORKBOOKS], plan, refresh_id)
+    return _refresh_layers(lake, sources, [t.UNREADABLE_WORKBOOKS], plan, refresh_id, match_names)
 
 
 def control_report(stored: Mapping[Table, DataFrame]) -> DataFrame:
@@ -170,11 +191,14 @@ def run_report(lake: Lakehouse, stored: Mapping[Table, DataFrame]) -> DataFrame:
 def _refresh_layers(
     lake: Lakehouse,
     sources: Mapping[Table, DataFrame],
-    audits: Collection[Table],
+    side_tables: Collection[Table],
     plan: Mapping[Table, Step],
     refresh_id: str | None,
+    match_names: bool,
 ) -> DataFrame:
+    if match_names:
+        plan, side_tables = with_matched_names(plan), (*side_tables, t.NEIGHBORHOOD_CROSSWALK)
     lake.create_schemas()
     layers = (*t.BRONZE, *t.SILVER, *t.GOLD)
-    stored = refresh(lake, sources, (*audits, *layers), plan, refresh_id)
+    stored = refresh(lake, sources, (*side_tables, *layers), plan, refresh_id)
     return control_report({table: stored[table] for table in layers})

@@ -1,6 +1,6 @@
 """What makes a raw row clean. Cleaning, quarantine, reconciliation and the streams all apply these rules."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rentlake.functions.conversions import day_of_timestamp, leading_date, real_number, whole_number
+from rentlake.functions.conversions import day_of_timestamp, leading_date, real_number, whole_number, whole_part, within
 
 Conversions = Mapping[str, Callable[[str], Column]]
 
@@ -60,6 +60,11 @@ class Rules:
 
     typed: dict[str, Column]
     checks: dict[str, Column]
+    tested_numbers: Sequence[str] = ()
+
+    def typed_if_accepted(self) -> dict[str, Column]:
+        """`typed` for accepted rows only, whose `tested_numbers` needn't be matched against a pattern again."""
+        return self.typed | {name: whole_part(name) for name in self.tested_numbers}
 
     def accepts(self) -> Column:
         """True for a row that passes every test; false or null for any other."""
@@ -77,27 +82,25 @@ class Rules:
 def listing_rules() -> Rules:
     """A listing counts if it has a borough, a real price, a review and more than a month of open days."""
     typed = _converted(LISTING_CONVERSIONS)
-    checks = {
-        "neighbourhood_group": F.col("neighbourhood_group").isNotNull(),
+    ranges = {
         "price": typed["price"] > TOKEN_NIGHTLY_PRICE,
         "minimum_nights": typed["minimum_nights"] >= 1,
         "number_of_reviews": typed["number_of_reviews"] > 0,
-        "availability_365": typed["availability_365"].between(31, 365),
+        "availability_365": within(typed["availability_365"], 31, 365),
     }
-    return Rules(typed, checks)
+    return Rules(typed, {"neighbourhood_group": F.isnotnull("neighbourhood_group")} | ranges, list(ranges))
 
 
 def sale_rules(as_of_year: int = AS_OF_YEAR) -> Rules:
     """A sale counts if it has a borough code, a real price, both sizes and a plausible year of construction."""
     typed = _converted(SALE_CONVERSIONS)
-    checks = {
-        "borough": F.col("borough").isNotNull(),
+    ranges = {
         "sale_price": typed["sale_price"] > TOKEN_SALE_PRICE,
         "gross_square_feet": typed["gross_square_feet"] > 0,
         "land_square_feet": typed["land_square_feet"] > 0,
-        "year_built": typed["year_built"].between(EARLIEST_YEAR_BUILT, as_of_year),
+        "year_built": within(typed["year_built"], EARLIEST_YEAR_BUILT, as_of_year),
     }
-    return Rules(typed, checks)
+    return Rules(typed, {"borough": F.isnotnull("borough")} | ranges, list(ranges))
 
 
 def weather_rules(limits: TemperatureLimits = TemperatureLimits()) -> Rules:

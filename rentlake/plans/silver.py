@@ -15,7 +15,7 @@ from rentlake.functions.names import quoted, with_lower_case_names
 from rentlake.functions.places import borough_name
 from rentlake.operators.copies import without_copies
 from rentlake.plans.bronze import EXPORT_INDEX
-from rentlake.plans.rules import AS_OF_YEAR, TemperatureLimits, listing_rules, sale_rules, weather_rules
+from rentlake.plans.rules import AS_OF_YEAR, Rules, TemperatureLimits, listing_rules, sale_rules, weather_rules
 from rentlake.sources.raw import WEATHER_COLUMNS
 
 METADATA_ROWS = 9
@@ -32,7 +32,7 @@ def clean_listings(raw: DataFrame) -> DataFrame:
     """One typed row per distinct raw listing that passes the rules. Ids may repeat."""
     raw, rules = with_lower_case_names(raw), listing_rules()
     text_ids = [name for name, data_type in raw.dtypes if name in ("id", "host_id") and data_type == "string"]
-    typed = rules.typed | {name: whole_number(name, "bigint") for name in text_ids}
+    typed = rules.typed_if_accepted() | {name: whole_number(name, "bigint") for name in text_ids}
     return without_copies(raw.where(rules.accepts())).withColumns(typed)
 
 
@@ -41,12 +41,13 @@ def clean_sales(raw: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
 
     The export's index takes part in telling copies apart, so a resubmitted sale stays.
     """
-    return typed_sales(without_copies(with_lower_case_names(raw).where(sale_rules(as_of_year).accepts())))
+    rules = sale_rules(as_of_year)
+    return typed_sales(without_copies(with_lower_case_names(raw).where(rules.accepts())), rules)
 
 
-def typed_sales(accepted: DataFrame) -> DataFrame:
-    """Raw sales converted, with the borough's name and without the export's index. Other columns stay."""
-    typed = sale_rules().typed | {"neighborhood": F.upper("neighborhood")}
+def typed_sales(accepted: DataFrame, rules: Rules) -> DataFrame:
+    """Raw sales that the rules accept, converted, with the borough's name and without the export's index."""
+    typed = rules.typed_if_accepted() | {"neighborhood": F.upper("neighborhood")}
     others = [name for name in accepted.columns if name not in ("borough", "borough_name", "row_index", EXPORT_INDEX)]
     return accepted.withColumns(typed).select(
         "borough", borough_name(F.col("borough")).alias("borough_name"), *map(quoted, others)

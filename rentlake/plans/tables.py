@@ -19,6 +19,10 @@ SILVER_LISTINGS = Table("silver", "listings")
 SILVER_SALES = Table("silver", "property_sales")
 SILVER_WEATHER = Table("silver", "weather", SchemaRule.STRICT)
 
+# Only a refresh that matches names has these two. It stores the crosswalk and applies it as the sales are read.
+NEIGHBORHOOD_CROSSWALK = Table("silver", "neighborhood_crosswalk")
+RENAMED_SALES = Table("silver", "renamed_sales")
+
 PROPERTY_REVENUE = Table("gold", "property_revenue")
 NEIGHBORHOOD_STATS = Table("gold", "neighborhood_stats")
 PROPERTY_STATS = Table("gold", "property_stats")

@@ -28,20 +28,18 @@ def header_map(text_files: DataFrame) -> DataFrame:
 def inferred_types(text_files: DataFrame) -> DataFrame:
     """Per CSV file and header position, the narrowest type that fits all values, and how many are filled."""
     files = on_all_cores(text_files.where(landing.is_csv())).withColumn("records", csv_text.records(F.col("content")))
-    records = files.select(
-        "path",
-        (F.size("records") - 1).alias("record_count"),
-        F.size(csv_text.fields(F.get("records", 0))).alias("width"),
-        "records",
-    ).select("path", "record_count", "width", F.posexplode_outer("records").alias("line", "record"))
-    fields = records.select("*", F.posexplode(csv_text.fields(F.col("record"))).alias("position", "field"))
+    measured = delimited.with_titles(files).select(
+        "path", (F.size("records") - 1).alias("record_count"), F.array_size("titles").alias("width"), "records"
+    )
+    records = measured.select("path", "record_count", "width", F.posexplode_outer("records").alias("line", "record"))
+    titled_fields = F.slice(csv_text.fields(F.col("record")), 1, F.col("width"))
+    fields = records.select("*", F.posexplode(titled_fields).alias("position", "field"))
 
     # The header stays in, without counting, so that a file with nothing else still has its rows.
     is_value = (F.col("line") > 0) & (F.col("field") != "")
     narrowest = [F.when(F.col("fits").bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()]
     return (
-        fields.where(F.col("position") < F.col("width"))
-        .withColumn("fits", F.when(is_value, _fitting_types(F.trim("field"))))
+        fields.withColumn("fits", F.when(is_value, _fitting_types(F.trim("field"))))
         .groupBy("path", "position", "record_count")
         .agg(F.bit_and("fits").alias("fits"), F.count("fits").alias("value_count"))
         .select(

@@ -44,8 +44,10 @@ def rejected_sales(raw: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
 
 def sales_counted_once(raw: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """Clean sales in which rows that differ only in export index and delivery are one sale."""
-    return typed_sales(
-        without_copies(raw.where(sale_rules(as_of_year).accepts()))
-        .groupBy(*SALE_COLUMNS)
+    rules = sale_rules(as_of_year)
+    submitted = (
+        without_copies(raw.where(rules.accepts()))
+        .groupBy(F.struct(*SALE_COLUMNS).alias("sale"))
         .agg(F.min("delivered_at").alias("first_delivered_at"), F.count("*").alias("submissions"))
     )
+    return typed_sales(submitted.select("sale.*", "first_delivered_at", "submissions"), rules)

@@ -73,7 +73,8 @@ def neighborhood_spelling_groups(spark: SparkSession, data_dir: str) -> DataFram
 
 def neighborhood_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map abbreviated, split and misread names of the sales register onto listing neighbourhoods."""
-    return crosswalk.crosswalk(inputs.area_totals(spark, data_dir))
+    mapping = crosswalk.crosswalk(inputs.area_totals(spark, data_dir))
+    return Lakehouse.of_session(spark).publish(t.NEIGHBORHOOD_CROSSWALK, mapping)
 
 
 def crosswalked_rental_yield(spark: SparkSession, data_dir: str) -> DataFrame:

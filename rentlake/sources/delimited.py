@@ -49,9 +49,9 @@ def read_by_header(files: DataFrame, expected: Sequence[str] = ()) -> DataFrame:
         columns.setdefault(name.lower(), name)
 
     folded = named.select("content", F.transform("names", lambda name: F.lower(name)).alias("names"))
-    places = F.transform(F.lit(list(columns)), lambda key: F.array_position(F.col("names"), key).cast("int") - 1)
+    places = F.array(*(F.array_position("names", key) for key in columns)).cast("array<int>")
     values = (
-        csv_text.field_at(F.col("fields"), F.col("places")[index]).alias(name)
+        csv_text.field_at(F.col("fields"), F.get("places", index) - 1).alias(name)
         for index, name in enumerate(columns.values())
     )
     return data_records(on_all_cores(folded.select("content", places.alias("places"))), "places").select(*values)

@@ -24,7 +24,10 @@ class Folder:
         path = self._path()
         if not self._file_system.exists(path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(path))
+        # A stream's table gets thousands of folders; fetching them from the JVM as one text keeps this quick.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(path))
+        lines = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(line.rpartition("/")[2] for line in lines.splitlines())
 
     def read_text(self, name: str) -> str | None:
         """The content of a small file in the folder, or None if there is no such file."""
@@ -58,4 +61,7 @@ class Folder:
         return self._path().getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf())
 
     def _path(self, *names: str):
-        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")("/".join([self.location, *names]))
+        return self._java("org.apache.hadoop.fs.Path")("/".join([self.location, *names]))
+
+    def _java(self, class_name: str):
+        return getattr(self._spark._jvm, class_name)

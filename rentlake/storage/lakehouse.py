@@ -116,7 +116,7 @@ class Lakehouse:
         return self._show(table, version)
 
     def create(self, table: Table, schema: StructType, **notes: Any) -> Version:
-        """Start the table anew without rows, as a folder that a stream can append to."""
+        """Start the table anew without rows. A stream can append to its folder."""
         version = Version(self._next_folder(table), schema.jsonValue(), {}, notes)
         self._finish(table, version)
         return version

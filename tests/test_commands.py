@@ -7,7 +7,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from rentlake import cli
-from rentlake.incremental import listings as upserts
 from rentlake.incremental import sales as deliveries
 from rentlake.plans import tables as t
 from rentlake.storage.lakehouse import ROOT_SETTING, Lakehouse
@@ -111,10 +110,9 @@ def test_streams_run_against_the_published_tables(refreshed, tmp_path, job, sour
     assert [row[column] for row in refreshed.read(table).collect()] == expected
 
 
-def test_merge_updates_starts_from_the_refreshed_listings(refreshed, tmp_path):
+def test_merge_updates_starts_from_the_refreshed_listings(spark, refreshed, tmp_path):
     cli.main(["merge-updates", "--root", refreshed.root, "--updates", deliver(tmp_path, "listing_updates", *UPDATES)])
-    current = upserts.open_listings(refreshed, refreshed.read(t.BRONZE_LISTINGS)).live_rows()
-    assert_rows(current.select("id", "price"), [(1, 400), (2, 200)])
+    assert_rows(spark.sql("SELECT id, price FROM silver.current_listings"), [(1, 400), (2, 200)])
 
 
 def test_sales_deliveries_are_loaded_and_replaced_folders_listed(lake, tmp_path, capsys):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rentlake.definitions import definition
 from rentlake.incremental import listings, sales
 from rentlake.operators.batches import arrival_batch
+from rentlake.plans import inputs, silver
 from rentlake.sources.raw import read_raw
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.making import NEW_YEAR, listing, raw_frame, reopened, sale, update
@@ -18,9 +19,14 @@ def changes(spark, *updates):
     return listings.listing_changes(raw_frame(spark, "listing_updates", updates))
 
 
-def test_late_updates_neither_overwrite_nor_revive(spark, lake):
+def clean(spark, rows):
+    return silver.clean_listings(raw_frame(spark, "listings", rows))
+
+
+@pytest.mark.parametrize("settle_above", [0, 10], ids=["settled", "recent"])
+def test_late_updates_neither_overwrite_nor_revive(spark, lake, settle_above):
     start = [listing(id=1), listing(id=1, price="101"), listing(id=2), listing(id=3), listing(id=3, price="103")]
-    ledger = listings.open_listings(lake, raw_frame(spark, "listings", start))
+    ledger = listings.open_listings(lake, clean(spark, start))
     ledger.merge(
         changes(
             spark,
@@ -28,9 +34,10 @@ def test_late_updates_neither_overwrite_nor_revive(spark, lake):
             update(11, 5, id=2, change_type="delete"),
             update(12, 5, id=4),
             update(13, 5, id=5, price="$9"),
-        )
+        ),
+        settle_above,
     )
-    ledger = listings.open_listings(reopened(lake), raw_frame(spark, "listings", start))
+    ledger = listings.open_listings(reopened(lake), clean(spark, start))
     ledger.merge(changes(spark, update(9, 5, id=1), update(20, 4, id=2), update(21, 4, id=5)))
     assert_rows(
         ledger.live_rows().select("id", "name", "price"),
@@ -38,19 +45,38 @@ def test_late_updates_neither_overwrite_nor_revive(spark, lake):
     )
 
 
-def test_a_merge_rewrites_only_the_bucket_that_it_touches(spark, lake):
-    ledger = listings.open_listings(lake, raw_frame(spark, "listings", [listing(id=n) for n in range(50)]))
-    before = lake.current(ledger.table).partitions
+def test_a_merge_writes_only_the_changes_until_they_are_many(spark, lake):
+    ledger = listings.open_listings(lake, clean(spark, [listing(id=n) for n in range(50)]))
+    untouched = lake.current(ledger.settled)
     ledger.merge(changes(spark, update(1, 0, id=7, price="700")))
-    after = lake.current(ledger.table).partitions
-    assert len(before) > 1 and sum(before[bucket] != after[bucket] for bucket in before) == 1
-    assert ledger.live_rows().count() == 50
+    assert lake.current(ledger.settled) == untouched and lake.read(ledger.recent).count() == 1
+    assert_rows(spark.table(ledger.name).groupBy("price").count(), [(100, 49), (700, 1)])
+
+    ledger.merge(changes(spark, *(update(n, 1, id=n, change_type="delete") for n in range(30, 50))))
+    assert lake.read(ledger.recent).count() == 0
+    assert_rows(spark.table(ledger.name).groupBy("price").count(), [(100, 29), (700, 1)])
+
+
+def test_a_stop_while_settling_loses_and_doubles_nothing(spark, lake, monkeypatch):
+    def power_cut(*_):
+        raise RuntimeError("power cut")
+
+    start, batch = clean(spark, [listing(id=1), listing(id=2)]), changes(spark, update(1, 0, id=1, price="700"))
+    ledger = listings.open_listings(lake, start)
+    monkeypatch.setattr(lake, "create", power_cut)
+    with pytest.raises(RuntimeError, match="power cut"):
+        ledger.merge(batch)
+
+    ledger = listings.open_listings(reopened(lake), start)
+    assert_rows(ledger.live_rows().select("id", "price"), [(1, 700), (2, 100)])
+    ledger.merge(batch)
+    assert_rows(ledger.live_rows().select("id", "price"), [(1, 700), (2, 100)])
 
 
 def test_merging_does_not_depend_on_batches_their_order_or_replays(spark, lake, awkward_dir):
     updates = [row.asDict() for row in read_raw(spark, awkward_dir, "listing_updates").collect()]
     random.Random(3).shuffle(updates)
-    ledger = listings.open_listings(lake, read_raw(spark, awkward_dir, "listings"))
+    ledger = listings.open_listings(lake, inputs.clean_listings(spark, awkward_dir))
     for number in (2, 0, 1, 0):
         ledger.merge(changes(spark, *updates[number::3]))
     assert_matches_sql(ledger.live_rows(), definition("listings_upsert"), awkward_dir)

@@ -38,6 +38,14 @@ def test_full_refresh_takes_the_as_of_year_and_keeps_earlier_sales_columns(spark
     assert_rows(lake.read(t.SILVER_SALES).select("year_built", "zip_code"), [(1900, None)] * 2)
 
 
+def test_matching_names_brings_sales_of_split_areas_into_gold_and_leaves_silver_as_it_is(spark, lake):
+    split = TEXT_FILES["property_sales/a.csv"].replace("HARLEM", "HARLEM-EAST")
+    full_refresh(lake, *landing_frames(spark, TEXT_FILES | {"property_sales/b.csv": split}), match_names=True)
+    assert_rows(lake.read(t.INVESTMENT_OPPORTUNITIES).select("neighborhood", "sales_count"), [("HARLEM", 6)])
+    assert_rows(lake.read(t.SILVER_SALES).groupBy("neighborhood").count(), [("HARLEM", 3), ("HARLEM-EAST", 3)])
+    assert_rows(lake.read(t.NEIGHBORHOOD_CROSSWALK).select("match_method"), [("exact",), ("split",)])
+
+
 def test_full_refresh_copes_with_awkward_files(spark, lake, awkward_dir):
     landed_files = (read_raw(spark, awkward_dir, name) for name in ("landing_files", "weather_workbooks"))
     assert all(row.row_count > 0 for row in full_refresh(lake, *landed_files).collect())

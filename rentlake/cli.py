@@ -16,7 +16,7 @@ from rentlake.incremental import listings, sales
 from rentlake.incremental import queries as incremental
 from rentlake.models import queries as models
 from rentlake.plans import queries as medallion
-from rentlake.plans.refresh import full_refresh, refresh_from_exports
+from rentlake.plans.refresh import full_refresh, refresh_from_exports, skipped_files
 from rentlake.plans.rules import AS_OF_YEAR
 from rentlake.plans.tables import SILVER_LISTINGS
 from rentlake.quality import queries as quality
@@ -67,8 +67,10 @@ def _functions_taking(parameter: str, *modules: ModuleType) -> dict[str, Callabl
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish bronze, silver and gold from a landing zone."""
-    landed = read_landing_zone(spark, options.landing)
-    full_refresh(Lakehouse(spark, options.root), *landed, **_refresh_options(options)).show(truncate=False)
+    lake, landed = Lakehouse(spark, options.root), read_landing_zone(spark, options.landing)
+    full_refresh(lake, *landed, **_refresh_options(options)).show(truncate=False)
+    print("Skipped files")
+    skipped_files(lake).orderBy("path").show(truncate=False)
 
 
 def _refresh_exports(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -34,7 +34,8 @@ def real_number(column: str) -> Column:
 
 def has_fraction(column: str) -> Column:
     """Whether a plain decimal has a fraction other than zero, which `whole_number` would cut off."""
-    return F.col(quoted(column)).rlike(r"\.0*+[1-9]")
+    text = F.col(quoted(column))
+    return text.contains(".") & text.rlike(r"\.0*+[1-9]")
 
 
 def leading_date(column: str) -> Column:

@@ -1,9 +1,10 @@
 """Fitting, testing and applying the models on a data folder, as `plans.inputs` describes it.
 
 Models are saved in the `models` schema of `Lakehouse.of_session`, and each held-out result is
-published beside its model as `<model>_evaluation`.
+logged and published beside its model as `<model>_evaluation`.
 """
 
+import logging
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,8 @@ from rentlake.session import side_by_side
 from rentlake.storage.lakehouse import Lakehouse, Table
 from rentlake.storage.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
 
 def nightly_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what a listing should cost per night from its place, room type and terms, and price them all."""
@@ -46,7 +49,7 @@ def missing_neighborhood_model(spark: SparkSession, data_dir: str) -> DataFrame:
     neighborhoods.fit(lake, listings.where(F.col("role") == "train"))
     predicted = neighborhoods.predict(lake, listings)
     held_out = predicted.where(F.col("role") == "held_out")
-    lake.publish(evaluation_table(neighborhoods.NEIGHBORHOOD_MAP.name), neighborhoods.accuracy(held_out))
+    _report(lake, neighborhoods.NEIGHBORHOOD_MAP.name, neighborhoods.accuracy(held_out))
     return predicted
 
 
@@ -61,7 +64,7 @@ def listing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each borough's monthly sales a year ahead, tested on the last twelve months."""
     tested = materialize(forecast.backtest(clean_sales(spark, data_dir)))
-    Lakehouse.of_session(spark).publish(evaluation_table(forecast.SALES_FORECAST.name), forecast.errors(tested))
+    _report(Lakehouse.of_session(spark), forecast.SALES_FORECAST.name, forecast.errors(tested))
     return tested.drop("last_year_count")
 
 
@@ -86,6 +89,10 @@ def _fit_and_test(model: PriceModel, rows: DataFrame, baseline_by: str) -> DataF
     medians = median_baseline(training, model.price, baseline_by)
     _, baseline = side_by_side(lake.spark, [partial(model.fit, lake, training), partial(materialize, medians)])
     predicted = model.predict(lake, rows)
-    errors = log_errors(predicted.where("held_out"), model.price, baseline, baseline_by)
-    lake.publish(evaluation_table(model.name), errors)
+    _report(lake, model.name, log_errors(predicted.where("held_out"), model.price, baseline, baseline_by))
     return predicted
+
+
+def _report(lake: Lakehouse, model_name: str, evaluation: DataFrame) -> None:
+    stored = lake.publish(evaluation_table(model_name), evaluation)
+    _log.info("Held-out result of %s: %s", model_name, stored.first().asDict())

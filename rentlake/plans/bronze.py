@@ -52,7 +52,8 @@ def property_sales(text_files: DataFrame) -> DataFrame:
 def weather(workbooks: DataFrame) -> DataFrame:
     """The filled rows below the header of every readable workbook, metadata rows included.
 
-    The header gives the same place three times, so the readings are named by their position.
+    The header gives the same place three times. Whichever place it is, the readings get the name
+    `city` with their position; the `workbook_log` keeps the names that each header gives them.
     """
     return (
         first_sheet_rows(workbooks, len(WEATHER_COLUMNS))
@@ -62,6 +63,8 @@ def weather(workbooks: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_workbooks(workbooks: DataFrame) -> DataFrame:
-    """The files that aren't readable workbooks, each with what went wrong."""
-    return first_sheet_rows(workbooks, len(WEATHER_COLUMNS)).select("path", "problem").dropna(subset="problem")
+def workbook_log(workbooks: DataFrame) -> DataFrame:
+    """Each workbook with its titles as cleaned, distinct `names`, or with the `problem` that makes it unreadable."""
+    sheet_rows = first_sheet_rows(workbooks, len(WEATHER_COLUMNS))
+    headers = sheet_rows.where("row_number = 1 OR problem IS NOT NULL").withColumnRenamed("cells", "titles")
+    return delimited.with_column_names(headers).select("path", "names", "problem")

@@ -45,7 +45,7 @@ def bronze_property_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed weather workbooks as text, and record those that can't be read."""
-    return _load(spark, data_dir, t.LANDED_WORKBOOKS, t.BRONZE_WEATHER, t.UNREADABLE_WORKBOOKS)
+    return _load(spark, data_dir, t.LANDED_WORKBOOKS, t.BRONZE_WEATHER, t.WORKBOOK_LOG)
 
 
 def silver_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def medallion_plan(as_of_year: int = AS_OF_YEAR) -> dict[Table, Step]:
     return {
         t.LANDING_MANIFEST: Step(landing.manifest, [t.LANDED_TEXT_FILES, t.LANDED_WORKBOOKS]),
         t.REFUSED_LISTING_FILES: Step(bronze.refused_listing_files, [t.LANDED_TEXT_FILES]),
-        t.UNREADABLE_WORKBOOKS: Step(bronze.unreadable_workbooks, [t.LANDED_WORKBOOKS]),
+        t.WORKBOOK_LOG: Step(bronze.workbook_log, [t.LANDED_WORKBOOKS]),
         t.BRONZE_LISTINGS: Step(bronze.listings, [t.LANDED_TEXT_FILES]),
         t.BRONZE_SALES: Step(bronze.property_sales, [t.LANDED_TEXT_FILES]),
         t.BRONZE_WEATHER: Step(bronze.weather, [t.LANDED_WORKBOOKS]),
@@ -157,7 +157,7 @@ def refresh_from_exports(
         t.BRONZE_SALES: Step(partial(read_export, spark, sales_csv, line_breaks=line_breaks), []),
     }
     sources = {t.LANDED_WORKBOOKS: spark.read.format("binaryFile").load(weather_xlsx)}
-    return _refresh_layers(lake, sources, [t.UNREADABLE_WORKBOOKS], plan, refresh_id, match_names)
+    return _refresh_layers(lake, sources, [t.WORKBOOK_LOG], plan, refresh_id, match_names)
 
 
 def control_report(stored: Mapping[Table, DataFrame]) -> DataFrame:
@@ -175,6 +175,12 @@ def control_report(stored: Mapping[Table, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, map(summary, stored))
 
 
+def skipped_files(lake: Lakehouse) -> DataFrame:
+    """The `path` and `problem` of each file that the last `full_refresh` refused or couldn't read."""
+    refused = lake.read(t.REFUSED_LISTING_FILES).select("path", F.lit("Not the declared header").alias("problem"))
+    return refused.unionByName(lake.read(t.WORKBOOK_LOG).select("path", "problem").dropna())
+
+
 def run_report(lake: Lakehouse, stored: Mapping[Table, DataFrame]) -> DataFrame:
     """One row per stored table with its `row_count` and the run of its refresh that wrote it."""
 

@@ -1,10 +1,9 @@
 -- Every raw sale with its numbers and date converted; `raw` is the row as it was.
--- uses: number_patterns
 SELECT raw, raw.* REPLACE (
-    TRY_CAST(regexp_extract(borough, whole, 1) AS INTEGER) AS borough,
-    TRY_CAST(regexp_extract(land_square_feet, whole, 1) AS INTEGER) AS land_square_feet,
-    TRY_CAST(regexp_extract(gross_square_feet, whole, 1) AS INTEGER) AS gross_square_feet,
-    TRY_CAST(regexp_extract(year_built, whole, 1) AS INTEGER) AS year_built,
-    TRY_CAST(regexp_extract(sale_price, whole, 1) AS INTEGER) AS sale_price,
+    TRY_CAST(regexp_extract(borough, '^\s*([+-]?\d+)(\.\d+)?\s*$', 1) AS INTEGER) AS borough,
+    TRY_CAST(regexp_extract(land_square_feet, '^\s*([+-]?\d+)(\.\d+)?\s*$', 1) AS INTEGER) AS land_square_feet,
+    TRY_CAST(regexp_extract(gross_square_feet, '^\s*([+-]?\d+)(\.\d+)?\s*$', 1) AS INTEGER) AS gross_square_feet,
+    TRY_CAST(regexp_extract(year_built, '^\s*([+-]?\d+)(\.\d+)?\s*$', 1) AS INTEGER) AS year_built,
+    TRY_CAST(regexp_extract(sale_price, '^\s*([+-]?\d+)(\.\d+)?\s*$', 1) AS INTEGER) AS sale_price,
     TRY_CAST(regexp_extract(sale_date, '^\s*([0-9]{4}-[0-9]{2}-[0-9]{2})([ T]|\s*$)', 1) AS DATE) AS sale_date)
-FROM property_sales AS raw, number_patterns
+FROM property_sales AS raw

@@ -9,7 +9,7 @@ LANDED_WORKBOOKS = Table("landing", "workbooks")
 
 LANDING_MANIFEST = Table("audit", "landing_manifest")
 REFUSED_LISTING_FILES = Table("audit", "refused_listing_files")
-UNREADABLE_WORKBOOKS = Table("audit", "unreadable_workbooks")
+WORKBOOK_LOG = Table("audit", "workbook_log")
 
 BRONZE_LISTINGS = Table("bronze", "listings", SchemaRule.STRICT)
 BRONZE_SALES = Table("bronze", "property_sales", SchemaRule.MERGE)
@@ -35,7 +35,7 @@ INVESTMENT_OPPORTUNITIES = Table("gold", "investment_opportunities")
 TOP_PROPERTIES = Table("gold", "top_properties", SchemaRule.STRICT)
 TOP_LISTINGS = Table("gold", "top_listings", SchemaRule.STRICT)
 
-AUDIT = (LANDING_MANIFEST, REFUSED_LISTING_FILES, UNREADABLE_WORKBOOKS)
+AUDIT = (LANDING_MANIFEST, REFUSED_LISTING_FILES, WORKBOOK_LOG)
 BRONZE = (BRONZE_LISTINGS, BRONZE_SALES, BRONZE_WEATHER)
 SILVER = (SILVER_LISTINGS, SILVER_SALES, SILVER_WEATHER)
 # The gold tables of a full refresh. Rentals and weather trends feed nothing and are published on request.

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlake.functions.conversions import has_fraction, whole_number
-from rentlake.functions.places import borough_name, place_name
+from rentlake.functions.places import AREA, borough_name, place_name
 from rentlake.operators.copies import with_copy_counts
 from rentlake.plans import rules
 
-_union = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
+_union = partial(reduce, DataFrame.unionByName)
 
 
 def cast_losses(listings: DataFrame, sales: DataFrame, weather: DataFrame) -> DataFrame:
@@ -35,25 +35,25 @@ def cast_losses(listings: DataFrame, sales: DataFrame, weather: DataFrame) -> Da
 def reconciliation(listings: DataFrame, sales: DataFrame, weather: DataFrame) -> DataFrame:
     """Per raw table: how many rows are copies, are rejected, find no partner in a join, and are used.
 
-    Each table is tallied per key on which its clean rows are joined: the area, or for weather the
-    date. A key is matched when two tallies have it.
+    Each table is read once and tallied per key on which its clean rows are joined: the area, or for
+    weather the date. The sales are tallied by date too. A key is matched when two tallies have it.
     """
     listing_rules, sale_rules, weather_rules = rules.listing_rules(), rules.sale_rules(), rules.weather_rules()
-    sale_area = _area("neighborhood", borough_name(sale_rules.typed["borough"]))
+    listing_area = _key("listings", place_name("neighbourhood"), F.col("neighbourhood_group"))
+    sale_area = _key("property_sales", place_name("neighborhood"), borough_name(sale_rules.typed["borough"]))
     tallies = _union(
         [
-            _tally("listings", listings, listing_rules, "area", _area("neighbourhood", F.col("neighbourhood_group"))),
-            _tally("property_sales", sales, sale_rules, "area", sale_area),
-            _tally("weather_sheet", weather, weather_rules, "date", weather_rules.typed["location"]),
-            sales.where(sale_rules.accepts()).select(sale_rules.typed["sale_date"].alias("date")).distinct(),
+            _tally(listings, listing_rules, listing_area),
+            _tally(sales, sale_rules, sale_area, _key("sale_dates", date=sale_rules.typed["sale_date"])),
+            _tally(weather, weather_rules, _key("weather_sheet", date=weather_rules.typed["location"])),
         ]
     )
-    has_key = F.col("area").isNotNull() | F.col("date").isNotNull()
-    judged = tallies.withColumn("matched", has_key & (F.count("*").over(Window.partitionBy("area", "date")) == 2))
+    has_key = F.col("neighborhood").isNotNull() | F.col("date").isNotNull()
+    judged = tallies.withColumn("matched", has_key & (F.count_if("clean").over(Window.partitionBy(*AREA, "date")) == 2))
 
     def account(table: str) -> Column:
         def total(rows: Column, name: str) -> Column:
-            return F.zeroifnull(F.sum(F.when(F.col("table_name") == table, rows))).alias(name)
+            return F.zeroifnull(F.sum(F.when(F.col("tally") == table, rows))).alias(name)
 
         distinct, clean, matched = F.col("distinct_rows"), F.col("clean"), F.col("matched")
         return F.struct(
@@ -62,7 +62,7 @@ def reconciliation(listings: DataFrame, sales: DataFrame, weather: DataFrame) ->
             total(F.col("raw_rows") - distinct, "repeated_rows"),
             total(F.when(~clean, distinct), "rejected_rows"),
             total(F.when(clean & ~matched, distinct), "unmatched_rows"),
-            total(F.when(matched, distinct), "matched_rows"),
+            total(F.when(clean & matched, distinct), "matched_rows"),
         )
 
     accounts = F.array(*map(account, ("listings", "property_sales", "weather_sheet")))
@@ -71,7 +71,7 @@ def reconciliation(listings: DataFrame, sales: DataFrame, weather: DataFrame) ->
 
 def _losses(column: str, convert: Callable[[str], Column]) -> Column:
     filled, converted = F.count(column), F.count(convert(column))
-    is_cut = convert(column).isNotNull() & has_fraction(column) if convert is whole_number else F.lit(False)
+    is_cut = has_fraction(column) & convert(column).isNotNull() if convert is whole_number else F.lit(False)
     return F.struct(
         F.lit(column).alias("column_name"),
         (F.count("*") - filled).alias("null_count"),
@@ -81,15 +81,16 @@ def _losses(column: str, convert: Callable[[str], Column]) -> Column:
     )
 
 
-def _area(neighborhood: str, borough: Column) -> Column:
-    area = F.struct(place_name(neighborhood).alias("neighborhood"), borough.alias("borough_name"))
-    return F.when(F.col(neighborhood).isNotNull(), area)
+def _key(tally: str, name: Column | None = None, borough: Column | None = None, date: Column | None = None) -> Column:
+    fields = "tally string, neighborhood string, borough_name string, date date"
+    return F.struct(*map(F.lit, (tally, name, borough, date))).cast(f"struct<{fields}>")
 
 
-def _tally(table: str, raw: DataFrame, table_rules: rules.Rules, key_name: str, key: Column) -> DataFrame:
+def _tally(raw: DataFrame, table_rules: rules.Rules, *keys: Column) -> DataFrame:
     return (
         with_copy_counts(raw)
         .withColumn("clean", ~table_rules.rejects())
-        .groupBy("clean", F.when(F.col("clean"), key).alias(key_name))
-        .agg(F.lit(table).alias("table_name"), F.sum("copies").alias("raw_rows"), F.count("*").alias("distinct_rows"))
+        .select("clean", "copies", F.inline_outer(F.array(*keys)))
+        .groupBy("tally", "clean", *AREA, "date")
+        .agg(F.sum("copies").alias("raw_rows"), F.count("*").alias("distinct_rows"))
     )

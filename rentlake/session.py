@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# Defaults for the sessions that the command line starts. The jobs give the same rows without them.
+# For the sessions that the command line starts. The jobs give the same rows without them.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

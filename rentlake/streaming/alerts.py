@@ -33,12 +33,12 @@ def price_jumps(lake: Lakehouse, updates: DataFrame, factor: float = 2.0) -> Dat
     """
     memory = Memory(lake, "remembered_prices")
 
-    def judge(arrivals: DataFrame, batch_id: int) -> None:
+    def handle(arrivals: DataFrame, batch_id: int) -> None:
         judged = materialize(_with_previous_price(arrivals, memory.recall(batch_id, arrivals)))
         alert = partial(append_batch, lake, PRICE_ALERTS, _jumps(judged, factor), batch_id)
         side_by_side(lake.spark, [alert, partial(memory.remember, batch_id, _states(judged))])
 
-    return for_each_batch(lake, PRICE_ALERTS, _arrivals(updates), judge)
+    return for_each_batch(lake, PRICE_ALERTS, _arrivals(updates), handle)
 
 
 def _arrivals(updates: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ WORKBOOKS = {
     "weather/a.xlsx": workbook([["location", "City", "City", "City"], ["lat", 40, 40, 40], list(reading().values())]),
     "weather/cut.xlsx": b"PK",
 }
+BROKEN_FILES = ["listings/refused.csv", "weather/cut.xlsx"]
 REPORT = [
     ("bronze", "listings", 4, None),
     ("bronze", "property_sales", 5, None),

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from rentlake.plans import gold, inputs
 from rentlake.plans import tables as t
-from rentlake.plans.refresh import full_refresh, medallion_plan, refresh, run_report
+from rentlake.plans.refresh import full_refresh, medallion_plan, refresh, run_report, skipped_files
 from rentlake.sources.raw import read_raw
 from rentlake.storage.lakehouse import LAYERS
 from rentlake.storage.schema_rules import SchemaMismatchError
 from tests.comparing import assert_rows
-from tests.landing_zone import REPORT, TEXT_FILES, WORKBOOKS
+from tests.landing_zone import BROKEN_FILES, REPORT, TEXT_FILES, WORKBOOKS
 from tests.making import landed, raw_frame, reopened
 
 
@@ -28,7 +28,8 @@ def test_full_refresh_publishes_every_layer_and_can_be_repeated(spark, lake):
         assert_rows(full_refresh(lake, *landing_frames(spark)), REPORT)
     registered = [(layer, table.name) for layer in LAYERS for table in spark.catalog.listTables(lake.prefix + layer)]
     assert_rows(registered, [row[:2] for row in REPORT])
-    assert [lake.read(table).count() for table in t.AUDIT] == [5, 1, 1]
+    assert [lake.read(table).count() for table in t.AUDIT] == [5, 1, 2]
+    assert_rows(skipped_files(lake).select("path"), [(f"landing-zone/{path}",) for path in BROKEN_FILES])
 
 
 def test_full_refresh_takes_the_as_of_year_and_keeps_earlier_sales_columns(spark, lake):

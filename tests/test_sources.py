@@ -118,7 +118,13 @@ def test_unreadable_workbooks_give_no_rows_and_are_reported(spark):
     ]
     files = workbooks(spark, *broken, good)
     assert_rows(bronze.weather(files), [("day", "1", "2", "3")])
-    assert_rows(bronze.unreadable_workbooks(files).select("path"), [(f"landing-zone/{n}.xlsx",) for n in range(4)])
+    assert_rows(
+        bronze.workbook_log(files).selectExpr("path", "names", "problem IS NOT NULL"),
+        [
+            *((f"landing-zone/{n}.xlsx", None, True) for n in range(4)),
+            ("landing-zone/4.xlsx", ["location", "City1", "City2", "City3"], False),
+        ],
+    )
 
 
 def test_a_landing_folder_is_read_with_paths_from_its_top(spark, tmp_path):

@@ -92,10 +92,9 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run one job on a refreshed lakehouse or on a folder of raw tables."""
-    if options.root:
-        spark.conf.set(ROOT_SETTING, options.root)
-    result = named_queries()[options.job](spark, options.data)
+    """Run one job on the refreshed lakehouse or on a folder of raw tables."""
+    spark.conf.set(ROOT_SETTING, options.root)
+    result = named_queries()[options.job](spark, options.data or options.root)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -140,10 +139,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rentlake", description="Property-investment analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, handler: Handler, needs_root: bool = True) -> argparse.ArgumentParser:
+    def command(name: str, handler: Handler) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         added.set_defaults(handler=handler)
-        added.add_argument("--root", required=needs_root, help="folder that holds the published tables")
+        added.add_argument("--root", required=True, help="folder that holds the published tables")
         added.add_argument("--cores", type=int, help="run on this machine with so many cores, not on the cluster")
         return added
 
@@ -165,9 +164,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command("report", _report).add_argument("--rows", type=int, default=12, help="rows to show per section")
 
-    run = command("run", _run, needs_root=False)
+    run = command("run", _run)
     run.add_argument("job", choices=named_queries(), metavar="JOB", help="a name that `list` shows")
-    run.add_argument("--data", required=True, help="root of a refreshed lakehouse, or folder with the raw tables")
+    run.add_argument("--data", help="folder with raw tables to read instead of the published ones")
     run.add_argument("--output", help="new folder to write the result to, instead of showing it")
     run.add_argument("--rows", type=int, default=20, help="rows to show")
 

@@ -39,4 +39,5 @@ def quoted(name: str) -> str:
 
 def with_lower_case_names(rows: DataFrame) -> DataFrame:
     """The same rows under lower-case column names."""
-    return rows.toDF(*map(str.lower, rows.columns))
+    names = [name.lower() for name in rows.columns]
+    return rows if names == rows.columns else rows.toDF(*names)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 def without_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row of a table or stream once."""
-    return rows.select(F.struct("*").alias("row")).distinct().select("row.*")
+    return rows.selectExpr("struct(*) AS row").distinct().select("row.*")
 
 
 def with_copy_counts(rows: DataFrame) -> DataFrame:
     """Each distinct row once, with `copies`: how often it occurs."""
-    counted = rows.select(F.struct("*").alias("row")).groupBy("row").agg(F.count("*").alias("copies"))
+    counted = rows.selectExpr("struct(*) AS row").groupBy("row").agg(F.count("*").alias("copies"))
     return counted.select("row.*", "copies")

@@ -53,7 +53,7 @@ def manifest(text_files: DataFrame, workbooks: DataFrame) -> DataFrame:
 
 
 def _by_kind(binary_files: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:
-    top = Folder(binary_files.sparkSession, location).qualified() + "/"
+    top = Folder(binary_files.sparkSession, location).location + "/"
     files = binary_files.select(
         F.concat(F.lit(LANDING_ZONE), F.substr("path", F.lit(len(top) + 1))).alias("path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),

@@ -1,5 +1,6 @@
 """Catalog entries for Parquet folders. All tables are external, so no statement here touches data."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -13,20 +14,33 @@ def create_schema(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_literal(location)}")
 
 
-def point_table(spark: SparkSession, name: str, schema: StructType, location: str, partition_by: str | None) -> None:
-    """Make `name` stand for the folder at `location`. A partitioned table starts without partitions.
+def location_of(spark: SparkSession, name: str) -> str | None:
+    """Where the entry of an external table points; None if there is no entry."""
+    if not spark.catalog.tableExists(name):
+        return None
+    [[description]] = spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()
+    entry = json.loads(description)
+    if entry["type"] != "EXTERNAL":
+        raise ValueError(f"{name} exists and is not an external table; replacing it could destroy its data")
+    return entry["location"]
 
-    With unchanged columns this is a single switch of location, so readers never miss the table.
-    """
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table; replacing it could destroy its data")
-        if partition_by is None and _columns(spark.table(name).schema) == _columns(schema):
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
-            return
+
+def unregister(spark: SparkSession, name: str) -> None:
+    """Take an external table out of the catalog. Its files stay."""
+    if location_of(spark, name):
         spark.sql(f"DROP TABLE {name}")
+
+
+def register(spark: SparkSession, name: str, schema: StructType, location: str, partition_by: str | None) -> None:
+    """Make a new name stand for the folder at `location`. A partitioned table starts without partitions."""
+    columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
     partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {name} ({_columns(schema)}) USING PARQUET {partitioning} LOCATION {_literal(location)}")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING PARQUET {partitioning} LOCATION {_literal(location)}")
+
+
+def point_table(spark: SparkSession, name: str, location: str) -> None:
+    """Switch a table to another folder in one step, so that readers never miss it."""
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
 
 
 def point_partitions(
@@ -45,9 +59,5 @@ def point_partitions(
             spark.sql(f"ALTER TABLE {name} {partition(value)} SET LOCATION {_literal(locations[value])}")
 
 
-def _columns(schema: StructType) -> str:
-    return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
-
-
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,23 +1,27 @@
 """Folders on whichever file system Spark is configured for: HDFS, object stores or local disk."""
 
-from functools import cached_property
+import copy
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """The few file operations that DataFrames don't offer. None of them removes anything."""
+    """The few file operations that DataFrames don't offer. None of them removes anything.
+
+    `location` is absolute and has a scheme, as Spark reports the paths of files.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
-        self.location = str(location).rstrip("/")
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        path = self._new_path(str(location))
+        self._file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.location = self._file_system.makeQualified(path).toString().rstrip("/")
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self._spark, f"{self.location}/{name}")
-
-    def qualified(self) -> str:
-        """The absolute location with its scheme, as Spark reports the paths of files."""
-        return self._file_system.makeQualified(self._path()).toString()
+        below = copy.copy(self)
+        below.location = f"{self.location}/{name}"
+        return below
 
     def names(self) -> list[str]:
         """The sorted names of what lies directly in the folder; none if it doesn't exist."""
@@ -25,8 +29,8 @@ class Folder:
         if not self._file_system.exists(path):
             return []
         # A stream's table gets thousands of folders; fetching them from the JVM as one text keeps this quick.
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(path))
-        lines = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(path))
+        lines = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
         return sorted(line.rpartition("/")[2] for line in lines.splitlines())
 
     def read_text(self, name: str) -> str | None:
@@ -56,12 +60,5 @@ class Folder:
         if self._file_system.exists(target) or not self._file_system.rename(source, target):
             raise OSError(f"Could not move {name} to {new_name} in {self.location}")
 
-    @cached_property
-    def _file_system(self):
-        return self._path().getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf())
-
-    def _path(self, *names: str):
-        return self._java("org.apache.hadoop.fs.Path")("/".join([self.location, *names]))
-
-    def _java(self, class_name: str):
-        return getattr(self._spark._jvm, class_name)
+    def _path(self, name: str = ""):
+        return self._new_path(f"{self.location}/{name}")

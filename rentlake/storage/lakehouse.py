@@ -51,17 +51,26 @@ class Version:
 
     @property
     def schema(self) -> StructType:
+        """The columns of the written rows."""
         return StructType.fromJson(self.schema_json)
 
+    def can_follow(self, earlier: "Version | None") -> bool:
+        """Whether the catalog entry of an earlier version fits this one, given new locations."""
+        return (
+            earlier is not None
+            and earlier.schema.simpleString() == self.schema.simpleString()
+            and earlier.partitions.keys() <= self.partitions.keys()
+        )
+
 
 class Lakehouse:
     """The tables below one storage root, registered as `<prefix><layer>.<name>`."""
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
-        self.root = Folder(spark, root).qualified()
+        self._root_folder = Folder(spark, root)
+        self.root = self._root_folder.location
         self.prefix = prefix
-        self._registered: dict[Table, Version] = {}
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> "Lakehouse":
@@ -89,16 +98,15 @@ class Lakehouse:
 
     def tables(self) -> list[Table]:
         """Every table with a finished write below the root, by layer and name alone."""
-        root = Folder(self.spark, self.root)
+        root = self._root_folder
         found = (Table(layer, name) for layer in root.names() for name in (root / layer).names())
         return list(filter(self.current, found))
 
     def current(self, table: Table) -> Version | None:
         """The table's newest finished write, if any."""
-        folder = self._folder(table)
-        for name in reversed(self._version_folders(table)):
-            if marker := folder.read_text(f"{name}/{_MARKER}"):
-                return Version(**json.loads(marker))
+        for folder in reversed(self._version_folders(table)):
+            if version := self._version(table, folder):
+                return version
         return None
 
     def notes(self, table: Table) -> dict[str, Any]:
@@ -111,8 +119,6 @@ class Lakehouse:
         version = self.current(table)
         if version is None:
             raise LookupError(f"{self.name(table)} has not been published below {self.root}")
-        if self._registered.get(table) == version:
-            self.spark.catalog.refreshTable(self.name(table))
         return self._show(table, version)
 
     def create(self, table: Table, schema: StructType, **notes: Any) -> Version:
@@ -149,11 +155,15 @@ class Lakehouse:
         return [f"{self.location(table)}/{name}" for name in sorted(older - set(version.partitions.values()))]
 
     def _folder(self, table: Table) -> Folder:
-        return Folder(self.spark, self.location(table))
+        return self._root_folder / table.layer / table.name
 
     def _version_folders(self, table: Table) -> list[str]:
         return [name for name in self._folder(table).names() if _VERSION_FOLDER.fullmatch(name)]
 
+    def _version(self, table: Table, folder: str) -> Version | None:
+        marker = self._folder(table).read_text(f"{folder}/{_MARKER}")
+        return Version(**json.loads(marker)) if marker else None
+
     def _next_folder(self, table: Table) -> str:
         """A name that sorts last. Its random part keeps out tasks of a stopped run that are still writing."""
         numbers = [int(name.partition("-")[0]) for name in self._version_folders(table)]
@@ -177,25 +187,36 @@ class Lakehouse:
         return self._show(table, version)
 
     def _show(self, table: Table, version: Version) -> DataFrame:
-        name, shown = self.name(table), self._registered.pop(table, None)
-        if shown != version:
-            only_partitions_changed = (
-                table.partition_by is not None
-                and shown is not None
-                and shown.schema.simpleString() == version.schema.simpleString()
-                and shown.partitions.keys() <= version.partitions.keys()
-            )
-            if not only_partitions_changed:
-                self.create_schemas(table.layer)
-                location = self.location(table, None if table.partition_by else version)
-                catalog.point_table(self.spark, name, version.schema, location, table.partition_by)
-            if table.partition_by:
-                before = self._partition_locations(table, shown) if only_partitions_changed else {}
-                now = self._partition_locations(table, version)
-                catalog.point_partitions(self.spark, name, table.partition_by, now, before)
-        self._registered[table] = version
+        """The table by name. The catalog is changed only if its entry doesn't point at the version yet."""
+        name = self.name(table)
+        shown_folder = (catalog.location_of(self.spark, name) or "").rpartition("/")[2]
+        if shown_folder == version.folder:
+            self.spark.catalog.refreshTable(name)
+        elif table.partition_by:
+            self._switch_partitions(table, self._version(table, shown_folder), version)
+        elif version.can_follow(self._version(table, shown_folder)):
+            catalog.point_table(self.spark, name, self.location(table, version))
+        else:
+            self._register_anew(table, version.schema, self.location(table, version))
         return self.spark.table(name)
 
+    def _switch_partitions(self, table: Table, shown: Version | None, version: Version) -> None:
+        """Meanwhile the entry points at no version, so that it is made anew if the switch is cut short."""
+        name, before = self.name(table), {}
+        if version.can_follow(shown):
+            before = self._partition_locations(table, shown)
+            catalog.point_table(self.spark, name, self.location(table))
+        else:
+            self._register_anew(table, version.schema, self.location(table))
+        now = self._partition_locations(table, version)
+        catalog.point_partitions(self.spark, name, table.partition_by, now, before)
+        catalog.point_table(self.spark, name, self.location(table, version))
+
+    def _register_anew(self, table: Table, schema: StructType, location: str) -> None:
+        self.create_schemas(table.layer)
+        catalog.unregister(self.spark, self.name(table))
+        catalog.register(self.spark, self.name(table), schema, location, table.partition_by)
+
     def _partition_locations(self, table: Table, version: Version) -> dict[str, str]:
         return {
             value: f"{self.location(table)}/{folder}/{table.partition_by}={value}"

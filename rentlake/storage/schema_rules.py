@@ -26,7 +26,7 @@ def conform(rows: DataFrame, stored: StructType, rule: SchemaRule, table_name: s
 
     Columns match by name, ignoring case. Stored columns keep their spelling and place.
     """
-    if rule is SchemaRule.REPLACE:
+    if rule is SchemaRule.REPLACE or rows.dtypes == [(field.name, field.dataType.simpleString()) for field in stored]:
         return rows
 
     old = {field.name.lower(): field for field in stored}

@@ -56,9 +56,11 @@ def test_refresh_from_exports(lake, landing_folder, capsys):
     assert [lake.read(table).count() for table in (*t.BRONZE, *t.SILVER, *t.GOLD)] == [row[2] for row in REPORT]
 
 
-def test_run_on_raw_tables_writes_its_output(spark, sample_dir, tmp_path):
-    cli.main(["run", "best_areas_overall", "--data", sample_dir, "--output", str(tmp_path / "best")])
-    assert spark.read.parquet(str(tmp_path / "best")).count() == 10
+def test_run_on_raw_tables_writes_its_output(spark, lake, sample_dir, tmp_path, configure):
+    configure({ROOT_SETTING: ""})
+    output = str(tmp_path / "best")
+    cli.main(["run", "best_areas_overall", "--root", lake.root, "--data", sample_dir, "--output", output])
+    assert spark.read.parquet(output).count() == 10
 
 
 def test_jobs_on_a_refreshed_lakehouse_read_its_published_tables(spark, refreshed):
@@ -77,7 +79,7 @@ def test_jobs_on_a_refreshed_lakehouse_read_its_published_tables(spark, refreshe
 
 def test_run_adds_a_gold_table_to_a_refreshed_lakehouse(refreshed, configure):
     configure({ROOT_SETTING: ""})
-    cli.main(["run", "gold_rentals", "--data", refreshed.root, "--root", refreshed.root])
+    cli.main(["run", "gold_rentals", "--root", refreshed.root])
     assert_rows(refreshed.read(t.RENTALS).select("neighbourhood", "rental_count"), [("HARLEM", 6)])
 
 

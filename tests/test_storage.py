@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from rentlake.storage import scratch
+from rentlake.storage import catalog, scratch
 from rentlake.storage.lakehouse import Lakehouse, Table
 from rentlake.storage.schema_rules import SchemaMismatchError, SchemaRule
 from tests.comparing import assert_rows
@@ -93,6 +93,28 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, lake, prices
     assert lake.notes(BY_ID) == {"loaded": "first", "merged": "second"}
 
 
+def test_a_switch_of_partitions_that_was_cut_short_is_made_good(spark, lake, prices, monkeypatch):
+    def switch_and_stop(*arguments):
+        monkeypatch.undo()
+        catalog.point_partitions(*arguments)
+        raise RuntimeError("power cut")
+
+    lake.publish(BY_ID, prices)
+    monkeypatch.setattr(catalog, "point_partitions", switch_and_stop)
+    with pytest.raises(RuntimeError, match="power cut"):
+        lake.replace_partitions(BY_ID, spark.createDataFrame([(30, 3)], prices.schema))
+    stored = lake.replace_partitions(BY_ID, spark.createDataFrame([(31, 3)], prices.schema))
+    assert_rows(stored, [(10, 1), (20, 2), (31, 3)])
+
+
+@pytest.mark.parametrize("table", [PRICES, BY_ID])
+def test_a_reader_leaves_a_current_catalog_entry_alone(spark, lake, prices, table, monkeypatch):
+    lake.publish(table, prices)
+    for change in ("unregister", "register", "point_table", "point_partitions"):
+        monkeypatch.delattr(catalog, change)
+    assert_rows(Lakehouse(spark, lake.root, lake.prefix).read(table), prices)
+
+
 def test_only_folders_without_visible_rows_are_superseded(lake, prices):
     lake.publish(BY_ID, prices)
     first = lake.location(BY_ID, lake.current(BY_ID))

@@ -75,6 +75,9 @@ def apply_delivery(lake: Lakehouse, raw_sales: DataFrame, delivered_at: datetime
 
     late = materialize(_monthly_totals(raw_sales.where(F.col("delivered_at") == _time(delivered_at))))
     months = late.agg(F.collect_set("sale_month")).first()[0]
+    if not months:
+        return
+
     stored = lake.read(MONTHLY_SALES).where(F.col("sale_month").isin(months))
     before = stored.withColumns({"previous_count": F.col("sales_count"), "previous_total": F.col("price_total")})
     restated = (

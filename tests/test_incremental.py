@@ -131,6 +131,8 @@ def test_a_delivery_restates_only_its_months_and_only_once(spark, lake):
 
     sales.publish_monthly_sales(lake, raw, before=new)
     untouched = january_files()
+    not_yet_delivered = raw.where("month(delivered_at) = 3")
+    sales.apply_delivery(lake, not_yet_delivered, new)
     for delivery in (new, new, old):
         sales.apply_delivery(reopened(lake), raw, delivery)
     assert january_files() == untouched

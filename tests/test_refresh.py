@@ -2,18 +2,20 @@
 
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from rentlake.definitions import definition
 from rentlake.plans import gold, inputs
 from rentlake.plans import tables as t
 from rentlake.plans.refresh import full_refresh, medallion_plan, refresh, run_report, skipped_files
 from rentlake.sources.raw import read_raw
 from rentlake.storage.lakehouse import LAYERS
 from rentlake.storage.schema_rules import SchemaMismatchError
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.landing_zone import BROKEN_FILES, REPORT, TEXT_FILES, WORKBOOKS
-from tests.making import landed, raw_frame, reopened
+from tests.making import landed, raw_frame, reopened, write_tables
 
 
 def landing_frames(spark, text_files=TEXT_FILES):
@@ -32,6 +34,19 @@ def test_full_refresh_publishes_every_layer_and_can_be_repeated(spark, lake):
     assert_rows(skipped_files(lake).select("path"), [(f"landing-zone/{path}",) for path in BROKEN_FILES])
 
 
+def test_gold_of_a_full_refresh_matches_the_statements_over_its_bronze(spark, lake, sample_dir, tmp_path):
+    full_refresh(lake, *(read_raw(spark, sample_dir, name) for name in ("landing_files", "weather_workbooks")))
+    bronze_dir = write_tables(tmp_path)
+    for table, name in zip(t.BRONZE, ("listings", "property_sales", "weather_sheet")):
+        rows = inputs.unclean_rows(spark, lake.root, table).withColumn("delivered_at", F.lit("unknown"))
+        pq.write_table(rows.toArrow(), tmp_path / f"{name}.parquet")
+
+    for table in set(t.GOLD) - {t.TOP_LISTINGS}:
+        assert_matches_sql(lake.read(table), definition(f"gold_{table.name}"), bronze_dir)
+    best = f"SELECT id::BIGINT AS id, listing_score, rank FROM ({definition('gold_top_listings')})"
+    assert_matches_sql(lake.read(t.TOP_LISTINGS).select("id", "listing_score", "rank"), best, bronze_dir)
+
+
 def test_full_refresh_takes_the_as_of_year_and_keeps_earlier_sales_columns(spark, lake):
     full_refresh(lake, *landing_frames(spark, TEXT_FILES | {"property_sales/b.csv": "ZIP CODE\n10001\n"}))
     full_refresh(lake, *landing_frames(spark), as_of_year=2025)

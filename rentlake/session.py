@@ -21,6 +21,8 @@ SETTINGS = {
     # Many queries start with the same cleaning stage; these let them share its compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -23,6 +23,8 @@ _WIDEST_CELL_METRES, _NARROWEST_CELL_METRES = 256.0, 4.0
 _BLOCK_BITS = 22
 
 _CELL = ["kind", "cell_x", "cell_y"]
+# Points that agree in these have the same neighbours.
+_SEEKER = ["kind", "x", "y", "owner"]
 _SEARCH_GROUP = ["kind", "tile", "slice"]
 _NEIGHBOR_FIELDS = ["millimetres", "owner", "value", "metres"]
 _NEIGHBORS = "array<struct<millimetres bigint, owner bigint, value bigint, metres double>>"
@@ -39,16 +41,8 @@ def nearest_neighbors(points: DataFrame, k: int, extent_metres: float, points_pe
     and `value`; only `kind` may be null, which means no neighbours. Neighbours come nearest first,
     each with `owner`, `value` and `metres`. Distances compare in `millimetres`, then by owner and value.
     """
-    points = materialize(
-        points.select(
-            F.monotonically_increasing_id().alias("point"),
-            "kind",
-            "x",
-            "y",
-            F.col("owner").cast("bigint"),
-            F.col("value").cast("bigint"),
-        )
-    )
+    numbers = (F.col(name).cast("bigint") for name in ("owner", "value"))
+    points = materialize(points.select("kind", "x", "y", *numbers, F.monotonically_increasing_id().alias("salt")))
     cell_metres = _cell_size(points, points_per_tile)
     in_cells = _in_cells(points, cell_metres)
     cells = materialize(_tiled_cells(in_cells, points_per_tile))
@@ -58,13 +52,13 @@ def nearest_neighbors(points: DataFrame, k: int, extent_metres: float, points_pe
     at_home = materialize(_search_tiles(placed.select(*points.columns, "tile", "slices"), candidates, k))
     abroad = (
         _search_tiles(_visits(at_home, cells, k, cell_metres, extent_metres), candidates, k)
-        .groupBy("point")
+        .groupBy(*_SEEKER)
         .agg(F.flatten(F.collect_list("neighbors")).alias("further"))
     )
     merged = F.slice(F.sort_array(F.concat("neighbors", "further")), 1, k)
-    found = at_home.join(abroad, "point", "left").withColumn("neighbors", F.coalesce(merged, "neighbors"))
+    found = at_home.join(abroad, _SEEKER, "left").withColumn("neighbors", F.coalesce(merged, "neighbors"))
     lone = points.where(F.col("kind").isNull()).withColumn("neighbors", F.array().cast(_NEIGHBORS))
-    return found.select(*lone.columns).unionByName(lone).drop("point")
+    return found.select(*lone.columns).unionByName(lone).drop("salt")
 
 
 def _in_cells(points: DataFrame, cell_metres: float) -> DataFrame:
@@ -118,9 +112,10 @@ def _without_hidden_points(placed: DataFrame, k: int) -> DataFrame:
 
 
 def _visits(at_home: DataFrame, cells: DataFrame, k: int, cell_metres: float, extent_metres: float) -> DataFrame:
-    """Each point once per other tile that may hold a nearer neighbour than those found at home.
+    """Each `_SEEKER` once per other tile that may hold a nearer neighbour than those found at home.
 
-    A point looks tiles up on the level of doubled cells at which a few of them cover its reach.
+    A point looks tiles up on the level of doubled cells at which a few of them cover its reach. Those
+    that reach far, and so to many tiles, lose their copies first.
     """
     top_level = max(math.ceil(math.log2(extent_metres / cell_metres)), 0)
     scale = F.pow(2, "level")
@@ -135,18 +130,22 @@ def _visits(at_home: DataFrame, cells: DataFrame, k: int, cell_metres: float, ex
         first, last = (F.floor((F.col(axis) + sign * F.col("reach")) / (cell_metres * scale)) for sign in (-1, 1))
         return F.explode(F.sequence(first, last))
 
+    # With fewer than k neighbours at home the first term is null, which `least` skips.
+    reach = F.least(F.get("neighbors", k - 1)["metres"] + _SLACK_METRES, F.lit(extent_metres))
+    seekers = at_home.select(*_SEEKER, F.col("tile").alias("home"), reach.alias("reach"))
+    reaches_far = F.col("reach") > _WIDEST_CELL_METRES
     level = F.ceil(F.log2(F.greatest(2 * F.col("reach") / cell_metres, F.lit(1.0))))
     return (
-        at_home.withColumnRenamed("tile", "home")
-        # With fewer than k neighbours at home the first term is null, which `least` skips.
-        .withColumn("reach", F.least(F.get("neighbors", k - 1)["metres"] + _SLACK_METRES, F.lit(extent_metres)))
+        seekers.where(~reaches_far)
+        .union(seekers.where(reaches_far).distinct())
         .withColumn("level", F.least(level, F.lit(top_level)).cast("int"))
         .withColumn("cell_x", covered("x"))
         .withColumn("cell_y", covered("y"))
         .join(tiles_by_level, [*_CELL, "level"])
         .where(F.col("tile") != F.col("home"))
-        .select("point", "kind", "x", "y", "owner", "tile", "slices")
+        .select(*_SEEKER, "tile", "slices")
         .distinct()
+        .withColumn("salt", F.xxhash64(*_SEEKER))
     )
 
 
@@ -158,7 +157,7 @@ def _search_tiles(seekers: DataFrame, candidates: DataFrame, k: int) -> DataFram
     def search(seeking: pa.Table, offered: pa.Table) -> pa.Table:
         return seeking.select(columns).append_column("neighbors", _neighbors(seeking, offered, k))
 
-    dealt = seekers.withColumn("slice", F.pmod(F.xxhash64("point"), F.col("slices")))
+    dealt = seekers.withColumn("slice", F.pmod(F.xxhash64("salt"), F.col("slices")))
     every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
     # Fresh aliases keep the two sides of the cogroup apart although they share their source.
     copied = candidates.select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rentlake.plans import gold, silver
 from rentlake.plans import tables as t
 from rentlake.plans.bronze import EXPORT_INDEX
-from rentlake.plans.inputs import refresh_sources
+from rentlake.plans.inputs import refresh_sources, unclean_rows
 from rentlake.plans.refresh import full_refresh, refresh
 from rentlake.sources import landing
 from rentlake.sources.raw import SALE_COLUMNS, read_raw
@@ -65,7 +65,7 @@ def silver_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_positional_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the weather the legacy way, cutting nine rows by sort position, to reproduce older results."""
-    return silver.clean_weather(silver.without_leading_rows(read_raw(spark, data_dir, "weather_sheet")))
+    return silver.clean_weather(silver.without_leading_rows(unclean_rows(spark, data_dir, t.BRONZE_WEATHER)))
 
 
 def gold_property_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,6 +162,7 @@ def test_nearest_neighbors_equal_brute_force(spark, chance, points_per_tile):
         *scattered("city", 1_100, 51_000, 1, [0] * 400 + list(range(600))),
         *scattered("city", 150, 51_190, 20, range(40)),
         *scattered("city", 120, 90_000, 600, [77]),
+        *scattered("city", 1_200, 150_000, 1, [78]),
         *scattered("city", 10, 0, 200_000, range(1000)),
         *scattered("sparse", 4, 0, 200_000, range(1000)),
         *scattered("one owner", 8, 0, 500, [3]),

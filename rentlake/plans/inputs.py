@@ -24,12 +24,15 @@ def rows_of(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return lake.read(table) if lake.current(table) else _computed(spark, data_dir, table)
 
 
-def refresh_sources(spark: SparkSession, data_dir: str) -> dict[Table, DataFrame]:
-    """What a refresh of single tables starts from: published bronze and silver, or else the raw tables."""
-    lake = Lakehouse(spark, data_dir)
-    if all(map(lake.current, t.SILVER)):
-        return {table: lake.read(table) for table in (*t.BRONZE, *t.SILVER) if lake.current(table)}
-    return {table: read_raw(spark, data_dir, name) for table, name in _RAW_TABLES.items()}
+def refresh_sources(spark: SparkSession, data_dir: str, *tables: Table) -> dict[Table, DataFrame]:
+    """What a refresh of the tables needs from the folder: silver where it is published, or else bronze."""
+    lake, sources = Lakehouse(spark, data_dir), {}
+    for source in {source for table in tables for source in medallion_plan()[table].inputs}:
+        if source in t.BRONZE or (source in t.SILVER and lake.current(source)):
+            sources[source] = rows_of(spark, data_dir, source)
+        else:
+            sources |= refresh_sources(spark, data_dir, source)
+    return sources
 
 
 def reusable(data_dir: str, *selections: DataFrame) -> list[DataFrame]:

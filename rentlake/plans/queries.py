@@ -132,4 +132,5 @@ def _load(spark: SparkSession, data_dir: str, landed: Table, table: Table, *repo
 
 def _publish(spark: SparkSession, data_dir: str, table: Table, *stored_inputs: Table) -> DataFrame:
     """Publish a table, and before it the inputs that it reads twice or that a join must know the size of."""
-    return refresh(Lakehouse.of_session(spark), refresh_sources(spark, data_dir), [table, *stored_inputs])[table]
+    sources = refresh_sources(spark, data_dir, table)
+    return refresh(Lakehouse.of_session(spark), sources, {table, *stored_inputs} - sources.keys())[table]

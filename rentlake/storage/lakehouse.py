@@ -10,7 +10,7 @@ import json
 import logging
 import re
 import uuid
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,10 +42,11 @@ class Table:
 
 @dataclass(frozen=True)
 class Version:
-    """A finished write: its folder, its schema, the folder of each partition and the writer's notes."""
+    """A finished write: its folder, its layout, the folder of each partition and the writer's notes."""
 
     folder: str
     schema_json: dict[str, Any]
+    partition_by: str | None
     partitions: dict[str, str]
     notes: dict[str, Any]
 
@@ -59,6 +60,7 @@ class Version:
         return (
             earlier is not None
             and earlier.schema.simpleString() == self.schema.simpleString()
+            and earlier.partition_by == self.partition_by
             and earlier.partitions.keys() <= self.partitions.keys()
         )
 
@@ -123,7 +125,7 @@ class Lakehouse:
 
     def create(self, table: Table, schema: StructType, **notes: Any) -> Version:
         """Start the table anew without rows. A stream can append to its folder."""
-        version = Version(self._next_folder(table), schema.jsonValue(), {}, notes)
+        version = Version(self._next_folder(table), schema.jsonValue(), table.partition_by, {}, notes)
         self._finish(table, version)
         return version
 
@@ -179,7 +181,7 @@ class Lakehouse:
             filled = F.coalesce(F.col(column), F.raise_error(f"Partition column {column} is null"))
             rows.withColumn(column, filled).write.parquet(target.location, partitionBy=column)
             written = {entry.partition("=")[2]: name for entry in target.names() if entry.startswith(f"{column}=")}
-        return self._finish(table, Version(name, rows.schema.jsonValue(), kept | written, notes))
+        return self._finish(table, Version(name, rows.schema.jsonValue(), column, kept | written, notes))
 
     def _finish(self, table: Table, version: Version) -> DataFrame:
         (self._folder(table) / version.folder).write_text(_MARKER, json.dumps(asdict(version)))
@@ -188,7 +190,7 @@ class Lakehouse:
 
     def _show(self, table: Table, version: Version) -> DataFrame:
         """The table by name. The catalog is changed only if its entry doesn't point at the version yet."""
-        name = self.name(table)
+        name, table = self.name(table), replace(table, partition_by=version.partition_by)
         shown_folder = (catalog.location_of(self.spark, name) or "").rpartition("/")[2]
         if shown_folder == version.folder:
             self.spark.catalog.refreshTable(name)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentlake.definitions import definition
-from rentlake.plans import gold, inputs
+from rentlake.plans import gold, inputs, queries
 from rentlake.plans import tables as t
 from rentlake.plans.refresh import full_refresh, medallion_plan, refresh, run_report, skipped_files
 from rentlake.sources.raw import read_raw
@@ -15,7 +15,7 @@ from rentlake.storage.lakehouse import LAYERS
 from rentlake.storage.schema_rules import SchemaMismatchError
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.landing_zone import BROKEN_FILES, REPORT, TEXT_FILES, WORKBOOKS
-from tests.making import landed, raw_frame, reopened, write_tables
+from tests.making import arrow_table, landed, listing, raw_frame, reopened, write_tables
 
 
 def landing_frames(spark, text_files=TEXT_FILES):
@@ -67,17 +67,22 @@ def test_full_refresh_copes_with_awkward_files(spark, lake, awkward_dir):
     assert all(row.row_count > 0 for row in full_refresh(lake, *landed_files).collect())
 
 
+def test_a_job_needs_only_the_raw_tables_that_feed_it(spark, tmp_path):
+    pq.write_table(arrow_table("listings", [listing()]), tmp_path / "listings.parquet")
+    assert queries.gold_high_demand_neighborhoods(spark, str(tmp_path)).count() == 1
+
+
 def test_a_refresh_keeps_to_each_tables_schema_rule(spark, lake, awkward_dir):
     lake.publish(t.SILVER_WEATHER, spark.range(1))
     with pytest.raises(SchemaMismatchError):
-        refresh(lake, inputs.refresh_sources(spark, awkward_dir), [t.SILVER_WEATHER])
+        refresh(lake, inputs.refresh_sources(spark, awkward_dir, *t.SILVER), [t.SILVER_WEATHER])
 
 
 def test_a_stopped_refresh_resumes_without_redoing_finished_tables(spark, lake, awkward_dir):
     def failing(listings, sales):
         return gold.property_revenue(listings, sales).withColumn("roi", F.raise_error("power cut").cast("double"))
 
-    sources, tables = inputs.refresh_sources(spark, awkward_dir), [*t.SILVER, t.PROPERTY_REVENUE]
+    sources, tables = inputs.refresh_sources(spark, awkward_dir, *t.SILVER), [*t.SILVER, t.PROPERTY_REVENUE]
     doomed = medallion_plan()
     doomed[t.PROPERTY_REVENUE] = replace(doomed[t.PROPERTY_REVENUE], build=failing)
     with pytest.raises(Exception, match="power cut"):

@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.analytics import queries, rankings, valuation
-from rentlake.plans import gold, inputs
+from rentlake.operators.tasks import on_all_cores
+from rentlake.plans import bronze, gold, inputs
+from rentlake.quality import landed
+from rentlake.quality.queries import layer_reconciliation
+from rentlake.sources.raw import read_raw
 from rentlake.storage.scratch import materialize
 
 
@@ -47,12 +51,28 @@ def test_gold_reads_only_the_silver_columns_that_it_needs(stored_sales):
 
 @pytest.mark.parametrize(
     ("query", "tables"),
-    [(queries.market_rollup, 2), (queries.approx_distinct_properties, 1), (queries.peak_and_off_season_months, 3)],
+    [
+        (queries.market_rollup, 2),
+        (queries.approx_distinct_properties, 1),
+        (queries.peak_and_off_season_months, 3),
+        (layer_reconciliation, 3),
+    ],
 )
 def test_each_raw_table_is_read_once(spark, sample_dir, query, tables):
     assert executed_plan(query(spark, sample_dir)).count("FileScan") == tables
 
 
+@pytest.mark.parametrize("job", [bronze.listings, bronze.property_sales, landed.inferred_types])
+def test_a_landed_file_is_split_into_records_once(spark, sample_dir, job):
+    assert executed_plan(job(read_raw(spark, sample_dir, "landing_files"))).count("regexp_extract_all(content") == 1
+
+
+def test_rows_are_dealt_out_only_if_cores_would_idle(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert f"RoundRobinPartitioning({cores})" in executed_plan(on_all_cores(spark.range(0, 99, numPartitions=1)))
+    assert "Exchange" not in executed_plan(on_all_cores(spark.range(0, 99, numPartitions=cores)))
+
+
 def test_top_lists_are_cut_before_they_are_shuffled(stored_sales, stored_opportunities):
     plan = executed_plan(gold.top_properties(stored_sales, stored_opportunities))
     assert re.search(r"(?s)TakeOrderedAndProject.*Exchange hash.*WindowGroupLimit.*Partial.*BroadcastHashJoin", plan)

@@ -93,6 +93,14 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, lake, prices
     assert lake.notes(BY_ID) == {"loaded": "first", "merged": "second"}
 
 
+def test_a_table_can_gain_and_lose_its_partitioning(lake, prices):
+    lake.publish(PRICES, prices)
+    assert_rows(lake.publish(BY_ID, prices), prices)
+    assert_rows(reopened(lake).read(*lake.tables()), prices)
+    lake.publish(BY_ID, prices.limit(0))
+    assert_rows(lake.publish(PRICES, prices), prices)
+
+
 def test_a_switch_of_partitions_that_was_cut_short_is_made_good(spark, lake, prices, monkeypatch):
     def switch_and_stop(*arguments):
         monkeypatch.undo()

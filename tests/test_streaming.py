@@ -119,11 +119,14 @@ def test_late_sales_count_in_their_own_month(spark, lake):
     assert_rows(lake.read(sales.MONTHLY_TRENDS), [july, (date(2020, 1, 1), "Winter", 150.0, 2.0, 4)])
 
 
-@pytest.mark.parametrize("crash_after", [listings.CURRENT_REVENUE.name, "latest_listing_changes"])
-def test_a_moved_listing_stops_counting_in_the_borough_that_it_left(spark, lake, crash_after):
+@pytest.mark.parametrize(
+    ("crash_after", "max_partitions"), [(listings.CURRENT_REVENUE.name, 30), ("latest_listing_changes", 1)]
+)
+def test_a_moved_listing_stops_counting_where_it_was(spark, lake, monkeypatch, crash_after, max_partitions):
     def revenue():
         return lake.read(listings.CURRENT_REVENUE).drop(*listings.RUNNING_SUMS)
 
+    monkeypatch.setattr(listings, "Memory", partial(Memory, max_partitions=max_partitions))
     job = partial(
         listings.borough_returns,
         listings=clean_listings(spark, listing(id=1), listing(id=1, price="300"), listing(id=2)),

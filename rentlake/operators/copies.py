@@ -1,20 +1,43 @@
 """Removing and counting rows that are equal in every column, null equal to null.
 
 Rows are grouped as a single struct. That gives the same result as `DataFrame.distinct` and is faster
-for wide rows, which Spark then hashes and compares as one block of bytes. Partial aggregation thins
-copies out in every task, so even a huge group of them sends only one row per task.
+for wide rows, which Spark then hashes and compares as one block of bytes. Copies are thinned out in
+every task before the shuffle, so even a huge group of them sends only a few rows.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentlake.operators.tasks import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 
 def without_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row of a table or stream once."""
+    if rows.isStreaming:
+        rows = with_fewer_copies(rows)
     return rows.selectExpr("struct(*) AS row").distinct().select("row.*")
 
 
+def with_fewer_copies(stream: DataFrame) -> DataFrame:
+    """A stream without the copies that lie in one Arrow batch of some thousand rows.
+
+    For a table, Spark's partial aggregation does this. For a stream it would shuffle every copy to one task.
+    """
+    return stream.mapInArrow(_distinct_per_batch, stream.schema)
+
+
 def with_copy_counts(rows: DataFrame) -> DataFrame:
     """Each distinct row once, with `copies`: how often it occurs."""
     counted = rows.selectExpr("struct(*) AS row").groupBy("row").agg(F.count("*").alias("copies"))
     return counted.select("row.*", "copies")
+
+
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()

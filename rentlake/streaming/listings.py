@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from rentlake.functions.metrics import to_cents
 from rentlake.incremental.ledger import VERSION
 from rentlake.incremental.listings import listing_changes
+from rentlake.operators.copies import with_fewer_copies
 from rentlake.plans import gold
 from rentlake.session import side_by_side
 from rentlake.storage.lakehouse import Lakehouse, Table
@@ -67,6 +68,7 @@ def score_updates(lake: Lakehouse, updates: DataFrame, opportunities: DataFrame)
         listing_changes(updates)
         .where("is_live")
         .select("update_id", "id", "neighbourhood", "neighbourhood_group", "price", "number_of_reviews")
+        .transform(with_fewer_copies)
         .dropDuplicates(["update_id"])
     )
     scores = gold.scored_listings(arrivals, opportunities, "left").select(

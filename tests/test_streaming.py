@@ -90,6 +90,16 @@ def test_copies_of_sales_are_removed_across_restarts(spark, lake, configure, sto
     assert_rows(lake.read(SILVER_SALES), clean_sales(spark, *first, *second))
 
 
+def test_a_huge_group_of_copies_is_thinned_out_before_it_reaches_the_state(spark, lake, tmp_path):
+    rows = [*[sale(address=None)] * 25_000, sale(address=""), sale()]
+    pq.write_table(arrow_table("property_sales", rows), tmp_path / "copies.parquet")
+    writer = sales.clean_sales(lake, stream_raw(spark, str(tmp_path), "property_sales"))
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 5
+    assert_rows(lake.read(SILVER_SALES).select("address"), [(None,), ("",), ("1 A ST",)])
+
+
 def test_a_file_with_an_old_time_stamp_is_not_skipped(lake):
     feed = Feed(lake, "property_sales", sales.clean_sales)
     feed.deliver(sale())

@@ -91,32 +91,31 @@ def assemble(placed: DataFrame) -> DataFrame:
 def sum_of_squares(lengths: Sequence[int], capacity: int) -> list[tuple[int, int]]:
     """The bin and offset of each length, placed in the given order.
 
-    Open bins are counted by the gap that is left in them. A piece goes into the open or new bin that makes
-    the sum of those counts' squares smallest, which favours closing bins and keeping gaps of all sizes in
-    stock. Among equal choices the tightest gap wins.
+    Open bins are counted by the gap that is left in them. A piece goes into the open bin that makes the
+    sum of those counts' squares smallest, which favours closing bins and keeping gaps of all sizes in
+    stock; among equal choices the tightest gap wins. A new bin is opened only for a piece that fits no
+    open one, because bins opened just for the stock would stay half empty when the pieces run out.
     """
-    counts = np.zeros(capacity + 1, np.int64)
-    # What taking a bin from a gap, or leaving one with it, adds to the sum. New and full bins aren't counted.
+    # What taking a bin from a gap, or leaving one with it, adds to the sum. Full bins aren't counted.
     taking, leaving = np.full(capacity + 1, np.inf), np.ones(capacity + 1)
-    taking[capacity] = leaving[0] = 0
-    bins_by_gap: list[list[int]] = [[] for _ in range(capacity)]
+    leaving[0] = 0
+    bins_by_gap: list[list[int]] = [[] for _ in range(capacity + 1)]
     places, opened = [], 0
 
-    def recount(gap: int, change: int) -> None:
-        counts[gap] += change
-        taking[gap], leaving[gap] = 1 - 2 * counts[gap] if counts[gap] else np.inf, 1 + 2 * counts[gap]
+    def recount(gap: int) -> None:
+        count = len(bins_by_gap[gap])
+        taking[gap], leaving[gap] = 1 - 2 * count if count else np.inf, 1 + 2 * count
 
     for length in lengths:
-        rest = int((taking[length:] + leaving[: capacity - length + 1]).argmin())
-        gap = rest + length
-        if gap == capacity:
-            chosen, opened = opened, opened + 1
-        else:
+        gap = length + int((taking[length:] + leaving[: capacity - length + 1]).argmin())
+        if bins_by_gap[gap]:
             chosen = bins_by_gap[gap].pop()
-            recount(gap, -1)
-        if rest:
-            bins_by_gap[rest].append(chosen)
-            recount(rest, 1)
+            recount(gap)
+        else:
+            chosen, gap, opened = opened, capacity, opened + 1
+        if gap > length:
+            bins_by_gap[gap - length].append(chosen)
+            recount(gap - length)
         places.append((chosen, capacity - gap))
     return places
 

@@ -59,25 +59,32 @@ def price_index(resales: DataFrame) -> DataFrame:
 
 def _fit_index(links: pa.Table) -> pa.Table:
     quarters, ends = np.unique(np.concatenate([links["start"], links["end"]]), return_inverse=True)
-    (start, end), size = ends.reshape(2, -1), len(quarters)
-    pairs = np.zeros((size, size), np.int64)
-    pairs[start, end] = pairs[end, start] = links["pairs"].to_numpy()
-    pair_count = pairs.sum(axis=1)
-    growth = np.bincount(end, links["growth"], size) - np.bincount(start, links["growth"], size)
+    (start, end), size, pairs = ends.reshape(2, -1), len(quarters), links["pairs"].to_numpy()
+    pair_count = np.bincount(ends, np.tile(pairs, 2), size)
 
-    linked = frontier = np.arange(size) == 0
-    while frontier.any():
-        frontier = pairs[frontier].any(axis=0) & ~linked
-        linked = linked | frontier
+    linked = np.arange(size) == 0
+    while (crossing := linked[start] != linked[end]).any():
+        linked[start[crossing]] = linked[end[crossing]] = True
 
-    # The normal equations are the Laplacian of the quarters' graph, with the base held at zero.
-    free = np.flatnonzero(linked)[1:]
-    log_index = np.linalg.solve((np.diag(pair_count) - pairs)[np.ix_(free, free)], growth[free])
+    def net(flows: np.ndarray) -> np.ndarray:
+        """What the links bring to each quarter, less what they take. The base and unlinked quarters stay fixed."""
+        return (np.bincount(end, flows, size) - np.bincount(start, flows, size)) * (linked & (np.arange(size) > 0))
+
+    # The normal equations are the Laplacian of the quarters' graph. Conjugate gradients solve them link by link.
+    log_index, residual = np.zeros(size), net(links["growth"].to_numpy())
+    direction = residual / pair_count
+    error = first_error = residual @ direction
+    while error > 1e-30 * first_error:
+        effect = net(pairs * (direction[end] - direction[start]))
+        step = error / (direction @ effect)
+        log_index, residual = log_index + step * direction, residual - step * effect
+        before, error = error, residual @ (residual / pair_count)
+        direction = residual / pair_count + error / before * direction
     return pa.table(
         {
-            "borough_name": pa.repeat(links["borough_name"][0], len(free) + 1),
+            "borough_name": pa.repeat(links["borough_name"][0], int(linked.sum())),
             "quarter_start": quarters[linked],
-            "price_index": 100 * np.exp([0.0, *log_index]),
-            "pair_count": pair_count[linked],
+            "price_index": 100 * np.exp(log_index[linked]),
+            "pair_count": pair_count[linked].astype(np.int64),
         }
     )

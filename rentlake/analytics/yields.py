@@ -103,21 +103,22 @@ def at_latest_prices(supply: DataFrame, sales: DataFrame, price_index: DataFrame
     """Each area's yield with its sales restated to the last quarter of its borough's `resales.price_index`.
 
     The plain yield sets today's rents against prices paid over many years, which flatters an area whose
-    sales are old. Sales in quarters that the index lacks are left out of both figures.
+    sales are old. The areas, `sales_count` and `rental_yield` are those of gold. `adjusted_count` of the
+    sales lie in a quarter of the index; the adjusted figures cover those, and are null if there are none.
     """
-
-    def mean(price: Column) -> Column:
-        return F.sum(price * F.col("sales_count")) / F.sum("sales_count")
-
+    price, growth, count = F.col("avg_sale_price"), F.col("growth"), F.col("sales_count")
+    restatable = F.sum(F.when(growth.isNotNull(), count))
     latest = F.max_by("price_index", "quarter_start").over(Window.partitionBy("borough_name"))
+    growths = price_index.withColumn("growth", latest / F.col("price_index"))
     restated = (
         gold.property_stats(sales, F.trunc("sale_date", "quarter").alias("quarter_start"))
-        .join(price_index.withColumn("growth", latest / F.col("price_index")), ["borough_name", "quarter_start"])
+        .join(growths, ["borough_name", "quarter_start"], "left")
         .groupBy(*AREA)
         .agg(
-            F.sum("sales_count").alias("sales_count"),
-            mean(F.col("avg_sale_price")).alias("avg_sale_price"),
-            mean(F.col("avg_sale_price") * F.col("growth")).alias("adjusted_sale_price"),
+            F.sum(count).alias("sales_count"),
+            F.zeroifnull(restatable).alias("adjusted_count"),
+            (F.sum(price * count) / F.sum(count)).alias("avg_sale_price"),
+            (F.sum(price * growth * count) / restatable).alias("adjusted_sale_price"),
         )
     )
     return gold.with_supply(restated, supply).select(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlake.functions.calendar import month_number
+from rentlake.plans.rules import AS_OF_YEAR
 from rentlake.storage.lakehouse import Table
 from rentlake.storage.scratch import materialize
 
@@ -23,12 +24,17 @@ def backtest(sales: DataFrame) -> DataFrame:
 
     Beside `forecast_count` stand the true `sales_count` and `last_year_count`, that of twelve months before.
     """
-    return _twelve_months(sales, months_ahead=0)
+    return _twelve_months(_monthly_counts(sales), months_ahead=0)
 
 
-def next_year(sales: DataFrame) -> DataFrame:
-    """Every borough's `forecast_count` for each of the twelve months after that of the latest sale."""
-    return _twelve_months(sales, months_ahead=12).drop("sales_count")
+def next_year(sales: DataFrame, as_of_year: int = AS_OF_YEAR) -> tuple[DataFrame, int]:
+    """Every borough's `forecast_count` for each of the twelve months after that of the latest sale.
+
+    Sales dated after `as_of_year` are mistyped and don't count; their number is returned too.
+    """
+    monthly, is_mistyped = _monthly_counts(sales), F.year("month") > as_of_year
+    ignored = monthly.where(is_mistyped).agg(F.zeroifnull(F.sum("count"))).first()[0]
+    return _twelve_months(monthly.where(~is_mistyped), months_ahead=12).drop("sales_count"), ignored
 
 
 def errors(tested: DataFrame) -> DataFrame:
@@ -40,11 +46,14 @@ def errors(tested: DataFrame) -> DataFrame:
     )
 
 
-def _twelve_months(sales: DataFrame, months_ahead: int) -> DataFrame:
-    """The year that ends `months_ahead` of the latest sale, forecast from the years before it."""
-    monthly = materialize(
+def _monthly_counts(sales: DataFrame) -> DataFrame:
+    return materialize(
         sales.groupBy("borough_name", F.trunc("sale_date", "month").alias("month")).count().dropna(subset="month")
     )
+
+
+def _twelve_months(monthly: DataFrame, months_ahead: int) -> DataFrame:
+    """The year that ends `months_ahead` of the latest sale, forecast from the years before it."""
     months_back = month_number("sale_month") - month_number("month")
     in_earlier_year = (months_back > 0) & (months_back % 12 == 0)
 

@@ -70,8 +70,10 @@ def monthly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_year_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each borough's expected monthly sales for the twelve months after the latest sale."""
-    expected = forecast.next_year(clean_sales(spark, data_dir))
-    return Lakehouse.of_session(spark).publish(forecast.SALES_FORECAST, expected)
+    expected, ignored = forecast.next_year(clean_sales(spark, data_dir))
+    if ignored:
+        _log.warning("The forecast ignores %d sales that are dated after the as-of year", ignored)
+    return Lakehouse.of_session(spark).publish(forecast.SALES_FORECAST, expected, ignored_sales=ignored)
 
 
 def evaluation_table(model_name: str) -> Table:

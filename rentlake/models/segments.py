@@ -13,8 +13,6 @@ SEGMENTS = Table("models", "listing_segments")
 FEATURES = ["price", "minimum_nights", "number_of_reviews", "availability_365"]
 
 _LOGARITHMIC = {"price", "minimum_nights", "number_of_reviews"}
-# Points within a quarter of a standard deviation of each other are clustered as one.
-_CELLS_PER_DEVIATION = 4
 # Fitted numbers are kept to this many decimals, so that the order of a sum can't change a rerun.
 _DECIMALS = 9
 
@@ -32,8 +30,9 @@ def fit(lake: Lakehouse, listings: DataFrame, segments: int = 6, seed: int = 1)
     centres = [[0.0] * len(FEATURES)]
     if count:
         points = _weighted_points(listings.select(*map(_scaled, FEATURES, means, deviations)).toDF(*FEATURES), count)
-        # The block solver fails when there are fewer distinct points than segments.
-        k_means = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=50, tol=0.02, solver="row")
+        # The block solver fails when there are fewer distinct points than segments. There is no tolerance,
+        # because one outlier can squeeze all other points into less than any given distance.
+        k_means = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=30, tol=0, solver="row")
         centres = k_means.fit(points).clusterCenters()
 
     rows = (
@@ -65,18 +64,16 @@ def assign(lake: Lakehouse, listings: DataFrame) -> DataFrame:
 
 
 def _weighted_points(scaled: DataFrame, row_count: int) -> DataFrame:
-    """The mean and row count of each cell of a fine grid, so that iterations don't pass over all rows.
+    """Each distinct point with its number of rows.
 
     Their layout depends on nothing but the data, which makes the seeded start of k-means repeatable.
     """
-    cell = F.array(*(F.floor(F.col(name) * _CELLS_PER_DEVIATION) for name in FEATURES)).alias("cell")
-    mean = F.array(*(F.round(F.avg(name), _DECIMALS) for name in FEATURES))
     return (
-        scaled.groupBy(cell)
-        .agg(mean.alias("mean"), F.count("*").alias("weight"))
-        .repartition(math.ceil(row_count**0.25 / 4), "cell")
-        .sortWithinPartitions("cell")
-        .select(array_to_vector("mean").alias("features"), "weight")
+        scaled.groupBy(*FEATURES)
+        .agg(F.count("*").alias("weight"))
+        .repartition(math.ceil(math.sqrt(row_count) / 64), *FEATURES)
+        .sortWithinPartitions(*FEATURES)
+        .select(array_to_vector(F.array(*FEATURES)).alias("features"), "weight")
     )
 
 

@@ -40,29 +40,28 @@ ABBREVIATIONS = {
 }
 _PART_SUFFIX = r" (?:NORTH|SOUTH|EAST|WEST|CENTRAL|UPPER|LOWER)\z"
 
-# Among shorter names, one edit is too often the whole difference between two real places.
-_SHORTEST_MISREAD = 5
-# A candidate with this many times fewer listings than another is taken for a slip of the hosts.
-_STRAY_RATIO = 20
-
 _ACCENTED = [letter for letter in map(chr, range(0xC0, 0x180)) if len(unicodedata.normalize("NFD", letter)) > 1]
 
 
-def crosswalk(area_totals: DataFrame) -> DataFrame:
+def crosswalk(area_totals: DataFrame, shortest_misread: int = 5, slip_ratio: int = 20) -> DataFrame:
     """One row per named area of the sales, with the listing neighbourhood of its borough that it stands for.
 
-    `match_method` is one of `METHODS`, or `unmatched` with a null `listing_neighbourhood`.
+    `match_method` is one of `METHODS`, or `unmatched` with a null `listing_neighbourhood`. A name that
+    the listings have too is never read as a part of another area. It gives way to another spelling of itself
+    only if it is a slip in both sources: that spelling has `slip_ratio` times as many listings as it has
+    listings or sales. Names of fewer than `shortest_misread` letters are never taken as misread, because
+    one edit is too often the whole difference between two real places.
     """
     areas = materialize(area_totals.dropna(subset="neighborhood").withColumn("plain", _plain(F.col("neighborhood"))))
-    sold = areas.where(F.col("sales_count") > 0).select(*AREA, "plain", "sales_count")
-    strongest = F.max("target.listing_count").over(Window.partitionBy(*AREA))
+    sold = areas.where(F.col("sales_count") > 0).select(*AREA, "plain", "sales_count", "listing_count")
+    strongest = F.max("target.listing_count").over(Window.partitionBy(*AREA, "as_part"))
     preference = F.struct(
         F.array_position(F.lit(METHODS), F.col("method")), -F.col("target.listing_count"), F.col("target.name")
     )
     best = (
-        _candidates(areas, sold)
+        _candidates(areas, sold, shortest_misread)
         .withColumn("strongest", strongest)
-        .where(F.col("target.listing_count") * _STRAY_RATIO > F.col("strongest"))
+        .where(F.greatest("target.listing_count", "sales_count") * slip_ratio > F.col("strongest"))
         .groupBy(*AREA)
         .agg(F.min_by(F.struct("method", "target"), preference).alias("best"))
     )
@@ -111,7 +110,7 @@ def _plain(name: Column) -> Column:
     return F.array_join(F.transform(words, lambda word: F.coalesce(F.try_element_at(long_forms, word), word)), " ")
 
 
-def _candidates(areas: DataFrame, sold: DataFrame) -> DataFrame:
+def _candidates(areas: DataFrame, sold: DataFrame, shortest_misread: int) -> DataFrame:
     """Sales areas with each `target` that a `method` offers. Every join has one target per key."""
     targets = areas.where(F.col("listing_count") > 0).select(
         *AREA, "plain", F.struct("listing_count", F.col("neighborhood").alias("name")).alias("target")
@@ -119,13 +118,15 @@ def _candidates(areas: DataFrame, sold: DataFrame) -> DataFrame:
 
     def matches(method: str, sought: DataFrame, offered: DataFrame, *key: str) -> DataFrame:
         largest = offered.groupBy("borough_name", *key).agg(F.max("target").alias("target"))
-        return sought.join(largest, ["borough_name", *key]).select(*AREA, F.lit(method).alias("method"), "target")
+        found = sought.join(largest, ["borough_name", *key])
+        return found.select(*AREA, "as_part", "sales_count", F.lit(method).alias("method"), "target")
 
     def patterns(names: DataFrame) -> DataFrame:
-        return with_gap_patterns(names.where(F.length("plain") >= _SHORTEST_MISREAD), "plain")
+        return with_gap_patterns(names.where(F.length("plain") >= shortest_misread), "plain")
 
-    wholes = sold.where(F.col("plain").rlike(_PART_SUFFIX)).withColumn(
-        "plain", F.regexp_replace("plain", _PART_SUFFIX, "")
+    sold = sold.withColumn("as_part", F.lit(False))
+    wholes = sold.where(F.col("plain").rlike(_PART_SUFFIX) & (F.col("listing_count") == 0)).withColumns(
+        {"plain": F.regexp_replace("plain", _PART_SUFFIX, ""), "as_part": F.lit(True)}
     )
     return (
         matches("exact", sold, targets, "neighborhood")

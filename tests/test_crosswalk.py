@@ -50,6 +50,15 @@ def test_each_kind_of_variant_finds_its_neighbourhood_within_the_borough(spark,
     )
 
 
+def test_a_small_real_area_keeps_its_sales_beside_a_large_one_of_similar_name(spark, tmp_path):
+    listed = {"Midtown": 200, "Midtown East": 10, "Midtown West": 1, "Midtowne": 10}
+    sold = {"MIDTOWN EAST": 50, "MIDTOWN-EAST": 1, "MIDTOWN WEST": 1, "MIDTOWNE": 50}
+    listings = [listing(id=n, neighbourhood=name) for name, count in listed.items() for n in range(count)]
+    sales = [sale(row_index=n, neighborhood=name) for name, count in sold.items() for n in range(count)]
+    found = queries.neighborhood_crosswalk(spark, write_tables(tmp_path, listings=listings, property_sales=sales))
+    assert_rows(found.select("sales_neighborhood", "listing_neighbourhood"), [(n, n.replace("-", " ")) for n in sold])
+
+
 def test_recovered_sales_are_counted(spark, data_dir):
     assert_rows(
         queries.crosswalked_rental_yield(spark, data_dir).select("neighborhood", "sales_count", "recovered_count"),

@@ -108,7 +108,19 @@ def test_old_sales_are_brought_forward_to_the_latest_quarter_of_the_index(spark,
     ]
     listings = [listing(), listing(neighbourhood_group="Bronx")]
     found = queries.index_adjusted_yield(spark, write_tables(tmp_path, listings=listings, property_sales=sales))
-    assert_rows(found, [("HARLEM", "Manhattan", 2, 250_000.0, 450_000.0, 25_550 / 2_500, 25_550 / 4_500)])
+    assert_rows(
+        found,
+        [
+            ("HARLEM", "Manhattan", 4, 2, 625_000.0, 450_000.0, 25_550 / 6_250, 25_550 / 4_500),
+            ("HARLEM", "Bronx", 1, 0, 1_000_000.0, None, 2.555, None),
+        ],
+    )
+
+
+def test_the_adjusted_yield_has_the_areas_counts_and_plain_yield_of_gold(spark, sample_dir):
+    columns = ["neighborhood", "borough_name", "sales_count", "rental_yield"]
+    found = queries.index_adjusted_yield(spark, sample_dir)
+    assert_rows(found.select(columns), inputs.opportunities(spark, sample_dir).select(columns))
 
 
 def test_price_index_equals_least_squares_on_the_single_resales(spark, data_dir):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.analytics import queries, rankings, valuation
+from rentlake.functions.places import is_located
 from rentlake.operators.tasks import on_all_cores
 from rentlake.plans import bronze, gold, inputs
 from rentlake.quality import landed
@@ -67,6 +68,12 @@ def test_a_landed_file_is_split_into_records_once(spark, sample_dir, job):
     assert executed_plan(job(read_raw(spark, sample_dir, "landing_files"))).count("regexp_extract_all(content") == 1
 
 
+def test_the_range_of_plausible_coordinates_reaches_the_scan(spark, sample_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    stored = materialize(inputs.clean_listings(spark, sample_dir).select("latitude", "longitude"))
+    assert "LessThanOrEqual(latitude,42.0)" in executed_plan(stored.where(is_located()))
+
+
 def test_rows_are_dealt_out_only_if_cores_would_idle(spark):
     cores = spark.sparkContext.defaultParallelism
     assert f"RoundRobinPartitioning({cores})" in executed_plan(on_all_cores(spark.range(0, 99, numPartitions=1)))

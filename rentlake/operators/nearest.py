@@ -1,12 +1,13 @@
 """An exact k-nearest-neighbour self-join on a plane, without a search radius.
 
-The plane is cut into cells, the finer the denser its most crowded place is, and cells that follow each
-other on a Z-order curve are packed into tiles of about equal load. Every point first searches its own
-tile. That bounds how far its true neighbours can be, and it then visits only the other tiles that have
-a cell within this distance.
+The plane is cut into cells, and only the crowded ones are cut finer. Cells that follow each other on a
+Z-order curve are packed into tiles of about equal load. Every point first searches its own tile. That
+bounds how far its true neighbours can be, and it then visits only the other tiles that have a cell within
+this distance. A point with too few neighbours near home widens its search step by step.
 """
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,13 @@ from rentlake.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
-_WIDEST_CELL_METRES, _NARROWEST_CELL_METRES = 256.0, 4.0
-# Tiles are packed within blocks of 2**22 cells, which bounds the windows that do it.
-_BLOCK_BITS = 22
+# A cell of level n is 2**n times as wide as the narrowest. Cells that aren't crowded are 256 metres wide.
+_NARROWEST_CELL_METRES, _WIDE_LEVEL = 4.0, 6
+# Tiles are packed within blocks of 2**22 wide cells, which bounds the windows that do it.
+_BLOCK_BITS = 22 + 2 * _WIDE_LEVEL
+_FIRST_RADIUS_METRES, _WIDENING = 1024.0, 16
 
-_CELL = ["kind", "cell_x", "cell_y"]
+_CELL = ["kind", "level", "cell_x", "cell_y"]
 # Points that agree in these have the same neighbours.
 _SEEKER = ["kind", "x", "y", "owner"]
 _SEARCH_GROUP = ["kind", "tile", "slice"]
@@ -43,40 +46,49 @@ def nearest_neighbors(points: DataFrame, k: int, extent_metres: float, points_pe
     """
     numbers = (F.col(name).cast("bigint") for name in ("owner", "value"))
     points = materialize(points.select("kind", "x", "y", *numbers, F.monotonically_increasing_id().alias("salt")))
-    cell_metres = _cell_size(points, points_per_tile)
-    in_cells = _in_cells(points, cell_metres)
+    in_wide_cells = _in_cells(points.where(F.col("kind").isNotNull()), F.lit(_WIDE_LEVEL))
+    crowded = materialize(_crowded_cells(in_wide_cells, points_per_tile))
+    in_cells = _in_cells(in_wide_cells.join(crowded, _CELL, "left"), F.coalesce("finer_level", "level"))
     cells = materialize(_tiled_cells(in_cells, points_per_tile))
     placed = in_cells.join(cells, _CELL)
     candidates = _without_hidden_points(placed, k)
 
-    at_home = materialize(_search_tiles(placed.select(*points.columns, "tile", "slices"), candidates, k))
-    abroad = (
-        _search_tiles(_visits(at_home, cells, k, cell_metres, extent_metres), candidates, k)
-        .groupBy(*_SEEKER)
-        .agg(F.flatten(F.collect_list("neighbors")).alias("further"))
-    )
-    merged = F.slice(F.sort_array(F.concat("neighbors", "further")), 1, k)
-    found = at_home.join(abroad, _SEEKER, "left").withColumn("neighbors", F.coalesce(merged, "neighbors"))
-    lone = points.where(F.col("kind").isNull()).withColumn("neighbors", F.array().cast(_NEIGHBORS))
-    return found.select(*lone.columns).unionByName(lone).drop("salt")
+    pending = materialize(_search_tiles(placed.select(*points.columns, "tile", "slices"), candidates, k))
+    finished = [points.where(F.col("kind").isNull()).withColumn("neighbors", F.array().cast(_NEIGHBORS))]
+    pending, radius = pending.withColumn("best", F.col("neighbors")), _FIRST_RADIUS_METRES
+    # With fewer than k neighbours so far the first term is null, which `least` skips.
+    reach = F.least(F.get("best", k - 1)["metres"] + _SLACK_METRES, F.lit(extent_metres))
+    merged = F.coalesce(F.slice(F.sort_array(F.concat("neighbors", "further")), 1, k), "neighbors")
+    while not pending.isEmpty():
+        visits = _visits(pending.withColumn("reach", F.least(reach, F.lit(radius))), cells, crowded, radius)
+        abroad = _search_tiles(visits, candidates, k).groupBy(*_SEEKER)
+        further = abroad.agg(F.flatten(F.collect_list("neighbors")).alias("further"))
+        searched = materialize(pending.join(further, _SEEKER, "left").withColumn("best", merged).drop("further"))
+        finished.append(searched.where(reach <= radius).select(*points.columns, "best"))
+        pending, radius = searched.where(reach > radius), radius * _WIDENING
+    return reduce(DataFrame.union, finished).drop("salt")
+
 
+def _cell_of(position: Column) -> Column:
+    return F.floor(position / (_NARROWEST_CELL_METRES * F.pow(2, "level")))
 
-def _in_cells(points: DataFrame, cell_metres: float) -> DataFrame:
-    cell = {f"cell_{axis}": F.floor(F.col(axis) / cell_metres) for axis in "xy"}
-    return points.where(F.col("kind").isNotNull()).withColumns(cell)
 
+def _in_cells(points: DataFrame, level: Column) -> DataFrame:
+    return points.withColumn("level", level).withColumns({f"cell_{axis}": _cell_of(F.col(axis)) for axis in "xy"})
 
-def _cell_size(points: DataFrame, points_per_tile: int) -> float:
-    """The width at which the fullest of the widest cells falls into parts of about a tile's load."""
-    fullest = _in_cells(points, _WIDEST_CELL_METRES).groupBy(*_CELL).count().agg(F.max("count")).first()[0] or 0
-    halvings = math.ceil(math.log(max(fullest / points_per_tile, 1), 4))
-    return max(_WIDEST_CELL_METRES / 2**halvings, _NARROWEST_CELL_METRES)
+
+def _crowded_cells(in_wide_cells: DataFrame, points_per_tile: int) -> DataFrame:
+    """The cells with more than a tile's load, and the `finer_level` at which they fall into parts of about that."""
+    load = F.col("count") / points_per_tile
+    finer_level = F.greatest(F.col("level") - F.ceil(F.log(4.0, load)), F.lit(0)).cast("int")
+    return in_wide_cells.groupBy(*_CELL).count().where(load > 1).select(*_CELL, finer_level.alias("finer_level"))
 
 
 def _tiled_cells(points: DataFrame, points_per_tile: int) -> DataFrame:
     """Occupied cells with their `tile`, and the number of `slices` that the tile's seekers are dealt into."""
     # Reading binary digits in base four spaces them out, so that those of the other axis fit in between.
-    spaced_x, spaced_y = (F.conv(F.bin(f"cell_{axis}"), 4, 10).cast("bigint") for axis in "xy")
+    corner = ((F.col(f"cell_{axis}") * F.pow(2, "level")).cast("bigint") for axis in "xy")
+    spaced_x, spaced_y = (F.conv(F.bin(position), 4, 10).cast("bigint") for position in corner)
     along_curve = Window.partitionBy("kind", "block").orderBy("z")
     tile = Window.partitionBy("kind", "block", "stretch")
     return (
@@ -111,37 +123,44 @@ def _without_hidden_points(placed: DataFrame, k: int) -> DataFrame:
     return placed.where(~crowded).unionByName(thinned.drop("place"))
 
 
-def _visits(at_home: DataFrame, cells: DataFrame, k: int, cell_metres: float, extent_metres: float) -> DataFrame:
-    """Each `_SEEKER` once per other tile that may hold a nearer neighbour than those found at home.
+def _visits(pending: DataFrame, cells: DataFrame, crowded: DataFrame, radius: float) -> DataFrame:
+    """Each `_SEEKER` once per other tile with a cell within its `reach`, which is at most `radius`.
 
-    A point looks tiles up on the level of doubled cells at which a few of them cover its reach. Those
-    that reach far, and so to many tiles, lose their copies first.
+    A point looks tiles up on the level at which a few cells cover its reach, but nowhere finer than the
+    cells that lie there. Those that reach far, and so to many tiles, lose their copies first.
     """
-    top_level = max(math.ceil(math.log2(extent_metres / cell_metres)), 0)
-    scale = F.pow(2, "level")
+    top_level = math.ceil(math.log2(2 * radius / _NARROWEST_CELL_METRES))
+    enlarged = {name: F.floor(F.col(name) / F.pow(2, F.col("above") - F.col("level"))) for name in ("cell_x", "cell_y")}
     tiles_by_level = (
-        cells.withColumn("level", F.explode(F.lit(list(range(top_level + 1)))))
-        .withColumns({name: F.floor(F.col(name) / scale) for name in ("cell_x", "cell_y")})
-        .select(*_CELL, "level", "tile", "slices")
+        cells.withColumn("above", F.explode(F.sequence("level", F.lit(top_level))))
+        .withColumns(enlarged | {"level": F.col("above")})
+        .select(*_CELL, "tile", "slices")
         .distinct()
     )
 
-    def covered(axis: str) -> Column:
-        first, last = (F.floor((F.col(axis) + sign * F.col("reach")) / (cell_metres * scale)) for sign in (-1, 1))
-        return F.explode(F.sequence(first, last))
+    def ends(axis: str) -> list[Column]:
+        return [_cell_of(F.col(axis) + sign * F.col("reach")) for sign in (-1, 1)]
+
+    def covered_parts(axis: str) -> Column:
+        (first, last), start = ends(axis), F.col(f"cell_{axis}") * F.col("parts")
+        return F.explode(F.sequence(F.greatest(first, start), F.least(last, start + F.col("parts") - 1)))
 
-    # With fewer than k neighbours at home the first term is null, which `least` skips.
-    reach = F.least(F.get("neighbors", k - 1)["metres"] + _SLACK_METRES, F.lit(extent_metres))
-    seekers = at_home.select(*_SEEKER, F.col("tile").alias("home"), reach.alias("reach"))
-    reaches_far = F.col("reach") > _WIDEST_CELL_METRES
-    level = F.ceil(F.log2(F.greatest(2 * F.col("reach") / cell_metres, F.lit(1.0))))
+    fitting = F.ceil(F.log2(F.greatest(2 * F.col("reach") / _NARROWEST_CELL_METRES, F.lit(1.0))))
+    fitting = F.least(fitting, F.lit(top_level)).cast("int").alias("fitting")
+    seekers = pending.select(*_SEEKER, F.col("tile").alias("home"), "reach", fitting)
+    reaches_far = F.col("fitting") > _WIDE_LEVEL + 1
+    finest = F.greatest("fitting", F.coalesce("finer_level", "level"))
     return (
         seekers.where(~reaches_far)
         .union(seekers.where(reaches_far).distinct())
-        .withColumn("level", F.least(level, F.lit(top_level)).cast("int"))
-        .withColumn("cell_x", covered("x"))
-        .withColumn("cell_y", covered("y"))
-        .join(tiles_by_level, [*_CELL, "level"])
+        .withColumn("level", F.greatest("fitting", F.lit(_WIDE_LEVEL)))
+        .withColumn("cell_x", F.explode(F.sequence(*ends("x"))))
+        .withColumn("cell_y", F.explode(F.sequence(*ends("y"))))
+        .join(crowded, _CELL, "left")
+        .withColumns({"parts": F.pow(2, F.col("level") - finest).cast("bigint"), "level": finest})
+        .withColumn("cell_x", covered_parts("x"))
+        .withColumn("cell_y", covered_parts("y"))
+        .join(tiles_by_level, _CELL)
         .where(F.col("tile") != F.col("home"))
         .select(*_SEEKER, "tile", "slices")
         .distinct()

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import datetime
 from types import ModuleType
 
@@ -12,22 +13,35 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rentlake.analytics import queries as analytics
 from rentlake.analytics.report import investment_report
-from rentlake.incremental import listings, sales
+from rentlake.incremental import merging, sales
 from rentlake.incremental import queries as incremental
 from rentlake.models import queries as models
 from rentlake.plans import queries as medallion
+from rentlake.plans import tables
 from rentlake.plans.refresh import full_refresh, refresh_from_exports, skipped_files
-from rentlake.plans.rules import AS_OF_YEAR
-from rentlake.plans.tables import SILVER_LISTINGS
+from rentlake.plans.rules import TemperatureLimits
+from rentlake.plans.steps import Assumptions
 from rentlake.quality import queries as quality
 from rentlake.session import build_session
-from rentlake.sources.landing import read_landing_zone
+from rentlake.sources.landing import folder_inventory, list_landing_zone, read_landing_zone
 from rentlake.sources.raw import read_delivery
 from rentlake.storage.lakehouse import ROOT_SETTING, Lakehouse
 from rentlake.streaming import jobs as streams
 
 Handler = Callable[[SparkSession, argparse.Namespace], None]
 
+_ASSUMPTION_HELP = {
+    "as_of_year": "latest plausible year built",
+    "legacy_weather_cut": "cut nine weather rows by sort position, to reproduce older results",
+    "lowest_maximum": "a day's maximum temperature must lie above this",
+    "highest_maximum": "a day's maximum temperature must lie below this",
+    "lowest_minimum": "a day's minimum temperature must lie above this",
+    "borough_occupancy": "share of the open nights that is booked, for a borough's revenue",
+    "area_occupancy": "share of all nights that is booked, for an area's yield",
+    "rank_by_borough": "rank namesakes in different boroughs apart in the top lists",
+    "match_names": "map the sales' area names to the listings'",
+}
+
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job that runs on a data folder, under the name of its function."""
@@ -45,7 +59,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "list":
         for command, jobs in (("run", named_queries()), ("stream", named_streams())):
             for name, job in jobs.items():
-                print(f"{command:7}{name:33}{inspect.getdoc(job).splitlines()[0]}")
+                print(f"{command:7}{name:35} {inspect.getdoc(job).splitlines()[0]}")
         return
 
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -65,10 +79,17 @@ def _functions_taking(parameter: str, *modules: ModuleType) -> dict[str, Callabl
     }
 
 
+def _inventory(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the folders or files of a landing zone, without opening any file."""
+    manifest = list_landing_zone(spark, options.landing)
+    shown = manifest.orderBy("path") if options.files else folder_inventory(manifest).orderBy("folder")
+    shown.show(options.rows, truncate=False)
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish bronze, silver and gold from a landing zone."""
     lake, landed = Lakehouse(spark, options.root), read_landing_zone(spark, options.landing)
-    full_refresh(lake, *landed, **_refresh_options(options)).show(truncate=False)
+    full_refresh(lake, landed, **_refresh_options(options)).show(truncate=False)
     print("Skipped files")
     skipped_files(lake).orderBy("path").show(truncate=False)
 
@@ -76,12 +97,16 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 def _refresh_exports(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish all layers from one large export per source."""
     lake, exports = Lakehouse(spark, options.root), (options.listings, options.sales, options.weather)
-    report = refresh_from_exports(lake, *exports, line_breaks=options.line_breaks, **_refresh_options(options))
+    report = refresh_from_exports(lake, *exports, split_lines=options.split_lines, **_refresh_options(options))
     report.show(truncate=False)
 
 
 def _refresh_options(options: argparse.Namespace) -> dict[str, object]:
-    return {"as_of_year": options.as_of_year, "refresh_id": options.refresh_id, "match_names": options.match_names}
+    def chosen(kind: type) -> dict[str, object]:
+        return {field.name: getattr(options, field.name) for field in fields(kind) if field.name in _ASSUMPTION_HELP}
+
+    assumptions = Assumptions(temperature_limits=TemperatureLimits(**chosen(TemperatureLimits)), **chosen(Assumptions))
+    return {"assumptions": assumptions, "refresh_id": options.refresh_id, "also": sum(options.also, ())}
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -109,14 +134,17 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _merge_updates(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge a batch of listing updates into the current listings, which start as the refreshed ones."""
+    """Merge a batch of listing updates into silver, and republish the gold tables that depend on it."""
     lake, updates = Lakehouse(spark, options.root), read_delivery(spark, options.updates, "listing_updates")
-    listings.open_listings(lake, lake.read(SILVER_LISTINGS)).merge(listings.listing_changes(updates))
+    if options.defer:
+        merging.record_updates(lake, updates)
+    else:
+        merging.apply_updates(lake, updates)
 
 
 def _load_stats(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Add whole years of sales deliveries to the area statistics."""
-    sales.load_yearly_stats(Lakehouse(spark, options.root), read_delivery(spark, options.sales, "property_sales"))
+    """Add sales deliveries to the area statistics; one that was loaded before is replaced."""
+    sales.load_stats(Lakehouse(spark, options.root), read_delivery(spark, options.sales, "property_sales"))
 
 
 def _apply_delivery(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -139,28 +167,38 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rentlake", description="Property-investment analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, handler: Handler) -> argparse.ArgumentParser:
+    def command(name: str, handler: Handler, needs_root: bool = True) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         added.set_defaults(handler=handler)
-        added.add_argument("--root", required=True, help="folder that holds the published tables")
+        if needs_root:
+            added.add_argument("--root", required=True, help="folder that holds the published tables")
         added.add_argument("--cores", type=int, help="run on this machine with so many cores, not on the cluster")
         return added
 
     commands.add_parser("list", help="List the jobs that `run` and `stream` know.")
 
-    refresh = command("refresh", _refresh)
-    refresh.add_argument("--landing", required=True, help="folder with listings/, property_sales/ and the workbooks")
+    inventory, refresh = command("inventory", _inventory, needs_root=False), command("refresh", _refresh)
+    for landing in (inventory, refresh):
+        landing.add_argument("--landing", required=True, help="folder with listings/, property_sales/ and workbooks")
+    inventory.add_argument("--files", action="store_true", help="show each file instead of each folder")
+    inventory.add_argument("--rows", type=int, default=100, help="rows to show")
 
     exports = command("refresh-exports", _refresh_exports)
     exports.add_argument("--listings", required=True, help="CSV export of the listings")
     exports.add_argument("--sales", required=True, help="CSV export of the property sales")
     exports.add_argument("--weather", required=True, help="xlsx workbook with the daily weather")
-    exports.add_argument("--line-breaks", action="store_true", help="quoted fields may span lines; files aren't split")
+    exports.add_argument("--split-lines", action="store_true", help="split files among tasks; no field may span lines")
 
     for publishing in (refresh, exports):
-        publishing.add_argument("--as-of-year", type=int, default=AS_OF_YEAR, help="latest plausible year built")
         publishing.add_argument("--refresh-id", help="name of this refresh; give it again to resume after a stop")
-        publishing.add_argument("--match-names", action="store_true", help="map the sales' area names to the listings'")
+        also = {"dest": "also", "action": "append_const", "default": []}
+        publishing.add_argument("--all-gold", const=tables.FURTHER_GOLD, help="add rentals and weather trends", **also)
+        publishing.add_argument("--typed-bronze", const=tables.TYPED_BRONZE, help="add bronze with types", **also)
+        for field in (*fields(Assumptions), *fields(TemperatureLimits)):
+            if field.name in _ASSUMPTION_HELP:
+                kind = {"action": "store_true"} if field.type is bool else {"type": field.type}
+                flag = f"--{field.name.replace('_', '-')}"
+                publishing.add_argument(flag, default=field.default, help=_ASSUMPTION_HELP[field.name], **kind)
 
     command("report", _report).add_argument("--rows", type=int, default=12, help="rows to show per section")
 
@@ -175,7 +213,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", required=True, help="folder in which the files arrive")
     stream.add_argument("--every", type=int, help="seconds between batches; without it, catch up and stop")
 
-    command("merge-updates", _merge_updates).add_argument("--updates", required=True, help="Parquet listing updates")
+    merge = command("merge-updates", _merge_updates)
+    merge.add_argument("--updates", required=True, help="Parquet listing updates")
+    merge.add_argument("--defer", action="store_true", help="only record them; the next merge applies them too")
 
     stats, delivery = command("load-stats", _load_stats), command("apply-delivery", _apply_delivery)
     for loading in (stats, delivery):

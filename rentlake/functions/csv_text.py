@@ -30,11 +30,6 @@ def fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(with_quotes, _unquoted)).otherwise(F.split(record, ","))
 
 
-def field_at(all_fields: Column, position: Column | int) -> Column:
-    """One field, counted from 0; null if it is empty or the record has no such position."""
-    return F.nullif(F.get(all_fields, position), F.lit(""))
-
-
 def _unquoted(field: Column) -> Column:
     inner = F.regexp_replace(field, r'\A"|"\z', "")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

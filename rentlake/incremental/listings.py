@@ -1,33 +1,27 @@
-"""Listing updates as changes to the silver table, and as a history of prices."""
+"""Listing updates as typed changes, and as a history of prices."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlake.functions.calendar import hour_number
 from rentlake.functions.conversions import whole_number
-from rentlake.incremental.ledger import VERSION, Ledger
 from rentlake.plans.rules import listing_rules
 from rentlake.sources.raw import LISTING_COLUMNS
-from rentlake.storage.lakehouse import Lakehouse, Table
+from rentlake.storage.lakehouse import Table
 
 PRICE_HISTORY = Table("silver", "listing_price_history")
 
+# Of two updates of a listing, the one that is greater in these is the newer.
+VERSION = ["changed_at", "update_id"]
+
 
 def is_delete() -> Column:
     """Whether an update removes its listing. Any other update carries the listing's whole new row."""
     return F.col("change_type") == "delete"
 
 
-def open_listings(lake: Lakehouse, listings: DataFrame) -> Ledger:
-    """The silver table that takes `listing_changes`, started from the clean listings unless it exists."""
-    ledger = Ledger(lake, "silver", "current_listings")
-    if not ledger.exists():
-        ledger.start(listings)
-    return ledger
-
-
 def listing_changes(updates: DataFrame) -> DataFrame:
-    """Raw updates as typed changes for a ledger. One that fails the rules removes its listing like a delete."""
+    """Raw updates typed as in silver, with `VERSION` and `is_live`. One that fails the rules acts like a delete."""
     rules = listing_rules()
     typed = (rules.typed.get(name, F.col(name)).alias(name) for name in LISTING_COLUMNS)
     return updates.select(*typed, *VERSION, (~is_delete() & ~rules.rejects()).alias("is_live"))

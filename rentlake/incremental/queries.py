@@ -8,21 +8,34 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlake.incremental import listings, sales, supply
+from rentlake.incremental import listings, merging, sales, supply
 from rentlake.operators.batches import arrival_batch
-from rentlake.plans.inputs import clean_listings
+from rentlake.plans import tables as t
+from rentlake.plans.inputs import clean_listings, refresh_sources
+from rentlake.plans.refresh import refresh, run_report
 from rentlake.sources.raw import read_raw
 from rentlake.storage.lakehouse import Lakehouse
 
 
 def listings_upsert(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Merge the listing updates into the stored silver table, in batches by their time of arrival."""
-    ledger = listings.open_listings(Lakehouse.new(spark), clean_listings(spark, data_dir))
-    updates = read_raw(spark, data_dir, "listing_updates")
+    lake, updates = Lakehouse.new(spark), read_raw(spark, data_dir, "listing_updates")
+    lake.publish(t.SILVER_LISTINGS, clean_listings(spark, data_dir))
     batch = arrival_batch(updates, "received_at", batches)
     for number in range(batches):
-        ledger.merge(listings.listing_changes(updates.where(batch == number)))
-    return ledger.live_rows()
+        merging.record_updates(lake, updates.where(batch == number))
+        merging.merge_recorded(lake)
+    return lake.read(t.SILVER_LISTINGS)
+
+
+def medallion_apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the listing updates through stored silver into gold, and show every table before and after."""
+    lake, tables = Lakehouse.new(spark), t.SILVER_AND_ALL_GOLD
+    before = run_report(lake, refresh(lake, refresh_sources(spark, data_dir, *t.SILVER), tables))
+    merging.apply_updates(lake, read_raw(spark, data_dir, "listing_updates"))
+    after = run_report(lake, {table: lake.read(table) for table in tables})
+    previous = before.drop("written_by_run").toDF("table_name", "previous_count", "previous_total")
+    return previous.join(after, "table_name")
 
 
 def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +51,7 @@ def monthly_listing_supply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_property_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the area sale statistics one year of deliveries at a time, keeping the state after each."""
-    return sales.load_yearly_stats(Lakehouse.new(spark), read_raw(spark, data_dir, "property_sales"))
+    return sales.load_stats(Lakehouse.new(spark), read_raw(spark, data_dir, "property_sales"))
 
 
 def late_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,42 +14,41 @@ from rentlake.plans.silver import clean_sales
 from rentlake.storage.lakehouse import Lakehouse, Table
 from rentlake.storage.scratch import materialize
 
+DELIVERY_TOTALS = Table("state", "sales_totals_by_delivery", partition_by="load_year")
 STATS_BY_LOAD = Table("gold", "property_stats_by_load", partition_by="load_year")
 MONTHLY_SALES = Table("gold", "monthly_sales", partition_by="sale_month")
 
 _MONTH_KEY = ["sale_month", "borough_name"]
 
 
-def load_yearly_stats(lake: Lakehouse, raw_sales: DataFrame) -> DataFrame:
-    """Merge whole years of deliveries into the area statistics, and return the state after every load.
+def load_stats(lake: Lakehouse, raw_sales: DataFrame) -> DataFrame:
+    """Merge whole deliveries into the area statistics, and return their state after each year of deliveries.
 
-    A year's state is a partition of its own, made from the state before it and that year's sales
-    alone. Repeating a load therefore writes the same partition again.
+    Every delivery's totals are recorded, so deliveries may come one by one or by the year, in any order.
+    One that is loaded again replaces its earlier self: repeating it is harmless, and correcting it
+    restates its own year and all later ones. Other years and earlier raw rows aren't touched.
     """
-    load_year = F.year("delivered_at").alias("load_year")
-    added = materialize(
-        with_sale_area(clean_sales(raw_sales))
-        .groupBy(*AREA, load_year)
-        .agg(F.count("*").alias("added_count"), *_totals())
-    )
-    years = sorted(raw_sales.agg(F.collect_set(load_year)).first()[0])
-    if not years and lake.current(STATS_BY_LOAD) is None:
-        lake.publish(STATS_BY_LOAD, added)
-    for year in years:
-        _merge_load(lake, year, added.where(F.col("load_year") == year))
-    return lake.read(STATS_BY_LOAD).select("load_year", *AREA, "added_count", "sales_count", _mean_price())
-
-
-def _merge_load(lake: Lakehouse, year: int, added: DataFrame) -> None:
-    stored = lake.current(STATS_BY_LOAD)
-    loaded = [int(value) for value in stored.partitions] if stored else []
-    if year not in loaded and any(other > year for other in loaded):
-        raise ValueError(f"The load of {year} comes after that of {max(loaded)}; loads must be merged in order")
-    if earlier := [other for other in loaded if other < year]:
-        before = lake.read(STATS_BY_LOAD).where(F.col("load_year") == max(earlier))
-        added = added.unionByName(before.withColumn("added_count", F.lit(0)))
-    sums = (F.sum(name).alias(name) for name in ("added_count", "sales_count", "price_total"))
-    lake.replace_partitions(STATS_BY_LOAD, added.groupBy(*AREA).agg(*sums).withColumn("load_year", F.lit(year)))
+    deliveries = raw_sales.select("delivered_at").distinct()
+    totals = with_sale_area(clean_sales(raw_sales)).groupBy(*AREA, "delivered_at").agg(*_totals())
+    # A row without totals marks each delivery, also one that has no clean sale.
+    marked = totals.unionByName(deliveries, allowMissingColumns=True)
+    added = materialize(marked.withColumn("load_year", F.year("delivered_at")))
+    years = added.agg(F.collect_set("load_year")).first()[0]
+    if lake.current(DELIVERY_TOTALS):
+        recorded = lake.read(DELIVERY_TOTALS).where(F.col("load_year").isin(years))
+        added = added.unionByName(recorded.join(added.select("delivered_at").distinct(), "delivered_at", "left_anti"))
+    recorded = lake.replace_partitions(DELIVERY_TOTALS, added)
+
+    entries = recorded.dropna(subset="sales_count").drop("delivered_at").withColumn("added_count", F.col("sales_count"))
+    states = lake.read(STATS_BY_LOAD) if lake.current(STATS_BY_LOAD) else lake.publish(STATS_BY_LOAD, entries.limit(0))
+    loaded = sorted(map(int, lake.current(DELIVERY_TOTALS).partitions))
+    for previous, year in zip([None, *loaded], loaded):
+        if any(changed <= year for changed in years):
+            carried = states.where(F.col("load_year") == previous).withColumn("added_count", F.lit(0))
+            sums = (F.sum(name).alias(name) for name in ("added_count", "sales_count", "price_total"))
+            state = entries.where(F.col("load_year") == year).unionByName(carried).groupBy(*AREA).agg(*sums)
+            states = lake.replace_partitions(STATS_BY_LOAD, state.withColumn("load_year", F.lit(year)), [year])
+    return states.select("load_year", *AREA, "added_count", "sales_count", _mean_price())
 
 
 def publish_monthly_sales(lake: Lakehouse, raw_sales: DataFrame, before: datetime) -> DataFrame:

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from rentlake.functions.calendar import month_number
 from rentlake.functions.places import AREA, with_listing_area
-from rentlake.incremental.ledger import VERSION
-from rentlake.incremental.listings import listing_changes
+from rentlake.incremental.listings import VERSION, listing_changes
 from rentlake.storage.scratch import materialize
 
 

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentlake.functions.calendar import microseconds
+
 
 def arrival_batch(rows: DataFrame, time: str, batches: int) -> Column:
     """A row's batch number from 0: which of `batches` equal spans of the zoneless `time` column it lies in."""
-    since_epoch = (F.col(time) - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(20,6)").cast("double")
+    since_epoch = microseconds(F.col(time))
     first, last = rows.agg(F.min(since_epoch), F.max(since_epoch)).first()
     if first == last:
         return F.lit(0)

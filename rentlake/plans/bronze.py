@@ -43,28 +43,42 @@ def refused_listing_files(text_files: DataFrame) -> DataFrame:
     )
 
 
-def property_sales(text_files: DataFrame) -> DataFrame:
-    """The records of all sales files. Headers drift, so each file is read by its own."""
-    files = text_files.where(landing.in_folder(landing.SALES_FOLDER) & landing.is_csv())
-    return delimited.read_by_header(files, expected=[EXPORT_INDEX, *SALE_COLUMNS])
+def sales_files(text_files: DataFrame) -> DataFrame:
+    """The finished uploads in the sales folder. None of them is refused."""
+    return text_files.where(landing.in_folder(landing.SALES_FOLDER) & landing.is_csv())
 
 
-def weather(workbooks: DataFrame) -> DataFrame:
-    """The filled rows below the header of every readable workbook, metadata rows included.
+def sales_headers(text_files: DataFrame) -> DataFrame:
+    """The column `names` of each sales file. One without any known title is loaded too, but likely lacks its header."""
+    named = delimited.with_column_names(delimited.with_titles(sales_files(text_files)))
+    is_known = F.exists("names", lambda name: F.lower(name).isin(SALE_COLUMNS))
+    return named.select("path", "names", F.coalesce(is_known, F.lit(False)).alias("has_known_title"))
+
+
+def property_sales(text_files: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """The records of all sales files. Headers drift, so each file is read by its own; stored ones save a pass."""
+    return delimited.read_by_header(sales_files(text_files), [EXPORT_INDEX, *SALE_COLUMNS], headers)
+
+
+def sheet_rows(workbooks: DataFrame) -> DataFrame:
+    """The weather workbooks unpacked, for `weather` and `workbook_log`."""
+    return first_sheet_rows(workbooks, len(WEATHER_COLUMNS))
+
+
+def weather(sheets: DataFrame) -> DataFrame:
+    """The filled `sheet_rows` below the header of every readable workbook, metadata rows included.
 
     The header gives the same place three times. Whichever place it is, the readings get the name
     `city` with their position; the `workbook_log` keeps the names that each header gives them.
     """
     return (
-        first_sheet_rows(workbooks, len(WEATHER_COLUMNS))
-        .where(F.col("row_number") > 1)
+        sheets.where(F.col("row_number") > 1)
         .select(*(F.col("cells")[position].alias(name) for position, name in enumerate(WEATHER_COLUMNS)))
         .dropna(how="all")
     )
 
 
-def workbook_log(workbooks: DataFrame) -> DataFrame:
+def workbook_log(sheets: DataFrame) -> DataFrame:
     """Each workbook with its titles as cleaned, distinct `names`, or with the `problem` that makes it unreadable."""
-    sheet_rows = first_sheet_rows(workbooks, len(WEATHER_COLUMNS))
-    headers = sheet_rows.where("row_number = 1 OR problem IS NOT NULL").withColumnRenamed("cells", "titles")
+    headers = sheets.where("row_number = 1 OR problem IS NOT NULL").withColumnRenamed("cells", "titles")
     return delimited.with_column_names(headers).select("path", "names", "problem")

@@ -4,6 +4,8 @@ Listings and sales meet only after at least one side has been reduced to a row p
 many-to-many pairing of the two is counted and never built.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,9 +90,10 @@ def property_stats(sales: DataFrame, *also_by: Column | str) -> DataFrame:
     )
 
 
-def with_supply(rows: DataFrame, supply: DataFrame, how: str = "inner") -> DataFrame:
+def with_supply(rows: DataFrame, supply: DataFrame, how: str = "inner", also_on: Sequence[str] = ()) -> DataFrame:
     """Rows that have an `AREA`, with the figures of that area from `neighborhood_stats`."""
-    return rows.join(supply.withColumnsRenamed({own: name for name, own in LISTING_SPELLING.items()}), AREA, how)
+    figures = supply.withColumnsRenamed({own: name for name, own in LISTING_SPELLING.items()})
+    return rows.join(figures, [*AREA, *also_on], how)
 
 
 def high_demand_neighborhoods(supply: DataFrame, limit: int = TOP_LIST_LENGTH) -> DataFrame:
@@ -156,10 +159,11 @@ def weather_trends(weather: DataFrame) -> DataFrame:
     )
 
 
-def with_readings(sales: DataFrame, days: DataFrame) -> DataFrame:
+def with_readings(sales: DataFrame, days: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
     """The sales on days of `daily_weather`, with the day's number of `readings` and their summed `degrees`."""
     degrees = (F.col("readings") * F.col("mean_temperature")).alias("degrees")
-    return with_sale_area(sales).join(days.select(F.col("date").alias("sale_date"), "readings", degrees), "sale_date")
+    figures = days.select(F.col("date").alias("sale_date"), *also_on, "readings", degrees)
+    return with_sale_area(sales).join(figures, ["sale_date", *also_on])
 
 
 def rental_averages() -> list[Column]:
@@ -188,9 +192,12 @@ def scored_sales(sales: DataFrame, opportunities: DataFrame) -> DataFrame:
     return with_sale_area(sales).join(opportunities, AREA).withColumns(metrics.property_score_columns())
 
 
-def scored_listings(listings: DataFrame, opportunities: DataFrame, how: str = "inner") -> DataFrame:
+def scored_listings(
+    listings: DataFrame, opportunities: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
+) -> DataFrame:
     """The listings in areas of the stored `opportunities`, with the area's figures and their own score."""
-    return with_listing_area(listings).join(opportunities, AREA, how).withColumns(metrics.listing_score_columns())
+    with_figures = with_listing_area(listings).join(opportunities, [*AREA, *also_on], how)
+    return with_figures.withColumns(metrics.listing_score_columns())
 
 
 def top_properties(sales: DataFrame, opportunities: DataFrame, by_borough: bool = False) -> DataFrame:

@@ -1,37 +1,46 @@
 """The bronze, silver and gold rows that a job finds in its data folder.
 
 If the folder is the root of a refreshed lakehouse, they are read from its published tables, so the raw
-rows are cleaned once for all jobs. Otherwise it holds the raw tables, and they are computed from those.
+rows are cleaned once for all jobs. Otherwise they are computed from what the landing streams have
+appended to bronze there, or from the raw tables that it holds.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlake.functions.names import with_lower_case_names
 from rentlake.plans import market
 from rentlake.plans import tables as t
 from rentlake.plans.bronze import EXPORT_INDEX
-from rentlake.plans.refresh import medallion_plan
+from rentlake.plans.refresh import assumptions_in
+from rentlake.plans.steps import Step, medallion_plan
 from rentlake.sources.raw import read_raw
+from rentlake.storage.appending import BATCH
 from rentlake.storage.lakehouse import Lakehouse, Table
 from rentlake.storage.scratch import materialize_all
 
-_RAW_TABLES = {t.BRONZE_LISTINGS: "listings", t.BRONZE_SALES: "property_sales", t.BRONZE_WEATHER: "weather_sheet"}
+RAW_TABLES = {t.BRONZE_LISTINGS: "listings", t.BRONZE_SALES: "property_sales", t.BRONZE_WEATHER: "weather_sheet"}
+_STREAMED_TABLES = {t.BRONZE_LISTINGS: (t.ARRIVED_LISTINGS, "path"), t.BRONZE_SALES: (t.ARRIVED_SALES,)}
 
 
 def rows_of(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A medallion table as it is published in the folder, or else as it would be from the raw tables there."""
+    """A medallion table as it is published in the folder, or else as it would be from what lies there."""
     lake = Lakehouse(spark, data_dir)
-    return lake.read(table) if lake.current(table) else _computed(spark, data_dir, table)
+    return _stored_or_computed(lake, medallion_plan(assumptions_in(lake)), table)
 
 
 def refresh_sources(spark: SparkSession, data_dir: str, *tables: Table) -> dict[Table, DataFrame]:
     """What a refresh of the tables needs from the folder: silver where it is published, or else bronze."""
     lake, sources = Lakehouse(spark, data_dir), {}
-    for source in {source for table in tables for source in medallion_plan()[table].inputs}:
-        if source in t.BRONZE or (source in t.SILVER and lake.current(source)):
-            sources[source] = rows_of(spark, data_dir, source)
-        else:
-            sources |= refresh_sources(spark, data_dir, source)
+    plan = medallion_plan(assumptions_in(lake))
+    needed = [source for table in tables for source in plan[table].inputs]
+    while needed:
+        source = needed.pop()
+        if not (source in t.BRONZE or (source.layer == "silver" and lake.current(source))):
+            needed += plan[source].inputs
+        elif source not in sources:
+            sources[source] = _stored_or_computed(lake, plan, source)
     return sources
 
 
@@ -87,8 +96,12 @@ def opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_of(spark, data_dir, t.INVESTMENT_OPPORTUNITIES)
 
 
-def _computed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    if table in _RAW_TABLES:
-        return read_raw(spark, data_dir, _RAW_TABLES[table])
-    step = medallion_plan()[table]
-    return step.build(*(_computed(spark, data_dir, source) for source in step.inputs))
+def _stored_or_computed(lake: Lakehouse, plan: Mapping[Table, Step], table: Table) -> DataFrame:
+    if lake.current(table):
+        return lake.read(table)
+    streamed, *origin = _STREAMED_TABLES.get(table, [None])
+    if streamed and lake.current(streamed):
+        return lake.read(streamed).drop(BATCH, *origin)
+    if table in RAW_TABLES:
+        return read_raw(lake.spark, lake.root, RAW_TABLES[table])
+    return plan[table].build(*(_stored_or_computed(lake, plan, source) for source in plan[table].inputs))

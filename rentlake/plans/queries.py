@@ -3,6 +3,9 @@
 They write to `Lakehouse.of_session`. The silver and gold jobs start from `inputs.refresh_sources`.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,33 +13,70 @@ from rentlake.plans import gold, silver
 from rentlake.plans import tables as t
 from rentlake.plans.bronze import EXPORT_INDEX
 from rentlake.plans.inputs import refresh_sources, unclean_rows
-from rentlake.plans.refresh import full_refresh, refresh
+from rentlake.plans.refresh import assumptions_in, full_refresh, refresh, run_report
+from rentlake.plans.rules import TemperatureLimits
+from rentlake.plans.steps import Assumptions
+from rentlake.quality.profiles import stored_types
 from rentlake.sources import landing
 from rentlake.sources.raw import SALE_COLUMNS, read_raw
 from rentlake.storage.lakehouse import Lakehouse, Table
 
-_LANDED = {t.LANDED_TEXT_FILES: "landing_files", t.LANDED_WORKBOOKS: "weather_workbooks"}
+# What the standard figures are compared with: every assumption is the other one that is in common use.
+OTHER_ASSUMPTIONS = Assumptions(
+    as_of_year=2025,
+    legacy_weather_cut=True,
+    temperature_limits=TemperatureLimits(lowest_maximum=-20),
+    borough_occupancy=0.7,
+    area_occupancy=0.8,
+    rank_by_borough=True,
+)
+
+_RAW_FILES = {
+    t.LANDED_LISTING_FILES: "landing_files",
+    t.LANDED_SALES_FILES: "landing_files",
+    t.LANDED_WORKBOOKS: "weather_workbooks",
+}
 
 
 def landing_zone_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what has landed, and create the bronze, silver and gold schemas where absent."""
     Lakehouse.of_session(spark).create_schemas()
-    return landing.manifest(*(read_raw(spark, data_dir, name) for name in _LANDED.values()))
+    return _landed(spark, data_dir).manifest
+
+
+def landing_folder_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many files and bytes lie in each landing folder and when the last arrived."""
+    return landing.folder_inventory(_landed(spark, data_dir).manifest)
 
 
 def medallion_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every layer from the landed files; report each table's row count and control total."""
-    return full_refresh(Lakehouse.of_session(spark), *(read_raw(spark, data_dir, name) for name in _LANDED.values()))
+    return full_refresh(Lakehouse.of_session(spark), _landed(spark, data_dir))
+
+
+def medallion_refresh_with_assumptions(
+    spark: SparkSession, data_dir: str, runs: Sequence[Assumptions] = (Assumptions(), OTHER_ASSUMPTIONS)
+) -> DataFrame:
+    """Show how every silver and gold table moves when a trial lakehouse is refreshed under other assumptions."""
+    lake, sources, reports = Lakehouse.new(spark), refresh_sources(spark, data_dir, *t.SILVER), []
+    for run, assumptions in enumerate(runs, 1):
+        stored = refresh(lake, sources, t.SILVER_AND_ALL_GOLD, assumptions=assumptions, first_run=run)
+        reports.append(run_report(lake, stored))
+    report = reduce(DataFrame.union, reports)
+    return report.select(F.col("written_by_run").alias("run"), "table_name", "row_count", "control_total")
 
 
 def bronze_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed listing files as text, and record those refused for their header."""
-    return _load(spark, data_dir, t.LANDED_TEXT_FILES, t.BRONZE_LISTINGS, t.REFUSED_LISTING_FILES)
+    sources = _files(spark, data_dir, t.LANDED_LISTING_FILES)
+    stored = refresh(Lakehouse.of_session(spark), sources, [t.BRONZE_LISTINGS, t.REFUSED_LISTING_FILES])
+    return stored[t.BRONZE_LISTINGS]
 
 
 def bronze_property_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed sales files, each by its own header, and show the columns that are in common use."""
-    stored = _load(spark, data_dir, t.LANDED_TEXT_FILES, t.BRONZE_SALES)
+    sources = _files(spark, data_dir, t.LANDED_SALES_FILES)
+    stored = refresh(Lakehouse.of_session(spark), sources, [t.BRONZE_SALES, t.SALES_FILE_HEADERS])[t.BRONZE_SALES]
     zip_code = F.col("zip_code") if "zip_code" in map(str.lower, stored.columns) else F.lit(None).cast("string")
     shown = [F.col(name).alias(name) for name in SALE_COLUMNS]
     shown.insert(SALE_COLUMNS.index("address") + 1, zip_code.alias("zip_code"))
@@ -45,7 +85,16 @@ def bronze_property_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed weather workbooks as text, and record those that can't be read."""
-    return _load(spark, data_dir, t.LANDED_WORKBOOKS, t.BRONZE_WEATHER, t.WORKBOOK_LOG)
+    sources, tables = _files(spark, data_dir, t.LANDED_WORKBOOKS), [t.BRONZE_WEATHER, t.WORKBOOK_LOG]
+    return refresh(Lakehouse.of_session(spark), sources, tables, scratch=[t.SHEET_ROWS])[t.BRONZE_WEATHER]
+
+
+def typed_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed listing and sales files with types that fit all their values, and describe the columns."""
+    sources = _files(spark, data_dir, t.LANDED_LISTING_FILES, t.LANDED_SALES_FILES)
+    tables = [*t.TYPED_BRONZE, t.REFUSED_LISTING_FILES, t.SALES_FILE_HEADERS]
+    stored = refresh(Lakehouse.of_session(spark), sources, tables, scratch=[t.BRONZE_LISTINGS, t.BRONZE_SALES])
+    return stored_types({"listings": stored[t.TYPED_LISTINGS], "property_sales": stored[t.TYPED_SALES]})
 
 
 def silver_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +119,7 @@ def weather_positional_cut(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_property_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each borough's average property price, estimated yearly revenue and return on investment."""
-    return _publish(spark, data_dir, t.PROPERTY_REVENUE, t.SILVER_LISTINGS, t.SILVER_SALES)
+    return _publish(spark, data_dir, t.PROPERTY_REVENUE)
 
 
 def gold_neighborhood_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,12 +174,18 @@ def gold_top_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*gold.TOP_LISTING_SUMMARY, *figures)
 
 
-def _load(spark: SparkSession, data_dir: str, landed: Table, table: Table, *reports: Table) -> DataFrame:
-    sources = {landed: read_raw(spark, data_dir, _LANDED[landed])}
-    return refresh(Lakehouse.of_session(spark), sources, [table, *reports])[table]
+def _landed(spark: SparkSession, data_dir: str) -> landing.Landed:
+    return landing.from_tables(*_files(spark, data_dir, t.LANDED_LISTING_FILES, t.LANDED_WORKBOOKS).values())
+
+
+def _files(spark: SparkSession, data_dir: str, *landed: Table) -> dict[Table, DataFrame]:
+    return {table: read_raw(spark, data_dir, _RAW_FILES[table]) for table in landed}
+
 
+def _publish(spark: SparkSession, data_dir: str, table: Table, *scratch: Table) -> DataFrame:
+    """Publish one table and no other, under the assumptions of the folder's last refresh.
 
-def _publish(spark: SparkSession, data_dir: str, table: Table, *stored_inputs: Table) -> DataFrame:
-    """Publish a table, and before it the inputs that it reads twice or that a join must know the size of."""
-    sources = refresh_sources(spark, data_dir, table)
-    return refresh(Lakehouse.of_session(spark), sources, {table, *stored_inputs} - sources.keys())[table]
+    `scratch` names the inputs to store first, because it reads them twice or a join must know their size.
+    """
+    sources, assumptions = refresh_sources(spark, data_dir, table), assumptions_in(Lakehouse(spark, data_dir))
+    return refresh(Lakehouse.of_session(spark), sources, [table], assumptions=assumptions, scratch=scratch)[table]

@@ -1,21 +1,20 @@
 """Publishing the medallion tables in order, from the start or from where an earlier run stopped."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import asdict
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlake.plans import bronze, gold, market, silver
 from rentlake.plans import tables as t
-from rentlake.plans.rules import AS_OF_YEAR
-from rentlake.quality import crosswalk
+from rentlake.plans.steps import Assumptions, Step, medallion_plan
 from rentlake.session import start_job
-from rentlake.sources import landing
 from rentlake.sources.delimited import read_export
+from rentlake.sources.landing import Landed
 from rentlake.storage.lakehouse import Lakehouse, Table
+from rentlake.storage.scratch import materialize
 
 # The column whose sum lets an operator compare a table between runs and against its source.
 CONTROL_TOTALS = {
@@ -26,118 +25,88 @@ CONTROL_TOTALS = {
     t.INVESTMENT_OPPORTUNITIES: "listing_count",
 }
 
-
-@dataclass(frozen=True)
-class Step:
-    """How one table is made: `build` takes the rows of the `inputs`, in their order."""
-
-    build: Callable[..., DataFrame]
-    inputs: Sequence[Table]
-
-
-def medallion_plan(as_of_year: int = AS_OF_YEAR) -> dict[Table, Step]:
-    """The step that makes each table, inputs first. Replace an entry to run a refresh with other parameters."""
-    return {
-        t.LANDING_MANIFEST: Step(landing.manifest, [t.LANDED_TEXT_FILES, t.LANDED_WORKBOOKS]),
-        t.REFUSED_LISTING_FILES: Step(bronze.refused_listing_files, [t.LANDED_TEXT_FILES]),
-        t.WORKBOOK_LOG: Step(bronze.workbook_log, [t.LANDED_WORKBOOKS]),
-        t.BRONZE_LISTINGS: Step(bronze.listings, [t.LANDED_TEXT_FILES]),
-        t.BRONZE_SALES: Step(bronze.property_sales, [t.LANDED_TEXT_FILES]),
-        t.BRONZE_WEATHER: Step(bronze.weather, [t.LANDED_WORKBOOKS]),
-        t.SILVER_LISTINGS: Step(silver.clean_listings, [t.BRONZE_LISTINGS]),
-        t.SILVER_SALES: Step(partial(silver.clean_sales, as_of_year=as_of_year), [t.BRONZE_SALES]),
-        t.SILVER_WEATHER: Step(silver.clean_weather, [t.BRONZE_WEATHER]),
-        t.PROPERTY_REVENUE: Step(gold.property_revenue, [t.SILVER_LISTINGS, t.SILVER_SALES]),
-        t.NEIGHBORHOOD_STATS: Step(gold.neighborhood_stats, [t.SILVER_LISTINGS]),
-        t.PROPERTY_STATS: Step(gold.property_stats, [t.SILVER_SALES]),
-        t.WEATHER_TRENDS: Step(gold.weather_trends, [t.SILVER_WEATHER]),
-        t.HIGH_DEMAND_NEIGHBORHOODS: Step(gold.high_demand_neighborhoods, [t.NEIGHBORHOOD_STATS]),
-        t.RENTALS: Step(gold.rentals, [t.NEIGHBORHOOD_STATS, t.SILVER_SALES]),
-        t.SEASONAL_TRENDS: Step(gold.seasonal_trends, [t.NEIGHBORHOOD_STATS, t.SILVER_SALES, t.SILVER_WEATHER]),
-        t.INVESTMENT_OPPORTUNITIES: Step(gold.investment_opportunities, [t.NEIGHBORHOOD_STATS, t.PROPERTY_STATS]),
-        t.RENTAL_YIELD: Step(gold.rental_yield, [t.INVESTMENT_OPPORTUNITIES]),
-        t.TOP_PROPERTIES: Step(gold.top_properties, [t.SILVER_SALES, t.INVESTMENT_OPPORTUNITIES]),
-        t.TOP_LISTINGS: Step(gold.top_listings, [t.SILVER_LISTINGS, t.INVESTMENT_OPPORTUNITIES]),
-    }
-
-
-def with_matched_names(plan: Mapping[Table, Step]) -> dict[Table, Step]:
-    """The plan with a crosswalk, so that gold also counts the sales under abbreviated or misread names."""
-
-    def mapping(listings: DataFrame, sales: DataFrame) -> DataFrame:
-        return crosswalk.crosswalk(market.area_totals(listings, sales))
-
-    def on_renamed_sales(step: Step) -> Step:
-        return replace(step, inputs=[t.RENAMED_SALES if table == t.SILVER_SALES else table for table in step.inputs])
-
-    return {
-        **{table: step for table, step in plan.items() if table.layer != "gold"},
-        t.NEIGHBORHOOD_CROSSWALK: Step(mapping, [t.SILVER_LISTINGS, t.SILVER_SALES]),
-        t.RENAMED_SALES: Step(crosswalk.with_listing_names, [t.SILVER_SALES, t.NEIGHBORHOOD_CROSSWALK]),
-        **{table: on_renamed_sales(step) for table, step in plan.items() if table.layer == "gold"},
-    }
+# The first of these that a table has is the figure that shows best whether a run changed it.
+KEY_FIGURES = (
+    "property_score",
+    "listing_score",
+    "rental_yield",
+    "roi",
+    "rental_count",
+    "day_count",
+    "listing_count",
+    "sales_count",
+    "price",
+    "sale_price",
+    "mean_temperature",
+)
 
 
 def refresh(
     lake: Lakehouse,
     sources: Mapping[Table, DataFrame],
     tables: Collection[Table],
-    plan: Mapping[Table, Step] | None = None,
+    steps: Mapping[Table, Step] | None = None,
     refresh_id: str | None = None,
+    assumptions: Assumptions = Assumptions(),
+    scratch: Collection[Table] = (),
+    first_run: int = 1,
 ) -> dict[Table, DataFrame]:
     """Publish the given `tables` from the `sources` and return them as stored.
 
-    A table reads its inputs from storage if they are published too; any other input is computed on
-    the way. Every table is written as soon as its own inputs are there. Each write records the
-    `refresh_id` and the number of the run. Calling again with the same id resumes: tables that this
-    refresh has finished are left as they are.
+    They are made by the `medallion_plan` of the `assumptions`, in which `steps` replace their namesakes.
+    A table reads its inputs from storage if they are published too, or are named in `scratch` and so
+    written to the shared folder; any other input is computed on the way. Every table is written as soon
+    as its own inputs are there.
+
+    Each write records the `refresh_id`, the assumptions and the number of the run. Calling again with the
+    same id resumes: tables that this refresh has finished are left as they are. Resuming under other
+    assumptions is refused.
     """
-    plan = plan or medallion_plan()
-    finished = finished_by_run(lake, tables, refresh_id) if refresh_id else {}
-    run = max(finished.values(), default=0) + 1
+    plan = medallion_plan(assumptions) | dict(steps or {})
+    finished = _finished_by_run(lake, plan, refresh_id, assumptions) if refresh_id else {}
+    notes = {"refresh_id": refresh_id, "assumptions": asdict(assumptions)}
+    notes["run"] = max(finished.values()) + 1 if finished else first_run
     writes: dict[Table, Future[DataFrame]] = {}
 
     def rows_of(table: Table) -> DataFrame:
-        if table in tables:
+        if table in writes:
             return writes[table].result()
         return sources[table] if table in sources else build(table)
 
     def build(table: Table) -> DataFrame:
         return plan[table].build(*map(rows_of, plan[table].inputs))
 
-    def publish(table: Table) -> DataFrame:
-        if table in finished:
-            return lake.read(table)
-        return lake.publish(table, build(table), refresh_id=refresh_id, run=run)
+    def store(table: Table) -> DataFrame:
+        if table not in tables:
+            return materialize(build(table))
+        return lake.register(table) if table in finished else lake.publish(table, build(table), **notes)
 
     with ThreadPoolExecutor(len(plan)) as pool:
         for table in plan:
-            if table in tables:
-                writes[table] = start_job(lake.spark, pool, partial(publish, table))
+            if table in tables or (table in scratch and table not in sources):
+                writes[table] = start_job(lake.spark, pool, partial(store, table))
     return {table: writes[table].result() for table in tables}
 
 
-def finished_by_run(lake: Lakehouse, tables: Collection[Table], refresh_id: str) -> dict[Table, int]:
-    """Those of the tables whose visible rows come from the given refresh, with the run that wrote each."""
-    notes = {table: lake.notes(table) for table in tables}
-    return {table: note["run"] for table, note in notes.items() if note.get("refresh_id") == refresh_id}
+def assumptions_in(lake: Lakehouse) -> Assumptions:
+    """The assumptions under which a lakehouse's silver tables were refreshed; the defaults if there are none."""
+    recorded = filter(None, (lake.notes(table).get("assumptions") for table in t.SILVER))
+    return next(map(Assumptions.from_dict, recorded), Assumptions())
 
 
 def full_refresh(
     lake: Lakehouse,
-    text_files: DataFrame,
-    workbooks: DataFrame,
-    as_of_year: int = AS_OF_YEAR,
+    landed: Landed,
+    assumptions: Assumptions = Assumptions(),
     refresh_id: str | None = None,
-    match_names: bool = False,
+    also: Collection[Table] = (),
 ) -> DataFrame:
     """Take the landed files through bronze and silver to gold, and return the `control_report`.
 
-    What has landed and what couldn't be loaded is recorded in the audit schema. For `match_names`,
-    see `with_matched_names`.
+    What has landed and what couldn't be loaded is recorded in the audit schema. A CSV file is read twice,
+    for its header and for its records, and a workbook once. `also` adds tables such as `FURTHER_GOLD`.
     """
-    sources = {t.LANDED_TEXT_FILES: text_files, t.LANDED_WORKBOOKS: workbooks}
-    return _refresh_layers(lake, sources, t.AUDIT, medallion_plan(as_of_year), refresh_id, match_names)
+    return _refresh_layers(lake, dict(zip(t.LANDED, landed, strict=True)), t.AUDIT, {}, assumptions, refresh_id, also)
 
 
 def refresh_from_exports(
@@ -145,19 +114,18 @@ def refresh_from_exports(
     listings_csv: str,
     sales_csv: str,
     weather_xlsx: str,
-    as_of_year: int = AS_OF_YEAR,
+    assumptions: Assumptions = Assumptions(),
     refresh_id: str | None = None,
-    match_names: bool = False,
-    line_breaks: bool = False,
+    also: Collection[Table] = (),
+    split_lines: bool = False,
 ) -> DataFrame:
-    """Like `full_refresh`, for sources that come as one export each, too large to be read by one task."""
-    spark = lake.spark
-    plan = medallion_plan(as_of_year) | {
-        t.BRONZE_LISTINGS: Step(partial(read_export, spark, listings_csv, line_breaks=line_breaks), []),
-        t.BRONZE_SALES: Step(partial(read_export, spark, sales_csv, line_breaks=line_breaks), []),
+    """Like `full_refresh`, for sources that come as exports of any size. See `read_export` for `split_lines`."""
+    steps = {
+        table: Step(partial(read_export, lake.spark, path, split_lines), [])
+        for table, path in ((t.BRONZE_LISTINGS, listings_csv), (t.BRONZE_SALES, sales_csv))
     }
-    sources = {t.LANDED_WORKBOOKS: spark.read.format("binaryFile").load(weather_xlsx)}
-    return _refresh_layers(lake, sources, [t.WORKBOOK_LOG], plan, refresh_id, match_names)
+    sources = {t.LANDED_WORKBOOKS: lake.spark.read.format("binaryFile").load(weather_xlsx)}
+    return _refresh_layers(lake, sources, [t.WORKBOOK_LOG], steps, assumptions, refresh_id, also)
 
 
 def control_report(stored: Mapping[Table, DataFrame]) -> DataFrame:
@@ -182,29 +150,45 @@ def skipped_files(lake: Lakehouse) -> DataFrame:
 
 
 def run_report(lake: Lakehouse, stored: Mapping[Table, DataFrame]) -> DataFrame:
-    """One row per stored table with its `row_count` and the run of its refresh that wrote it."""
+    """Per stored table: its `row_count`, the sum of its key figure as `control_total`, and the run that wrote it."""
 
     def summary(table: Table) -> DataFrame:
+        figure = next((F.col(name) for name in KEY_FIGURES if name in stored[table].columns), F.lit(0))
         return stored[table].select(
             F.lit(f"{table.layer}_{table.name}").alias("table_name"),
             F.count("*").alias("row_count"),
+            F.zeroifnull(F.sum(figure.try_cast("double"))).alias("control_total"),
             F.lit(lake.notes(table)["run"]).alias("written_by_run"),
         )
 
-    return reduce(DataFrame.unionByName, map(summary, stored))
+    return reduce(DataFrame.union, map(summary, stored))
+
+
+def _finished_by_run(
+    lake: Lakehouse, tables: Collection[Table], refresh_id: str, assumptions: Assumptions
+) -> dict[Table, int]:
+    """Those of the tables whose visible rows come from the given refresh, with the run that wrote each."""
+    finished = {}
+    for table in tables:
+        notes = lake.notes(table)
+        if notes.get("refresh_id") == refresh_id:
+            if notes.get("assumptions") != asdict(assumptions):
+                raise ValueError(f"Refresh {refresh_id} began under other assumptions: {notes.get('assumptions')}")
+            finished[table] = notes["run"]
+    return finished
 
 
 def _refresh_layers(
     lake: Lakehouse,
     sources: Mapping[Table, DataFrame],
-    side_tables: Collection[Table],
-    plan: Mapping[Table, Step],
+    audit: Collection[Table],
+    steps: Mapping[Table, Step],
+    assumptions: Assumptions,
     refresh_id: str | None,
-    match_names: bool,
+    also: Collection[Table],
 ) -> DataFrame:
-    if match_names:
-        plan, side_tables = with_matched_names(plan), (*side_tables, t.NEIGHBORHOOD_CROSSWALK)
     lake.create_schemas()
-    layers = (*t.BRONZE, *t.SILVER, *t.GOLD)
-    stored = refresh(lake, sources, (*side_tables, *layers), plan, refresh_id)
+    layers = (*t.BRONZE, *t.SILVER, *t.GOLD, *also)
+    crosswalk = [t.NEIGHBORHOOD_CROSSWALK] if assumptions.match_names else []
+    stored = refresh(lake, sources, (*audit, *crosswalk, *layers), steps, refresh_id, assumptions, [t.SHEET_ROWS])
     return control_report({table: stored[table] for table in layers})

@@ -1,20 +1,34 @@
 """The tables of the medallion plan, each with its rule on schema changes."""
 
+from rentlake.storage.appending import BATCH
 from rentlake.storage.lakehouse import Table
 from rentlake.storage.schema_rules import SchemaRule
 
 # The plan's inputs. They are handed to a refresh and never written.
-LANDED_TEXT_FILES = Table("landing", "text_files")
+LANDED_FILE_LIST = Table("landing", "file_list")
+LANDED_LISTING_FILES = Table("landing", "listing_files")
+LANDED_SALES_FILES = Table("landing", "sales_files")
 LANDED_WORKBOOKS = Table("landing", "workbooks")
+# The workbooks are unpacked once, to scratch, for the two tables that need them.
+SHEET_ROWS = Table("landing", "sheet_rows")
 
 LANDING_MANIFEST = Table("audit", "landing_manifest")
 REFUSED_LISTING_FILES = Table("audit", "refused_listing_files")
+SALES_FILE_HEADERS = Table("audit", "sales_file_headers")
 WORKBOOK_LOG = Table("audit", "workbook_log")
 
 BRONZE_LISTINGS = Table("bronze", "listings", SchemaRule.STRICT)
 BRONZE_SALES = Table("bronze", "property_sales", SchemaRule.MERGE)
 BRONZE_WEATHER = Table("bronze", "weather", SchemaRule.STRICT)
 
+# Bronze with inferred column types, for exploring. Silver is always made from the text.
+TYPED_LISTINGS = Table("bronze", "typed_listings")
+TYPED_SALES = Table("bronze", "typed_property_sales")
+
+# Bronze as the landing streams append to it.
+ARRIVED_LISTINGS = Table("bronze", "arrived_listings", partition_by=BATCH)
+ARRIVED_SALES = Table("bronze", "arrived_property_sales", SchemaRule.MERGE, BATCH)
+
 SILVER_LISTINGS = Table("silver", "listings")
 SILVER_SALES = Table("silver", "property_sales")
 SILVER_WEATHER = Table("silver", "weather", SchemaRule.STRICT)
@@ -35,10 +49,11 @@ INVESTMENT_OPPORTUNITIES = Table("gold", "investment_opportunities")
 TOP_PROPERTIES = Table("gold", "top_properties", SchemaRule.STRICT)
 TOP_LISTINGS = Table("gold", "top_listings", SchemaRule.STRICT)
 
-AUDIT = (LANDING_MANIFEST, REFUSED_LISTING_FILES, WORKBOOK_LOG)
+LANDED = (LANDED_FILE_LIST, LANDED_LISTING_FILES, LANDED_SALES_FILES, LANDED_WORKBOOKS)
+AUDIT = (LANDING_MANIFEST, REFUSED_LISTING_FILES, SALES_FILE_HEADERS, WORKBOOK_LOG)
 BRONZE = (BRONZE_LISTINGS, BRONZE_SALES, BRONZE_WEATHER)
+TYPED_BRONZE = (TYPED_LISTINGS, TYPED_SALES)
 SILVER = (SILVER_LISTINGS, SILVER_SALES, SILVER_WEATHER)
-# The gold tables of a full refresh. Rentals and weather trends feed nothing and are published on request.
 GOLD = (
     PROPERTY_REVENUE,
     NEIGHBORHOOD_STATS,
@@ -50,3 +65,6 @@ GOLD = (
     TOP_PROPERTIES,
     TOP_LISTINGS,
 )
+# These feed nothing, so a refresh publishes them only on request.
+FURTHER_GOLD = (RENTALS, WEATHER_TRENDS)
+SILVER_AND_ALL_GOLD = (*SILVER, *GOLD, *FURTHER_GOLD)

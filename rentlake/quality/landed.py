@@ -1,16 +1,13 @@
 """Profiles of the landed CSV files, for spotting deliveries that drift."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.functions import csv_text
-from rentlake.functions.conversions import DAY, TIME_OF_DAY
+from rentlake.operators.inference import fitting_types, narrowest_type
 from rentlake.operators.tasks import on_all_cores
 from rentlake.sources import delimited, landing
 
-# One bit for each type that a value can fit, narrowest type first.
-_TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8, "timestamp": 16}
-
 
 def header_map(text_files: DataFrame) -> DataFrame:
     """Every title of every CSV file with the column name that it gets in bronze and in silver."""
@@ -37,30 +34,15 @@ def inferred_types(text_files: DataFrame) -> DataFrame:
 
     # The header stays in, without counting, so that a file with nothing else still has its rows.
     is_value = (F.col("line") > 0) & (F.col("field") != "")
-    narrowest = [F.when(F.col("fits").bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()]
     return (
-        fields.withColumn("fits", F.when(is_value, _fitting_types(F.trim("field"))))
+        fields.withColumn("fits", F.when(is_value, fitting_types(F.trim("field"))))
         .groupBy("path", "position", "record_count")
         .agg(F.bit_and("fits").alias("fits"), F.count("fits").alias("value_count"))
         .select(
             "path",
             "position",
-            F.coalesce(*narrowest, F.lit("string")).alias("inferred_type"),
+            narrowest_type(F.col("fits")).alias("inferred_type"),
             "value_count",
             (F.col("record_count") - F.col("value_count")).alias("null_count"),
         )
     )
-
-
-def _fitting_types(value: Column) -> Column:
-    def bits(*types: str) -> int:
-        return sum(_TYPE_BITS[name] for name in types)
-
-    as_number = (
-        F.when(value.contains(".") | value.try_cast("bigint").isNull(), bits("double"))
-        .when(value.try_cast("bigint").between(-(2**31), 2**31 - 1), bits("int", "bigint", "double"))
-        .otherwise(bits("bigint", "double"))
-    )
-    is_time = value.rlike(rf"^{DAY}(?:[ T]{TIME_OF_DAY})?\z") & F.substring(value, 1, 10).try_cast("date").isNotNull()
-    as_time = F.when(F.length(value) == 10, bits("date", "timestamp")).otherwise(bits("timestamp"))
-    return F.when(value.rlike(r"^[+-]?+[0-9]++(?:\.[0-9]++)?+\z"), as_number).when(is_time, as_time).otherwise(0)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentlake.plans import inputs
 from rentlake.plans import tables as t
 from rentlake.plans.rules import listing_rules
-from rentlake.quality import accounting, crosswalk, deliveries, landed, neighborhoods, quarantine
+from rentlake.quality import accounting, crosswalk, deliveries, landed, neighborhoods, profiles, quarantine
 from rentlake.sources.raw import read_raw
 from rentlake.storage.lakehouse import Lakehouse
 from rentlake.storage.scratch import materialize
@@ -21,6 +21,12 @@ def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.inferred_types(read_raw(spark, data_dir, "landing_files"))
 
 
+def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every raw column's gaps, variety and most frequent value, to see placeholders and skew."""
+    raw = {name: inputs.unclean_rows(spark, data_dir, table) for table, name in inputs.RAW_TABLES.items()}
+    return profiles.column_profiles(raw)
+
+
 def resent_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the landed files whose content had landed before, and which bronze therefore holds twice."""
     text_files, workbooks = (read_raw(spark, data_dir, name) for name in ("landing_files", "weather_workbooks"))

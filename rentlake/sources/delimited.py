@@ -1,17 +1,15 @@
 """CSV sources: many landed files that each bring a header, or one large export."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.functions import csv_text
-from rentlake.functions.names import number_repeats, tidy_titles
+from rentlake.functions.names import number_repeats, quoted, tidy_titles
 from rentlake.operators.tasks import on_all_cores
 
-# More titles than this mean that files without a header have landed; no table should take them.
-MAX_COLUMNS = 10_000
-
 
 def with_titles(files: DataFrame) -> DataFrame:
     """Landed files with `titles`, the cells of their first record; null for a file without records."""
@@ -33,40 +31,49 @@ def data_records(files: DataFrame, *keep: str) -> DataFrame:
 
 def read_by_position(files: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
     """The records of files that all have the given columns in the given order, as text."""
-    values = (csv_text.field_at(F.col("fields"), position).alias(name) for position, name in enumerate(columns))
-    return data_records(on_all_cores(files.select(*keep, "content")), *keep).select(*keep, *values)
+    values = (_field(position, name) for position, name in enumerate(columns))
+    return data_records(on_all_cores(files.select(*keep, "content")), *keep).selectExpr(*keep, *values)
 
 
-def read_by_header(files: DataFrame, expected: Sequence[str] = ()) -> DataFrame:
+def read_by_header(files: DataFrame, expected: Sequence[str] = (), headers: DataFrame | None = None) -> DataFrame:
     """The records of files with differing headers, matched by cleaned column name, ignoring case.
 
-    The result has every column of any file, then those `expected` that no file has. Finding the
-    columns takes one pass over the headers.
+    The result has every column of any file, however many, then those `expected` that no file has. Finding
+    them takes a pass over the files, unless their `names` are given in `headers`.
     """
     named = with_column_names(with_titles(files))
-    columns = _columns_in(named)
+    columns = _columns_in(named if headers is None else headers)
     for name in expected:
         columns.setdefault(name.lower(), name)
 
     folded = named.select("content", F.transform("names", lambda name: F.lower(name)).alias("names"))
-    places = F.array(*(F.array_position("names", key) for key in columns)).cast("array<int>")
-    values = (
-        csv_text.field_at(F.col("fields"), F.get("places", index) - 1).alias(name)
-        for index, name in enumerate(columns.values())
-    )
-    return data_records(on_all_cores(folded.select("content", places.alias("places"))), "places").select(*values)
+    keys = F.from_json(F.lit(json.dumps(list(columns))), "array<string>")
+    # Going through an array of one keeps Spark from working out the names again for every key.
+    places = F.transform(F.array("names"), lambda names: F.transform(keys, lambda key: F.array_position(names, key)))
+    placed = folded.select("content", places[0].cast("array<int>").alias("places"))
+    values = (_field(f"places[{index}] - 1", name) for index, name in enumerate(columns.values()))
+    return data_records(on_all_cores(placed), "places").selectExpr(*values)
 
 
-def read_export(spark: SparkSession, path: str, infer_types: bool = False, line_breaks: bool = False) -> DataFrame:
-    """A CSV export of any size under cleaned column names, through Spark's own reader.
+def read_export(spark: SparkSession, path: str, split_lines: bool = False) -> DataFrame:
+    """A CSV export of any size as text under cleaned column names, through Spark's own reader.
 
-    Values stay text unless `infer_types`, which costs a second pass. A file is split among tasks
-    unless `line_breaks` says that quoted fields may span lines.
+    Quoted fields may span lines, so each file is read by one task. With `split_lines` a file is split among
+    tasks instead, after a pass that refuses it if any line has an unbalanced quote.
     """
-    reader = spark.read.options(escape='"', multiLine=line_breaks)
+    if split_lines:
+        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+        if broken := spark.read.text(path).where(quotes % 2 == 1).select(F.left("value", F.lit(80))).first():
+            raise ValueError(f"{path} can't be split by lines; this one has an unbalanced quote: {broken[0]}")
+    reader = spark.read.options(escape='"', multiLine=not split_lines)
     header = reader.csv(path).limit(1)
     named = with_column_names(header.select(F.array(*header.columns).alias("titles"))).first()
-    return reader.csv(path, header=True, inferSchema=infer_types).toDF(*named["names"])
+    return reader.csv(path, header=True).toDF(*named["names"])
+
+
+def _field(position: int | str, name: str) -> str:
+    """SQL for one of the `fields`, counted from 0; null if it is empty or the record has no such position."""
+    return f"if(get(fields, {position}) = '', NULL, get(fields, {position})) AS {quoted(name)}"
 
 
 def _columns_in(named: DataFrame) -> dict[str, str]:
@@ -76,9 +83,6 @@ def _columns_in(named: DataFrame) -> dict[str, str]:
         .where(F.col("name").isNotNull())
         .groupBy(F.lower("name").alias("key"))
         .agg(F.min("position").alias("position"), F.min("name").alias("name"))
-        .orderBy("position", "key")
-        .take(MAX_COLUMNS + 1)
+        .select("position", "key", "name")
     )
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The files name more than {MAX_COLUMNS} different columns; some must lack a header")
-    return {column["key"]: column["name"] for column in found}
+    return {key: name for _, key, name in sorted(found.collect())}

@@ -3,11 +3,15 @@
 Paths start at the landing zone's own folder, as in `landing-zone/listings/2026-07-03/export.csv`.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.sources.raw import arriving_files
 from rentlake.storage.folders import Folder
+from rentlake.storage.listing import list_files
+from rentlake.storage.scratch import materialize
 
 LANDING_ZONE = "landing-zone/"
 LISTINGS_FOLDER = LANDING_ZONE + "listings/"
@@ -16,6 +20,15 @@ SALES_FOLDER = LANDING_ZONE + "property_sales/"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+class Landed(NamedTuple):
+    """What a refresh reads. The two tables of text files may also hold files of other folders."""
+
+    manifest: DataFrame
+    listing_files: DataFrame
+    sales_files: DataFrame
+    workbooks: DataFrame
+
+
 def is_csv() -> Column:
     """Whether a landed file is a finished CSV upload, as opposed to a note or a `.csv.tmp`."""
     return F.col("path").endswith(".csv")
@@ -26,38 +39,84 @@ def in_folder(folder: str) -> Column:
     return F.col("path").startswith(folder)
 
 
-def read_landing_zone(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
-    """The text files and the xlsx workbooks below a folder on any file system that Spark can read."""
-    return _by_kind(spark.read.load(location, "binaryFile", recursiveFileLookup=True), location)
+def from_tables(text_files: DataFrame, workbooks: DataFrame) -> Landed:
+    """A landing zone whose files are the rows of two tables."""
+    size = F.octet_length("content").cast("bigint")
+    manifest = _described(text_files, F.lit("text"), size).union(_described(workbooks, F.lit("workbook"), size))
+    return Landed(manifest, text_files, text_files, workbooks)
+
+
+def list_landing_zone(spark: SparkSession, location: str) -> DataFrame:
+    """The manifest of a folder: every file's kind, name, size and time. No file is opened."""
+    files = list_files(spark, location).withColumn("path", F.concat(F.lit(LANDING_ZONE), "path"))
+    return _described(files, F.when(F.col("path").endswith(".xlsx"), "workbook").otherwise("text"), F.col("size_bytes"))
+
+
+def empty_files(manifest: DataFrame, kind: str = "text") -> DataFrame:
+    """The files of zero bytes, which Spark's readers pass over."""
+    empty = manifest.where((F.col("size_bytes") == 0) & (F.col("kind") == kind))
+    return empty.select("path", "modified_at", F.lit("" if kind == "text" else b"").alias("content"))
+
+
+def read_landing_zone(spark: SparkSession, location: str) -> Landed:
+    """The files below a folder. Each kind has a reader of its own, which opens no file of another kind."""
+    top, manifest = Folder(spark, location), materialize(list_landing_zone(spark, location))
 
+    def scan(folder: str, ending: str) -> DataFrame:
+        found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{ending}")
+        return _below(top, found)
 
-def stream_landing_zone(spark: SparkSession, location: str) -> DataFrame:
-    """The text files below a folder as a stream. A file must appear whole, as it does when it is renamed."""
-    text_files, _ = _by_kind(arriving_files(spark).load(location, "binaryFile", _BINARY_FILE), location)
-    return text_files
+    def csv_files(folder: str) -> DataFrame:
+        name, empty = _name_of(folder), empty_files(manifest)
+        return _as_text(scan((top / name).location, ".csv")).union(empty) if name in top.names() else empty
 
+    workbooks = scan(top.location, ".xlsx").union(empty_files(manifest, "workbook"))
+    return Landed(manifest, csv_files(LISTINGS_FOLDER), csv_files(SALES_FOLDER), workbooks)
 
-def manifest(text_files: DataFrame, workbooks: DataFrame) -> DataFrame:
-    """One row per landed file, broken and empty ones included, with its kind, name, size and time."""
 
-    def described(files: DataFrame, kind: str) -> DataFrame:
-        return files.select(
-            F.lit(kind).alias("kind"),
-            "path",
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.octet_length("content").cast("bigint").alias("size_bytes"),
-            "modified_at",
+def stream_landing_zone(spark: SparkSession, location: str, *folders: str) -> DataFrame:
+    """The files with content in these folders of a landing zone, as a stream of text.
+
+    A file must appear whole, as it does when it is renamed.
+    """
+    top = Folder(spark, location)
+    any_of_them = f"{top.location}/{{{','.join(map(_name_of, folders))}}}"
+    return _as_text(_below(top, arriving_files(spark).load(any_of_them, "binaryFile", _BINARY_FILE)))
+
+
+def folder_inventory(manifest: DataFrame) -> DataFrame:
+    """The files and bytes in and below each folder, and when the last arrived. The root is the empty name."""
+    depths = F.sequence(F.lit(0), F.regexp_count("path", F.lit("/")))
+    return (
+        manifest.withColumn("depth", F.explode(depths))
+        .groupBy(F.expr("substring_index(path, '/', depth)").alias("folder"), "depth")
+        .agg(
+            F.count("*").alias("file_count"),
+            F.count_if(F.col("size_bytes") == 0).alias("empty_count"),
+            F.sum("size_bytes").alias("total_bytes"),
+            F.max("size_bytes").alias("largest_bytes"),
+            F.max("modified_at").alias("last_modified_at"),
         )
+        .where("folder != '' OR depth = 0")
+    )
+
 
-    return described(text_files, "text").unionByName(described(workbooks, "workbook"))
+def _name_of(folder: str) -> str:
+    return folder.removeprefix(LANDING_ZONE).rstrip("/")
 
 
-def _by_kind(binary_files: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:
-    top = Folder(binary_files.sparkSession, location).location + "/"
-    files = binary_files.select(
-        F.concat(F.lit(LANDING_ZONE), F.substr("path", F.lit(len(top) + 1))).alias("path"),
+def _described(files: DataFrame, kind: Column, size: Column) -> DataFrame:
+    name = F.substring_index("path", "/", -1).alias("file_name")
+    return files.select(kind.alias("kind"), "path", name, size.alias("size_bytes"), "modified_at")
+
+
+def _below(top: Folder, binary_files: DataFrame) -> DataFrame:
+    return binary_files.select(
+        F.concat(F.lit(LANDING_ZONE), F.substr("path", F.lit(len(top.location) + 2))).alias("path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         "content",
     )
-    is_workbook = F.col("path").endswith(".xlsx")
-    return files.where(~is_workbook).withColumn("content", F.col("content").cast("string")), files.where(is_workbook)
+
+
+def _as_text(files: DataFrame) -> DataFrame:
+    return files.withColumn("content", F.col("content").cast("string"))

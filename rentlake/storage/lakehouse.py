@@ -10,8 +10,11 @@ import json
 import logging
 import re
 import uuid
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,11 +120,20 @@ class Lakehouse:
         return version.notes if version else {}
 
     def read(self, table: Table) -> DataFrame:
-        """The table, read by name after bringing its catalog entry in step with storage."""
-        version = self.current(table)
-        if version is None:
-            raise LookupError(f"{self.name(table)} has not been published below {self.root}")
-        return self._show(table, version)
+        """The table's visible rows.
+
+        They are read by name if the catalog entry belongs to this root, and one that lags behind storage is
+        repaired. Otherwise they are read by path, so reading never takes a name from another root.
+        """
+        version, shown = self._published(table), catalog.location_of(self.spark, self.name(table))
+        spellings = [Folder(self.spark, spelling).location for spelling in {shown, unquote(shown)}] if shown else []
+        if any(f"{location}/".startswith(f"{self.location(table)}/") for location in spellings):
+            return self._show(table, version)
+        return self._read_by_path(replace(table, partition_by=version.partition_by), version)
+
+    def register(self, table: Table) -> DataFrame:
+        """Point the table's name at its visible rows below this root, as a write does, and return them."""
+        return self._show(table, self._published(table))
 
     def create(self, table: Table, schema: StructType, **notes: Any) -> Version:
         """Start the table anew without rows. A stream can append to its folder."""
@@ -138,15 +150,25 @@ class Lakehouse:
             rows = conform(rows, stored.schema, table.schema_rule, self.name(table))
         return self._write(table, rows, {}, notes)
 
-    def replace_partitions(self, table: Table, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Replace or add the partitions that occur in `rows`; the files of all others stay as they are."""
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, emptying: Collection[object] = (), **notes: Any
+    ) -> DataFrame:
+        """Replace or add the partitions that occur in `rows`; the files of all others stay as they are.
+
+        The partitions in `emptying` lose their rows even if `rows` has none for them. Only a table with the
+        MERGE rule may gain columns, which are null in its other partitions.
+        """
         if table.partition_by is None:
             raise ValueError(f"{self.name(table)} is not partitioned")
         stored = self.current(table)
         if stored is None:
             return self._write(table, rows, {}, notes)
-        rows = conform(rows, stored.schema, SchemaRule.STRICT, self.name(table))
-        return self._write(table, rows, stored.partitions, stored.notes | notes)
+        if stored.partition_by != table.partition_by:
+            raise ValueError(f"{self.name(table)} was published by another job, not by {table.partition_by}")
+        rule = SchemaRule.MERGE if table.schema_rule is SchemaRule.MERGE else SchemaRule.STRICT
+        emptied = set(map(str, emptying))
+        kept = {value: folder for value, folder in stored.partitions.items() if value not in emptied}
+        return self._write(table, conform(rows, stored.schema, rule, self.name(table)), kept, stored.notes | notes)
 
     def superseded(self, table: Table) -> list[str]:
         """Older folders that hold no visible rows, for a retention job to remove once readers are done."""
@@ -156,6 +178,22 @@ class Lakehouse:
         older = {name for name in self._version_folders(table) if name < version.folder}
         return [f"{self.location(table)}/{name}" for name in sorted(older - set(version.partitions.values()))]
 
+    def _published(self, table: Table) -> Version:
+        version = self.current(table)
+        if version is None:
+            raise LookupError(f"{self.name(table)} has not been published below {self.root}")
+        return version
+
+    def _read_by_path(self, table: Table, version: Version) -> DataFrame:
+        locations = self._partition_locations(table, version)
+
+        def written_to(folder: str) -> DataFrame:
+            reader, base = self.spark.read.schema(version.schema), f"{self.location(table)}/{folder}"
+            paths = [locations[value] for value, holder in version.partitions.items() if holder == folder]
+            return reader.option("basePath", base).parquet(*paths) if paths else reader.parquet(base)
+
+        return reduce(DataFrame.union, map(written_to, sorted({*version.partitions.values()} or {version.folder})))
+
     def _folder(self, table: Table) -> Folder:
         return self._root_folder / table.layer / table.name
 

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,15 +14,14 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def application_folder(spark: SparkSession) -> str:
     """This application's own part of the shared folder.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, and stays as it is.
     """
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rentlake-"))
-        shared = context.getCheckpointDir()
+        shared = _temporary_folder()
     return f"{shared.rstrip('/')}/rentlake-{context.applicationId}"
 
 
@@ -47,3 +46,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """`materialize` several independent results at the same time."""
     return side_by_side(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
+
+
+@cache
+def _temporary_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='rentlake-')}"

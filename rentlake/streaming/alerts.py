@@ -1,80 +1,124 @@
 """Alerts on listings whose nightly price jumps.
 
-The stream remembers each listing's newest update and price. A batch is judged with running maxima over
-one hour of a listing's arrivals at a time, which spreads a listing with very many updates over many tasks.
+Whether an update counts depends on all earlier arrivals of its listing, so a burst can't be thinned out, and
+Spark's per-key state would hand all of it to one task. Instead a batch is cut into stretches of equally many
+rows. Each is judged on its own, and one summary row per listing and stretch tells the later ones how they begin.
 """
 
-from functools import partial
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rentlake.functions.calendar import hour_number
 from rentlake.functions.conversions import whole_number
-from rentlake.incremental.ledger import VERSION
-from rentlake.incremental.listings import is_delete
-from rentlake.operators.running import with_preceding
+from rentlake.incremental.listings import VERSION, is_delete
 from rentlake.plans.rules import TOKEN_NIGHTLY_PRICE
-from rentlake.session import side_by_side
+from rentlake.storage.appending import BATCH, append_batch
 from rentlake.storage.lakehouse import Lakehouse, Table
-from rentlake.storage.scratch import materialize
-from rentlake.streaming.memory import Memory
-from rentlake.streaming.sinks import BATCH, append_batch, for_each_batch
+from rentlake.streaming.sinks import for_each_batch
 
 PRICE_ALERTS = Table("gold", "price_jump_alerts", partition_by=BATCH)
+LATEST_ARRIVALS = Table("state", "latest_price_arrivals")
+LATEST_STRETCHES = Table("state", "latest_price_stretches")
+REMEMBERED_PRICES = Table("state", "remembered_prices", partition_by="id_range")
 
+_ARRIVAL = ["received_at", "update_id"]
+_FEWEST_RANGES = 8
 
-def price_jumps(lake: Lakehouse, updates: DataFrame, factor: float = 2.0) -> DataStreamWriter:
+
+def price_jumps(
+    lake: Lakehouse, updates: DataFrame, factor: float = 2.0, listings_per_range: int = 1_000_000
+) -> DataStreamWriter:
     """Append an alert for each update that moves a listing's price up or down by `factor` or more.
 
     Batches must come in order of `received_at`. An update that isn't newer than all earlier arrivals
     of its listing is ignored, a delete forgets the price, and a token price leaves it as it was.
+
+    Each listing's newest update and price are stored by ranges of hashed ids, and a batch reads and writes
+    only the ranges of its own. The ranges are divided when they outgrow `listings_per_range`.
     """
-    memory = Memory(lake, "remembered_prices")
 
     def handle(arrivals: DataFrame, batch_id: int) -> None:
-        judged = materialize(_with_previous_price(arrivals, memory.recall(batch_id, arrivals)))
-        alert = partial(append_batch, lake, PRICE_ALERTS, _jumps(judged, factor), batch_id)
-        side_by_side(lake.spark, [alert, partial(memory.remember, batch_id, _states(judged))])
+        notes = lake.notes(REMEMBERED_PRICES)
+        if notes.get(BATCH) == batch_id:
+            return
+        ranges = notes.get("ranges", _FEWEST_RANGES)
+        stretches = lake.publish(LATEST_STRETCHES, _judged_by_stretch(lake.publish(LATEST_ARRIVALS, arrivals)))
+        touched = stretches.agg(F.collect_set(_id_range(ranges))).first()[0]
+        remembered = lake.read(REMEMBERED_PRICES).where(F.col("id_range").isin(touched)) if notes else None
+        summaries = _summaries(stretches, remembered)
+        append_batch(lake, PRICE_ALERTS, _jumps(stretches, summaries, factor), batch_id)
+
+        states = _in_ranges(summaries.groupBy("id").agg(*_latest()), ranges)
+        stored = lake.replace_partitions(REMEMBERED_PRICES, states, batch_id=batch_id, ranges=ranges)
+        filled = stored.where(F.col("id_range").isin(touched)).count() / max(len(touched), 1) / listings_per_range
+        if filled > 1:
+            ranges *= math.ceil(2 * filled)
+            lake.publish(REMEMBERED_PRICES, _in_ranges(stored, ranges), batch_id=batch_id, ranges=ranges)
 
     return for_each_batch(lake, PRICE_ALERTS, _arrivals(updates), handle)
 
 
 def _arrivals(updates: DataFrame) -> DataFrame:
-    """Updates with `sets_price`, and the `price` that they set, which for a delete is null."""
-    price = whole_number("price")
-    usable_price = F.when(~is_delete() & (price > TOKEN_NIGHTLY_PRICE), price)
-    sets_price = is_delete() | usable_price.isNotNull()
-    return updates.select("id", *VERSION, "received_at", usable_price.alias("price"), sets_price.alias("sets_price"))
+    """Updates with their `version` and, if they set or forget the price, that version and price as `setting`."""
+    price, version = whole_number("price"), F.struct(*VERSION).alias("version")
+    usable = F.when(~is_delete() & (price > TOKEN_NIGHTLY_PRICE), price)
+    setting = F.when(is_delete() | usable.isNotNull(), F.struct(version, usable.alias("price")))
+    return updates.select("id", *_ARRIVAL, version, setting.alias("setting"))
 
 
-def _with_previous_price(arrivals: DataFrame, remembered: DataFrame | None) -> DataFrame:
-    """The arrivals that are newer than all before them, each with the price remembered until then."""
-    if remembered is not None:
-        # What is remembered enters as one more arrival, without a time, which sorts before all others.
-        earliest = remembered.select("id", "state.*", F.lit(True).alias("sets_price"))
-        arrivals = arrivals.unionByName(earliest, allowMissingColumns=True)
+def _judged_by_stretch(arrivals: DataFrame) -> DataFrame:
+    """The arrivals that are newer than all before them in their `stretch`, with the `previous` setting there."""
+    tasks = int(arrivals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    earlier = Window.partitionBy("id", "stretch").orderBy(*_ARRIVAL).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        arrivals.distinct()
+        .repartitionByRange(tasks, *_ARRIVAL)
+        .withColumn("stretch", F.spark_partition_id())
+        .withColumn("newest", F.max("version").over(earlier))
+        .where(_is_newer("version"))
+        .select("id", "stretch", "version", "setting", F.max("setting").over(earlier).alias("previous"))
+    )
+
 
-    in_arrival_order = partial(
-        with_preceding, keys=["id"], order=["received_at", "update_id"], bucket=hour_number(F.col("received_at"))
+def _summaries(stretches: DataFrame, remembered: DataFrame | None) -> DataFrame:
+    """Per listing and stretch: its last version and setting that count, and the `newest` and `opening` ones before it.
+
+    What is remembered comes before all stretches.
+    """
+    summaries = stretches.groupBy("id", "stretch").agg(*_latest())
+    if remembered is not None:
+        summaries = summaries.unionByName(remembered.drop("id_range").withColumn("stretch", F.lit(-1)))
+    earlier = Window.partitionBy("id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        summaries.withColumn("newest", F.max("version").over(earlier))
+        .withColumn("setting", F.when(_is_newer("setting.version"), F.col("setting")))
+        .withColumn("opening", F.max("setting").over(earlier))
     )
-    version, newest = F.struct(*VERSION), F.col("newest")
-    fresh = in_arrival_order(arrivals, "newest", F.max, version).where(newest.isNull() | (version > newest))
-    last_set = F.when(F.col("sets_price"), F.struct(*VERSION, "price"))
+
+
+def _jumps(stretches: DataFrame, summaries: DataFrame, factor: float) -> DataFrame:
+    price = F.col("setting.price")
+    previous = F.coalesce(F.when(_is_newer("previous.version"), F.col("previous")), "opening")["price"]
     return (
-        in_arrival_order(fresh.drop("newest"), "last_set", F.max, last_set)
-        .where(F.col("received_at").isNotNull())
-        .select("id", *VERSION, "price", "sets_price", F.col("last_set.price").alias("previous_price"))
+        stretches.join(summaries.drop("version", "setting"), ["id", "stretch"])
+        .where(_is_newer("version") & ((price >= previous * factor) | (price * factor <= previous)))
+        .select("version.update_id", "id", "version.changed_at", previous.alias("previous_price"), price)
     )
 
 
-def _jumps(judged: DataFrame, factor: float) -> DataFrame:
-    price, previous = F.col("price"), F.col("previous_price")
-    jumped = (price >= previous * factor) | (price * factor <= previous)
-    return judged.where(jumped).select("update_id", "id", "changed_at", previous, price)
+def _is_newer(version: str) -> Column:
+    return F.col("newest").isNull() | (F.col(version) > F.col("newest"))
+
+
+def _latest() -> list[Column]:
+    return [F.max(name).alias(name) for name in ("version", "setting")]
+
+
+def _id_range(ranges: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(ranges))
 
 
-def _states(judged: DataFrame) -> DataFrame:
-    price_after = F.when(F.col("sets_price"), F.col("price")).otherwise(F.col("previous_price"))
-    return judged.groupBy("id").agg(F.max(F.struct(*VERSION, price_after.alias("price"))).alias("state"))
+def _in_ranges(states: DataFrame, ranges: int) -> DataFrame:
+    return states.withColumn("id_range", _id_range(ranges)).hint("rebalance", "id_range")

@@ -4,7 +4,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rentlake.plans import gold
 from rentlake.plans import tables as t
-from rentlake.sources.landing import stream_landing_zone
+from rentlake.sources.landing import LISTINGS_FOLDER, SALES_FOLDER, empty_files, list_landing_zone, stream_landing_zone
 from rentlake.sources.raw import stream_raw
 from rentlake.storage.lakehouse import Lakehouse
 from rentlake.storage.scratch import materialize
@@ -13,7 +13,14 @@ from rentlake.streaming import alerts, landing, listings, sales
 
 def landing_ingest(lake: Lakehouse, inbox: str) -> DataStreamWriter:
     """Append the listing files of a landing zone to bronze as they land, and log what became of each."""
-    return landing.ingest_listing_files(lake, stream_landing_zone(lake.spark, inbox))
+    arriving = stream_landing_zone(lake.spark, inbox, LISTINGS_FOLDER)
+    return landing.ingest_listing_files(lake, arriving, empty_files(list_landing_zone(lake.spark, inbox)))
+
+
+def landing_to_gold(lake: Lakehouse, inbox: str) -> DataStreamWriter:
+    """Carry the listing and sales files of a landing zone into the investment opportunities as they land."""
+    arriving = stream_landing_zone(lake.spark, inbox, LISTINGS_FOLDER, SALES_FOLDER)
+    return landing.carry_to_gold(lake, arriving, empty_files(list_landing_zone(lake.spark, inbox)))
 
 
 def silver_sales(lake: Lakehouse, inbox: str) -> DataStreamWriter:

@@ -1,28 +1,120 @@
-"""Loading listing files into bronze as they land."""
+"""Loading files as they land: listings into bronze, or listings and sales all the way into gold."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StringType, StructField, StructType
 
-from rentlake.plans import bronze
-from rentlake.sources import landing
+from rentlake.functions.places import AREA, LISTING_SPELLING
+from rentlake.operators.copies import with_fewer_copies
+from rentlake.plans import bronze, gold, market, silver
+from rentlake.plans.tables import ARRIVED_LISTINGS, ARRIVED_SALES, INVESTMENT_OPPORTUNITIES
+from rentlake.session import side_by_side
+from rentlake.sources import delimited, landing
+from rentlake.sources.raw import LISTING_COLUMNS
+from rentlake.storage.appending import BATCH, append_batch
 from rentlake.storage.lakehouse import Lakehouse, Table
-from rentlake.streaming.sinks import BATCH, append_batch, for_each_batch
+from rentlake.storage.schema_rules import SchemaRule
+from rentlake.streaming.sinks import add_to_totals, for_each_batch
 
-ARRIVED_LISTINGS = Table("bronze", "arrived_listings", partition_by=BATCH)
 LOAD_LOG = Table("audit", "listing_load_log", partition_by=BATCH)
+GROWING_LISTINGS = Table("silver", "listings", partition_by=BATCH)
+GROWING_SALES = Table("silver", "property_sales", SchemaRule.MERGE, BATCH)
+LATEST_BATCH = Table("state", "latest_landing_batch")
+AREA_TOTALS = Table("state", "landed_area_totals")
+
+_FILE, _NEW_LISTING, _NEW_SALE = "file", "new listing", "new sale"
+
+
+def ingest_listing_files(
+    lake: Lakehouse, text_files: DataFrame, empty_files: DataFrame | None = None
+) -> DataStreamWriter:
+    """Append the records of arriving files, each with its path, and log what became of every file.
+
+    A stream of real files starts a batch for an empty one but has no row for it. `empty_files` lists them.
+    """
+    arriving = text_files.where(landing.in_folder(landing.LISTINGS_FOLDER))
+    return for_each_batch(lake, ARRIVED_LISTINGS, arriving, partial(_load_listings, lake, "ingest", empty_files))
+
+
+def carry_to_gold(lake: Lakehouse, text_files: DataFrame, empty_files: DataFrame | None = None) -> DataStreamWriter:
+    """Append arriving listing and sales files to bronze and silver, and keep the investment opportunities current.
+
+    They end up as after a full refresh of the same files. Spark's state holds a digest of every record seen,
+    so a repeat reaches bronze but not silver. Gold is made from running totals per area, so no batch reads
+    the rows of earlier ones.
+    """
+
+    def carry(parts: DataFrame, batch_id: int) -> None:
+        parts = lake.publish(LATEST_BATCH, parts)
+        files = parts.where(F.col("part") == _FILE)
+
+        def new_rows(part: str, columns: list[str]) -> DataFrame:
+            schema = StructType([StructField(name.lower(), StringType()) for name in columns])
+            return parts.where(F.col("part") == part).select(F.inline(F.array(F.from_json("content", schema))))
+
+        def add_listings() -> DataFrame:
+            clean = silver.clean_listings(new_rows(_NEW_LISTING, LISTING_COLUMNS))
+            return append_batch(lake, GROWING_LISTINGS, clean, batch_id)
+
+        def add_sales() -> DataFrame:
+            columns = append_batch(lake, ARRIVED_SALES, bronze.property_sales(files), batch_id).columns
+            return append_batch(lake, GROWING_SALES, silver.clean_sales(new_rows(_NEW_SALE, columns)), batch_id)
+
+        load = partial(_load_listings, lake, "to gold", empty_files, files, batch_id)
+        listings, sales, _ = side_by_side(lake.spark, [add_listings, add_sales, load])
+        totals = add_to_totals(lake, AREA_TOTALS, market.area_totals(listings, sales), AREA, batch_id)
+        lake.publish(INVESTMENT_OPPORTUNITIES, _opportunities(totals))
+
+    files = text_files.select(F.lit(_FILE).alias("part"), "path", "content")
+    parts = files.unionByName(_new_records(text_files), allowMissingColumns=True)
+    return for_each_batch(lake, INVESTMENT_OPPORTUNITIES, parts, carry)
+
+
+def _load_listings(
+    lake: Lakehouse, stream: str, empty_files: DataFrame | None, files: DataFrame, batch_id: int
+) -> None:
+    if lake.notes(ARRIVED_LISTINGS).get("stream", stream) != stream:
+        raise ValueError(f"Another stream appends to {lake.name(ARRIVED_LISTINGS)}; give each a root of its own")
+    stored = append_batch(lake, ARRIVED_LISTINGS, bronze.listings(files, "path"), batch_id, stream=stream)
+    statuses = bronze.listing_files(files).select("path", "status")
+    if empty_files is not None:
+        unlogged = bronze.listing_files(empty_files).select("path", "status")
+        if lake.current(LOAD_LOG):
+            logged = lake.read(LOAD_LOG).where((F.col(BATCH) < batch_id) & (F.col("status") != bronze.LOADED))
+            unlogged = unlogged.join(logged, "path", "left_anti")
+        statuses = statuses.union(unlogged)
+    counts = stored.groupBy("path").agg(F.count("*").alias("record_count"))
+    append_batch(lake, LOAD_LOG, statuses.join(counts, "path", "left").fillna({"record_count": 0}), batch_id)
+
+
+def _new_records(text_files: DataFrame) -> DataFrame:
+    """Each record that the stream sees for the first time, as JSON of its filled fields in the order of their names.
+
+    That form is the same whichever columns the record's file has, and in whichever order and case.
+    """
 
+    def cell(name: Column, position: Column) -> Column:
+        value = F.get("fields", position)
+        return F.when((value != "") & (F.array_position("names", name) == position + 1), F.struct(name, value))
 
-def ingest_listing_files(lake: Lakehouse, text_files: DataFrame) -> DataStreamWriter:
-    """Append the records of arriving files, each with its path, and log what became of every file."""
+    is_listing = landing.in_folder(landing.LISTINGS_FOLDER) & (F.col("titles") == F.lit(LISTING_COLUMNS))
+    part = F.when(is_listing, _NEW_LISTING).when(landing.in_folder(landing.SALES_FOLDER), _NEW_SALE)
+    files = (
+        delimited.with_column_names(delimited.with_titles(text_files.where(landing.is_csv())))
+        .withColumns({"part": part, "names": F.transform("names", lambda name: F.lower(name))})
+        .dropna(subset="part")
+    )
+    record = F.to_json(F.map_from_entries(F.sort_array(F.array_compact(F.transform("names", cell)))))
+    records = with_fewer_copies(delimited.data_records(files, "part", "names").select("part", record.alias("content")))
+    digested = records.withColumn("digest", F.unhex(F.sha2("content", 256)))
+    return digested.dropDuplicates(["part", "digest"]).drop("digest")
 
-    def load(files: DataFrame, batch_id: int) -> None:
-        stored = append_batch(lake, ARRIVED_LISTINGS, bronze.listings(files, "path"), batch_id)
-        log = (
-            bronze.listing_files(files)
-            .join(stored.groupBy("path").count(), "path", "left")
-            .select("path", "status", F.zeroifnull("count").alias("record_count"))
-        )
-        append_batch(lake, LOAD_LOG, log, batch_id)
 
-    return for_each_batch(lake, ARRIVED_LISTINGS, text_files.where(landing.in_folder(landing.LISTINGS_FOLDER)), load)
+def _opportunities(area_totals: DataFrame) -> DataFrame:
+    areas = area_totals.groupBy(*AREA).agg(*market.combined_figures())
+    supply = areas.where("listing_count > 0").drop("sales_count", "avg_sale_price").withColumnsRenamed(LISTING_SPELLING)
+    sold = areas.where("sales_count > 0").select(*AREA, "sales_count", "avg_sale_price")
+    return gold.investment_opportunities(supply, sold)

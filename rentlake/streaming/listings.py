@@ -1,31 +1,42 @@
 """Following listing updates: borough returns and listing scores."""
 
-from functools import partial, reduce
+from collections.abc import Iterator
+from functools import partial
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from rentlake.functions.calendar import microseconds
 from rentlake.functions.metrics import to_cents
-from rentlake.incremental.ledger import VERSION
-from rentlake.incremental.listings import listing_changes
+from rentlake.incremental.listings import VERSION, listing_changes
 from rentlake.operators.copies import with_fewer_copies
+from rentlake.operators.tasks import ship_with_tasks
 from rentlake.plans import gold
 from rentlake.session import side_by_side
 from rentlake.storage.lakehouse import Lakehouse, Table
-from rentlake.streaming.memory import Memory
-from rentlake.streaming.sinks import appending_to, for_each_batch
+from rentlake.streaming.salting import SALT, for_every_salt, salted
+from rentlake.streaming.sinks import add_to_totals, appending_to, for_each_batch
+
+ship_with_tasks(__name__)
 
 STARTING_LISTINGS = Table("state", "starting_listings")
 STARTING_PRICES = Table("state", "starting_borough_prices")
+BOROUGH_TOTALS = Table("state", "borough_totals")
 CURRENT_REVENUE = Table("gold", "current_property_revenue")
 LISTING_SCORES = Table("gold", "listing_update_scores")
 
-# The sums that the current revenue table keeps for the next batch.
-RUNNING_SUMS = ["price_total", "open_night_total"]
+_AMOUNTS = ["borough_name", "listing_count", "price_total", "open_night_total"]
+_AMOUNT_FIELDS = "borough_name string, listing_count bigint, price_total bigint, open_night_total bigint"
+_STATE = f"entries array<struct<id bigint, changed_at bigint, update_id bigint, {_AMOUNT_FIELDS}>>"
 
-_REVENUE_INPUTS = ["neighbourhood_group", "price", "availability_365"]
-_TOTALS = ["listing_count", *RUNNING_SUMS]
+# The time of a starting listing, which every update outranks.
+_BEFORE_ALL = -(2**63)
+# Listings share a state key, because Python is called once per key.
+_LISTINGS_PER_KEY, _FEWEST_KEYS = 64, 1024
 
 
 def borough_returns(
@@ -33,29 +44,31 @@ def borough_returns(
 ) -> DataStreamWriter:
     """Republish each borough's revenue and return after every batch of updates.
 
-    The table carries the boroughs' running totals. A batch takes out of them what its listings were
-    before and adds what they are now. The clean `listings` and the `gold.borough_prices` are copied at
-    the first start, so that a later refresh of either doesn't unbalance the totals.
+    Spark's state store holds what each listing adds to its borough's totals. The first batch fills it with
+    the clean `listings`; after that, a batch looks up only its own ids and gives out the difference that it
+    makes. The `listings` and the `gold.borough_prices` are copied at the first start, so that a later
+    refresh of either doesn't unbalance the totals.
     """
-    snapshots = {STARTING_LISTINGS: listings.select("id", *_REVENUE_INPUTS), STARTING_PRICES: borough_prices}
+    as_changes = {"is_live": F.lit(True), "changed_at": F.lit(_BEFORE_ALL), "update_id": F.lit(0).cast("bigint")}
+    snapshots = {STARTING_LISTINGS: _entries(listings.withColumns(as_changes)), STARTING_PRICES: borough_prices}
     starting, prices = side_by_side(lake.spark, [partial(_snapshot, lake, *entry) for entry in snapshots.items()])
-    memory = Memory(lake, "latest_listing_changes")
+    starting_folder = lake.location(STARTING_LISTINGS, lake.current(STARTING_LISTINGS))
+
+    changes = _entries(listing_changes(updates).withColumn("changed_at", microseconds(F.col("changed_at"))))
+    keys = max(starting.count() // _LISTINGS_PER_KEY, _FEWEST_KEYS)
+    differences = (
+        changes.mapInArrow(_newest_per_batch, changes.schema)
+        .union(lake.spark.readStream.schema(starting.schema).parquet(starting_folder))
+        .withColumn("key", F.pmod(F.xxhash64("id"), F.lit(keys)))
+        .groupBy("key")
+        .applyInPandasWithState(_replace_entries, _AMOUNT_FIELDS, _STATE, "append", GroupStateTimeout.NoTimeout)
+    )
 
-    def apply(changes: DataFrame, batch_id: int) -> None:
-        if lake.notes(CURRENT_REVENUE).get("batch_id") == batch_id:
-            return
-        changed = memory.remember(batch_id, _now_and_before(changes, memory.recall(batch_id, changes)))
-        changed_first_time = changed.where(F.col("state.before").isNull())
-        entries = [
-            lake.read(CURRENT_REVENUE).select("borough_name", *_TOTALS) if batch_id else _entries(starting, 1),
-            _entries(starting.join(changed_first_time, "id", "left_semi"), -1),
-            _entries(changed.select("state.before.*").where("is_live"), -1),
-            _entries(changed.select("state.now.*").where("is_live"), 1),
-        ]
-        lake.publish(CURRENT_REVENUE, _revenue(reduce(DataFrame.union, entries), prices), batch_id=batch_id)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        totals = add_to_totals(lake, BOROUGH_TOTALS, batch, ["borough_name"], batch_id)
+        lake.publish(CURRENT_REVENUE, _revenue(totals, prices))
 
-    changes = listing_changes(updates).select("id", F.struct(*VERSION, "is_live", *_REVENUE_INPUTS).alias("now"))
-    return for_each_batch(lake, CURRENT_REVENUE, changes, apply)
+    return for_each_batch(lake, CURRENT_REVENUE, differences, publish)
 
 
 def score_updates(lake: Lakehouse, updates: DataFrame, opportunities: DataFrame) -> DataStreamWriter:
@@ -71,7 +84,7 @@ def score_updates(lake: Lakehouse, updates: DataFrame, opportunities: DataFrame)
         .transform(with_fewer_copies)
         .dropDuplicates(["update_id"])
     )
-    scores = gold.scored_listings(arrivals, opportunities, "left").select(
+    scores = gold.scored_listings(salted(arrivals), for_every_salt(opportunities), "left", [SALT]).select(
         "update_id", "id", "price", "price_difference_percentage", "listing_score"
     )
     return appending_to(lake, LISTING_SCORES, scores)
@@ -81,33 +94,45 @@ def _snapshot(lake: Lakehouse, table: Table, rows: DataFrame) -> DataFrame:
     return lake.read(table) if lake.current(table) else lake.publish(table, rows)
 
 
-def _now_and_before(changes: DataFrame, remembered: DataFrame | None) -> DataFrame:
-    """The ids whose newest change is newer than the remembered one, with both as their `state`."""
-    both = changes.withColumn("before", F.lit(None).cast(changes.schema["now"].dataType))
-    if remembered is not None:
-        both = both.unionByName(remembered.select("id", F.col("state.now").alias("before")), allowMissingColumns=True)
-    now, before = F.col("now"), F.col("before")
-    return (
-        both.groupBy("id")
-        .agg(F.max(now).alias("now"), F.max(before).alias("before"))
-        .where(before.isNull() | (now > before))
-        .select("id", F.struct(now, before).alias("state"))
-    )
-
-
-def _entries(listings: DataFrame, sign: int) -> DataFrame:
-    """What listings add to their borough's totals or, with a negative sign, take from them."""
-    amounts = F.lit(sign), F.col("price") * sign, F.col("availability_365") * sign
-    return listings.select("neighbourhood_group", *amounts).toDF("borough_name", *_TOTALS)
-
-
-def _revenue(entries: DataFrame, borough_prices: DataFrame) -> DataFrame:
+def _entries(changes: DataFrame) -> DataFrame:
+    """What each change makes its listing add to a borough's totals; nothing if it removes the listing."""
+    amounts = F.col("neighbourhood_group"), F.lit(1), F.col("price"), F.col("availability_365")
+    counted = (F.when(F.col("is_live"), amount).otherwise(none) for amount, none in zip(amounts, ["", 0, 0, 0]))
+    return changes.select("id", *VERSION, *counted).toDF("id", *VERSION, *_AMOUNTS)
+
+
+def _newest_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Only the newest change of an id in each Arrow batch, so that a burst sends few rows to its state."""
+    for batch in batches:
+        ordered = batch.sort_by([(name, "descending") for name in VERSION])
+        yield ordered.filter(~pd.Index(ordered["id"].to_numpy()).duplicated())
+
+
+def _replace_entries(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    held: dict[int, list[tuple]] = {}
+    for entry in state.get[0] if state.exists else ():
+        held.setdefault(entry[0], []).append(tuple(entry))
+    differences = []
+    for arrived in arrivals:
+        for entry in zip(*(arrived[name].tolist() for name in ("id", *VERSION, *_AMOUNTS))):
+            current, version = held.setdefault(entry[0], []), entry[1:3]
+            if current and version > current[0][1:3]:
+                differences += [(old[3], *(-amount for amount in old[4:])) for old in current]
+                current.clear()
+            # Only starting listings may share their id.
+            if not current or current[0][1] == _BEFORE_ALL:
+                current.append(entry)
+                differences.append(entry[3:])
+    state.update(([entry for entries in held.values() for entry in entries],))
+    if differences:
+        yield pd.DataFrame(differences, columns=_AMOUNTS)
+
+
+def _revenue(totals: DataFrame, borough_prices: DataFrame) -> DataFrame:
     means = {"nightly_price": "price_total", "open_nights": "open_night_total"}
     return (
-        entries.groupBy("borough_name")
-        .agg(*(F.sum(name).alias(name) for name in _TOTALS))
-        .where(F.col("listing_count") > 0)
+        totals.where(F.col("listing_count") > 0)
         .withColumns({mean: to_cents(F.try_divide(total, "listing_count")) for mean, total in means.items()})
         .join(borough_prices, "borough_name")
-        .select("borough_name", *gold.revenue_columns(), *_TOTALS)
+        .select("borough_name", *gold.revenue_columns(), "listing_count")
     )

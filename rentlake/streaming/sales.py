@@ -13,6 +13,7 @@ from rentlake.plans import gold, silver
 from rentlake.plans.rules import AS_OF_YEAR
 from rentlake.plans.tables import SILVER_SALES
 from rentlake.storage.lakehouse import Lakehouse, Table
+from rentlake.streaming.salting import SALT, for_every_salt, salted
 from rentlake.streaming.sinks import appending_to, for_each_batch
 
 MONTHLY_TRENDS = Table("gold", "monthly_trends")
@@ -30,9 +31,10 @@ def monthly_trends(
 
     `supply` and `days` are stored rows of `gold.neighborhood_stats` and `gold.daily_weather`.
     """
-    sales = gold.with_readings(silver.clean_sales(raw_sales, as_of_year), days)
+    # Salted while still raw, so that sales that differ only in their export index are spread too.
+    sales = gold.with_readings(silver.clean_sales(salted(raw_sales), as_of_year), for_every_salt(days), [SALT])
     trends = (
-        gold.with_supply(sales, supply)
+        gold.with_supply(sales, for_every_salt(supply), also_on=[SALT])
         .groupBy(F.trunc("sale_date", "month").alias("sale_month"), season(F.month("sale_date")).alias("season"))
         .agg(*gold.rental_averages())
     )

@@ -1,15 +1,14 @@
 """Writing streams to lakehouse tables exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from rentlake.storage.appending import BATCH
 from rentlake.storage.lakehouse import Lakehouse, Table
 
-BATCH = "batch_id"
-
 
 def appending_to(lake: Lakehouse, table: Table, rows: DataFrame) -> DataStreamWriter:
     """Append a stream to a table through Spark's file sink, whose log hides unfinished batches from readers."""
@@ -26,10 +25,16 @@ def for_each_batch(
     return _with_progress(lake, table, rows).foreachBatch(handle)
 
 
-def append_batch(lake: Lakehouse, table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
-    """Store a batch as its own partition of a table partitioned by `BATCH`, so that a replay replaces it."""
-    stored = lake.replace_partitions(table, rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")))
-    return stored.where(F.col(BATCH) == batch_id).drop(BATCH)
+def add_to_totals(lake: Lakehouse, table: Table, amounts: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
+    """Add a batch's amounts to the stored sums per key, and return those. A replayed batch adds nothing."""
+    if lake.notes(table).get(BATCH) == batch_id:
+        # Spark's own state moves on only when the batch is computed.
+        amounts.write.format("noop").mode("overwrite").save()
+        return lake.read(table)
+    if lake.current(table):
+        amounts = amounts.unionByName(lake.read(table))
+    sums = (F.sum(name).alias(name) for name in amounts.columns if name not in keys)
+    return lake.publish(table, amounts.groupBy(*keys).agg(*sums), batch_id=batch_id)
 
 
 def _with_progress(lake: Lakehouse, table: Table, rows: DataFrame) -> DataStreamWriter:

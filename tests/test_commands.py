@@ -1,5 +1,6 @@
 """The command line, from a made-up landing zone to the jobs that build on the refreshed tables."""
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -9,6 +10,9 @@ import pytest
 from rentlake import cli
 from rentlake.incremental import sales as deliveries
 from rentlake.plans import tables as t
+from rentlake.plans.refresh import assumptions_in
+from rentlake.plans.rules import TemperatureLimits
+from rentlake.plans.steps import Assumptions
 from rentlake.storage.lakehouse import ROOT_SETTING, Lakehouse
 from rentlake.streaming import alerts, landing, listings, sales
 from tests.comparing import assert_rows
@@ -48,10 +52,37 @@ def test_refresh_publishes_the_tables_that_the_report_shows(refreshed, capsys):
     assert "Best areas overall" in shown and "HARLEM" in shown
 
 
-def test_refresh_from_exports(lake, landing_folder, capsys):
+def test_inventory_shows_folders_or_files(spark, landing_folder, capsys):
+    cli.main(["inventory", "--landing", str(landing_folder)])
+    assert re.search(r"landing-zone/listings *\|2 *\|2 *\|0 ", capsys.readouterr().out)
+    cli.main(["inventory", "--landing", str(landing_folder), "--files"])
+    assert re.search(r"cut.xlsx *\|2 ", capsys.readouterr().out)
+
+
+def test_refresh_options_are_recorded_and_govern_later_merges_and_jobs(spark, lake, landing_folder, tmp_path):
+    limits = "--lowest-maximum=-5 --highest-maximum=5 --lowest-minimum=-30"
+    choices = "--as-of-year=2025 --borough-occupancy=0.5 --area-occupancy=1 --rank-by-borough --legacy-weather-cut"
+    options = f"{limits} {choices} --match-names --all-gold --typed-bronze".split()
+    cli.main(["refresh", "--landing", str(landing_folder), "--root", lake.root, *options])
+    assert assumptions_in(lake) == Assumptions(2025, True, TemperatureLimits(-5, 5, -30), 0.5, 1, True, True)
+    assert lake.read(t.WEATHER_TRENDS).count() == 0 and dict(lake.read(t.TYPED_SALES).dtypes)["SALE_PRICE"] == "int"
+
+    first, second = update(1, 1, price="900"), update(2, 1, id=2, change_type="delete")
+    merge = ["merge-updates", "--root", lake.root, "--updates"]
+    cli.main([*merge, deliver(tmp_path, "listing_updates", first), "--defer"])
+    assert_rows(lake.read(t.PROPERTY_REVENUE).select("roi"), [(1.5,)])
+    cli.main([*merge, deliver(tmp_path, "listing_updates", second)])
+    assert_rows(spark.sql("SELECT id, price FROM silver.listings"), [(1, 900)])
+    assert_rows(lake.read(t.RENTALS).select("rental_count"), [(2,)])
+    for rows in (lake.read(t.RENTAL_YIELD), cli.named_queries()["gold_rental_yield"](spark, lake.root)):
+        assert_rows(rows.select("avg_rental_price", "rental_yield"), [(900.0, 32.85)])
+
+
+@pytest.mark.parametrize("mode", [[], ["--split-lines"]])
+def test_refresh_from_exports(lake, landing_folder, capsys, mode):
     exports = {"listings": "listings/a.csv", "sales": "property_sales/a.csv", "weather": "weather/a.xlsx"}
     options = [f"--{name}={landing_folder / path}" for name, path in exports.items()]
-    cli.main(["refresh-exports", "--root", lake.root, *options])
+    cli.main(["refresh-exports", "--root", lake.root, *options, *mode])
     assert "2500000" in capsys.readouterr().out
     assert [lake.read(table).count() for table in (*t.BRONZE, *t.SILVER, *t.GOLD)] == [row[2] for row in REPORT]
 
@@ -83,13 +114,18 @@ def test_run_adds_a_gold_table_to_a_refreshed_lakehouse(refreshed, configure):
     assert_rows(refreshed.read(t.RENTALS).select("neighbourhood", "rental_count"), [("HARLEM", 6)])
 
 
-def test_landing_stream_loads_real_files_once(lake, landing_folder):
-    for _ in range(2):
-        cli.main(["stream", "landing_ingest", "--root", lake.root, "--inbox", str(landing_folder)])
-    assert_rows(
-        lake.read(landing.LOAD_LOG),
-        [("landing-zone/listings/a.csv", "loaded", 4, 0), ("landing-zone/listings/refused.csv", "refused", 0, 0)],
-    )
+def test_landing_stream_loads_real_files_once_and_logs_empty_ones(lake, tmp_path):
+    command = ["stream", "landing_ingest", "--root", lake.root, "--inbox", str(write_landing_zone(tmp_path))]
+    for name in ("empty.csv", "late.csv", "late.csv"):
+        (tmp_path / "listings" / name).touch()
+        cli.main(command)
+    log = [("a", "loaded", 4, 0), ("refused", "refused", 0, 0), ("empty", "refused", 0, 0), ("late", "refused", 0, 1)]
+    assert_rows(lake.read(landing.LOAD_LOG), [(f"landing-zone/listings/{name}.csv", *entry) for name, *entry in log])
+
+
+def test_streaming_a_landing_zone_gives_the_gold_of_a_refresh(lake, refreshed, landing_folder):
+    cli.main(["stream", "landing_to_gold", "--root", lake.root, "--inbox", str(landing_folder)])
+    assert_rows(lake.read(t.INVESTMENT_OPPORTUNITIES), refreshed.read(t.INVESTMENT_OPPORTUNITIES))
 
 
 def test_sales_stream_fills_the_silver_table(lake, tmp_path):
@@ -112,11 +148,6 @@ def test_streams_run_against_the_published_tables(refreshed, tmp_path, job, sour
     assert [row[column] for row in refreshed.read(table).collect()] == expected
 
 
-def test_merge_updates_starts_from_the_refreshed_listings(spark, refreshed, tmp_path):
-    cli.main(["merge-updates", "--root", refreshed.root, "--updates", deliver(tmp_path, "listing_updates", *UPDATES)])
-    assert_rows(spark.sql("SELECT id, price FROM silver.current_listings"), [(1, 400), (2, 200)])
-
-
 def test_sales_deliveries_are_loaded_and_replaced_folders_listed(lake, tmp_path, capsys):
     folder = deliver(tmp_path, "property_sales", sale(), sale(delivered_at=datetime(2023, 3, 5)))
     cli.main(["apply-delivery", "--root", lake.root, "--sales", folder, "--delivered-at", "2023-03-05"])
@@ -125,5 +156,5 @@ def test_sales_deliveries_are_loaded_and_replaced_folders_listed(lake, tmp_path,
     assert_rows(lake.read(deliveries.STATS_BY_LOAD).select("load_year", "sales_count"), [(2022, 1), (2023, 2)])
 
     cli.main(["superseded", "--root", lake.root])
-    [replaced] = capsys.readouterr().out.splitlines()
+    [replaced] = (line for line in capsys.readouterr().out.splitlines() if deliveries.STATS_BY_LOAD.name not in line)
     assert replaced.startswith(f"{lake.location(deliveries.MONTHLY_SALES)}/0000000001-")

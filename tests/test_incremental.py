@@ -7,79 +7,87 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentlake.definitions import definition
-from rentlake.incremental import listings, sales
+from rentlake.incremental import listings, merging, queries, sales
 from rentlake.operators.batches import arrival_batch
 from rentlake.plans import inputs, silver
+from rentlake.plans.tables import SILVER_LISTINGS
 from rentlake.sources.raw import read_raw
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.making import NEW_YEAR, listing, raw_frame, reopened, sale, update
+from tests.making import NEW_YEAR, listing, raw_frame, reading, reopened, sale, update, write_tables
 
 
-def changes(spark, *updates):
-    return listings.listing_changes(raw_frame(spark, "listing_updates", updates))
+def raw_updates(spark, *updates):
+    return raw_frame(spark, "listing_updates", updates)
 
 
-def clean(spark, rows):
-    return silver.clean_listings(raw_frame(spark, "listings", rows))
+def refresh_silver(lake, *rows):
+    lake.publish(SILVER_LISTINGS, silver.clean_listings(raw_frame(lake.spark, "listings", rows)))
 
 
-@pytest.mark.parametrize("settle_above", [0, 10], ids=["settled", "recent"])
-def test_late_updates_neither_overwrite_nor_revive(spark, lake, settle_above):
+def merge(lake, *updates):
+    merging.record_updates(lake, raw_updates(lake.spark, *updates))
+    merging.merge_recorded(lake)
+    return lake.read(SILVER_LISTINGS)
+
+
+def test_late_updates_neither_overwrite_nor_revive(lake):
     start = [listing(id=1), listing(id=1, price="101"), listing(id=2), listing(id=3), listing(id=3, price="103")]
-    ledger = listings.open_listings(lake, clean(spark, start))
-    ledger.merge(
-        changes(
-            spark,
-            update(10, 5, id=1, price="500", name=None),
-            update(11, 5, id=2, change_type="delete"),
-            update(12, 5, id=4),
-            update(13, 5, id=5, price="$9"),
-        ),
-        settle_above,
+    refresh_silver(lake, *start)
+    merge(
+        lake,
+        update(10, 5, id=1, price="500", name=None),
+        update(11, 5, id=2, change_type="delete"),
+        update(12, 5, id=4),
+        update(13, 5, id=5, price="$9"),
     )
-    ledger = listings.open_listings(reopened(lake), clean(spark, start))
-    ledger.merge(changes(spark, update(9, 5, id=1), update(20, 4, id=2), update(21, 4, id=5)))
+    stored = merge(reopened(lake), update(9, 5, id=1), update(20, 4, id=2), update(21, 4, id=5))
     assert_rows(
-        ledger.live_rows().select("id", "name", "price"),
+        stored.select("id", "name", "price"),
         [(1, None, 500), (3, "Loft", 100), (3, "Loft", 103), (4, "Loft", 100)],
     )
 
 
-def test_a_merge_writes_only_the_changes_until_they_are_many(spark, lake):
-    ledger = listings.open_listings(lake, clean(spark, [listing(id=n) for n in range(50)]))
-    untouched = lake.current(ledger.settled)
-    ledger.merge(changes(spark, update(1, 0, id=7, price="700")))
-    assert lake.current(ledger.settled) == untouched and lake.read(ledger.recent).count() == 1
-    assert_rows(spark.table(ledger.name).groupBy("price").count(), [(100, 49), (700, 1)])
-
-    ledger.merge(changes(spark, *(update(n, 1, id=n, change_type="delete") for n in range(30, 50))))
-    assert lake.read(ledger.recent).count() == 0
-    assert_rows(spark.table(ledger.name).groupBy("price").count(), [(100, 29), (700, 1)])
+def test_recording_writes_only_the_changes_and_the_next_merge_applies_them(spark, lake):
+    refresh_silver(lake, *(listing(id=n) for n in range(50)))
+    untouched = lake.current(SILVER_LISTINGS)
+    merging.record_updates(lake, raw_updates(spark, update(1, 0, id=7, price="700")))
+    assert lake.current(SILVER_LISTINGS) == untouched and lake.read(merging.CHANGE_LOG).count() == 1
 
+    merge(lake, *(update(n, 1, id=n, change_type="delete") for n in range(30, 50)))
+    assert_rows(spark.table(lake.name(SILVER_LISTINGS)).groupBy("price").count(), [(100, 29), (700, 1)])
 
-def test_a_stop_while_settling_loses_and_doubles_nothing(spark, lake, monkeypatch):
-    def power_cut(*_):
-        raise RuntimeError("power cut")
 
-    start, batch = clean(spark, [listing(id=1), listing(id=2)]), changes(spark, update(1, 0, id=1, price="700"))
-    ledger = listings.open_listings(lake, start)
-    monkeypatch.setattr(lake, "create", power_cut)
-    with pytest.raises(RuntimeError, match="power cut"):
-        ledger.merge(batch)
-
-    ledger = listings.open_listings(reopened(lake), start)
-    assert_rows(ledger.live_rows().select("id", "price"), [(1, 700), (2, 100)])
-    ledger.merge(batch)
-    assert_rows(ledger.live_rows().select("id", "price"), [(1, 700), (2, 100)])
+def test_a_refresh_replaces_merged_changes_for_good(lake):
+    refresh_silver(lake, listing(id=1), listing(id=2))
+    merge(lake, update(1, 9, id=1, price="700"), update(2, 9, id=2, price="700"))
+    refresh_silver(lake, listing(id=1), listing(id=2))
+    assert_rows(merge(lake, update(3, 1, id=2, price="300")).select("id", "price"), [(1, 100), (2, 300)])
 
 
 def test_merging_does_not_depend_on_batches_their_order_or_replays(spark, lake, awkward_dir):
     updates = [row.asDict() for row in read_raw(spark, awkward_dir, "listing_updates").collect()]
     random.Random(3).shuffle(updates)
-    ledger = listings.open_listings(lake, inputs.clean_listings(spark, awkward_dir))
+    lake.publish(SILVER_LISTINGS, inputs.clean_listings(spark, awkward_dir))
     for number in (2, 0, 1, 0):
-        ledger.merge(changes(spark, *updates[number::3]))
-    assert_matches_sql(ledger.live_rows(), definition("listings_upsert"), awkward_dir)
+        stored = merge(lake, *updates[number::3])
+    assert_matches_sql(stored, definition("listings_upsert"), awkward_dir)
+
+
+def test_updates_reach_the_gold_tables_that_depend_on_listings_and_no_others(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        listings=[listing(id=1), listing(id=2)],
+        listing_updates=[update(1, 1, price="900"), update(2, 1, id=2, change_type="delete")],
+        property_sales=[sale()],
+        weather_sheet=[reading()],
+    )
+    found = {row[0]: row[1:] for row in queries.medallion_apply_updates(spark, data_dir).collect()}
+    untouched = {"silver_property_sales", "silver_weather", "gold_property_stats", "gold_weather_trends"}
+    assert len(found) == 14 and all(row[-1] == (1 if name in untouched else 2) for name, row in found.items())
+    assert found["silver_listings"] == (2, 200, 1, 900, 2)
+    assert found["gold_rentals"] == (1, 2, 1, 1, 2)
+    assert found["gold_property_revenue"] == (1, 1.6, 1, 14.4, 2)
+    assert found["gold_rental_yield"] == pytest.approx((1, 2.555, 1, 9 * 2.555, 2))
 
 
 def test_price_periods_run_on_across_hours_and_end_at_a_delete(spark):
@@ -96,10 +104,10 @@ def test_price_periods_run_on_across_hours_and_end_at_a_delete(spark):
     )
 
 
-def test_yearly_loads_build_on_stored_state_and_can_be_repeated(spark, lake):
+def test_yearly_loads_build_on_stored_state_and_can_be_repeated_and_corrected(spark, lake):
     def load(year, *prices):
         rows = [sale(sale_price=price, delivered_at=datetime(year, 6, 1)) for price in prices]
-        return sales.load_yearly_stats(lake, raw_frame(spark, "property_sales", rows))
+        return sales.load_stats(lake, raw_frame(spark, "property_sales", rows))
 
     load(2020, "100000")
     load(2021, "200000", "600000")
@@ -108,8 +116,18 @@ def test_yearly_loads_build_on_stored_state_and_can_be_repeated(spark, lake):
         load(2021, "200000", "600000").drop("neighborhood", "borough_name"),
         [(2020, 1, 1, 100000.0), (2021, 2, 3, 300000.0), (2023, 0, 3, 300000.0)],
     )
-    with pytest.raises(ValueError, match="in order"):
-        load(2022, "50000")
+    load(2022, "700000")
+    assert_rows(
+        load(2020, "0").drop("neighborhood", "borough_name"),
+        [(2021, 2, 2, 400000.0), (2022, 1, 3, 500000.0), (2023, 0, 3, 500000.0)],
+    )
+
+
+def test_twelve_monthly_loads_equal_one_yearly_load(spark, lake):
+    for month in [*range(1, 13), 1]:
+        rows = [sale(row_index=n, sale_price=f"{month}00000", delivered_at=datetime(2022, month, 5)) for n in (1, 2)]
+        stats = sales.load_stats(lake, raw_frame(spark, "property_sales", rows))
+    assert_rows(stats, [(2022, "HARLEM", "Manhattan", 24, 24, 650000.0)])
 
 
 def test_a_delivery_restates_only_its_months_and_only_once(spark, lake):

@@ -12,14 +12,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rentlake.operators import ranking
+from rentlake.operators import nearest, ranking
 from rentlake.operators.bootstrap import resampled_means
 from rentlake.operators.clipping import sigma_clipped
 from rentlake.operators.components import connected_components
 from rentlake.operators.copies import with_copy_counts, without_copies
 from rentlake.operators.nearest import nearest_neighbors
 from rentlake.operators.quantiles import medians
-from rentlake.operators.running import with_preceding
 from rentlake.operators.spelling import PATTERN, with_gap_patterns
 from tests.comparing import assert_rows
 
@@ -49,17 +48,6 @@ def test_copies_are_judged_on_every_column_with_null_equal_to_null(spark):
     assert_rows(with_copy_counts(frame), [(*row, count) for row, count in Counter(rows).items()])
 
 
-@pytest.mark.parametrize("combine", [F.sum, F.max])
-def test_running_totals_equal_a_plain_window(scores, combine):
-    scores = scores.replace("b", None).replace(0.25, None)
-    earlier = Window.partitionBy("key").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
-    bucket = F.floor(F.col("n") / 7)
-    assert_rows(
-        with_preceding(scores, "before", combine, F.col("score"), keys=["key"], order=["n"], bucket=bucket),
-        scores.withColumn("before", combine("score").over(earlier)),
-    )
-
-
 def test_ranks_equal_a_plain_window(scores):
     ranked = scores.withColumn("rank", F.rank().over(Window.partitionBy("key").orderBy(F.desc("score"))))
     score = F.col("score")
@@ -183,3 +171,21 @@ def test_nearest_neighbors_equal_brute_force(spark, chance, points_per_tile):
     frame = spark.createDataFrame(points, "kind string, x double, y double, owner bigint, value int")
     found = nearest_neighbors(frame, 5, 200_000, points_per_tile)
     assert_rows(found.select(*frame.columns, "neighbors.millimetres", "neighbors.owner", "neighbors.value"), expected)
+
+
+def test_a_crowded_spot_leaves_other_cells_wide_and_a_lone_point_visits_only_near_tiles(spark, chance, monkeypatch):
+    def recording(pending, cells, *others):
+        visits = plan_visits(pending, cells, *others)
+        levels.update(cells.selectExpr("cell_x * pow(2, level) < 64", "level").collect())
+        tiles.update(cells.select("tile").collect())
+        visited.update(visits.where("x = 30000").select("tile").collect())
+        return visits
+
+    plan_visits, levels, tiles, visited = nearest._visits, set(), set(), set()
+    monkeypatch.setattr(nearest, "_visits", recording)
+    spot = [("a", chance.uniform(0, 250), chance.uniform(0, 250), n, 0) for n in range(150)]
+    road = [("a", float(x), 0.0, x if abs(x - 30_000) > 2000 else 0, 0) for x in range(1000, 200_000, 100)]
+    frame = spark.createDataFrame(spot + road, "kind string, x double, y double, owner bigint, value int")
+    lone = nearest_neighbors(frame, 2, 200_000, points_per_tile=10).where("x = 30000")
+    assert lone.select("neighbors.owner").first()[0] == [27_900, 32_100]
+    assert levels == {(True, 4), (False, 6)} and len(visited) < len(tiles) / 2

@@ -1,6 +1,7 @@
 """Refreshing all layers, and resuming a refresh that was stopped."""
 
 from dataclasses import replace
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,33 +10,39 @@ from pyspark.sql import functions as F
 from rentlake.definitions import definition
 from rentlake.plans import gold, inputs, queries
 from rentlake.plans import tables as t
-from rentlake.plans.refresh import full_refresh, medallion_plan, refresh, run_report, skipped_files
+from rentlake.plans.refresh import full_refresh, refresh, run_report, skipped_files
+from rentlake.plans.steps import Assumptions, medallion_plan
+from rentlake.sources import landing
 from rentlake.sources.raw import read_raw
-from rentlake.storage.lakehouse import LAYERS
+from rentlake.storage.lakehouse import LAYERS, ROOT_SETTING
 from rentlake.storage.schema_rules import SchemaMismatchError
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.landing_zone import BROKEN_FILES, REPORT, TEXT_FILES, WORKBOOKS
-from tests.making import arrow_table, landed, listing, raw_frame, reopened, write_tables
+from tests.landing_zone import BROKEN_FILES, REPORT, TEXT_FILES, WORKBOOKS, write_landing_zone
+from tests.making import arrow_table, landed, listing, raw_frame, reading, reopened, sale, write_tables
 
 
 def landing_frames(spark, text_files=TEXT_FILES):
-    return (
+    return landing.from_tables(
         raw_frame(spark, "landing_files", [landed(*file) for file in text_files.items()]),
         raw_frame(spark, "weather_workbooks", [landed(*file) for file in WORKBOOKS.items()]),
     )
 
 
+def landed_in(spark, data_dir):
+    return landing.from_tables(*(read_raw(spark, data_dir, name) for name in ("landing_files", "weather_workbooks")))
+
+
 def test_full_refresh_publishes_every_layer_and_can_be_repeated(spark, lake):
     for _ in range(2):
-        assert_rows(full_refresh(lake, *landing_frames(spark)), REPORT)
+        assert_rows(full_refresh(lake, landing_frames(spark)), REPORT)
     registered = [(layer, table.name) for layer in LAYERS for table in spark.catalog.listTables(lake.prefix + layer)]
     assert_rows(registered, [row[:2] for row in REPORT])
-    assert [lake.read(table).count() for table in t.AUDIT] == [5, 1, 2]
+    assert [lake.read(table).count() for table in t.AUDIT] == [5, 1, 1, 2]
     assert_rows(skipped_files(lake).select("path"), [(f"landing-zone/{path}",) for path in BROKEN_FILES])
 
 
 def test_gold_of_a_full_refresh_matches_the_statements_over_its_bronze(spark, lake, sample_dir, tmp_path):
-    full_refresh(lake, *(read_raw(spark, sample_dir, name) for name in ("landing_files", "weather_workbooks")))
+    full_refresh(lake, landed_in(spark, sample_dir))
     bronze_dir = write_tables(tmp_path)
     for table, name in zip(t.BRONZE, ("listings", "property_sales", "weather_sheet")):
         rows = inputs.unclean_rows(spark, lake.root, table).withColumn("delivered_at", F.lit("unknown"))
@@ -48,23 +55,23 @@ def test_gold_of_a_full_refresh_matches_the_statements_over_its_bronze(spark, la
 
 
 def test_full_refresh_takes_the_as_of_year_and_keeps_earlier_sales_columns(spark, lake):
-    full_refresh(lake, *landing_frames(spark, TEXT_FILES | {"property_sales/b.csv": "ZIP CODE\n10001\n"}))
-    full_refresh(lake, *landing_frames(spark), as_of_year=2025)
+    full_refresh(lake, landing_frames(spark, TEXT_FILES | {"property_sales/b.csv": "ZIP CODE\n10001\n"}))
+    full_refresh(lake, landing_frames(spark), Assumptions(as_of_year=2025))
     assert_rows(lake.read(t.BRONZE_SALES).select("ZIP_CODE"), [(None,)] * 5)
     assert_rows(lake.read(t.SILVER_SALES).select("year_built", "zip_code"), [(1900, None)] * 2)
 
 
 def test_matching_names_brings_sales_of_split_areas_into_gold_and_leaves_silver_as_it_is(spark, lake):
     split = TEXT_FILES["property_sales/a.csv"].replace("HARLEM", "HARLEM-EAST")
-    full_refresh(lake, *landing_frames(spark, TEXT_FILES | {"property_sales/b.csv": split}), match_names=True)
+    files = landing_frames(spark, TEXT_FILES | {"property_sales/b.csv": split})
+    full_refresh(lake, files, Assumptions(match_names=True))
     assert_rows(lake.read(t.INVESTMENT_OPPORTUNITIES).select("neighborhood", "sales_count"), [("HARLEM", 6)])
     assert_rows(lake.read(t.SILVER_SALES).groupBy("neighborhood").count(), [("HARLEM", 3), ("HARLEM-EAST", 3)])
     assert_rows(lake.read(t.NEIGHBORHOOD_CROSSWALK).select("match_method"), [("exact",), ("split",)])
 
 
 def test_full_refresh_copes_with_awkward_files(spark, lake, awkward_dir):
-    landed_files = (read_raw(spark, awkward_dir, name) for name in ("landing_files", "weather_workbooks"))
-    assert all(row.row_count > 0 for row in full_refresh(lake, *landed_files).collect())
+    assert all(row.row_count > 0 for row in full_refresh(lake, landed_in(spark, awkward_dir)).collect())
 
 
 def test_a_job_needs_only_the_raw_tables_that_feed_it(spark, tmp_path):
@@ -90,6 +97,8 @@ def test_a_stopped_refresh_resumes_without_redoing_finished_tables(spark, lake,
     assert not spark.catalog.tableExists(lake.name(t.PROPERTY_REVENUE))
 
     lake = reopened(lake)
+    with pytest.raises(ValueError, match="began under other assumptions"):
+        refresh(lake, sources, tables, refresh_id="monday", assumptions=Assumptions(as_of_year=2020))
     stored = refresh(lake, sources, tables, refresh_id="monday")
     assert [row.written_by_run for row in run_report(lake, stored).collect()] == [1, 1, 1, 2]
     assert_rows(stored[t.PROPERTY_REVENUE], gold.property_revenue(*inputs.listings_and_sales(spark, awkward_dir)))
@@ -99,3 +108,73 @@ def test_a_stopped_refresh_resumes_without_redoing_finished_tables(spark, lake,
     assert [lake.current(table) for table in tables] == versions
     refresh(lake, sources, tables, refresh_id="tuesday")
     assert all(lake.current(table) not in versions for table in tables)
+
+
+def test_a_refresh_reads_a_real_landing_zone_at_most_twice(spark, lake, tmp_path):
+    def bytes_read():
+        return sum(each.getBytesRead() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    zone, padding = write_landing_zone(tmp_path), "\n" * 2_000_000
+    for name in ("listings/a.csv", "property_sales/a.csv", "weather/cut.xlsx", "listings/notes.txt"):
+        (zone / name).write_text(TEXT_FILES.get(name, "") + padding)
+    before = bytes_read()
+    assert_rows(full_refresh(lake, landing.read_landing_zone(spark, str(zone))), REPORT)
+    assert round((bytes_read() - before) / len(padding)) == 2 + 2 + 1 + 0
+
+
+def test_a_top_list_publishes_only_its_own_table(spark, lake, awkward_dir, configure):
+    configure({ROOT_SETTING: lake.root})
+    queries.gold_top_listings(spark, awkward_dir)
+    queries.gold_top_properties(spark, awkward_dir)
+    assert [table.name for table in lake.tables()] == ["top_listings", "top_properties"]
+
+
+def test_other_assumptions_reach_every_table(spark, tmp_path):
+    days = [reading(f"2022-01-{day:02}") for day in range(1, 12)]
+    listings = [listing(id=n, neighbourhood_group="Bronx", number_of_reviews=f"{n}0") for n in (2, 3, 4)]
+    data_dir = write_tables(
+        tmp_path,
+        listings=[listing(), *listings],
+        property_sales=[sale(), sale(borough="2"), sale(year_built="2026")],
+        weather_sheet=[*days, reading("2022-02-01", high="-1", low="-5", mean="-3")],
+    )
+    found = {row[:2]: row[2:] for row in queries.medallion_refresh_with_assumptions(spark, data_dir).collect()}
+    half_occupancy = 165 / 365 * 50
+    expected = {
+        "silver_property_sales": [(3, 3e6), (2, 2e6)],
+        "silver_weather": [(11, 27.5), (3, 2.0)],
+        "gold_weather_trends": [(1, 11.0), (2, 3.0)],
+        "gold_rentals": [(2, 5.0), (2, 4.0)],
+        "gold_property_revenue": [(2, 3.2), (2, 2.8)],
+        "gold_rental_yield": [(2, 2 * 2.555), (2, 2 * 2.92)],
+        "gold_top_listings": [(3, 3 * (2.555 + half_occupancy) + 9), (4, 4 * (2.92 + half_occupancy) + 10)],
+    }
+    assert len(found) == 28
+    for name, runs in expected.items():
+        assert [found[run, name] for run in (1, 2)] == list(map(pytest.approx, runs)), name
+
+
+def test_typed_bronze_has_the_narrowest_types_that_fit_all_files(spark, lake, tmp_path, configure):
+    configure({ROOT_SETTING: lake.root})
+    files = {
+        "a": "BOROUGH,SALE PRICE,SALE DATE,ADDRESS,Day,Big\n00123, 7,2020-01-02,7,2020-02-29,1\n,-0.0,,7.0,,\n",
+        "b": "borough,sale price,sale date,address,day,big\n123,7.0,2020-01-02T00:00:00, x,,2147483648\n+4,0,,,,\n",
+    }
+    arrived = [landed(f"property_sales/{name}.csv", content) for name, content in files.items()]
+    described = queries.typed_bronze_load(spark, write_tables(tmp_path, landing_files=arrived))
+    assert_rows(described.groupBy("table_name").count(), [("listings", 14), ("property_sales", 12)])
+    assert_rows(
+        described.where("value_count > 0 OR column_name IN ('_c0', 'id')").drop("table_name"),
+        [
+            ("id", "string", 0, 0, 0),
+            ("_c0", "string", 0, 4, 0),
+            ("borough", "int", 3, 1, 2),
+            ("big", "bigint", 2, 2, 2),
+            ("sale_price", "double", 4, 0, 2),
+            ("day", "date", 1, 3, 1),
+            ("sale_date", "timestamp", 2, 2, 1),
+            ("address", "string", 3, 1, 3),
+        ],
+    )
+    stored = lake.read(t.TYPED_SALES).where("big = 1").select("borough", "sale_price", "sale_date", "day")
+    assert_rows(stored, [(123, 7.0, datetime(2020, 1, 2), date(2020, 2, 29))])

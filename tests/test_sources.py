@@ -8,7 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rentlake.plans import bronze
+from rentlake.operators.inference import with_inferred_types
+from rentlake.plans import bronze, silver
 from rentlake.sources import delimited, landing
 from rentlake.sources.raw import LISTING_COLUMNS, read_raw
 from tests.comparing import assert_rows
@@ -24,7 +25,8 @@ def text_files(spark, contents):
 
 
 def workbooks(spark, *contents):
-    return raw_frame(spark, "weather_workbooks", [landed(f"{n}.xlsx", content) for n, content in enumerate(contents)])
+    files = [landed(f"{n}.xlsx", content) for n, content in enumerate(contents)]
+    return bronze.sheet_rows(raw_frame(spark, "weather_workbooks", files))
 
 
 @settings(max_examples=25, deadline=None, database=None, derandomize=True)
@@ -76,20 +78,31 @@ def test_columns_of_different_files_match_by_cleaned_name(spark):
     assert_rows(rows, [("1", "100", None, "x", "y", "z", None), (None, "200", "10001", None, None, None, None)])
 
 
-def test_too_many_different_titles_are_an_error(spark, monkeypatch):
-    monkeypatch.setattr(delimited, "MAX_COLUMNS", 2)
-    with pytest.raises(ValueError, match="more than 2 different columns"):
-        delimited.read_by_header(text_files(spark, {"a": "x,y,z\n"}))
+def test_files_without_a_known_title_are_reported_and_loaded_however_many_titles_they_bring(spark):
+    strays = {f"property_sales/{n}.csv": csv_text([[f"t{n}_{i}" for i in range(10)], [n]]) for n in range(1001)}
+    files = text_files(spark, strays | {"property_sales/known.csv": "Sale Price\n5\n"})
+    rows = bronze.property_sales(files)
+    assert len(rows.columns) == 10_020
+    assert_rows(rows.select("t1000_0", "sale_price").distinct(), [("1000", None), (None, "5"), (None, None)])
+    assert_rows(bronze.sales_headers(files).groupBy("has_known_title").count(), [(True, 1), (False, 1001)])
 
 
 def test_an_export_gets_the_same_names_and_optionally_types(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_text(',SALE PRICE,City,City, \n1,2.5,"a ""b""\nc",d,\n')
-    as_text = delimited.read_export(spark, str(path), line_breaks=True)
+    as_text = delimited.read_export(spark, str(path))
     assert as_text.columns == ["_c0", "SALE_PRICE", "City2", "City3", "Unnamed_Column"]
     assert_rows(as_text, [("1", "2.5", 'a "b"\nc', "d", None)])
-    typed = delimited.read_export(spark, str(path), infer_types=True, line_breaks=True)
-    assert typed.dtypes[:2] == [("_c0", "int"), ("SALE_PRICE", "double")]
+    assert with_inferred_types(as_text).dtypes[:2] == [("_c0", "int"), ("SALE_PRICE", "double")]
+    with pytest.raises(ValueError, match="unbalanced quote"):
+        delimited.read_export(spark, str(path), split_lines=True)
+
+
+def test_the_sample_listings_as_one_export_lose_no_clean_row(spark, sample_dir, tmp_path):
+    raw = read_raw(spark, sample_dir, "listings")
+    (tmp_path / "export.csv").write_bytes(csv_text([LISTING_COLUMNS, *raw.collect()]).encode())
+    exported = delimited.read_export(spark, str(tmp_path / "export.csv"))
+    assert_rows(silver.clean_listings(exported), silver.clean_listings(raw.replace("", None)))
 
 
 @pytest.mark.parametrize("shared", [False, True])
@@ -132,12 +145,19 @@ def test_a_landing_folder_is_read_with_paths_from_its_top(spark, tmp_path):
     (zone / "listings/day=1").mkdir(parents=True)
     (zone / "listings/day=1/a b+c%.csv").write_bytes("\N{BOM}é\n".encode())
     (zone / "daily (1).xlsx").write_bytes(b"1234")
-    text, sheets = landing.read_landing_zone(spark, str(zone))
-    assert text.first().content == "\N{BOM}é\n"
+    (zone / "listings/empty.csv").touch()
+    (zone / "listings/day=1/deeper").mkdir()
+    (zone / "listings/day=1/deeper/_empty.xlsx").touch()
+    found = landing.read_landing_zone(spark, str(zone))
+    assert_rows(found.listing_files.select("content"), [("\N{BOM}é\n",), ("",)])
+    assert_rows(found.workbooks.select("content"), [(b"1234",), (b"",)])
+    assert not any(path.endswith(".csv") for path in found.workbooks.inputFiles() + found.manifest.inputFiles())
     assert_rows(
-        landing.manifest(text, sheets).drop("modified_at"),
+        found.manifest.drop("modified_at"),
         [
             ("text", "landing-zone/listings/day=1/a b+c%.csv", "a b+c%.csv", 6),
+            ("text", "landing-zone/listings/empty.csv", "empty.csv", 0),
+            ("workbook", "landing-zone/listings/day=1/deeper/_empty.xlsx", "_empty.xlsx", 0),
             ("workbook", "landing-zone/daily (1).xlsx", "daily (1).xlsx", 4),
         ],
     )

@@ -12,6 +12,10 @@ DEFINED = [name for name in QUERIES if has_definition(name)]
 # Reports with a row per table, column or level have those rows whatever the input.
 ROWS_WITHOUT_INPUT = {
     "medallion_full_refresh": 15,
+    "medallion_refresh_with_assumptions": 28,
+    "medallion_apply_updates": 14,
+    "typed_bronze_load": 24,
+    "raw_column_profile": 29,
     "cast_loss_report": 17,
     "layer_reconciliation": 3,
     "market_rollup": 1,

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from rentlake.storage import catalog, scratch
+from rentlake.storage import appending, catalog, scratch
 from rentlake.storage.lakehouse import Lakehouse, Table
 from rentlake.storage.schema_rules import SchemaMismatchError, SchemaRule
 from tests.comparing import assert_rows
@@ -123,6 +123,24 @@ def test_a_reader_leaves_a_current_catalog_entry_alone(spark, lake, prices, tabl
     assert_rows(Lakehouse(spark, lake.root, lake.prefix).read(table), prices)
 
 
+@pytest.mark.parametrize("table", [PRICES, BY_ID])
+def test_reading_one_root_leaves_the_name_to_the_root_that_has_it(spark, lake, prices, table):
+    trial = Lakehouse(spark, f"{lake.root}-trial", lake.prefix)
+    trial.publish(table, prices.where("id = 1"))
+    lake.publish(table, prices)
+    assert_rows(trial.read(table), [(10, 1)])
+    assert_rows(spark.table(lake.name(table)), prices)
+
+
+def test_appended_batches_are_merged_into_few_partitions_and_replays_change_nothing(spark, lake, monkeypatch):
+    monkeypatch.setattr(appending, "_MERGED_AT_ONCE", 2)
+    table = Table("bronze", "numbers", partition_by=appending.BATCH)
+    for batch_id in (0, 1, 2, 3, 4, 4, 5, 6, 7, 8, 8):
+        appending.append_batch(lake, table, spark.range(batch_id, batch_id + 1, 1, 1), batch_id)
+    assert lake.current(table).partitions.keys() == {"7", "8"}
+    assert_rows(lake.read(table).select("id"), zip(range(9)))
+
+
 def test_only_folders_without_visible_rows_are_superseded(lake, prices):
     lake.publish(BY_ID, prices)
     first = lake.location(BY_ID, lake.current(BY_ID))
@@ -166,3 +184,9 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.application_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_local_session_without_a_shared_folder_is_not_changed():
+    context = SimpleNamespace(master="local[2]", applicationId="local-1", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert scratch.application_folder(session) == scratch.application_folder(session) and not session.conf

@@ -1,6 +1,8 @@
 """Each stream gets its rows in several deliveries, and is stopped and built anew after every one."""
 
 import os
+import random
+import re
 from collections.abc import Callable
 from datetime import date
 from functools import partial
@@ -12,15 +14,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from rentlake.plans import gold, silver
-from rentlake.plans.tables import SILVER_SALES
-from rentlake.sources.raw import LISTING_COLUMNS, stream_raw
+from rentlake.plans import gold, inputs, silver
+from rentlake.plans.tables import INVESTMENT_OPPORTUNITIES, SILVER_SALES
+from rentlake.sources.raw import LISTING_COLUMNS, SALE_COLUMNS, stream_raw
 from rentlake.storage.lakehouse import Lakehouse
 from rentlake.storage.scratch import materialize
 from rentlake.streaming import alerts, landing, listings, sales
-from rentlake.streaming.memory import Memory
 from tests.comparing import assert_rows
-from tests.making import arrow_table, csv_text, landed, listing, raw_frame, reading, sale, update
+from tests.making import NEW_YEAR, arrow_table, csv_text, landed, listing, raw_frame, reading, sale, update
 
 
 class Feed:
@@ -38,7 +39,8 @@ class Feed:
     def run(self) -> None:
         lake = Lakehouse(self.lake.spark, self.lake.root, self.lake.prefix)
         writer = self.job(lake, stream_raw(lake.spark, str(self.inbox), self.table))
-        writer.trigger(availableNow=True).start().awaitTermination()
+        self.query = writer.trigger(availableNow=True).start()
+        self.query.awaitTermination()
 
     def deliver_with_crash(self, after_table: str, *rows: dict) -> None:
         """Fail right after the named table is written, before the batch counts as done; then restart."""
@@ -75,6 +77,28 @@ def test_every_landed_file_is_loaded_and_logged_once(lake):
     expected = [(f"landing-zone/listings/{name}", *entry) for name, entry in (log | {"f.csv": ("loaded", 2)}).items()]
     assert_rows(lake.read(landing.LOAD_LOG).drop("batch_id"), expected)
     assert_rows(lake.read(landing.ARRIVED_LISTINGS).select("id"), [("1",), ("2",)] * 2)
+    assert_rows(inputs.clean_listings(lake.spark, lake.root).select("id"), [(1,), (2,)])
+
+
+@pytest.mark.parametrize("crash_after", [landing.ARRIVED_SALES.name, landing.AREA_TOTALS.name])
+def test_landed_files_reach_gold_without_repeats_whatever_their_columns(lake, crash_after):
+    def sales_file(name, titles, *notes):
+        records = [[sale(note=note)[title.lower()] for title in titles] for note in notes]
+        return landed(f"property_sales/{name}.csv", csv_text([titles, *records]))
+
+    offers = csv_text([LISTING_COLUMNS, listing().values(), listing(price="300").values()])
+    feed = Feed(lake, "landing_files", landing.carry_to_gold)
+    feed.deliver(sales_file("a", SALE_COLUMNS, None))
+    assert lake.read(INVESTMENT_OPPORTUNITIES).count() == 0
+    reordered = sales_file("b", ["NOTE", *map(str.upper, reversed(SALE_COLUMNS))], None, "differs")
+    files = [landed(f"listings/{name}.csv", content) for name, content in zip("abc", [offers, offers, "id\n1\n"])]
+    feed.deliver_with_crash(crash_after, reordered, *files)
+
+    assert_rows(lake.read(landing.ARRIVED_SALES).select("NOTE"), [(None,), (None,), ("differs",)])
+    assert_rows(lake.read(SILVER_SALES).select("note"), [(None,), ("differs",)])
+    assert_rows(lake.read(landing.LOAD_LOG).select("status", "record_count"), [("loaded", 2)] * 2 + [("refused", 0)])
+    figures = (1e6, 200.0, 5.11, 1e6 / 2400, 165 / 3.65, 2, 2)
+    assert_rows(lake.read(INVESTMENT_OPPORTUNITIES), [("HARLEM", "Manhattan", *figures)])
 
 
 @pytest.mark.parametrize("store", ["HDFSBacked", "RocksDB"])
@@ -129,14 +153,11 @@ def test_late_sales_count_in_their_own_month(spark, lake):
     assert_rows(lake.read(sales.MONTHLY_TRENDS), [july, (date(2020, 1, 1), "Winter", 150.0, 2.0, 4)])
 
 
-@pytest.mark.parametrize(
-    ("crash_after", "max_partitions"), [(listings.CURRENT_REVENUE.name, 30), ("latest_listing_changes", 1)]
-)
-def test_a_moved_listing_stops_counting_where_it_was(spark, lake, monkeypatch, crash_after, max_partitions):
+@pytest.mark.parametrize("crash_after", [listings.CURRENT_REVENUE.name, listings.BOROUGH_TOTALS.name])
+def test_a_moved_listing_stops_counting_where_it_was(spark, lake, crash_after):
     def revenue():
-        return lake.read(listings.CURRENT_REVENUE).drop(*listings.RUNNING_SUMS)
+        return lake.read(listings.CURRENT_REVENUE)
 
-    monkeypatch.setattr(listings, "Memory", partial(Memory, max_partitions=max_partitions))
     job = partial(
         listings.borough_returns,
         listings=clean_listings(spark, listing(id=1), listing(id=1, price="300"), listing(id=2)),
@@ -187,12 +208,60 @@ def test_price_jumps_are_alerted_once_from_remembered_prices(lake, crash_after):
     assert_rows(alerted, [(2, 100, 200), (7, 200, 100)])
 
 
-def test_memory_is_folded_and_a_replayed_batch_recalls_the_same(spark, lake):
-    memory, expected = Memory(lake, "last_batch", max_partitions=2), {}
-    for batch_id, ids in enumerate([[], [1, 2], [2, 3], [4], [1, 4], [2]]):
-        states = spark.range(5).where(F.col("id").isin(ids)).withColumn("state", F.struct(F.lit(batch_id)))
-        memory.remember(batch_id, states)
-        if batch_id:
-            assert_rows(memory.recall(batch_id, spark.range(4)).select("id", "state.*"), expected.items())
-        expected |= {key: batch_id for key in ids if key < 4}
-    assert lake.current(memory.table).partitions.keys() == {"3", "4", "5"}
+def test_a_burst_of_one_listing_is_spread_over_stretches_and_judged_as_in_one_go(lake):
+    chance = random.Random(4)
+    burst, expected, newest, remembered = [], [], -1, None
+    for n in range(1000):
+        hour, price = (n - chance.choice([0, 0, 0, 2, 300]) + 400) / 4000, chance.choice([None, 5, 50, 100, 150, 400])
+        kind = "upsert" if price else "delete"
+        burst.append(update(n, hour, price=str(price), change_type=kind) | {"received_at": NEW_YEAR})
+        if hour >= newest:
+            if remembered and price and price > 20 and not remembered / 2 < price < remembered * 2:
+                expected.append((n, remembered, price))
+            newest, remembered = hour, remembered if price == 5 else price
+    feed = Feed(lake, "listing_updates", alerts.price_jumps)
+    feed.deliver(*burst[:200])
+    feed.deliver(*burst[200:], *burst[150:300])
+    assert_rows(lake.read(alerts.PRICE_ALERTS).select("update_id", "previous_price", "price"), expected)
+    assert lake.read(alerts.LATEST_STRETCHES).groupBy("stretch").count().agg(F.max("count")).first()[0] < 200
+
+
+def test_a_small_batch_touches_only_its_own_range_of_remembered_prices(lake):
+    feed = Feed(lake, "listing_updates", partial(alerts.price_jumps, listings_per_range=40))
+    feed.deliver(*(update(n, 1, id=n) for n in range(400)))
+    before = lake.current(alerts.REMEMBERED_PRICES).partitions
+    own = lake.read(alerts.REMEMBERED_PRICES).where("id = 7").first().id_range
+    for file in Path(urlparse(lake.location(alerts.REMEMBERED_PRICES)).path).glob("*/id_range=*/*.parquet"):
+        if file.parent.name != f"id_range={own}":
+            file.write_bytes(b"damaged on purpose, so that reading it would fail")
+    feed.deliver(update(500, 2, id=7, price="900"))
+    after = lake.current(alerts.REMEMBERED_PRICES).partitions
+    assert len(before) > 8 and [value for value in after if after[value] != before[value]] == [str(own)]
+    assert_rows(lake.read(alerts.PRICE_ALERTS).select("update_id", "previous_price"), [(500, 100)])
+
+
+def test_a_burst_reaches_one_key_of_the_revenue_state_and_rereads_no_listings(spark, lake):
+    starting = clean_listings(spark, *(listing(id=n) for n in range(300)))
+    prices = gold.borough_prices(clean_sales(spark, sale()))
+    feed = Feed(lake, "listing_updates", partial(listings.borough_returns, listings=starting, borough_prices=prices))
+    feed.deliver(update(0, 0))
+    feed.deliver(*(update(n, 1, price=str(n)) for n in range(1, 401)))
+    progress = feed.query.lastProgress
+    assert progress.numInputRows == 400 and progress.stateOperators[0].numRowsUpdated == 1
+    assert_rows(lake.read(listings.BOROUGH_TOTALS), [("Manhattan", 300, 299 * 100 + 400, 300 * 200)])
+
+
+def test_without_broadcasts_a_hot_area_is_spread_over_the_tasks_of_a_streams_joins(spark, lake, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    supply = materialize(gold.neighborhood_stats(clean_listings(spark, listing())))
+    opportunities = materialize(gold.investment_opportunities(supply, gold.property_stats(clean_sales(spark, sale()))))
+    feed = Feed(lake, "listing_updates", partial(listings.score_updates, opportunities=opportunities))
+    feed.deliver(*(update(n, 1, id=n) for n in range(1000)))
+    by_task = lake.read(listings.LISTING_SCORES).groupBy(F.input_file_name()).agg(F.count("listing_score")).collect()
+    assert sum(count for _, count in by_task) == 1000 and max(count for _, count in by_task) < 500
+
+    days = materialize(gold.daily_weather(silver.clean_weather(raw_frame(spark, "weather_sheet", [reading()]))))
+    feed = Feed(Lakehouse.new(spark), "property_sales", partial(sales.monthly_trends, supply=supply, days=days))
+    feed.deliver(sale())
+    joins = re.findall(r"SortMergeJoin \[.*?\]", feed.query._jsq.explainInternal(False))
+    assert len(joins) == 2 and all("salt" in keys for keys in joins)

@@ -107,7 +107,7 @@ def chunked(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def train(
     bad: Sequence[bytes], good: Sequence[bytes], steps: int, seed: int, pairs_per_step: int = 12, rate: float = 0.02
 ) -> Network:
-    """Fit a network by Adam on batches with as many good as bad texts. If either kind is missing, it stays untrained."""
+    """Fit a network by Adam on batches with as many good as bad texts. Without both kinds it stays untrained."""
     random = np.random.default_rng(seed)
     network = Network.untrained(random)
     if not bad or not good:

@@ -15,6 +15,7 @@ from rentlake.operators.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 UNDETERMINED = "und"
+DICTIONARY_BYTES = 65_536
 
 # A long text would soon be its own best dictionary, so it is compressed in blocks.
 _BLOCK_BYTES = 1024
@@ -24,7 +25,7 @@ _NON_LETTERS_AS_SPACES = bytes(value if value > 127 or chr(value).isalpha() else
 
 def fit_dictionaries(
     labelled: DataFrame,
-    dictionary_bytes: int = 65_536,
+    dictionary_bytes: int = DICTIONARY_BYTES,
     examples: int = 512,
     max_languages: int = 512,
     key: str = "doc_id",
@@ -74,8 +75,13 @@ def _plain_words(text: str) -> bytes:
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    """All languages get the same parameters, and the shortest frame header, which would only dilute the margin."""
     parameters = zstandard.ZstdCompressionParameters.from_level(
-        _LEVEL, source_size=_BLOCK_BYTES, dict_size=65_536, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=0
+        _LEVEL,
+        source_size=_BLOCK_BYTES,
+        dict_size=DICTIONARY_BYTES,
+        format=zstandard.FORMAT_ZSTD1_MAGICLESS,
+        write_content_size=0,
     )
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from rentlake.llm.columns import in_slices, text_or_empty
 from rentlake.llm.vocabulary import SPLIT_PATTERN, Vocabulary, word_by_word
@@ -68,7 +68,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_task: int = 20_
         F.ceil((F.col("copies") - F.col("turn")) / shards).alias("copies"),
         F.coalesce(F.col("row.length").cast("bigint"), F.lit(0)).alias("length"),
     )
-    placed = StructType([dealt.schema["row"], StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    placed = StructType([dealt.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     return (
         dealt.repartitionById(shards, "shard")
         .groupBy("shard")

@@ -34,7 +34,8 @@ def fit_network(
     If a label has no example, every text gets the smoothed share of good labels; without any labels, 0.5.
     """
     texts = docs.select(F.col(key).alias("key"), text_or_empty(text).cast("binary").alias("text"))
-    marks = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).cast("int").alias("mark"))
+    known = labels.where(F.col(label).isin(0, 1))
+    marks = known.select(F.col(key).alias("key"), F.col(label).cast("int").alias("mark"))
     marks = materialize(marks.distinct().join(texts, "key", "left_semi"))
     sizes = class_sizes(marks, "mark", 2)
     drawn = sample_per_class(marks, "mark", sizes, "key", examples_per_label)

@@ -1,7 +1,7 @@
 """Quality rules whose cutoffs come with a guarantee on how many good documents they reject."""
 
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import takewhile
@@ -41,7 +41,7 @@ _TUNING_ONE_IN = 4
 
 @dataclass(frozen=True)
 class Rule:
-    """Rejects a document whose ratio of two signals is above a cutoff, or below it. `ladder` runs from mild to strict."""
+    """Rejects a document whose ratio of two signals is beyond a cutoff. The `ladder` runs from mild to strict."""
 
     name: str
     part: str
@@ -79,7 +79,7 @@ def with_signals(docs: DataFrame, text: str = "text") -> DataFrame:
     return with_fields(docs, signals).withColumn("base_failed", base_failed)
 
 
-def judge(
+def apply_rules(
     docs: DataFrame,
     labels: DataFrame,
     stratum: str = "lang",

@@ -42,7 +42,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality signals, and whether the calibrated rules of its language keep it."""
-    judged = quality_rules.judge(_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
+    judged = quality_rules.apply_rules(_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
     leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*leading, F.array_join("broken_rules", ",").alias("broken_rules"), "false_rejection_bound")
 

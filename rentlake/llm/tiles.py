@@ -52,10 +52,8 @@ def in_tiles(members: DataFrame, share: Column, settled: Column) -> DataFrame:
     )
 
 
-def map_tiles(
-    tiled: DataFrame, work: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch], schema: str
-) -> DataFrame:
-    """Call `work` with batches of whole tiles and the row numbers at which tiles begin, closed by the batch's length."""
+def map_tiles(tiled: DataFrame, work: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
+    """Call `work` with batches of whole tiles, and the rows at which tiles begin followed by the batch's length."""
     ordered = tiled.repartition("group", "tile").sortWithinPartitions("group", "tile", "node")
     return ordered.mapInArrow(partial(_whole_tiles, work), schema)
 
@@ -102,14 +100,20 @@ def _whole_tiles(
 
 
 def _spanning_links(test: LinkTest, rows: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
-    """Compare each row with the next of its tile, then the next but one, and so on, unless they are connected already."""
+    """Compare each row with the next of its tile, then the next but one and so on, unless they are connected."""
     are_linked = test(rows)
     known = "component" if "component" in rows.schema.names else "node"
     names, member = np.unique(rows[known].to_numpy(), return_inverse=True)
     root, tile_end = np.arange(len(names)), np.repeat(starts[1:], np.diff(starts))
     left = np.arange(len(rows))
     for distance in range(1, np.diff(starts).max()):
+        if distance.bit_count() == 1:
+            # Now and then, retire the tiles that have become one component.
+            lowest, highest = (extreme.reduceat(root[member], starts[:-1]) for extreme in (np.minimum, np.maximum))
+            tile_end[np.repeat(lowest == highest, np.diff(starts))] = 0
         left = left[left + distance < tile_end[left]]
+        if not len(left):
+            break
         apart = left[root[member[left]] != root[member[left + distance]]]
         linked = apart[are_linked(apart, apart + distance)]
         a, b = member[linked], member[linked + distance]

@@ -5,6 +5,7 @@ Parsing, features, gradients and scores are all Spark SQL expressions; no Python
 
 import json
 from collections.abc import Callable, Sequence
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,6 @@ ALLOW, BLOCK = "allow", "block"
 GRAM_SIZES = (3, 4, 5)
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 class Rule(NamedTuple):
@@ -48,7 +48,8 @@ class UrlModel(NamedTuple):
 
 def host_of(url: Column | str) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A to Z in lower case; empty if there is none."""
-    return F.translate(F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, 1), F.lit("")), _CAPITALS, _CAPITALS.lower())
+    host = F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, 1), F.lit(""))
+    return F.translate(host, ascii_uppercase, ascii_lowercase)
 
 
 def path_of(url: Column | str) -> Column:
@@ -85,7 +86,8 @@ def fit_url_model(
     known = labelled.where(F.col(verdict).isin(ALLOW, BLOCK))
     known = known.select(F.col(url).alias("url"), (F.col(verdict) == BLOCK).cast("int").alias("blocked")).distinct()
     sample = sample_per_class(known, "blocked", class_sizes(known, "blocked", 2), "url", examples_per_verdict)
-    examples = materialize(sample.select("blocked", hashed_grams(host_of("url"), path_of("url"), buckets).alias("grams")))
+    grams = hashed_grams(host_of("url"), path_of("url"), buckets)
+    examples = materialize(sample.select("blocked", grams.alias("grams")))
     count = max(examples.count(), 1)
 
     def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
@@ -125,7 +127,8 @@ def with_verdicts(
     return (
         pages.withColumns({"host": host_of(url), "path": path_of(url)})
         .withColumn("block_score", score)
-        .withColumns({"rule": F.coalesce(*names, F.lit(None).cast("string")), "verdict": F.coalesce(*verdicts, by_model)})
+        .withColumn("rule", F.coalesce(*names, F.lit(None).cast("string")))
+        .withColumn("verdict", F.coalesce(*verdicts, by_model))
     )
 
 

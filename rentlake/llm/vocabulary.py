@@ -40,7 +40,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def splitter(pattern: str = SPLIT_PATTERN) -> Splitter:
-    """A function that cuts text into pre-tokens. The pattern must match every character, without lookbehind or groups."""
+    """Cuts text into pre-tokens. The pattern must match every character, and have no lookbehind or groups."""
     find_all, too_new = partial(regex.compile(pattern).findall, concurrent=False), _too_new_characters()
 
     def split(text: str) -> list[str]:

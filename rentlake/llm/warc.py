@@ -16,7 +16,6 @@ from string import punctuation
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -25,6 +24,7 @@ from rentlake.llm.columns import in_slices
 from rentlake.llm.seekable import SeekableReader, SeekableWriter
 from rentlake.operators.tasks import ship_with_tasks, spread
 from rentlake.storage.folders import Folder
+from rentlake.storage.listing import file_system_of
 from rentlake.storage.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -124,11 +124,6 @@ def _revisits(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return materialize(revisits.select("page_id", "fingerprint", "original").distinct())
 
 
-def _open_folder(location: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, path = location.partition(":")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(path, safe='/:@')}")
-
-
 def _digest(data: bytes) -> str:
     return f"sha1:{base64.b32encode(hashlib.sha1(data).digest()).decode()}"
 
@@ -190,7 +185,7 @@ def _parse_record(record: bytes, record_id: str) -> dict:
 def _write_bundles(
     location: str, date: str, frame_bytes: int, bundle_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    file_system, path = _open_folder(location)
+    file_system, path = file_system_of(location)
     slices = in_slices(batches)
     for first in slices:
         file_system.create_dir(path)
@@ -209,7 +204,7 @@ def _write_bundles(
 
 
 def _read_frames(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, path = _open_folder(location)
+    file_system, path = file_system_of(location)
     entries = (entry for batch in batches for entry in batch.to_pylist())
     for name, of_bundle in groupby(entries, itemgetter("bundle")):
         with file_system.open_input_file(f"{path}/{name}") as file:

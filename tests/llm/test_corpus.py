@@ -62,7 +62,8 @@ def test_each_stage_drops_only_what_it_should(spark, tmp_path):
     copies = [(103, clean[0][1], None), (104, clean[30][1] + " bako", "xa"), clean[2]]
     labels = [(n, int(n < 60)) for n in range(100)]
     data_dir = write_corpus(tmp_path, documents=clean + spoilt + unreadable + copies, labels=labels)
-    docs = read_table(spark, data_dir, "documents").withColumns({name: F.lit(name) for name in ("score", "kept", "row")})
+    clashing = {name: F.lit(name) for name in ("score", "kept", "row")}
+    docs = read_table(spark, data_dir, "documents").withColumns(clashing)
 
     *filters, (_, pack) = corpus_pipeline.STAGES
     for (_, stage), staying in zip(filters, [clean + spoilt + copies, clean + copies, clean], strict=True):

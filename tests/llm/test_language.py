@@ -22,7 +22,8 @@ def dictionaries(spark):
 
 def identify(spark, dictionaries, texts, **options):
     docs = documents(spark, texts).withColumn("score", F.lit("replaced"))
-    return with_language(docs, dictionaries, **options).orderBy("doc_id").select("lang_pred", "score", "rejected").collect()
+    identified = with_language(docs, dictionaries, **options)
+    return identified.orderBy("doc_id").select("lang_pred", "score", "rejected").collect()
 
 
 def test_only_languages_with_letters_are_learned_most_common_first(dictionaries):
@@ -67,6 +68,7 @@ def test_languages_of_held_out_documents_are_never_learned(spark, tmp_path):
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
-    rows, truth = queries.document_languages(spark, sample_dir).where("held_out").collect(), stored(sample_dir, "documents", "lang")
+    rows = queries.document_languages(spark, sample_dir).where("held_out").collect()
+    truth = stored(sample_dir, "documents", "lang")
     assert sum(row.lang_pred == truth[row.doc_id] for row in rows) >= 0.97 * len(rows)
     assert sum(row.rejected for row in rows) <= 0.03 * len(rows)

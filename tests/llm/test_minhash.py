@@ -58,7 +58,8 @@ def test_groups_much_larger_than_a_block_lose_no_link(spark):
 def test_any_two_rows_meet_in_a_small_tile_unless_both_are_settled(spark):
     rows = [(1, n, n >= 30) for n in range(200)] + [(2, n, True) for n in range(99)] + [(3, n, False) for n in range(4)]
     members = frame(spark, "group bigint, node bigint, done boolean", rows)
-    tiled = tiles.in_tiles(members, F.lit(0.1), F.col("done")).groupBy("group", "tile").agg(F.collect_list("node")).collect()
+    by_tile = tiles.in_tiles(members, F.lit(0.1), F.col("done")).groupBy("group", "tile")
+    tiled = by_tile.agg(F.collect_list("node")).collect()
     met = {(group, *pair) for group, _, nodes in tiled for pair in combinations(sorted(nodes), 2)}
     assert met >= {(a[0], a[1], b[1]) for a, b in combinations(rows, 2) if a[0] == b[0] and not (a[2] and b[2])}
     assert max(len(nodes) for *_, nodes in tiled) <= 40 and {row.group for row in tiled} == {1, 3}

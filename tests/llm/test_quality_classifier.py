@@ -84,6 +84,6 @@ def test_held_out_labels_are_never_learned(spark, tmp_path, examples):
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
-    labels = stored(sample_dir, "labels", "quality")
-    rows = [row for row in queries.quality_scores(spark, sample_dir).where("held_out").collect() if row.doc_id in labels]
+    labels, scores = stored(sample_dir, "labels", "quality"), queries.quality_scores(spark, sample_dir)
+    rows = [row for row in scores.where("held_out").collect() if row.doc_id in labels]
     assert sum(row.predicted == labels[row.doc_id] for row in rows) >= 0.95 * len(rows)

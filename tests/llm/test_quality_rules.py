@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rentlake.llm import queries
 from rentlake.llm.binomial import at_most, upper_bound
-from rentlake.llm.quality_rules import judge, with_signals
+from rentlake.llm.quality_rules import apply_rules, with_signals
 from rentlake.llm.tables import SCHEMAS
 from tests.comparing import assert_rows
 from tests.llm.making import AWKWARD_TEXTS, documents, frame, junk, prose, stored
@@ -32,7 +32,7 @@ def judged(spark, rows):
     """The verdicts on rows of text, language and label, in their order."""
     docs = frame(spark, SCHEMAS["documents"], [(n, text, lang) for n, (text, lang, _) in enumerate(rows)])
     labels = frame(spark, SCHEMAS["labels"], [(n, label) for n, (*_, label) in enumerate(rows)] * 2)
-    return judge(docs.withColumns({"kept": F.lit(0), "quality": F.lit(0)}), labels).orderBy("doc_id").collect()
+    return apply_rules(docs.withColumns({"kept": F.lit(0), "quality": F.lit(0)}), labels).orderBy("doc_id").collect()
 
 
 def test_signals_follow_their_definitions(spark):
@@ -77,8 +77,9 @@ def test_more_strata_need_more_evidence(spark):
 
 def test_the_sample_loses_junk_and_few_good_documents(spark, sample_dir):
     rows = queries.quality_rule_verdicts(spark, sample_dir).collect()
-    assert_rows([row[:7] for row in rows], [by_definition(*row) for row in stored(sample_dir, "documents", "text").items()])
+    texts, labels = stored(sample_dir, "documents", "text"), stored(sample_dir, "labels", "quality")
+    assert_rows([row[:7] for row in rows], map(by_definition, texts, texts.values()))
     assert not any(row.kept and row.base_failed for row in rows)
-    labels = stored(sample_dir, "labels", "quality")
-    tested = Counter((labels.get(row.doc_id), row.kept) for row in rows if row.false_rejection_bound and not row.base_failed)
+    with_cutoffs = [row for row in rows if row.false_rejection_bound and not row.base_failed]
+    tested = Counter((labels.get(row.doc_id), row.kept) for row in with_cutoffs)
     assert tested[1, False] <= 0.02 * tested[1, True] and tested[0, False] > 5 * tested[0, True]

@@ -1,6 +1,5 @@
 """The URL filter on made-up addresses."""
 
-import random
 import re
 
 import numpy as np
@@ -42,13 +41,15 @@ def test_hosts_paths_and_the_longest_rule(spark):
 def test_of_equally_long_rules_the_longer_host_wins_and_then_block(spark):
     pages = frame(spark, "url string", [("x://a.b/cd",), ("x://e/",)])
     rules = [Rule(BLOCK, "b", "/cd"), Rule(ALLOW, "a.b", "/"), Rule(ALLOW, "e"), Rule(BLOCK, "e")]
-    assert_rows(with_verdicts(pages, UrlModel(0.0, [0.0]), rules).select("rule", "verdict"), [("a.b/", ALLOW), ("e", BLOCK)])
+    found = with_verdicts(pages, UrlModel(0.0, [0.0]), rules)
+    assert_rows(found.select("rule", "verdict"), [("a.b/", ALLOW), ("e", BLOCK)])
 
 
 def test_the_fit_reaches_the_optimum_of_newtons_method(spark):
     hosts = [prose(n, 1) + str(n) for n in range(40)]
     blocked = np.array([n % 3 == 0 for n in range(40)])
-    labelled = frame(spark, f"{LABELLED}, host string", [(f"x://{h}", BLOCK if b else ALLOW, h) for h, b in zip(hosts, blocked)])
+    rows = [(f"x://{host}", BLOCK if is_blocked else ALLOW, host) for host, is_blocked in zip(hosts, blocked)]
+    labelled = frame(spark, f"{LABELLED}, host string", rows)
     features, weights = np.zeros((40, 17)), np.zeros(17)
     for row, [parts] in zip(features, labelled.select(hashed_grams(F.col("host"), F.lit(""), 16)).collect()):
         for buckets in filter(None, [*parts, [16]]):
@@ -63,10 +64,10 @@ def test_the_fit_reaches_the_optimum_of_newtons_method(spark):
 
 def test_unseen_hosts_and_paths_are_judged_without_python(spark):
     def example(n):
-        draw = random.Random(n)
-        site, page = draw.choice([("casino", "news"), ("garden", "download-crack"), ("garden", "news"), ("museum", "visit")])
-        return f"https://{prose(n, 1)}{site}.example/{page}/{n}", BLOCK if site == "casino" or "crack" in page else ALLOW
+        site, page, verdict = kinds[n % len(kinds)]
+        return f"https://{prose(n, 1)}{site}.example/{page}/{n}", verdict
 
+    kinds = [("casino", "news", BLOCK), ("garden", "download-crack", BLOCK), ("garden", "news", ALLOW)]
     training = [*map(example, range(200)), (None, ALLOW), ("x://y", None), ("x://y", "unsure")]
     pages = frame(spark, SCHEMAS["pages"], [(n, example(n)[0]) for n in range(200, 300)]).repartition(2)
     found = url_verdicts(pages, frame(spark, LABELLED, training))

@@ -7,12 +7,13 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from rentlake.llm.binomial import at_most
 from rentlake.llm.columns import computed, text_or_empty, with_fields
+from rentlake.llm.prefilter import split_by_keys
 from rentlake.llm.tiles import linked_components
 from rentlake.llm.words import windows
 from rentlake.operators.components import connected_components
@@ -98,7 +99,7 @@ def near_duplicate_groups(
     1. Texts with the same words are folded into one, so that exact copies cost no comparisons.
     2. Texts that share a band are candidates, and their signatures estimate how similar they are. Chains
        of candidates that pass form families.
-    3. The texts of a family are brought together once, and linked where their full sets confirm it.
+    3. Only the texts in families are shuffled, and they are linked where their full sets confirm it.
 
     Buckets and families are compared in tiles of two blocks, each of about `block_rows` rows and
     `block_bytes` bytes at most. Nothing is capped, no pairs are emitted, and no link is made by estimate alone.
@@ -119,14 +120,18 @@ def near_duplicate_groups(
     least, row_share = similarity.least_estimate(), F.lit(1 / block_rows)
     families = linked_components(_candidates(originals), partial(_estimate_test, similarity, least), row_share)
     signed = families.join(originals, "node").select(F.col("component").alias("group"), "node", "signature").distinct()
-    members = rows.withColumn("text", F.col("text").cast("binary")).join(materialize(signed), "node")
+    related, _ = split_by_keys(rows, "node", families.select("node"))
+    members = related.withColumn("text", F.col("text").cast("binary")).join(materialize(signed), "node")
     share = F.least(F.greatest(F.length("text") / block_bytes, row_share), F.lit(1.0))
     confirmed = linked_components(members, partial(_full_test, similarity, least), share)
 
     components = materialize(connected_components(confirmed.union(copies.select("node", "first")).toDF("a", "b")))
     component = F.coalesce("component", "node")
     return sketches.join(components, "node", "left").select(
-        F.col("node").alias(key), "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("node")).alias("kept")
+        F.col("node").alias(key),
+        "n_shingles",
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("node")).alias("kept"),
     )
 
 
@@ -138,10 +143,11 @@ def without_near_duplicates(
     by_key = groups.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
     affected = materialize(by_key.where("NOT kept OR rows > 1"))
     repeated = materialize(affected.where("kept").select("doc_id"))
-    untouched = docs.join(affected, docs[key] == affected["doc_id"], "left_anti")
-    place = F.row_number().over(Window.partitionBy(key).orderBy(F.to_json(F.struct("*"))))
-    numbered = docs.join(repeated, docs[key] == repeated["doc_id"], "left_semi").select(F.struct("*").alias("row"), place.alias("place"))
-    return untouched.union(numbered.where("place = 1").select("row.*"))
+    rows = docs.select(F.col(key).alias("doc_id"), F.struct("*").alias("row"))
+    suspects, untouched = split_by_keys(rows, "doc_id", affected.select("doc_id"))
+    first = F.min_by("row", F.to_json("row"))
+    first_of_repeated = suspects.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(first.alias("row"))
+    return untouched.union(suspects.join(affected, "doc_id", "left_anti")).union(first_of_repeated).select("row.*")
 
 
 def _candidates(originals: DataFrame) -> DataFrame:

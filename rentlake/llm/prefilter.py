@@ -1,0 +1,34 @@
+"""Keeping texts out of a join in which they would find no partner."""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rentlake.storage.scratch import materialize
+
+# The filter has at most this many rows of two integers, however many keys there are.
+_WORDS = 1 << 22
+_BITS_PER_KEY = 3
+
+
+def split_by_keys(rows: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose integer `key` may be in the one-column table `keys`, and those where it surely is not.
+
+    The keys are broadcast as a Bloom filter of bounded size, so the rows aren't shuffled. Beyond some
+    hundred million keys it fills up, and more and more rows land in the first part.
+    """
+    word, bits = _word_and_bits(keys[0])
+    words = F.broadcast(materialize(keys.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))))
+    word, bits = _word_and_bits(rows[key])
+    is_set = (word == words["word"]) & (bits.bitwiseAND(words["bits"]) == bits)
+    return rows.join(words, is_set, "left_semi"), rows.join(words, is_set, "left_anti")
+
+
+def _word_and_bits(key: Column) -> tuple[Column, Column]:
+    def hashed(seed: int, size: int) -> Column:
+        return F.pmod(F.xxhash64(key.cast("bigint"), F.lit(seed)), F.lit(size))
+
+    one = F.lit(1).cast("bigint")
+    bits = (F.call_function("shiftleft", one, hashed(seed, 64).cast("int")) for seed in range(_BITS_PER_KEY))
+    return hashed(_BITS_PER_KEY, _WORDS), reduce(lambda some, other: some.bitwiseOR(other), bits)

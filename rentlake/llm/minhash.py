@@ -3,7 +3,7 @@
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from rentlake.storage.scratch import materialize
 ship_with_tasks(__name__)
 
 _SHINGLES_AT_ONCE = 128
+_PARITY_BITS = 2048
 
 
 @dataclass(frozen=True)
@@ -191,17 +192,31 @@ def _estimate_test(
 def _full_test(
     similarity: Similarity, least: float, rows: pa.RecordBatch
 ) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    are_likely, texts = _estimate_test(similarity, least, rows), rows["text"]
-    shingles = cache(lambda row: similarity.shingles(texts[row].as_py()))
+    """Pairs are confirmed on their sets, after two cheaper tests: the estimate, and a bound that is exact.
 
-    def is_linked(first: int, second: int) -> bool:
-        common = len(shingles(first) & shingles(second))
-        return 100 * common >= similarity.percent * (len(shingles(first)) + len(shingles(second)) - common)
+    Every shingle flips one bit of its text's parities. Those of two texts thus differ in at most as many
+    bits as the texts have unshared shingles, which dismisses most pairs that just miss the threshold.
+    """
+    are_likely, texts, percent = _estimate_test(similarity, least, rows), rows["text"], similarity.percent
+    sets: dict[int, set[bytes]] = {}
+    sizes, parities = np.zeros(len(rows), np.int64), np.zeros((len(rows), _PARITY_BITS // 64), np.uint64)
+
+    def load(needed: np.ndarray) -> None:
+        for row in needed[sizes[needed] == 0].tolist():
+            sets[row] = similarity.shingles(texts[row].as_py())
+            flips = np.bincount(np.fromiter(map(hash, sets[row]), np.int64) % _PARITY_BITS, minlength=_PARITY_BITS)
+            sizes[row], parities[row] = len(sets[row]), np.packbits(flips % 2).view(np.uint64)
 
     def are_linked(first: np.ndarray, second: np.ndarray) -> np.ndarray:
         linked = are_likely(first, second)
-        likely = np.flatnonzero(linked)
-        linked[likely] = list(map(is_linked, first[likely].tolist(), second[likely].tolist()))
+        first, second = first[linked], second[linked]
+        load(first)
+        load(second)
+        total = sizes[first] + sizes[second]
+        common = (total - np.bitwise_count(parities[first] ^ parities[second]).sum(axis=1, dtype=np.int64)) // 2
+        possible = 100 * common >= percent * (total - common)
+        common[possible] = [len(sets[a] & sets[b]) for a, b in zip(first[possible].tolist(), second[possible].tolist())]
+        linked[np.flatnonzero(linked)] = 100 * common >= percent * (total - common)
         return linked
 
     return are_linked

@@ -13,7 +13,7 @@ from xxhash import xxh3_64_intdigest
 
 from rentlake.llm.binomial import at_most
 from rentlake.llm.columns import computed, text_or_empty, with_fields
-from rentlake.llm.prefilter import split_by_keys
+from rentlake.llm.joining import sparse_join
 from rentlake.llm.tiles import linked_components
 from rentlake.llm.words import windows
 from rentlake.operators.components import connected_components
@@ -116,13 +116,16 @@ def near_duplicate_groups(
     firsts = worded.groupBy("fingerprint").agg(F.min("node").alias("first"), F.max("node").alias("last"))
     copies = worded.join(materialize(firsts.where("first < last")), "fingerprint").where("node > first")
     copies = materialize(copies.select("node", "first", "fingerprint"))
-    originals = worded.join(copies, ["node", "fingerprint"], "left_anti")
+    originals = sparse_join(worded, copies, ["node", "fingerprint"], "left_anti")
 
     least, row_share = similarity.least_estimate(), F.lit(1 / block_rows)
-    families = linked_components(_candidates(originals), partial(_estimate_test, similarity, least), row_share)
-    signed = families.join(originals, "node").select(F.col("component").alias("group"), "node", "signature").distinct()
-    related, _ = split_by_keys(rows, "node", families.select("node"))
-    members = related.withColumn("text", F.col("text").cast("binary")).join(materialize(signed), "node")
+    candidates = _shared_buckets(originals)
+    signatures = materialize(sparse_join(originals.select("node", "signature"), candidates, ["node"], "left_semi"))
+    estimate = partial(_estimate_test, similarity, least)
+    families = linked_components(candidates.join(signatures.distinct(), "node"), estimate, row_share)
+
+    signed = materialize(families.withColumnRenamed("component", "group").join(signatures, "node").distinct())
+    members = sparse_join(rows.withColumn("text", F.col("text").cast("binary")), signed, ["node"])
     share = F.least(F.greatest(F.length("text") / block_bytes, row_share), F.lit(1.0))
     confirmed = linked_components(members, partial(_full_test, similarity, least), share)
 
@@ -145,17 +148,15 @@ def without_near_duplicates(
     affected = materialize(by_key.where("NOT kept OR rows > 1"))
     repeated = materialize(affected.where("kept").select("doc_id"))
     rows = docs.select(F.col(key).alias("doc_id"), F.struct("*").alias("row"))
-    suspects, untouched = split_by_keys(rows, "doc_id", affected.select("doc_id"))
-    first = F.min_by("row", F.to_json("row"))
-    first_of_repeated = suspects.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(first.alias("row"))
-    return untouched.union(suspects.join(affected, "doc_id", "left_anti")).union(first_of_repeated).select("row.*")
+    firsts = sparse_join(rows, repeated, ["doc_id"]).groupBy("doc_id").agg(F.min_by("row", F.to_json("row")))
+    return sparse_join(rows, affected, ["doc_id"], "left_anti").union(firsts).select("row.*")
 
 
-def _candidates(originals: DataFrame) -> DataFrame:
-    """The `node` and `signature` of each text in every bucket (`group`) that it shares with another."""
+def _shared_buckets(originals: DataFrame) -> DataFrame:
+    """Each `node` with every bucket (`group`) in which it isn't alone."""
     buckets = originals.select("node", F.explode("bands").alias("group"))
     shared = materialize(buckets.groupBy("group").count().where("count > 1").select("group"))
-    return buckets.join(shared, "group", "left_semi").join(originals.select("node", "signature"), "node")
+    return materialize(sparse_join(buckets, shared, ["group"]))
 
 
 def _sketcher(similarity: Similarity, bands: int, width: int) -> Callable[[list[bytes]], list[tuple]]:

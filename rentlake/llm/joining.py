@@ -13,7 +13,7 @@ _BITS_PER_KEY = 3
 
 
 def sparse_join(rows: DataFrame, few: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
-    """`rows.join(few, on, how)` for an inner, left_semi or left_anti join with the stored table `few`.
+    """`rows.join(few, on, how)` for an inner, left, left_semi or left_anti join with the stored table `few`.
 
     Its keys are broadcast as a Bloom filter of bounded size, and only the rows that pass go into the exact
     join. Beyond some hundred million keys the filter fills up, and this becomes the plain join.
@@ -23,7 +23,9 @@ def sparse_join(rows: DataFrame, few: DataFrame, on: list[str], how: str = "inne
     word, bits = _word_and_bits([rows[name].cast(few.schema[name].dataType) for name in on])
     passes = (word == words["word"]) & (bits.bitwiseAND(words["bits"]) == bits)
     joined = rows.join(words, passes, "left_semi").join(few, on, how)
-    return joined.unionByName(rows.join(words, passes, "left_anti")) if how == "left_anti" else joined
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(rows.join(words, passes, "left_anti"), allowMissingColumns=True)
 
 
 def _word_and_bits(key: list[Column]) -> tuple[Column, Column]:

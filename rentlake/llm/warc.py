@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rentlake.llm.columns import in_slices
+from rentlake.llm.joining import sparse_join
 from rentlake.llm.seekable import SeekableReader, SeekableWriter
 from rentlake.operators.tasks import ship_with_tasks, spread
 from rentlake.storage.folders import Folder
@@ -88,7 +89,8 @@ def write_archive(
     rows = pages.select(F.col(key).cast("bigint").alias("page_id"), F.col(url).alias("url"), content.alias("payload"))
     # SHA-1 names a payload in its record, but its collisions can be forged, so it doesn't decide what is equal.
     rows = rows.withColumn("fingerprint", F.unhex(F.sha2("payload", 256)))
-    planned = rows.join(_revisits(rows, min_revisit_bytes), ["page_id", "fingerprint"], "left").drop("fingerprint")
+    revisits = _revisits(rows, min_revisit_bytes)
+    planned = sparse_join(rows, revisits, ["page_id", "fingerprint"], "left").drop("fingerprint")
 
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_bundles, (target / "bundles").location, date, frame_bytes, bundle_bytes)

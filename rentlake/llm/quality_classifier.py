@@ -1,13 +1,15 @@
 """Scoring the quality of documents with a byte-level convolutional network."""
 
 import math
+from bisect import bisect_right
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.llm.byte_network import Network, train
 from rentlake.llm.columns import computed, text_or_empty
-from rentlake.llm.sampling import class_sizes, sample_per_class
+from rentlake.llm.sampling import class_sizes, thinned
 from rentlake.storage.scratch import materialize
 
 THRESHOLD = 0.3
@@ -38,19 +40,18 @@ def fit_network(
     marks = known.select(F.col(key).alias("key"), F.col(label).cast("int").alias("mark"))
     marks = materialize(marks.distinct().join(texts, "key", "left_semi"))
     sizes = class_sizes(marks, "mark", 2)
-    drawn = sample_per_class(marks, "mark", sizes, "key", examples_per_label)
-    so_far = Window.partitionBy("mark").orderBy("draw", "text").rowsBetween(Window.unboundedPreceding, 0)
-    sample = (
-        texts.where(F.length("text") <= bytes_per_label)
-        .join(F.broadcast(drawn), "key")
-        .distinct()
-        .withColumns({"bytes": F.sum(F.length("text")).over(so_far), "place": F.count("*").over(so_far)})
-        .where((F.col("bytes") <= bytes_per_label) & (F.col("place") <= examples_per_label))
-        .select("place", "mark", "text")
-        .collect()
-    )
-    bad, good = ([bytes(row.text) for row in sorted(sample) if row.mark == mark] for mark in (0, 1))
-    network = train(bad, good, steps, seed)
+    # The limit lies far above what thinning leaves, and makes the size of the broadcast certain.
+    drawn = thinned(marks, "mark", sizes, "key", examples_per_label).limit(8 * examples_per_label + 400)
+    sample = materialize(texts.where(F.length("text") <= bytes_per_label).join(F.broadcast(drawn), "key").distinct())
+
+    def examples(mark: int) -> list[bytes]:
+        marked = sample.where(F.col("mark") == mark).select(F.xxhash64("text", "key").alias("lot"), "text")
+        lengths = marked.select("lot", F.length("text")).orderBy("lot").take(examples_per_label)
+        fitting = lengths[: bisect_right(list(accumulate(length for _, length in lengths)), bytes_per_label)]
+        chosen = marked.where(F.col("lot") <= fitting[-1].lot).collect() if fitting else []
+        return [bytes(row.text) for row in sorted(chosen)]
+
+    network = train(examples(0), examples(1), steps, seed)
     return network._replace(output_bias=network.output_bias + math.log((sizes.get(1, 0) + 1) / (sizes.get(0, 0) + 1)))
 
 

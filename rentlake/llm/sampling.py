@@ -21,18 +21,22 @@ def class_sizes(rows: DataFrame, by: str, max_classes: int) -> dict:
     return dict(map(tuple, counts))
 
 
+def thinned(rows: DataFrame, by: str, sizes: Mapping, key: str, size: int) -> DataFrame:
+    """About twice `size` rows of each class in `sizes`, by a hash of their key and without a shuffle."""
+    if not sizes:
+        return rows.limit(0)
+    shares = F.create_map(*(F.lit(part) for name, count in sizes.items() for part in (name, (2 * size + 50) / count)))
+    return rows.where(_lot(key) < shares[F.col(by)])
+
+
 def sample_per_class(rows: DataFrame, by: str, sizes: Mapping, key: str, size: int) -> DataFrame:
     """At most `size` rows of each class in `sizes`, numbered from 1 in `draw` by a hash of their key.
 
-    A filter on the hash first thins every class to about twice the sample, so the rows that reach a
-    class's task don't grow with the table.
+    They are `thinned` first, so the rows that reach a class's task don't grow with the table.
     """
-    if not sizes:
-        return rows.limit(0).withColumn("draw", F.lit(0))
-    shares = F.create_map(*(F.lit(part) for name, count in sizes.items() for part in (name, (2 * size + 50) / count)))
-    lot = F.pmod(F.xxhash64(key), F.lit(_DRAWS)) / _DRAWS
-    return (
-        rows.where(lot < shares[F.col(by)])
-        .withColumn("draw", F.row_number().over(Window.partitionBy(by).orderBy(lot, *rows.columns)))
-        .where(F.col("draw") <= size)
-    )
+    draw = F.row_number().over(Window.partitionBy(by).orderBy(_lot(key), *rows.columns))
+    return thinned(rows, by, sizes, key, size).withColumn("draw", draw).where(F.col("draw") <= size)
+
+
+def _lot(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(_DRAWS)) / _DRAWS

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.llm.columns import computed, in_slices, text_or_empty
-from rentlake.llm.vocabulary import MERGED_AWAY, Remembered, Splitter, Vocabulary, cut_at
+from rentlake.llm.lockstep import PieceEncoder
+from rentlake.llm.vocabulary import Splitter, Vocabulary, cut_at
 from rentlake.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -122,25 +123,9 @@ def _end_finder(split: Splitter) -> Callable[[list[str]], list[list[int]]]:
     return lambda texts: [_ends(split, text) for text in texts]
 
 
-def _piece_encoder(vocabulary: Vocabulary) -> Callable[[list[str]], np.ndarray]:
-    byte_ids = vocabulary.byte_ids()
-    packed = {number: number.to_bytes(4, "little") for number in vocabulary.ids.values()} | {MERGED_AWAY: b""}
-
-    def encode_piece(piece: str) -> bytes:
-        data = piece.encode()
-        if data in vocabulary.ids:
-            return packed[vocabulary.ids[data]]
-        symbols = [byte_ids[value] for value in data]
-        vocabulary.merge(symbols)
-        return b"".join(map(packed.__getitem__, symbols))
-
-    ids_of = Remembered(encode_piece).__getitem__
-    return lambda pieces: np.frombuffer(b"".join(map(ids_of, pieces)), "<i4")
-
-
-def _single_chunk_encoder(vocabulary: Vocabulary) -> Callable[[list[str]], list[np.ndarray]]:
-    encode_pieces = _piece_encoder(vocabulary)
-    return lambda texts: [encode_pieces(vocabulary.split(text)) for text in texts]
+def _single_chunk_encoder(vocabulary: Vocabulary) -> Callable[[list[str]], pa.ListArray]:
+    encode_pieces = PieceEncoder(vocabulary)
+    return lambda texts: encode_pieces(list(map(vocabulary.split, texts)))
 
 
 def _cut(chunk_chars: int, overlap_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +142,7 @@ def _cut(chunk_chars: int, overlap_chars: int, batches: Iterator[pa.RecordBatch]
 
 
 def _stitch_and_encode(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encode_pieces = _piece_encoder(vocabulary)
+    encode_pieces = PieceEncoder(vocabulary)
     chunks = (
         chunk
         for batch in in_slices(batches)
@@ -170,7 +155,7 @@ def _stitch_and_encode(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]
         for _, _, start, text, ends in of_text:
             distinct[start], total = (text, ends), total + 1
         in_order = ((int(start), text, ends.tolist()) for start, (text, ends) in distinct.items())
-        ids = np.concatenate([encode_pieces(pieces) for pieces in stitch(in_order, vocabulary.split)])
+        ids = np.concatenate([encode_pieces([pieces]).values for pieces in stitch(in_order, vocabulary.split)])
         for _ in range(total // len(distinct)):
             keys.append(key)
             encoded.append(ids)

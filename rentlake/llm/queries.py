@@ -1,5 +1,6 @@
 """The corpus jobs on a folder of tables. Each applies one operator to a whole table."""
 
+import hashlib
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -35,7 +36,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.decode(encoding.encode(_documents(spark, data_dir), vocabulary), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(_little_endian("token_ids"), 256).alias("ids_sha256"),
+        _sha256_of_ids().alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -118,3 +119,13 @@ def _little_endian(ids: str) -> Column:
         return pa.array([values.astype("<u4").tobytes() for values in lists.to_numpy(False)], pa.binary())
 
     return as_bytes(ids)
+
+
+def _sha256_of_ids() -> Column:
+    """The digest of `token_ids` as little-endian unsigned 32-bit integers."""
+
+    @F.arrow_udf("string")
+    def digests(lists: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in lists.to_numpy(False)])
+
+    return digests("token_ids")

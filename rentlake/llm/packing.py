@@ -1,6 +1,7 @@
 """Cutting documents into pieces and packing those into training sequences by the sum-of-squares rule."""
 
 import math
+import zlib
 from array import array
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
@@ -34,6 +35,7 @@ def cut_into_pieces(
 
     Only a document longer than `capacity` is cut. Its pieces are full, except that the first takes the
     remainder. `start` counts the document's ids before the piece. Special strings become their own ids.
+    `ids_crc32` is the checksum of the ids as little-endian 32-bit integers, so that a plan can do without them.
 
     A null or empty text is one piece that holds `end_id`. Rows with null or repeated keys are cut like any
     other, and other columns are ignored.
@@ -43,7 +45,7 @@ def cut_into_pieces(
     if list(vocabulary.id_by_rank) != sorted(vocabulary.id_by_rank):
         raise ValueError("The vocabulary's ids must follow the order of its merges")
     rows = docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
-    schema = f"key {rows.dtypes[0][1]}, piece int, start bigint, length bigint, token_ids array<int>"
+    schema = f"key {rows.dtypes[0][1]}, piece int, start bigint, length bigint, ids_crc32 bigint, token_ids array<int>"
     return rows.mapInArrow(partial(_cut, vocabulary, end_id, capacity), schema).withColumnRenamed("key", key)
 
 
@@ -164,12 +166,14 @@ def _cut(
             ]
         ).T
         offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
+        ids = np.concatenate(documents, dtype="<i4")
         yield pa.record_batch(
             {
                 "key": batch["key"].take(rows),
                 "piece": numbers.astype(np.int32),
                 "start": starts,
                 "length": ends - starts,
-                "token_ids": pa.ListArray.from_arrays(offsets, np.concatenate(documents)),
+                "ids_crc32": list(map(zlib.crc32, np.split(ids, offsets[1:-1]))),
+                "token_ids": pa.ListArray.from_arrays(offsets, ids),
             }
         )

@@ -65,7 +65,11 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     revisits = records.where("record_type = 'revisit'").drop("size")
     resolved = revisits.join(materialize(originals.distinct()), "refers_to", "left")
     return resolved.unionByName(responses, allowMissingColumns=True).select(
-        "page_id", F.col("size").alias("payload_bytes"), "payload_digest", "record_type", F.col("original").alias("refers_to")
+        "page_id",
+        F.col("size").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        F.col("original").alias("refers_to"),
     )
 
 
@@ -106,21 +110,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing_plan(docs: DataFrame) -> DataFrame:
     """The place of each piece of the documents. A checksum stands in for its ids, so that no ids are shuffled."""
     pieces = packing.cut_into_pieces(docs, read_tokenizer(tokenizer_file(TRAINING_TOKENIZER)), END_ID)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32(_little_endian("token_ids"))).drop("token_ids"))
+    return packing.pack(pieces.drop("token_ids"))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, "documents"))
 
 
-def _little_endian(ids: str) -> Column:
-    @F.arrow_udf("binary")
-    def as_bytes(lists: pa.Array) -> pa.Array:
-        return pa.array([values.astype("<u4").tobytes() for values in lists.to_numpy(False)], pa.binary())
-
-    return as_bytes(ids)
-
-
 def _sha256_of_ids() -> Column:
     """The digest of `token_ids` as little-endian unsigned 32-bit integers."""
 

@@ -1,7 +1,8 @@
 """The steps of a cosine neighbour search that compare vectors: projection leaves, local joins and the recall audit.
 
-They work on points: rows of `node`, `space`, `vector` and `crowd`. Only points of the same space are
-compared. Points of the same crowd are known to link with each other, so they are never paired.
+They work on points: rows of `node`, `space`, `vector`, `crowd` and `crowded`. Only points of the same space
+are compared. Points of the same crowd are known to link with each other, so they are never paired; a point
+that isn't `crowded` is a crowd of its own.
 """
 
 import math
@@ -19,9 +20,10 @@ from rentlake.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-OFFERS = "node bigint, other bigint, cosine double"
+# A neighbour for `node`. `crowded` is that of the node, and `other_crowd` is null unless the other is crowded.
+OFFERS = "node bigint, other bigint, cosine double, crowded boolean, other_crowd bigint"
 
-_POINT_COLUMNS = ["node", "space", "vector", "crowd"]
+_POINT_COLUMNS = ["node", "space", "vector", "crowd", "crowded"]
 _CODE_BITS = 62
 _AUDIT_VALUES = 1 << 22
 _AUDIT_ROWS_AT_ONCE = 1024
@@ -36,13 +38,13 @@ def leaf_offers(points: DataFrame, trees: range, leaf_rows: int, neighbours: int
     """For each point, its nearest `neighbours` and all its links in its leaf of each random projection tree."""
 
     def offers(leaf: pa.RecordBatch) -> pa.RecordBatch:
-        return _as_offers([_offers(leaf, _units(leaf), np.full(len(leaf), -1.0), neighbours, threshold)])
+        return _as_offers([_offers(leaf, np.full(len(leaf), -1.0), neighbours, threshold)])
 
     return _map_leaves(points, trees, leaf_rows, offers, OFFERS)
 
 
-def crowded_leaves(points: DataFrame, trees: range, leaf_rows: int, threshold: float) -> DataFrame:
-    """The `nodes` and mean `centre` of each group of near copies that fills half a leaf."""
+def crowded_leaves(points: DataFrame, trees: range, leaf_rows: int, crowd_rows: int, threshold: float) -> DataFrame:
+    """The `nodes` and mean `centre` of the largest group of near copies in each leaf, if it has `crowd_rows`."""
 
     def crowd(leaf: pa.RecordBatch) -> pa.RecordBatch:
         units = _units(leaf)
@@ -50,7 +52,7 @@ def crowded_leaves(points: DataFrame, trees: range, leaf_rows: int, threshold: f
         centre = units[linked[linked.sum(axis=1).argmax()]].sum(axis=0)
         centre /= np.linalg.norm(centre) or 1
         nodes = leaf["node"].to_numpy()[units @ centre >= half_angle(threshold)]
-        return pa.record_batch({"nodes": [nodes], "centre": [centre]})[: int(2 * len(nodes) >= leaf_rows)]
+        return pa.record_batch({"nodes": [nodes], "centre": [centre]})[: int(len(nodes) >= crowd_rows)]
 
     return _map_leaves(points, trees, leaf_rows, crowd, "nodes array<bigint>, centre array<double>")
 
@@ -61,7 +63,7 @@ def local_joins(tiled: DataFrame, neighbours: int, threshold: float) -> DataFram
     def offers(rows: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
         bars = rows["bar"].to_numpy()
         tiles = ((rows[start:end], bars[start:end]) for start, end in zip(starts, starts[1:]))
-        return _as_offers([_offers(tile, _units(tile), bar, neighbours, threshold) for tile, bar in tiles])
+        return _as_offers([_offers(tile, bar, neighbours, threshold) for tile, bar in tiles])
 
     return map_tiles(tiled, offers, OFFERS)
 
@@ -72,11 +74,12 @@ def true_link_counts(points: DataFrame, probes: int, threshold: float) -> DataFr
     The sample is compared with every point in one scan. It has `probes` points, or fewer if together they
     would hold more than four million values.
     """
+    points = points.select(*_POINT_COLUMNS)
     longest = points.agg(F.max(F.size("vector"))).first()[0] or 1
     size = min(probes, max(_AUDIT_VALUES // longest, 1))
     drawn = points.where(F.pmod(F.xxhash64("node"), F.lit(max(points.count() // (2 * size), 1))) == 0)
-    sample = drawn.select(*_POINT_COLUMNS).orderBy(F.hash("node"), "node").limit(size).toArrow()
-    counts = points.select(*_POINT_COLUMNS).mapInArrow(partial(_count_links, sample, threshold), "node bigint, links bigint")
+    sample = drawn.orderBy(F.hash("node"), "node").limit(size).toArrow()
+    counts = points.mapInArrow(partial(_count_links, sample, threshold), "node bigint, links bigint")
     return counts.groupBy("node").agg(F.sum("links").alias("links"))
 
 
@@ -93,19 +96,22 @@ def _split_by(rows: pa.RecordBatch, values: np.ndarray) -> Iterator[tuple[int, p
     return zip(distinct.tolist(), map(rows.take, np.split(order, firsts[1:])))
 
 
-def _offers(
-    points: pa.RecordBatch, units: np.ndarray, bars: np.ndarray, neighbours: int, threshold: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    nodes, crowds, cosines = points["node"].to_numpy(), points["crowd"].to_numpy(), units @ units.T
+def _offers(points: pa.RecordBatch, bars: np.ndarray, neighbours: int, threshold: float) -> tuple[np.ndarray, ...]:
+    nodes, crowds, crowded = (points[name].to_numpy(False) for name in ("node", "crowd", "crowded"))
+    units = _units(points)
+    cosines = units @ units.T
     cosines[crowds[:, None] == crowds] = -np.inf
     last = max(len(nodes) - neighbours, 0)
     least = np.minimum(np.maximum(np.partition(cosines, last, axis=1)[:, last], bars), threshold)
-    rows, columns = np.nonzero(cosines >= least[:, None])
-    return nodes[rows], nodes[columns], cosines[rows, columns]
+    # The list of a crowded point is full of its crowd, so only links are news to it.
+    rows, columns = np.nonzero(cosines >= np.where(crowded, threshold, least)[:, None])
+    return nodes[rows], nodes[columns], cosines[rows, columns], crowded[rows], crowds[columns], crowded[columns]
 
 
-def _as_offers(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    return pa.record_batch([np.concatenate(column) for column in zip(*parts)], names=["node", "other", "cosine"])
+def _as_offers(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    *columns, crowds, is_crowd = map(np.concatenate, zip(*parts))
+    names = [field.split()[0] for field in OFFERS.split(",")]
+    return pa.record_batch([*columns, pa.array(crowds, mask=~is_crowd)], names)
 
 
 def _map_leaves(
@@ -126,7 +132,7 @@ def _with_codes(trees: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             units = _units(points)
             for tree in trees:
                 codes = (units @ np.random.default_rng(tree).normal(size=(size, _CODE_BITS)) > 0) @ place_values
-                yield points.append_column("tree", pa.array(np.full(len(points), tree))).append_column("code", pa.array(codes))
+                yield points.append_column("tree", pa.repeat(tree, len(points))).append_column("code", pa.array(codes))
 
 
 def _leaves(leaf_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,11 +25,13 @@ class Descent:
     trees. Up to `max_steps` steps then improve the lists. The links of `probes` points are also counted by
     brute force; while fewer than `min_recall` of them are found, the search goes on with twice as many new
     trees, `max_attempts` times in all. No task compares more than about two blocks of `block_rows` at once.
+    Near copies become a crowd where `crowd_rows` of them share a leaf.
     """
 
     neighbours: int = 5
     trees: int = 6
     block_rows: int = 256
+    crowd_rows: int = 32
     max_steps: int = 8
     probes: int = 4000
     min_recall: float = 0.98
@@ -44,7 +46,7 @@ def near_duplicate_vectors(
     key: str = "vec_id",
     vector: str = "embedding",
 ) -> DataFrame:
-    """Each row's integer `key`, `n_links`, `component_id` (the least key that links reach), `kept` and `audited_recall`.
+    """Each row's integer `key`, `n_links`, `component_id` (the least key it reaches), `kept` and `audited_recall`.
 
     Vectors link if their cosine in double precision reaches `threshold`, and their values of the column
     `within`, if one is named, are equal and not null. No link is false. The share of the true ones that
@@ -69,13 +71,15 @@ def near_duplicate_vectors(
     )
     by_id = rows.where("usable AND id IS NOT NULL").groupBy("id").agg(F.max(F.struct("space", "vector")).alias("value"))
     vectors = materialize(by_id.select("id", "value.*"))
-    distinct = materialize(vectors.groupBy("space", "vector").agg(F.min("id").alias("node"), F.count("*").alias("weight")))
+    equal = vectors.groupBy("space", "vector")
+    distinct = materialize(equal.agg(F.min("id").alias("node"), F.count("*").alias("weight")))
     points = materialize(_with_crowds(distinct, threshold, descent))
     links, recall = find_links(points, threshold, descent)
 
     copies = vectors.join(materialize(distinct.where("weight > 1")), ["space", "vector"]).select("id", "node")
     crowds = points.where("node != crowd").select("node", "crowd")
-    components = materialize(connected_components(links.where("node < other").union(crowds).toDF("a", "b")))
+    edges = links.where("node < other").select("node", "other").union(crowds)
+    components = materialize(connected_components(edges.toDF("a", "b")))
     counts = materialize(_link_counts(points, links).join(components, "node", "left"))
     component = F.coalesce("component", "node")
     return (
@@ -116,66 +120,66 @@ class _Graph:
     """The neighbour lists: each node's `nearest` others by `rank`, and all `links` that were ever offered.
 
     A list is saturated when even its last place holds a link. It is then enlarged to all the node's links.
+    Crowded points stay out of the lists. A node that comes near one pays its whole crowd a visit instead.
     """
 
     def __init__(self, points: DataFrame, threshold: float, descent: Descent):
         self._points, self._threshold, self._descent = points, threshold, descent
-        self.nearest = points.limit(0).select("node", F.col("node").alias("other"), F.lit(0.0).alias("cosine"))
-        self.links, self._link_count = self.nearest.drop("cosine"), 0
+        nothing = points.limit(0).withColumns({"other": F.col("node"), "cosine": F.lit(0.0)})
+        self.nearest, self.links, self._visits = nothing, nothing.select("node", "other", "crowded"), nothing
+        self._link_count = 0
 
     def accept(self, offers: DataFrame) -> bool:
         """Merge offered neighbours into the lists, and tell whether any new link was among them."""
-        offers = materialize(offers)
-        known = self.nearest.select("node", "other", "cosine", F.lit(False).alias("fresh"))
+        offers, cosine = materialize(offers), F.col("cosine")
+        with_crowd = F.col("crowded") | F.col("other_crowd").isNotNull()
         nearest = (
-            known.union(offers.withColumn("fresh", F.lit(True)))
-            .groupBy("node", "other")
-            .agg(F.max("cosine").alias("cosine"), F.bool_and("fresh").alias("fresh"))
-            .withColumn("rank", F.row_number().over(Window.partitionBy("node").orderBy(F.desc("cosine"), "other")))
+            _merged(self.nearest, offers.where(~with_crowd))
+            .withColumn("rank", F.row_number().over(Window.partitionBy("node").orderBy(cosine.desc(), "other")))
             .where(F.col("rank") <= self._descent.neighbours)
         )
-        found = _both_ways(offers.where(F.col("cosine") >= self._threshold).select("node", "other"))
-        self.nearest, self.links = materialize_all(nearest, self.links.union(found).distinct())
+        found = _both_ways(offers.where(cosine >= self._threshold).select("node", "other", with_crowd.alias("crowded")))
+        # A crowd is at most the linking angle wide, so a node that links with it is within twice that of any member.
+        near_crowd = offers.dropna(subset="other_crowd").where(cosine >= 2 * self._threshold**2 - 1)
+        visits = _merged(self._visits, near_crowd.withColumn("other", F.col("other_crowd")))
+        self.nearest, self.links, self._visits = materialize_all(nearest, self.links.union(found).distinct(), visits)
         before, self._link_count = self._link_count, self.links.count()
         return self._link_count > before
 
     def neighbours_of_neighbours(self, salt: str) -> DataFrame:
         """Offers from bringing the neighbours of a node together, wherever they may not have met yet."""
         last = self.nearest.where(F.col("rank") == self._descent.neighbours)
-        in_crowd = self._points.where("crowded").select("node", "crowd")
-        meetings = materialize(
-            self._around_changed_lists(in_crowd)
-            .union(self._around_enlarged_lists(last.where(F.col("cosine") >= self._threshold), in_crowd, salt))
-            .union(self._around_crowds(in_crowd))
-        )
+        saturated = last.where(F.col("cosine") >= self._threshold)
+        around_lists = self._around_changed_lists().union(self._around_enlarged_lists(saturated, salt))
+        meetings = materialize(around_lists.union(self._around_crowds()))
         tiled = in_tiles(meetings, F.lit(1 / self._descent.block_rows), F.col("settled"))
         # An offer has to beat the last place by more than rounding, or that place would be offered again.
         bars = last.select("node", (F.col("cosine") + 1e-9).alias("bar"))
-        guests = self._points.select("node", "vector", "crowd").join(bars, "node", "left").fillna({"bar": -1.0})
+        guests = self._points.drop("space", "weight").join(bars, "node", "left").fillna({"bar": -1.0})
         return search.local_joins(tiled.join(guests, "node"), self._descent.neighbours, self._threshold)
 
-    def _around_changed_lists(self, in_crowd: DataFrame) -> DataFrame:
+    def _around_changed_lists(self) -> DataFrame:
         """Each node's nearest and those that list it, if any of them is new since the last step."""
-        edges = _both_ways(_outside(self.nearest, in_crowd).select("node", "other", "fresh"))
-        changed = edges.join(edges.where("fresh").select("node").distinct(), "node", "left_semi")
-        return _meeting(changed.select("node", "other").distinct(), "nearest", "node", "other")
+        edges = _both_ways(self.nearest.select("node", "other", "fresh"))
+        changed = edges.drop("fresh").distinct().join(edges.where("fresh").select("node").distinct(), "node")
+        return _meeting(changed, "nearest", "node", "other")
 
-    def _around_enlarged_lists(self, saturated: DataFrame, in_crowd: DataFrame, salt: str) -> DataFrame:
+    def _around_enlarged_lists(self, saturated: DataFrame, salt: str) -> DataFrame:
         """All links of a few hubs.
 
         The enlarged lists of near copies are nearly the same, so joining each of them would repeat the same
         work. Every saturated node picks the link with the least hash instead, and most pick the same one.
         """
-        links = _outside(self.links, in_crowd)
+        links = self.links.where("NOT crowded")
         choices = links.join(saturated, "node", "left_semi").groupBy("node")
         hubs = choices.agg(F.min_by("other", F.xxhash64("other", F.lit(salt))).alias("hub"))
         of_hubs = links.join(hubs.select(F.col("hub").alias("node")).distinct(), "node", "left_semi")
         return _meeting(of_hubs, "hub", "node", "other")
 
-    def _around_crowds(self, in_crowd: DataFrame) -> DataFrame:
-        """Each crowd and the outsiders that link with any of its members."""
-        visitors = self.links.join(in_crowd, "node").select("crowd", "other").distinct()
-        return _meeting(visitors, "crowd", "crowd", "other").union(_meeting(in_crowd, "crowd", "crowd", "node", True))
+    def _around_crowds(self) -> DataFrame:
+        """Each crowd and its new visitors."""
+        members = _meeting(self._points.where("crowded"), "crowd", "crowd", "node", settled=True)
+        return _meeting(self._visits.where("fresh"), "crowd", "other", "node").union(members)
 
 
 def _has_direction(vector: Column) -> Column:
@@ -185,13 +189,16 @@ def _has_direction(vector: Column) -> Column:
 
 def _with_crowds(distinct: DataFrame, threshold: float, descent: Descent) -> DataFrame:
     """Add `crowd` and `crowded`. A point that isn't within half the linking angle of a centre is a crowd of its own."""
-    alone = distinct.withColumn("crowd", F.col("node"))
-    leaves = materialize(search.crowded_leaves(alone, _CROWD_TREES, descent.block_rows, threshold))
+    alone = distinct.withColumns({"crowd": F.col("node"), "crowded": F.lit(False)})
+    leaves = materialize(search.crowded_leaves(alone, _CROWD_TREES, descent.block_rows, descent.crowd_rows, threshold))
+    if leaves.isEmpty():
+        return alone
     leaves = leaves.withColumn("first", F.array_min("nodes"))
     near = connected_components(leaves.select(F.col("first").alias("a"), F.explode("nodes").alias("b")))
     centres = materialize(leaves.groupBy(F.col("first").alias("component")).agg(F.max("centre").alias("centre")))
     inside = F.try_divide(_dot("vector", "centre"), F.sqrt(_dot("vector", "vector"))) >= search.half_angle(threshold)
-    members = materialize(distinct.join(near, "node").join(centres, "component").where(inside).select("node", "component"))
+    members = distinct.join(near, "node").join(centres, "component").where(inside)
+    members = materialize(members.select("node", "component"))
     names = materialize(members.groupBy("component").agg(F.min("node").alias("crowd")))
     return distinct.join(members.join(names, "component").drop("component"), "node", "left").withColumns(
         {"crowd": F.coalesce("crowd", "node"), "crowded": F.col("crowd").isNotNull()}
@@ -206,8 +213,11 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.union(edges.select("other", "node", *edges.columns[2:]))
 
 
-def _outside(edges: DataFrame, in_crowd: DataFrame) -> DataFrame:
-    return edges.join(in_crowd, "node", "left_anti").join(in_crowd.withColumnRenamed("node", "other"), "other", "left_anti")
+def _merged(known: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each pair of `node` and `other` once with its best `cosine`; it is `fresh` if it wasn't known."""
+    pair = ["node", "other", "cosine"]
+    both = known.select(*pair, F.lit(False).alias("fresh")).union(offers.select(*pair, F.lit(True)))
+    return both.groupBy("node", "other").agg(F.max("cosine").alias("cosine"), F.bool_and("fresh").alias("fresh"))
 
 
 def _meeting(rows: DataFrame, kind: str, host: str, guest: str, settled: bool = False) -> DataFrame:
@@ -219,7 +229,8 @@ def _link_counts(points: DataFrame, links: DataFrame) -> DataFrame:
     """`n_links` of the nodes that have any: the other vectors of their crowd and all vectors of the linked points."""
     crowds = materialize(points.groupBy("crowd").agg((F.sum("weight") - 1).alias("n_links")).where("n_links > 0"))
     weights = points.select(F.col("node").alias("other"), "weight")
-    parts = points.join(crowds, "crowd").select("node", "n_links").union(links.join(weights, "other").select("node", "weight"))
+    at_home, abroad = points.join(crowds, "crowd"), links.join(weights, "other")
+    parts = at_home.select("node", "n_links").union(abroad.select("node", "weight"))
     return parts.groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
 
@@ -227,5 +238,5 @@ def _recall(truth: DataFrame, links: DataFrame) -> float:
     """The lesser of the share of the probes' links that was found and the mean of each probe's share."""
     found = links.join(truth, "node", "left_semi").groupBy("node").agg(F.count("*").alias("found"))
     hits = F.least(F.coalesce("found", F.lit(0)), "links")
-    shares = truth.join(found, "node", "left").agg(F.try_divide(F.sum(hits), F.sum("links")), F.avg(hits / F.col("links")))
-    return min(1.0 if share is None else share for share in shares.first())
+    recall = F.least(F.sum(hits) / F.sum("links"), F.avg(hits / F.col("links")), F.lit(1.0))
+    return truth.join(found, "node", "left").agg(recall).first()[0]

@@ -12,6 +12,7 @@ ship_with_tasks(__name__)
 
 CHUNK_BYTES, OVERLAP_BYTES = 256, 16
 WIDTH, CHANNELS, FILTERS, HIDDEN = 6, 8, 24, 32
+ECHO_REACH = 24
 
 # UTF-8 never has this byte, so it can fill up a text that is shorter than a chunk.
 _PADDING = b"\xff"
@@ -23,9 +24,13 @@ class Network(NamedTuple):
 
     A filter's largest and mean value over the chunks, and the number of chunks, feed a hidden layer and one
     logistic output. The largest finds junk anywhere in the text; the mean tells how much of the text it is.
+
+    No filter is wide enough to see a word twice. So a byte that repeats what came just before (see `symbols`)
+    has the learned vector `echo` added to its embedding, which lets the filters find stutter in any language.
     """
 
     embedding: np.ndarray
+    echo: np.ndarray
     filters: np.ndarray
     hidden: np.ndarray
     hidden_bias: np.ndarray
@@ -37,6 +42,7 @@ class Network(NamedTuple):
         """A network with random filters that scores every text 0.5."""
         shapes_and_scales = [
             ((256, CHANNELS), 0.5),
+            (CHANNELS, 0.5),
             ((FILTERS, WIDTH * CHANNELS), (WIDTH * CHANNELS) ** -0.5),
             ((2 * FILTERS + 1, HIDDEN), (2 * FILTERS + 1) ** -0.5),
             (HIDDEN, 0),
@@ -48,16 +54,17 @@ class Network(NamedTuple):
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         """The probability of label 1 for each text."""
         chunks, counts = chunked(texts)
-        pooled = np.concatenate([self._convolve(part).max(axis=0).T for part in _in_parts(chunks)])
+        pooled = np.concatenate([self._convolve(symbols(part)).max(axis=0).T for part in _in_parts(chunks)])
         return self._head(_summarise(pooled, counts))[1]
 
     def gradient(self, texts: Sequence[bytes], labels: np.ndarray) -> "Network":
         """The derivative of the mean log loss by every weight."""
         chunks, counts = chunked(texts)
+        chunks = symbols(chunks)
         peaks = np.concatenate([self._convolve(part).argmax(axis=0).T for part in _in_parts(chunks)])
         # Only the window in which a filter peaks has any effect on the loss.
         windows = sliding_window_view(chunks, WIDTH, axis=1)[np.arange(len(chunks))[:, None], peaks]
-        embedded = self.embedding.take(windows, axis=0).reshape(len(chunks), FILTERS, -1)
+        embedded = self._by_symbol().take(windows, axis=0).reshape(len(chunks), FILTERS, -1)
         pooled = np.einsum("cfw,fw->cf", embedded, self.filters)
         features = _summarise(pooled, counts)
         hidden, probabilities = self._head(features)
@@ -71,9 +78,11 @@ class Network(NamedTuple):
         by_pooled = np.repeat((by_mean - by_lead) / counts[:, None], counts, axis=0)
         by_pooled += is_largest * np.repeat(by_lead / np.add.reduceat(is_largest, firsts), counts, axis=0)
         slots = windows.astype(np.int64) * (FILTERS * WIDTH) + np.arange(FILTERS * WIDTH).reshape(FILTERS, WIDTH)
-        by_slot = np.bincount(slots.ravel(), np.repeat(by_pooled.ravel(), WIDTH), 256 * FILTERS * WIDTH)
+        by_slot = np.bincount(slots.ravel(), np.repeat(by_pooled.ravel(), WIDTH), 512 * FILTERS * WIDTH)
+        by_plain, by_echoed = by_slot.reshape(2, 256, -1) @ self.filters.reshape(-1, CHANNELS)
         return Network(
-            by_slot.reshape(256, -1) @ self.filters.reshape(-1, CHANNELS),
+            by_plain + by_echoed,
+            by_echoed.sum(axis=0),
             np.einsum("cf,cfw->fw", by_pooled.astype(embedded.dtype), embedded),
             features.T @ by_hidden,
             by_hidden.sum(axis=0),
@@ -81,9 +90,12 @@ class Network(NamedTuple):
             by_logit.sum(keepdims=True),
         )
 
+    def _by_symbol(self) -> np.ndarray:
+        return np.concatenate([self.embedding, self.embedding + self.echo])
+
     def _convolve(self, chunks: np.ndarray) -> np.ndarray:
-        """The filters' responses by position, filter and chunk."""
-        embedded = np.ascontiguousarray(self.embedding.take(chunks.T, axis=0).transpose(0, 2, 1))
+        """The filters' responses to chunks of symbols, by position, filter and chunk."""
+        embedded = np.ascontiguousarray(self._by_symbol().take(chunks.T, axis=0).transpose(0, 2, 1))
         # In this layout the window at a position is one block of memory, so the windows need no copy.
         windows = as_strided(embedded, (CHUNK_BYTES - WIDTH + 1, WIDTH * CHANNELS, len(chunks)), embedded.strides)
         return self.filters @ windows
@@ -104,6 +116,17 @@ def chunked(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return sliding_window_view(np.frombuffer(b"".join(padded), np.uint8), CHUNK_BYTES)[starts], counts
 
 
+def symbols(chunks: np.ndarray) -> np.ndarray:
+    """Each byte, plus 256 if it ends four bytes that also stand at most `ECHO_REACH` bytes earlier in its chunk."""
+    values = np.ascontiguousarray(chunks.T, np.uint32)
+    fours = values[:-3] << 24 | values[1:-2] << 16 | values[2:-1] << 8 | values[3:]
+    echoes = np.zeros(fours.shape, bool)
+    for lag in range(1, ECHO_REACH + 1):
+        echoes[lag:] |= fours[lag:] == fours[:-lag]
+    values[3:][echoes & (values[3:] != _PADDING[0])] += 256
+    return values.T
+
+
 def train(
     bad: Sequence[bytes], good: Sequence[bytes], steps: int, seed: int, pairs_per_step: int = 12, rate: float = 0.02
 ) -> Network:

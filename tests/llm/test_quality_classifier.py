@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentlake.llm import quality_classifier, queries
-from rentlake.llm.byte_network import CHUNK_BYTES, WIDTH, Network, chunked
+from rentlake.llm.byte_network import CHUNK_BYTES, ECHO_REACH, WIDTH, Network, chunked, symbols, train
 from rentlake.llm.quality_classifier import fit_network, with_quality
 from rentlake.llm.tables import SCHEMAS
 from tests.llm.making import AWKWARD_TEXTS, documents, frame, junk, prose, stored, write_corpus
@@ -52,6 +52,26 @@ def test_every_window_of_a_text_lies_in_one_of_its_chunks(length):
     assert all(any(text[start : start + WIDTH] in chunk for chunk in own) for start in range(length))
 
 
+@pytest.mark.parametrize("text", [b"", b"la la la", b"aaaaaa", prose(1, 30).encode(), bytes(range(ECHO_REACH + 1)) * 2])
+def test_echoes_are_the_bytes_that_a_plain_search_finds_again(text):
+    def is_echo(end):
+        return end > 4 and text[end - 4 : end] in text[max(end - 4 - ECHO_REACH, 0) : end - 1]
+
+    [found] = symbols(chunked([text])[0]).tolist()
+    assert found[: len(text)] == [value + 256 * is_echo(end) for end, value in enumerate(text, 1)]
+    assert max(found[len(text) :]) < 256
+
+
+def test_stutter_is_found_in_words_that_were_never_seen():
+    def made_up(seed, times):
+        letters = np.random.default_rng(seed).integers(ord("a"), ord("z") + 1, (60 // times, 9), np.uint8)
+        return b" ".join(word.tobytes() for word in letters for _ in range(times))
+
+    network = train([made_up(n, 2) for n in range(30)], [made_up(n, 1) for n in range(30, 60)], steps=80, seed=0)
+    assert network.probabilities([made_up(n, 2) for n in range(100, 120)]).max() < 0.3
+    assert network.probabilities([made_up(n, 1) for n in range(120, 140)]).min() > 0.7
+
+
 def test_scores_cover_whole_and_awkward_texts(spark):
     labels = frame(spark, SCHEMAS["labels"], [*LABELS, *LABELS, (None, 1), (1, None), (2, 7), (999, 0)])
     network = fit_network(documents(spark, TEXTS), labels, steps=80)

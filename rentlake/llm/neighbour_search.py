@@ -1,8 +1,8 @@
 """The steps of a cosine neighbour search that compare vectors: projection leaves, local joins and the recall audit.
 
 They work on points: rows of `node`, `space`, `vector`, `crowd` and `crowded`. Only points of the same space
-are compared. Points of the same crowd are known to link with each other, so they are never paired; a point
-that isn't `crowded` is a crowd of its own.
+are compared. The links within a crowd are counted apart from the search, so its points are never paired; a
+point that isn't `crowded` is a crowd of its own.
 """
 
 import math
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.llm.columns import in_slices
-from rentlake.llm.tiles import map_tiles
+from rentlake.llm.tiles import in_tiles, map_tiles
 from rentlake.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -51,7 +51,7 @@ def crowded_leaves(points: DataFrame, trees: range, leaf_rows: int, crowd_rows:
         linked = units @ units.T >= threshold
         centre = units[linked[linked.sum(axis=1).argmax()]].sum(axis=0)
         centre /= np.linalg.norm(centre) or 1
-        nodes = leaf["node"].to_numpy()[units @ centre >= half_angle(threshold)]
+        nodes = leaf["node"].to_numpy()[units @ centre >= threshold]
         return pa.record_batch({"nodes": [nodes], "centre": [centre]})[: int(len(nodes) >= crowd_rows)]
 
     return _map_leaves(points, trees, leaf_rows, crowd, "nodes array<bigint>, centre array<double>")
@@ -68,6 +68,21 @@ def local_joins(tiled: DataFrame, neighbours: int, threshold: float) -> DataFram
     return map_tiles(tiled, offers, OFFERS)
 
 
+def fringe_links(members: DataFrame, block_rows: int, threshold: float) -> DataFrame:
+    """The links within crowds that have an end which isn't `in_core`, found exactly and never listed.
+
+    For each tile in which a `node` has some, a row gives the summed `weight` of their other ends as `n_links`,
+    and the least node that they connect it with as `other`.
+    """
+
+    def of_tiles(rows: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
+        return pa.concat_batches([_tally(rows[start:end], threshold) for start, end in zip(starts, starts[1:])])
+
+    rows = members.select(F.col("crowd").alias("group"), "node", "vector", "weight", "in_core")
+    tiled = in_tiles(rows, F.lit(1 / block_rows), F.col("in_core"))
+    return map_tiles(tiled, of_tiles, "node bigint, other bigint, n_links bigint")
+
+
 def true_link_counts(points: DataFrame, probes: int, threshold: float) -> DataFrame:
     """The brute-force number of `links` of a sample of nodes; those without any are left out.
 
@@ -108,6 +123,21 @@ def _offers(points: pa.RecordBatch, bars: np.ndarray, neighbours: int, threshold
     return nodes[rows], nodes[columns], cosines[rows, columns], crowded[rows], crowds[columns], crowded[columns]
 
 
+def _tally(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
+    names = ("node", "weight", "block", "at_home", "in_core")
+    nodes, weights, blocks, at_home, in_core = (tile[name].to_numpy(False) for name in names)
+    units, counts, root = _units(tile), np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    fringe = np.flatnonzero(~in_core)
+    linked = (units[fringe] @ units.T >= threshold) & ((blocks[fringe, None] != blocks) | at_home)
+    linked[np.arange(len(fringe)), fringe] = False
+    counts[fringe], counts[in_core] = linked @ weights, weights[fringe] @ linked[:, in_core]
+    for row, others in zip(fringe, linked):
+        joined = np.zeros(len(nodes), bool)
+        joined[root[others]] = joined[root[row]] = True
+        root[joined[root]] = joined.argmax()
+    return pa.record_batch({"node": nodes, "other": nodes[root], "n_links": counts}).filter(counts > 0)
+
+
 def _as_offers(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     *columns, crowds, is_crowd = map(np.concatenate, zip(*parts))
     names = [field.split()[0] for field in OFFERS.split(",")]

@@ -24,14 +24,17 @@ class Descent:
     Each point lists its nearest `neighbours`, at first those in its leaves of `trees` random projection
     trees. Up to `max_steps` steps then improve the lists. The links of `probes` points are also counted by
     brute force; while fewer than `min_recall` of them are found, the search goes on with twice as many new
-    trees, `max_attempts` times in all. No task compares more than about two blocks of `block_rows` at once.
-    Near copies become a crowd where `crowd_rows` of them share a leaf.
+    trees, `max_attempts` times in all. No task compares more than about two blocks of `block_rows` at once,
+    or of `crowd_block_rows` within a crowd. Near copies become a crowd where `crowd_rows` of them share a leaf.
+    Crowds that touch are told apart one a pass; what is left after `crowd_passes` is searched like any point.
     """
 
     neighbours: int = 5
     trees: int = 6
     block_rows: int = 256
     crowd_rows: int = 32
+    crowd_block_rows: int = 1024
+    crowd_passes: int = 3
     max_steps: int = 8
     probes: int = 4000
     min_recall: float = 0.98
@@ -52,8 +55,9 @@ def near_duplicate_vectors(
     `within`, if one is named, are equal and not null. No link is false. The share of the true ones that
     was found is measured against brute force, and a search that stays below `descent.min_recall` says so in the log.
 
-    Equal vectors are searched as one point. A large group of near copies becomes a crowd: points so close
-    to one centre that all of them must link. Both kinds of link are counted without being listed.
+    Equal vectors are searched as one point. A large group of near copies becomes a crowd: the points within
+    the linking angle of one centre. Those within half of it are its core and must all link; the others are
+    compared with their crowd in tiles. All these links are counted exactly, without being listed.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and
     vectors of different lengths never link. Rows with the same key are one vector, the greatest of theirs,
@@ -77,10 +81,12 @@ def near_duplicate_vectors(
     links, recall = find_links(points, threshold, descent)
 
     copies = vectors.join(materialize(distinct.where("weight > 1")), ["space", "vector"]).select("id", "node")
-    crowds = points.where("node != crowd").select("node", "crowd")
-    edges = links.where("node < other").select("node", "other").union(crowds)
+    fringe = search.fringe_links(points.where("crowded"), descent.crowd_block_rows, threshold)
+    fringe = materialize(fringe.groupBy("node", "other").agg(F.sum("n_links").alias("n_links")))
+    in_crowds = fringe.select("node", "other").union(points.select("node", "core")).where("node != other")
+    edges = links.where("node < other").select("node", "other").union(in_crowds)
     components = materialize(connected_components(edges.toDF("a", "b")))
-    counts = materialize(_link_counts(points, links).join(components, "node", "left"))
+    counts = materialize(_link_counts(points, links, fringe).join(components, "node", "left"))
     component = F.coalesce("component", "node")
     return (
         rows.select("id")
@@ -139,7 +145,7 @@ class _Graph:
             .where(F.col("rank") <= self._descent.neighbours)
         )
         found = _both_ways(offers.where(cosine >= self._threshold).select("node", "other", with_crowd.alias("crowded")))
-        # A crowd is at most the linking angle wide, so a node that links with it is within twice that of any member.
+        # A core is at most the linking angle wide, so a node that links with it is within twice that of any member.
         near_crowd = offers.dropna(subset="other_crowd").where(cosine >= 2 * self._threshold**2 - 1)
         visits = _merged(self._visits, near_crowd.withColumn("other", F.col("other_crowd")))
         self.nearest, self.links, self._visits = materialize_all(nearest, self.links.union(found).distinct(), visits)
@@ -155,7 +161,8 @@ class _Graph:
         tiled = in_tiles(meetings, F.lit(1 / self._descent.block_rows), F.col("settled"))
         # An offer has to beat the last place by more than rounding, or that place would be offered again.
         bars = last.select("node", (F.col("cosine") + 1e-9).alias("bar"))
-        guests = self._points.drop("space", "weight").join(bars, "node", "left").fillna({"bar": -1.0})
+        guests = self._points.select("node", "vector", "crowd", "crowded")
+        guests = guests.join(bars, "node", "left").fillna({"bar": -1.0})
         return search.local_joins(tiled.join(guests, "node"), self._descent.neighbours, self._threshold)
 
     def _around_changed_lists(self) -> DataFrame:
@@ -188,21 +195,44 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _with_crowds(distinct: DataFrame, threshold: float, descent: Descent) -> DataFrame:
-    """Add `crowd` and `crowded`. A point that isn't within half the linking angle of a centre is a crowd of its own."""
-    alone = distinct.withColumns({"crowd": F.col("node"), "crowded": F.lit(False)})
+    """Add `crowded` and `in_core`, and the least node of a point's `crowd` and `core`; its own where it has none."""
+    members, free = _nobody(distinct), distinct
+    for _ in range(descent.crowd_passes):
+        found, free = _one_crowd_of_each_chain(free, threshold, descent)
+        members = members.union(found)
+        if free.count() < descent.crowd_rows:
+            break
+    return distinct.join(members, "node", "left").withColumns(
+        {
+            "crowded": F.col("crowd").isNotNull(),
+            "in_core": F.col("core").isNotNull(),
+            "crowd": F.coalesce("crowd", "node"),
+            "core": F.coalesce("core", "node"),
+        }
+    )
+
+
+def _one_crowd_of_each_chain(free: DataFrame, threshold: float, descent: Descent) -> tuple[DataFrame, DataFrame]:
+    """The members around one centre in each chain of overlapping crowded leaves, and the chains' other points."""
+    alone = free.withColumns({"crowd": F.col("node"), "crowded": F.lit(False)})
     leaves = materialize(search.crowded_leaves(alone, _CROWD_TREES, descent.block_rows, descent.crowd_rows, threshold))
     if leaves.isEmpty():
-        return alone
+        return _nobody(free), free.limit(0)
     leaves = leaves.withColumn("first", F.array_min("nodes"))
     near = connected_components(leaves.select(F.col("first").alias("a"), F.explode("nodes").alias("b")))
     centres = materialize(leaves.groupBy(F.col("first").alias("component")).agg(F.max("centre").alias("centre")))
-    inside = F.try_divide(_dot("vector", "centre"), F.sqrt(_dot("vector", "vector"))) >= search.half_angle(threshold)
-    members = distinct.join(near, "node").join(centres, "component").where(inside)
-    members = materialize(members.select("node", "component"))
-    names = materialize(members.groupBy("component").agg(F.min("node").alias("crowd")))
-    return distinct.join(members.join(names, "component").drop("component"), "node", "left").withColumns(
-        {"crowd": F.coalesce("crowd", "node"), "crowded": F.col("crowd").isNotNull()}
-    )
+    cosine = F.coalesce(F.try_divide(_dot("vector", "centre"), F.sqrt(_dot("vector", "vector"))), F.lit(0.0))
+    placed = free.join(near, "node").join(centres, "component").select("node", "component", cosine.alias("cosine"))
+    placed = materialize(placed)
+    inside, in_core = F.col("cosine") >= threshold, F.col("cosine") >= search.half_angle(threshold)
+    least = F.min("node").alias("crowd"), F.min(F.when(in_core, F.col("node"))).alias("core")
+    named = placed.where(inside).join(materialize(placed.where(inside).groupBy("component").agg(*least)), "component")
+    members = named.select("node", "crowd", F.when(in_core, F.col("core")).alias("core"))
+    return members, free.join(placed.where(~inside), "node", "left_semi")
+
+
+def _nobody(points: DataFrame) -> DataFrame:
+    return points.limit(0).selectExpr("node", "node AS crowd", "node AS core")
 
 
 def _dot(first: str, second: str) -> Column:
@@ -225,12 +255,12 @@ def _meeting(rows: DataFrame, kind: str, host: str, guest: str, settled: bool =
     return rows.select(group.alias("group"), F.col(guest).alias("node"), F.lit(settled).alias("settled"))
 
 
-def _link_counts(points: DataFrame, links: DataFrame) -> DataFrame:
-    """`n_links` of the nodes that have any: the other vectors of their crowd and all vectors of the linked points."""
-    crowds = materialize(points.groupBy("crowd").agg((F.sum("weight") - 1).alias("n_links")).where("n_links > 0"))
+def _link_counts(points: DataFrame, links: DataFrame, fringe: DataFrame) -> DataFrame:
+    """`n_links` of the nodes that have any: the other vectors of their core and all vectors of the linked points."""
+    cores = materialize(points.groupBy("core").agg((F.sum("weight") - 1).alias("n_links")).where("n_links > 0"))
     weights = points.select(F.col("node").alias("other"), "weight")
-    at_home, abroad = points.join(crowds, "crowd"), links.join(weights, "other")
-    parts = at_home.select("node", "n_links").union(abroad.select("node", "weight"))
+    at_home, abroad = points.join(cores, "core"), links.join(weights, "other")
+    parts = at_home.select("node", "n_links").union(abroad.select("node", "weight")).union(fringe.drop("other"))
     return parts.groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
 

@@ -27,7 +27,8 @@ def in_tiles(members: DataFrame, share: Column, settled: Column) -> DataFrame:
     """Repeat rows of (`group`, `node`) with a `tile`, so that any two of a group meet unless both are `settled`.
 
     `share` is the part of a block that a row fills. A group that fits in a block is a single tile, and a
-    group of only settled rows has none.
+    group of only settled rows has none. Rows of different `block` meet once. Those of the same block meet in
+    all its tiles, and are `at_home` in just one of them.
     """
     rows = members.withColumns({"share": share, "settled": settled})
     large = materialize(
@@ -48,7 +49,12 @@ def in_tiles(members: DataFrame, share: Column, settled: Column) -> DataFrame:
         .where(open_blocks > 0)
         .withColumn("partner", F.explode(partners))
         .where((F.col("partner") != own) | (blocks == 1))
-        .select(*members.columns, (F.least(own, "partner") * blocks + F.greatest(own, "partner")).alias("tile"))
+        .select(
+            *members.columns,
+            (F.least(own, "partner") * blocks + F.greatest(own, "partner")).alias("tile"),
+            own.alias("block"),
+            (F.col("partner") == (own + 1) % blocks).alias("at_home"),
+        )
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Mapping
-from functools import partial
+from functools import cache, partial
 
 import zstandard
 from pyspark.sql import DataFrame, Window
@@ -19,7 +19,10 @@ DICTIONARY_BYTES = 65_536
 
 # A long text would soon be its own best dictionary, so it is compressed in blocks.
 _BLOCK_BYTES = 1024
-_LEVEL = 5
+# Zstandard stores a block raw unless it shrinks by some bytes, so a few words would tie in all languages.
+# This run always shrinks, and costs the same under every dictionary.
+_FILLER = bytes(32)
+_QUICK_LEVEL, _THOROUGH_LEVEL, _CLOSE_MARGIN = 5, 11, 0.03
 _NON_LETTERS_AS_SPACES = bytes(value if value > 127 or chr(value).isalpha() else ord(" ") for value in range(256))
 
 
@@ -60,7 +63,8 @@ def with_language(
 
     The lower-cased words of a text are compressed with every dictionary, and the smallest result names the
     language. `score` is the margin from 0 to 1: the share of bytes by which it beats the runner-up or, with
-    only one language, compression without a dictionary. A text is `rejected` if that is below `min_margin`.
+    only one language, compression without a dictionary. A close result is settled by compressing again with
+    a more thorough search for matches. A text is `rejected` if its margin is then below `min_margin`.
 
     A tie goes to the earlier dictionary, with score 0. A text that is null or has no letter is `und`, with
     score 0, and rejected; so is every text if there is no dictionary. Every row is kept, and columns with
@@ -74,10 +78,10 @@ def _plain_words(text: str) -> bytes:
     return b" ".join([b"", *text.lower().encode().translate(_NON_LETTERS_AS_SPACES).split(), b""])
 
 
-def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
     """All languages get the same parameters, and the shortest frame header, which would only dilute the margin."""
     parameters = zstandard.ZstdCompressionParameters.from_level(
-        _LEVEL,
+        level,
         source_size=_BLOCK_BYTES,
         dict_size=DICTIONARY_BYTES,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
@@ -91,16 +95,22 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 def _classifier(dictionaries: Mapping[str, bytes], min_margin: float) -> Callable[[list[str]], list[tuple]]:
     languages = list(dictionaries)
     contents = [*dictionaries.values(), b""] if len(languages) == 1 else dictionaries.values()
-    compressors = list(map(_compressor, contents))
+    compressors = cache(lambda level: [_compressor(content, level) for content in contents])
+
+    def winner(blocks: list[bytes], level: int) -> tuple[str, float]:
+        sizes = [sum(map(len, map(compressor.compress, blocks))) for compressor in compressors(level)]
+        best = min(range(len(languages)), key=sizes.__getitem__)
+        return languages[best], max(1 - sizes.pop(best) / min(sizes), 0.0)
 
     def classify(text: str) -> tuple[str, float, bool]:
         if not languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, True
         words = _plain_words(text)
         blocks = [words[start : start + _BLOCK_BYTES] for start in range(0, len(words), _BLOCK_BYTES)]
-        sizes = [sum(map(len, map(compressor.compress, blocks))) for compressor in compressors]
-        best = min(range(len(languages)), key=sizes.__getitem__)
-        margin = max(1 - sizes.pop(best) / min(sizes), 0.0)
-        return languages[best], margin, margin < min_margin
+        blocks[-1] += _FILLER
+        language, margin = winner(blocks, _QUICK_LEVEL)
+        if margin < _CLOSE_MARGIN:
+            language, margin = winner(blocks, _THOROUGH_LEVEL)
+        return language, margin, margin < min_margin
 
     return lambda texts: list(map(classify, texts))

@@ -37,6 +37,12 @@ def test_the_whole_text_decides_whatever_its_case(spark, dictionaries):
     assert all(0.1 < row.score < 1 for row in found)
 
 
+def test_two_words_are_usually_enough(spark, dictionaries):
+    languages = ["xa", "xb"] * 50
+    found = identify(spark, dictionaries, [prose(seed, 2, lang) for seed, lang in enumerate(languages, 300)])
+    assert sum(row.lang_pred == lang and not row.rejected for row, lang in zip(found, languages)) >= 95
+
+
 def test_texts_without_letters_are_undetermined_and_ties_are_rejected(spark, dictionaries):
     found = identify(spark, dictionaries, [None, "", " 12 ½ 🌿!", "東"])
     assert_rows(found, [("und", 0.0, True)] * 3 + [("xb", 0.0, True)])

@@ -4,7 +4,7 @@ import math
 import zlib
 from array import array
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rentlake.llm.columns import in_slices, text_or_empty
+from rentlake.llm.lockstep import PieceEncoder
 from rentlake.llm.vocabulary import SPLIT_PATTERN, Vocabulary, word_by_word
 from rentlake.operators.tasks import ship_with_tasks
 from rentlake.storage.scratch import materialize
@@ -22,6 +23,9 @@ ship_with_tasks(__name__)
 
 CAPACITY = 2048
 
+# The pattern matcher of tiktoken overflows its stack on a very long run of white space, so it gets no longer words.
+_LONGEST_COMPILED_WORD = 100_000
+
 
 def cut_into_pieces(
     docs: DataFrame,
@@ -37,8 +41,8 @@ def cut_into_pieces(
     remainder. `start` counts the document's ids before the piece. Special strings become their own ids.
     `ids_crc32` is the checksum of the ids as little-endian 32-bit integers, so that a plan can do without them.
 
-    A null or empty text is one piece that holds `end_id`. Rows with null or repeated keys are cut like any
-    other, and other columns are ignored.
+    A null or empty text is one piece that holds `end_id`, and a text or word of any length is encoded whole.
+    Rows with null or repeated keys are cut like any other, and other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -140,7 +144,13 @@ def _pack_shard(capacity: int, shard: pa.Table) -> pa.Table:
 
 def _tokenizer(vocabulary: Vocabulary, end_id: int) -> Callable[[str], np.ndarray]:
     compiled = tiktoken.Encoding("pieces", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ids, special_tokens={})
-    word_ids = word_by_word(lambda word: array("i", compiled.encode_ordinary(word)).tobytes())
+    piece_encoder = cache(partial(PieceEncoder, vocabulary))
+
+    @word_by_word
+    def word_ids(word: str) -> bytes:
+        if len(word) > _LONGEST_COMPILED_WORD:
+            return piece_encoder()([vocabulary.split(word)]).values.to_numpy().tobytes()
+        return array("i", compiled.encode_ordinary(word)).tobytes()
 
     def tokenize(text: str) -> np.ndarray:
         parts, ids = vocabulary.around_special(text), array("i")

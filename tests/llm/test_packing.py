@@ -64,6 +64,12 @@ def test_sequences_give_back_every_document(spark, merges, merges_library):
     )
 
 
+def test_a_million_blanks_are_encoded_whole(spark, merges, merges_library):
+    text = "it's" + " " * 1_100_000 + "over"
+    pieces = packing.cut_into_pieces(documents(spark, [text]), merges, end_id=0).toArrow().sort_by("piece")
+    assert pieces["token_ids"].combine_chunks().flatten().to_pylist() == [*merges_library.encode(text).ids, 0]
+
+
 def test_repeated_rows_are_all_placed_and_spread_and_misfits_are_kept(spark):
     rows = [*[(None, 3)] * 1001, (1, None), (2, 0), (3, 10)]
     placed = packing.pack(frame(spark, "row int, length int, offset string", rows), 9, pieces_per_task=300)

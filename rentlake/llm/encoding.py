@@ -22,6 +22,7 @@ ship_with_tasks(__name__)
 # Where a chunk is cut off, this many of its last pre-tokens may differ from those of the whole text.
 _UNSURE_PIECES = 3
 _IDS_PER_BATCH = 1 << 20
+_COPIES_PER_TURN = 64
 
 
 def encode(
@@ -41,7 +42,8 @@ def encode(
     of one chunk has no seam and is never shuffled.
 
     Special strings are ordinary text. Null and empty texts give no ids. Every row gives one row, also if
-    its key is null or repeated. Other columns are ignored, whatever their names.
+    its key is null or repeated. Repeated long rows are pre-tokenised once and then dealt out a few dozen at
+    a time, so that no task gets all of them. Other columns are ignored, whatever their names.
     """
     if chunk_chars < 1 or overlap_chars < 0:
         raise ValueError("chunk_chars must be positive and overlap_chars must not be negative")
@@ -57,12 +59,15 @@ def encode(
         rows.where(is_long)
         .withColumn("digest", F.sha2("text", 256))
         .mapInArrow(partial(_cut, chunk_chars, overlap_chars), f"{key_field}, digest string, start bigint, text string")
-        .repartition("key", "digest", "start")
+        .groupBy("key", "digest", "start", "text")
+        .agg(F.count("*").alias("copies"))
         .withColumn("ends", computed(F.col("text"), "array<int>", partial(_end_finder, vocabulary.split)))
     )
     stitched = (
-        chunks.repartition("key", "digest")
-        .sortWithinPartitions("key", "digest", "start")
+        chunks.withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_PER_TURN))))
+        .withColumn("copies", F.least(F.col("copies") - F.col("turn"), F.lit(_COPIES_PER_TURN)))
+        .repartition("key", "digest", "turn")
+        .sortWithinPartitions("key", "digest", "turn", "start")
         .mapInArrow(partial(_stitch_and_encode, vocabulary), f"{key_field}, token_ids array<int>")
     )
     return seamless.unionByName(stitched).withColumnRenamed("key", key)
@@ -95,7 +100,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -
 
 def stitch(chunks: Iterable[tuple[int, str, list[int]]], split: Splitter) -> Iterator[list[str]]:
     """The pre-tokens of a text, in runs, from its chunks in order: each chunk's start, text and pre-token ends."""
-    # `pending` is the text from `position` on that isn't given out yet; `bounds` are its boundaries, from 0.
+    # `pending` is the text from `position` on that isn't given out yet; `bounds` are its known boundaries, from 0.
     position, pending, bounds = 0, "", [0]
     for start, text, ends in chunks:
         shift = start - position
@@ -107,9 +112,12 @@ def stitch(chunks: Iterable[tuple[int, str, list[int]]], split: Splitter) -> Ite
         position, pending = position + seam, (pending + text[len(pending) - shift :])[seam:]
         if shared:
             bounds = [0, *(end + shift - seam for end in ends[bisect_right(ends, seam - shift) :])]
-        else:
+        elif len(pending) >= 2 * (bounds[-1] - seam):
             bounds = [0, *_ends(split, pending)]
-    yield cut_at(pending, bounds)
+        else:
+            # Scanning again only when the text has doubled keeps the work linear in a pre-token of many chunks.
+            bounds = [bound - seam for bound in bounds[bisect_left(bounds, seam) :]]
+    yield cut_at(pending, bounds) if bounds[-1] == len(pending) else split(pending)
 
 
 def _ends(split: Splitter, text: str) -> list[int]:
@@ -143,20 +151,17 @@ def _cut(chunk_chars: int, overlap_chars: int, batches: Iterator[pa.RecordBatch]
 
 def _stitch_and_encode(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encode_pieces = PieceEncoder(vocabulary)
+    names = ("digest", "turn", "copies", "start", "text", "ends")
     chunks = (
         chunk
         for batch in in_slices(batches)
-        for chunk in zip(batch["key"], *(batch[name].to_numpy(False) for name in ("digest", "start", "text", "ends")))
+        for chunk in zip(batch["key"], *(batch[name].to_numpy(False) for name in names))
     )
     keys, encoded, held = [], [], 0
-    for (key, _), of_text in groupby(chunks, itemgetter(0, 1)):
-        # A repeated row brings each of its chunks once more.
-        distinct, total = {}, 0
-        for _, _, start, text, ends in of_text:
-            distinct[start], total = (text, ends), total + 1
-        in_order = ((int(start), text, ends.tolist()) for start, (text, ends) in distinct.items())
+    for (key, *_, copies), of_text in groupby(chunks, itemgetter(0, 1, 2, 3)):
+        in_order = ((int(start), text, ends.tolist()) for *_, start, text, ends in of_text)
         ids = np.concatenate([encode_pieces([pieces]).values for pieces in stitch(in_order, vocabulary.split)])
-        for _ in range(total // len(distinct)):
+        for _ in range(copies):
             keys.append(key)
             encoded.append(ids)
             if (held := held + len(ids)) >= _IDS_PER_BATCH:

@@ -2,6 +2,7 @@
 
 import hashlib
 import struct
+from collections import Counter
 from itertools import accumulate, chain
 
 import pytest
@@ -38,6 +39,19 @@ def test_ordinary_seams_need_no_second_scan():
     assert list(chain.from_iterable(stitch(chunks, split=None))) == split(text)
 
 
+def test_a_piece_of_many_chunks_is_not_scanned_again_for_each():
+    text, split, scanned = "a" * 50_000 + " end", splitter(), []
+
+    def counting_split(part):
+        scanned.append(len(part))
+        return split(part)
+
+    parts = ((start, text[start : start + 110]) for start in range(0, len(text), 100))
+    chunks = [(start, part, list(accumulate(map(len, split(part))))) for start, part in parts]
+    assert list(chain.from_iterable(stitch(chunks, counting_split))) == split(text)
+    assert sum(scanned) <= 3 * len(text)
+
+
 @PROPERTIES
 @given(text=TRICKY)
 def test_no_piece_spans_two_words(text):
@@ -60,6 +74,15 @@ def test_repeated_and_null_keys_and_clashing_columns_give_a_row_each(spark, rank
     assert_rows(found, [(key, ranks_library.encode_ordinary(text)) for key, text in rows])
 
 
+def test_many_copies_of_a_long_row_are_spread_over_tasks(spark, configure, ranks, ranks_library):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 8})
+    text = prose(3, 30)
+    found = encode(frame(spark, "doc_id int, text string", [(None, text)] * 1000), ranks, chunk_chars=50)
+    rows = found.withColumn("task", F.spark_partition_id()).collect()
+    assert [row[:2] for row in rows] == [(None, ranks_library.encode_ordinary(text))] * 1000
+    assert max(Counter(row.task for row in rows).values()) < 400
+
+
 def test_decoding_keeps_partial_characters_and_refuses_unknown_ids(spark, ranks):
     half = ranks.ids[b"\xc3"]
     lists = [[half], [], None, [half, None], [-1], [10**6]]

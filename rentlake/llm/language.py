@@ -31,24 +31,24 @@ def fit_dictionaries(
     dictionary_bytes: int = DICTIONARY_BYTES,
     examples: int = 512,
     max_languages: int = 512,
-    key: str = "doc_id",
     text: str = "text",
     language: str = "lang",
 ) -> dict[str, bytes]:
-    """A Zstandard raw-content dictionary for each language, the most common language first.
+    """A Zstandard raw-content dictionary for each language, that with the most different texts first.
 
-    A dictionary is made of equal excerpts from at most `examples` texts, drawn by a hash of their key, and
-    has at most `dictionary_bytes`. More than `max_languages` languages are an error, which bounds what goes
-    to the tasks. Rows without a language or a letter teach nothing, and repeated excerpts are used once.
+    A dictionary is made of equal excerpts from at most `examples` texts, drawn by their hash, and has at
+    most `dictionary_bytes`. More than `max_languages` languages are an error, which bounds what goes to the
+    tasks. Rows without a language or a letter teach nothing. Copies of a text count once, so that no group
+    of them can crowd the others out of the sample, and repeated excerpts are used once.
     """
-    rows = labelled.select(
-        F.col(key).alias("key"), F.col(language).cast("string").alias("language"), text_or_empty(text).alias("text")
-    ).where(F.col("text").rlike(r"\p{L}"))
-    sizes = class_sizes(rows, "language", max_languages)
+    rows = labelled.select(F.col(language).cast("string").alias("language"), text_or_empty(text).alias("text"))
+    rows = rows.where(F.col("text").rlike(r"\p{L}")).withColumn("digest", F.xxhash64("text"))
+    sizes = class_sizes(rows.drop("text").distinct(), "language", max_languages)
     length = F.ceil(dictionary_bytes / F.count("*").over(Window.partitionBy("language"))).cast("int")
     # The middle of a text is less often boilerplate than its ends.
     start = F.greatest((F.length("text") - length) / 2, F.lit(0)).cast("int") + 1
-    sample = sample_per_class(rows, "language", sizes, "key", examples)
+    # Spark thins the rows before it looks for copies, so only the texts that are drawn are shuffled.
+    sample = sample_per_class(rows.distinct(), "language", sizes, "digest", examples)
     excerpts = defaultdict(dict)
     for name, _, excerpt in sorted(sample.select("language", "draw", F.substring("text", start, length)).collect()):
         excerpts[name][_plain_words(excerpt)] = None

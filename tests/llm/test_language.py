@@ -30,6 +30,13 @@ def test_only_languages_with_letters_are_learned_most_common_first(dictionaries)
     assert list(dictionaries) == ["xb", "xa"]
 
 
+@pytest.mark.parametrize("keys", [[None] * 3000, [7] * 3000, range(1000, 4000)], ids=["null", "equal", "different"])
+def test_a_large_group_of_copies_does_not_change_the_dictionaries(spark, dictionaries, keys):
+    copies = [(key, *TRAINING[-1][1:]) for key in keys]
+    found = fit_dictionaries(frame(spark, SCHEMAS["documents"], TRAINING + copies))
+    assert list(found.items()) == list(dictionaries.items())
+
+
 def test_the_whole_text_decides_whatever_its_case(spark, dictionaries):
     texts = [prose(200, 30), prose(201, 30, "xb").upper(), f"{prose(202, 3000, 'xb')} {prose(203, 100_000)}"] * 2
     found = identify(spark, dictionaries, texts)

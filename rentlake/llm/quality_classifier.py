@@ -20,6 +20,7 @@ def fit_network(
     labels: DataFrame,
     examples_per_label: int = 3000,
     bytes_per_label: int = 12 << 20,
+    bytes_per_example: int = 256 << 10,
     steps: int = 500,
     seed: int = 0,
     key: str = "doc_id",
@@ -30,7 +31,8 @@ def fit_network(
 
     The network is fitted on whole texts, drawn by a hash of their key: for each label at most
     `examples_per_label` of them, with at most `bytes_per_label` together. Its output is then shifted to the
-    odds of the labels among all labelled documents, so that scores read as probabilities.
+    odds of the labels among all labelled documents, so that scores read as probabilities. A text of more than
+    `bytes_per_example` is not drawn, which bounds the time and memory of a step; it is still scored whole.
 
     Null keys and other labels teach nothing, a repeated label counts once, and a null text is an empty one.
     If a label has no example, every text gets the smoothed share of good labels; without any labels, 0.5.
@@ -42,7 +44,8 @@ def fit_network(
     sizes = class_sizes(marks, "mark", 2)
     # The limit lies far above what thinning leaves, and makes the size of the broadcast certain.
     drawn = thinned(marks, "mark", sizes, "key", examples_per_label).limit(8 * examples_per_label + 400)
-    sample = materialize(texts.where(F.length("text") <= bytes_per_label).join(F.broadcast(drawn), "key").distinct())
+    eligible = texts.where(F.length("text") <= min(bytes_per_example, bytes_per_label))
+    sample = materialize(eligible.join(F.broadcast(drawn), "key").distinct())
 
     def examples(mark: int) -> list[bytes]:
         marked = sample.where(F.col("mark") == mark).select(F.xxhash64("text", "key").alias("lot"), "text")

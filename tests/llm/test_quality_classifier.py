@@ -107,3 +107,8 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     labels, scores = stored(sample_dir, "labels", "quality"), queries.quality_scores(spark, sample_dir)
     rows = [row for row in scores.where("held_out").collect() if row.doc_id in labels]
     assert sum(row.predicted == labels[row.doc_id] for row in rows) >= 0.95 * len(rows)
+
+
+def test_a_huge_labelled_text_is_not_drawn_for_training(spark, examples):
+    fit_network(documents(spark, [*TEXTS, prose(1, 60_000)]), frame(spark, SCHEMAS["labels"], [*LABELS, (60, 1)]))
+    assert sorted(examples[1]) == sorted(text.encode() for text in TEXTS[1::2])

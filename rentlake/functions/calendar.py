@@ -1,4 +1,4 @@
-"""Seasons, and months and hours as numbers."""
+"""Seasons, and months and times as numbers."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,11 +17,6 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
-def hour_number(time: Column) -> Column:
-    """A zoneless time's hour on an unbroken scale, whatever the session's time zone."""
-    return F.unix_date(time.cast("date")).cast("bigint") * 24 + F.hour(time)
-
-
 def microseconds(time: Column) -> Column:
     """A time without a zone as the microseconds since 1970, whatever the session's zone."""
     return ((time - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(20,6)") * 1_000_000).cast("bigint")

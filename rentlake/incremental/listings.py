@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlake.functions.calendar import hour_number
 from rentlake.functions.conversions import whole_number
 from rentlake.plans.rules import listing_rules
 from rentlake.sources.raw import LISTING_COLUMNS
 from rentlake.storage.lakehouse import Table
+from rentlake.storage.scratch import materialize
 
 PRICE_HISTORY = Table("silver", "listing_price_history")
 
@@ -30,21 +30,24 @@ def listing_changes(updates: DataFrame) -> DataFrame:
 def price_history(updates: DataFrame) -> DataFrame:
     """The periods during which each updated listing had one price.
 
-    Periods are first found within each hour of a listing's updates. Only the first and last of an
-    hour can run on into another, so only they go through the window over the whole listing, and even
-    a listing that changes constantly brings it at most two rows an hour.
+    The updates are cut, in order of listing and time, into stretches of equally many rows, and periods
+    are first found within each. Only a listing's first and last period of a stretch can run on into another,
+    so however busy a listing is, the window over all of it gets at most two rows a stretch.
     """
     state = F.struct(is_delete().alias("deleted"), F.when(~is_delete(), whole_number("price")).alias("price"))
     states = updates.groupBy("id", F.col("changed_at").alias("valid_from")).agg(
         F.max_by(state, "update_id").alias("state")
     )
 
-    in_hour = Window.partitionBy("id", "hour").orderBy("valid_from")
-    periods = (
-        states.withColumn("hour", hour_number(F.col("valid_from")))
-        .withColumn("before", F.lag("state").over(in_hour))
+    tasks = int(updates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_stretch = Window.partitionBy("id", "stretch").orderBy("valid_from")
+    # The stretches come from a sample, so they are stored for both of their readers to see the same ones.
+    periods = materialize(
+        states.repartitionByRange(tasks, "id", "valid_from")
+        .withColumn("stretch", F.spark_partition_id())
+        .withColumn("before", F.lag("state").over(in_stretch))
         .where(~F.col("state").eqNullSafe(F.col("before")))
-        .withColumn("valid_to", F.lead("valid_from").over(in_hour))
+        .withColumn("valid_to", F.lead("valid_from").over(in_stretch))
     )
     at_edge = F.col("before").isNull() | F.col("valid_to").isNull()
 

@@ -12,6 +12,7 @@ from rentlake.operators.batches import arrival_batch
 from rentlake.plans import inputs, silver
 from rentlake.plans.tables import SILVER_LISTINGS
 from rentlake.sources.raw import read_raw
+from rentlake.storage.scratch import materialize
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.making import NEW_YEAR, listing, raw_frame, reading, reopened, sale, update, write_tables
 
@@ -104,6 +105,18 @@ def test_price_periods_run_on_across_hours_and_end_at_a_delete(spark):
     )
 
 
+def test_a_burst_within_one_hour_is_cut_into_stretches_and_joined_up_again(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(listings, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    burst = [update(second, second / 3600, price=str(100 + second // 300)) for second in range(900)]
+    starts = [NEW_YEAR + timedelta(minutes=minute) for minute in (0, 5, 10)]
+    assert_rows(
+        listings.price_history(raw_updates(spark, *burst)),
+        [(1, starts[0], starts[1], 100, False), (1, starts[1], starts[2], 101, False), (1, starts[2], None, 102, True)],
+    )
+    assert stored[0].select("stretch").distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_yearly_loads_build_on_stored_state_and_can_be_repeated_and_corrected(spark, lake):
     def load(year, *prices):
         rows = [sale(sale_price=price, delivered_at=datetime(year, 6, 1)) for price in prices]

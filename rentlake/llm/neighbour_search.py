@@ -8,10 +8,11 @@ point that isn't `crowded` is a crowd of its own.
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.llm.columns import in_slices
@@ -25,7 +26,7 @@ OFFERS = "node bigint, other bigint, cosine double, crowded boolean, other_crowd
 
 _POINT_COLUMNS = ["node", "space", "vector", "crowd", "crowded"]
 _CODE_BITS = 62
-_AUDIT_VALUES = 1 << 22
+_AUDIT_BLOCK_VALUES = 1 << 22
 _AUDIT_ROWS_AT_ONCE = 1024
 
 
@@ -83,18 +84,19 @@ def fringe_links(members: DataFrame, block_rows: int, threshold: float) -> DataF
     return map_tiles(tiled, of_tiles, "node bigint, other bigint, n_links bigint")
 
 
-def true_link_counts(points: DataFrame, probes: int, threshold: float) -> DataFrame:
-    """The brute-force number of `links` of a sample of nodes; those without any are left out.
+def true_link_counts(points: DataFrame, is_probe: Column, block_rows: int, threshold: float) -> DataFrame:
+    """The brute-force number of `links` of each `node` that `is_probe`; those without any are left out.
 
-    The sample is compared with every point in one scan. It has `probes` points, or fewer if together they
-    would hold more than four million values.
+    Every probe meets all points of its space, in tiles. A block has about `block_rows` points, or fewer if
+    together they would hold more than four million values.
     """
-    points = points.select(*_POINT_COLUMNS)
-    longest = points.agg(F.max(F.size("vector"))).first()[0] or 1
-    size = min(probes, max(_AUDIT_VALUES // longest, 1))
-    drawn = points.where(F.pmod(F.xxhash64("node"), F.lit(max(points.count() // (2 * size), 1))) == 0)
-    sample = drawn.orderBy(F.hash("node"), "node").limit(size).toArrow()
-    counts = points.mapInArrow(partial(_count_links, sample, threshold), "node bigint, links bigint")
+    rows = points.select(F.col("space").alias("group"), "node", "vector", "crowd", is_probe.alias("probe"))
+    share = F.greatest(F.lit(1 / block_rows), F.size("vector") / _AUDIT_BLOCK_VALUES)
+
+    def of_tiles(rows: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
+        return pa.concat_batches([_count_links(rows[start:end], threshold) for start, end in zip(starts, starts[1:])])
+
+    counts = map_tiles(in_tiles(rows, share, ~F.col("probe")), of_tiles, "node bigint, links bigint")
     return counts.groupBy("node").agg(F.sum("links").alias("links"))
 
 
@@ -186,19 +188,19 @@ def _leaves(leaf_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         held = held[len(leaf) :]
 
 
-def _count_links(sample: pa.Table, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    probes_by_space = {
-        space: (probes["node"].to_numpy(), probes["crowd"].to_numpy(), _units(probes))
-        for whole in sample.combine_chunks().to_batches()
-        for space, probes in _split_by(whole, whole["space"].to_numpy())
-    }
-    for batch in in_slices(batches):
-        for space, points in _split_by(batch, batch["space"].to_numpy()):
-            if space in probes_by_space:
-                nodes, crowds, units = probes_by_space[space]
-                links = np.zeros(len(nodes), np.int64)
-                for start in range(0, len(points), _AUDIT_ROWS_AT_ONCE):
-                    part = points[start : start + _AUDIT_ROWS_AT_ONCE]
-                    strangers = crowds[:, None] != part["crowd"].to_numpy()
-                    links += ((units @ _units(part).T >= threshold) & strangers).sum(axis=1)
-                yield pa.record_batch({"node": nodes[links > 0], "links": links[links > 0]})
+def _count_links(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
+    names = ("node", "crowd", "block", "at_home", "probe")
+    nodes, crowds, blocks, at_home, is_probe = (tile[name].to_numpy(False) for name in names)
+    units, links = _units(tile), np.zeros(len(nodes), np.int64)
+    for block in np.unique(blocks[is_probe]):
+        own = blocks == block
+        for probes, others in product(_in_parts(own & is_probe), _in_parts(~own | at_home)):
+            linked = units[probes] @ units[others].T >= threshold
+            links[probes] += (linked & (crowds[probes, None] != crowds[others])).sum(axis=1)
+    return pa.record_batch({"node": nodes, "links": links}).filter(links > 0)
+
+
+def _in_parts(chosen: np.ndarray) -> list[np.ndarray]:
+    """The numbers of the chosen rows, in parts that are small enough to compare at once."""
+    rows = np.flatnonzero(chosen)
+    return [rows[start : start + _AUDIT_ROWS_AT_ONCE] for start in range(0, len(rows), _AUDIT_ROWS_AT_ONCE)]

@@ -1,11 +1,13 @@
 """Near-duplicate embeddings by NN-descent: a neighbour's neighbour is likely to be a neighbour."""
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentlake.llm import binomial
 from rentlake.llm import neighbour_search as search
 from rentlake.llm.tiles import in_tiles
 from rentlake.operators.components import connected_components
@@ -15,6 +17,9 @@ _log = logging.getLogger(__name__)
 
 # Two trees cut a group of near copies in different places, so the leaves of one tie those of the other together.
 _CROWD_TREES = range(2)
+# The greatest chance that a sample of probes passes an attempt whose recall is too low.
+_AUDIT_ERROR = 0.05
+_LOTS = 1 << 32
 
 
 @dataclass(frozen=True)
@@ -22,9 +27,12 @@ class Descent:
     """How hard to search.
 
     Each point lists its nearest `neighbours`, at first those in its leaves of `trees` random projection
-    trees. Up to `max_steps` steps then improve the lists. The links of `probes` points are also counted by
-    brute force; while fewer than `min_recall` of them are found, the search goes on with twice as many new
-    trees, `max_attempts` times in all. No task compares more than about two blocks of `block_rows` at once,
+    trees. Up to `max_steps` steps then improve the lists. The links of a `probe_share` of the points, or of about
+    `probes` if that is more, are also counted by brute force, in blocks of `probe_block_rows`. The probes are doubled
+    while too few have links to judge by, up to all points. Until they show that `min_recall` of the links are found,
+    the search goes on with twice as many new trees, `max_attempts` times in all.
+
+    No task of the search compares more than about two blocks of `block_rows` at once,
     or of `crowd_block_rows` within a crowd. Near copies become a crowd where `crowd_rows` of them share a leaf.
     Crowds that touch are told apart one a pass; what is left after `crowd_passes` is searched like any point.
     """
@@ -39,6 +47,8 @@ class Descent:
     probes: int = 4000
     min_recall: float = 0.98
     max_attempts: int = 5
+    probe_share: float = 0.02
+    probe_block_rows: int = 65_536
 
 
 def near_duplicate_vectors(
@@ -53,7 +63,8 @@ def near_duplicate_vectors(
 
     Vectors link if their cosine in double precision reaches `threshold`, and their values of the column
     `within`, if one is named, are equal and not null. No link is false. The share of the true ones that
-    was found is measured against brute force, and a search that stays below `descent.min_recall` says so in the log.
+    was found is measured against brute force, and a search that isn't shown to reach `descent.min_recall` says so
+    in the log. The rarer links are, the more vectors that takes; with hardly any, all pairs are compared.
 
     Equal vectors are searched as one point. A large group of near copies becomes a crowd: the points within
     the linking angle of one centre. Those within half of it are its core and must all link; the others are
@@ -66,6 +77,8 @@ def near_duplicate_vectors(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
+    if not 0 < descent.probe_share <= 1:
+        raise ValueError("probe_share must be above 0 and at most 1")
     label = F.col(within) if within else F.lit(0)
     rows = embeddings.select(
         F.col(key).cast("bigint").alias("id"),
@@ -105,7 +118,7 @@ def near_duplicate_vectors(
 
 def find_links(points: DataFrame, threshold: float, descent: Descent = Descent()) -> tuple[DataFrame, float]:
     """The links (`node`, `other`) between points of different crowds, in both directions, and their audited recall."""
-    truth = materialize(search.true_link_counts(points, descent.probes, threshold))
+    audit = _Audit(points, threshold, descent)
     graph = _Graph(points, threshold, descent)
     trees = range(_CROWD_TREES.stop, _CROWD_TREES.stop + descent.trees)
     for _ in range(descent.max_attempts):
@@ -113,15 +126,52 @@ def find_links(points: DataFrame, threshold: float, descent: Descent = Descent()
         for step in range(descent.max_steps):
             if not graph.accept(graph.neighbours_of_neighbours(salt=f"{trees.start} {step}")):
                 break
-        recall = _recall(truth, graph.links)
-        if recall >= descent.min_recall:
+        recall = audit.recall(graph.links)
+        if audit.passes(recall):
             break
         trees = range(trees.stop, trees.stop + 2 * len(trees))
     else:
-        _log.warning("The search found only %.1f%% of the audited links", 100 * recall)
+        message = "The search found %.1f%% of the audited links, too few to show a recall of %.1f%%"
+        _log.warning(message, 100 * recall, 100 * descent.min_recall)
     return graph.links, recall
 
 
+class _Audit:
+    """The true link counts of probes, which are drawn by hash so that no pattern in the keys favours any.
+
+    Probes without links say nothing of recall. More are drawn until a search that missed nothing would pass.
+    """
+
+    def __init__(self, points: DataFrame, threshold: float, descent: Descent):
+        self._min_recall, self._share, self._linked_probes = descent.min_recall, 0.0, 0
+        self._truth = points.limit(0).selectExpr("node", "0L AS links")
+        first_share = max(descent.probe_share, descent.probes / max(points.count(), 1))
+        lot = F.pmod(F.xxhash64("node"), F.lit(_LOTS)) / _LOTS
+        while self._share < 1 and not self.passes(1.0):
+            drawn, self._share = self._share, min(max(first_share, 2 * self._share), 1.0)
+            is_new = (lot >= drawn) & (lot < self._share)
+            counts = materialize(search.true_link_counts(points, is_new, descent.probe_block_rows, threshold))
+            self._truth = self._truth.union(counts)
+            self._linked_probes += counts.count()
+
+    def recall(self, links: DataFrame) -> float:
+        """The lesser of the share of the probes' links that was found and the mean of each probe's share."""
+        if self._share == 1 and not self._linked_probes:
+            # All pairs were compared, so there is no link to miss.
+            return 1.0
+        found = links.join(self._truth, "node", "left_semi").groupBy("node").agg(F.count("*").alias("found"))
+        hits = F.least(F.coalesce("found", F.lit(0)), "links")
+        recall = F.least(F.sum(hits) / F.sum("links"), F.avg(hits / F.col("links")))
+        return self._truth.join(found, "node", "left").agg(recall).first()[0]
+
+    def passes(self, recall: float) -> bool:
+        """Whether the probes' recall shows that of all points to be enough; for a sample, by a binomial test."""
+        if self._share == 1:
+            return recall >= self._min_recall
+        missed = math.ceil(round((1 - recall) * self._linked_probes, 6))
+        return binomial.at_most(missed, self._linked_probes, 1 - self._min_recall) <= _AUDIT_ERROR
+
+
 class _Graph:
     """The neighbour lists: each node's `nearest` others by `rank`, and all `links` that were ever offered.
 
@@ -262,11 +312,3 @@ def _link_counts(points: DataFrame, links: DataFrame, fringe: DataFrame) -> Data
     at_home, abroad = points.join(cores, "core"), links.join(weights, "other")
     parts = at_home.select("node", "n_links").union(abroad.select("node", "weight")).union(fringe.drop("other"))
     return parts.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-
-
-def _recall(truth: DataFrame, links: DataFrame) -> float:
-    """The lesser of the share of the probes' links that was found and the mean of each probe's share."""
-    found = links.join(truth, "node", "left_semi").groupBy("node").agg(F.count("*").alias("found"))
-    hits = F.least(F.coalesce("found", F.lit(0)), "links")
-    recall = F.least(F.sum(hits) / F.sum("links"), F.avg(hits / F.col("links")), F.lit(1.0))
-    return truth.join(found, "node", "left").agg(recall).first()[0]

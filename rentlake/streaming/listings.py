@@ -3,8 +3,10 @@
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -29,14 +31,17 @@ BOROUGH_TOTALS = Table("state", "borough_totals")
 CURRENT_REVENUE = Table("gold", "current_property_revenue")
 LISTING_SCORES = Table("gold", "listing_update_scores")
 
-_AMOUNTS = ["borough_name", "listing_count", "price_total", "open_night_total"]
+_SUMS = ["listing_count", "price_total", "open_night_total"]
+_AMOUNTS = ["borough_name", *_SUMS]
 _AMOUNT_FIELDS = "borough_name string, listing_count bigint, price_total bigint, open_night_total bigint"
-_STATE = f"entries array<struct<id bigint, changed_at bigint, update_id bigint, {_AMOUNT_FIELDS}>>"
+_ENTRY = pa.schema((name, "string" if name == "borough_name" else "int64") for name in ("id", *VERSION, *_AMOUNTS))
+# A key's entries are one compressed Arrow table. Spark would convert an array of structs value by value.
+_STATE = "entries binary"
 
 # The time of a starting listing, which every update outranks.
 _BEFORE_ALL = -(2**63)
-# Listings share a state key, because Python is called once per key.
-_LISTINGS_PER_KEY, _FEWEST_KEYS = 64, 1024
+# Listings share a state key, because calling Python for a key costs more than merging some thousand entries.
+_LISTINGS_PER_KEY, _FEWEST_KEYS = 2048, 1024
 
 
 def borough_returns(
@@ -45,8 +50,8 @@ def borough_returns(
     """Republish each borough's revenue and return after every batch of updates.
 
     Spark's state store holds what each listing adds to its borough's totals. The first batch fills it with
-    the clean `listings`; after that, a batch looks up only its own ids and gives out the difference that it
-    makes. The `listings` and the `gold.borough_prices` are copied at the first start, so that a later
+    the clean `listings`; after that, a batch looks up only the keys of its own ids and gives out the difference
+    that it makes. The `listings` and the `gold.borough_prices` are copied at the first start, so that a later
     refresh of either doesn't unbalance the totals.
     """
     as_changes = {"is_live": F.lit(True), "changed_at": F.lit(_BEFORE_ALL), "update_id": F.lit(0).cast("bigint")}
@@ -56,10 +61,12 @@ def borough_returns(
 
     changes = _entries(listing_changes(updates).withColumn("changed_at", microseconds(F.col("changed_at"))))
     keys = max(starting.count() // _LISTINGS_PER_KEY, _FEWEST_KEYS)
+    # Listings without an id are kept apart: beside a null, pandas would round the other ids to floats.
+    key = F.when(F.isnull("id"), -1).otherwise(F.pmod(F.xxhash64("id"), F.lit(keys)))
     differences = (
         changes.mapInArrow(_newest_per_batch, changes.schema)
         .union(lake.spark.readStream.schema(starting.schema).parquet(starting_folder))
-        .withColumn("key", F.pmod(F.xxhash64("id"), F.lit(keys)))
+        .withColumn("key", key)
         .groupBy("key")
         .applyInPandasWithState(_replace_entries, _AMOUNT_FIELDS, _STATE, "append", GroupStateTimeout.NoTimeout)
     )
@@ -109,23 +116,35 @@ def _newest_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _replace_entries(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    held: dict[int, list[tuple]] = {}
-    for entry in state.get[0] if state.exists else ():
-        held.setdefault(entry[0], []).append(tuple(entry))
-    differences = []
+    """Merge the arrivals into a key's entries, and give out by how much that changes each borough's totals."""
+    before = held = pa.ipc.open_stream(state.get[0]).read_all() if state.exists else _ENTRY.empty_table()
     for arrived in arrivals:
-        for entry in zip(*(arrived[name].tolist() for name in ("id", *VERSION, *_AMOUNTS))):
-            current, version = held.setdefault(entry[0], []), entry[1:3]
-            if current and version > current[0][1:3]:
-                differences += [(old[3], *(-amount for amount in old[4:])) for old in current]
-                current.clear()
-            # Only starting listings may share their id.
-            if not current or current[0][1] == _BEFORE_ALL:
-                current.append(entry)
-                differences.append(entry[3:])
-    state.update(([entry for entries in held.values() for entry in entries],))
-    if differences:
-        yield pd.DataFrame(differences, columns=_AMOUNTS)
+        entries = pa.table([arrived[name] for name in _ENTRY.names], schema=_ENTRY)
+        held = _still_counting(pa.concat_tables([held, entries]))
+    state.update((_packed(held),))
+    taken_back = pa.table([before["borough_name"], *(pc.negate(before[name]) for name in _SUMS)], _AMOUNTS)
+    yield _summed(pa.concat_tables([held.select(_AMOUNTS), taken_back]), "borough_name").to_pandas(use_threads=False)
+
+
+def _still_counting(entries: pa.Table) -> pa.Table:
+    """Each id's newest update or, if it has none, its starting listings as one entry per borough."""
+    ordered = entries.sort_by([(name, "descending") for name in ("id", *VERSION)])
+    ids = ordered["id"].to_numpy()
+    is_newest = np.append(True, ids[1:] != ids[:-1])
+    last_changed = ordered["changed_at"].to_numpy()[is_newest][np.cumsum(is_newest) - 1]
+    return _summed(ordered.filter(is_newest | (last_changed == _BEFORE_ALL)), "id", *VERSION, "borough_name")
+
+
+def _summed(entries: pa.Table, *keys: str) -> pa.Table:
+    sums = entries.group_by(list(keys), use_threads=False).aggregate([(name, "sum") for name in _SUMS])
+    return sums.rename_columns([name.removesuffix("_sum") for name in sums.column_names])
+
+
+def _packed(entries: pa.Table) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, entries.schema, options=options) as writer:
+        writer.write_table(entries)
+    return sink.getvalue().to_pybytes()
 
 
 def _revenue(totals: DataFrame, borough_prices: DataFrame) -> DataFrame:

@@ -251,6 +251,48 @@ def test_a_burst_reaches_one_key_of_the_revenue_state_and_rereads_no_listings(sp
     assert_rows(lake.read(listings.BOROUGH_TOTALS), [("Manhattan", 300, 299 * 100 + 400, 300 * 200)])
 
 
+def revenue_feed(lake, ids):
+    """The revenue stream, starting from a Manhattan listing at 100 a night on 200 nights for each row of `ids`."""
+    starting = ids.crossJoin(clean_listings(lake.spark, listing()).drop("id"))
+    prices = gold.borough_prices(clean_sales(lake.spark, sale()))
+    return Feed(lake, "listing_updates", partial(listings.borough_returns, listings=starting, borough_prices=prices))
+
+
+def test_many_listings_take_few_calls_of_python_and_little_revenue_state(spark, lake):
+    feed = revenue_feed(lake, spark.range(200_000).select(F.greatest("id", F.lit(29_999)).alias("id")))
+    feed.deliver(update(1, 1, id=50_000, price="300"))
+    state = feed.query.lastProgress.stateOperators[0]
+    assert_rows(lake.read(listings.BOROUGH_TOTALS), [("Manhattan", 200_000, 200_000 * 100 + 200, 200_000 * 200)])
+    assert state.customMetrics["stateOnCurrentVersionSizeBytes"] < 200_000 * 20
+    assert state.numRowsUpdated < 1500
+
+    feed.deliver(update(2, 2, id=29_999))
+    assert_rows(lake.read(listings.BOROUGH_TOTALS), [("Manhattan", 170_001, 170_001 * 100 + 200, 170_001 * 200)])
+
+
+@pytest.mark.parametrize("store", ["HDFSBacked", "RocksDB"])
+def test_borough_totals_follow_the_newest_updates_among_repeated_huge_and_missing_ids(spark, lake, configure, store):
+    provider = f"org.apache.spark.sql.execution.streaming.state.{store}StateStoreProvider"
+    configure({"spark.sql.streaming.stateStore.providerClass": provider})
+    chance, ids = random.Random(7), range(2**62, 2**62 + 5000)
+    starting, updates = [None, None, *chance.choices(ids, k=6000)], []
+    for n in range(9000):
+        row = {"id": chance.choice(ids), "neighbourhood_group": chance.choice(["Manhattan", "Bronx", ""])}
+        kind, price = chance.choice(["upsert", "upsert", "delete"]), chance.choice(["5", "50", "400"])
+        updates.append(update(n, chance.randrange(3), change_type=kind, price=price, **row))
+    feed = revenue_feed(lake, spark.createDataFrame([(n,) for n in starting], "id bigint"))
+    feed.deliver(*updates[::2])
+    feed.deliver(*updates[1::2], *updates[:1000])
+
+    newest = {row["id"]: row for row in sorted(updates, key=lambda row: (row["changed_at"], row["update_id"]))}
+    prices = {"Manhattan": [100 for n in starting if n not in newest], "Bronx": [], "": []}
+    for row in newest.values():
+        if row["change_type"] == "upsert" and row["price"] != "5":
+            prices[row["neighbourhood_group"]].append(int(row["price"]))
+    expected = [(borough, len(nightly), sum(nightly), len(nightly) * 200) for borough, nightly in prices.items()]
+    assert_rows(lake.read(listings.BOROUGH_TOTALS), expected)
+
+
 def test_without_broadcasts_a_hot_area_is_spread_over_the_tasks_of_a_streams_joins(spark, lake, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     supply = materialize(gold.neighborhood_stats(clean_listings(spark, listing())))

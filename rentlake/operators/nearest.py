Stop repeating finished work in nearest_listing_prices

Symptom: nearest_listing_prices read 15.98 million rows for 1.2 million listings, in 49 scans and 68 stages.
Evidence: Every widening step placed, thinned and shuffled all candidates again, even for three seekers, and all 724,185 points were joined and rewritten although only 5% look beyond their own tile.
Fix: Store the cell counts and candidates once, set aside the points whose reach stays inside their tile, and widen the search for the rest only; later steps get just the candidates of the tiles they visit.
Effect: at 1 GB of input CPU 1084 -> 882 s, shuffle 3.81 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 2.03 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4582 -> 3358 s, shuffle 24.30 -> 13.14 GB, spill 0.00 -> 0.00 GB, read 19.98 -> 11.66 GB, longest task 23 -> 29 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 971 -> 872 s, shuffle 3.82 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.04 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -2,8 +2,9 @@
 
 The plane is cut into cells, and only the crowded ones are cut finer. Cells that follow each other on a
 Z-order curve are packed into tiles of about equal load. Every point first searches its own tile. That
-bounds how far its true neighbours can be, and it then visits only the other tiles that have a cell within
-this distance. A point with too few neighbours near home widens its search step by step.
+bounds how far its true neighbours can be, which settles all points but those near the tile's border. These
+visit only the other tiles that have a cell within this distance. A point with too few neighbours near home
+widens its search step by step.
 """
 
 import math
@@ -28,7 +29,9 @@ _FIRST_RADIUS_METRES, _WIDENING = 1024.0, 16
 _CELL = ["kind", "level", "cell_x", "cell_y"]
 # Points that agree in these have the same neighbours.
 _SEEKER = ["kind", "x", "y", "owner"]
-_SEARCH_GROUP = ["kind", "tile", "slice"]
+_POINT = [*_SEEKER, "value"]
+_TILE = ["kind", "tile"]
+_SEARCH_GROUP = [*_TILE, "slice"]
 _NEIGHBOR_FIELDS = ["millimetres", "owner", "value", "metres"]
 _NEIGHBORS = "array<struct<millimetres bigint, owner bigint, value bigint, metres double>>"
 # Covers the points that rounding to millimetres can bring into a tie.
@@ -47,26 +50,42 @@ def nearest_neighbors(points: DataFrame, k: int, extent_metres: float, points_pe
     numbers = (F.col(name).cast("bigint") for name in ("owner", "value"))
     points = materialize(points.select("kind", "x", "y", *numbers, F.monotonically_increasing_id().alias("salt")))
     in_wide_cells = _in_cells(points.where(F.col("kind").isNotNull()), F.lit(_WIDE_LEVEL))
-    crowded = materialize(_crowded_cells(in_wide_cells, points_per_tile))
+    wide_cells = materialize(in_wide_cells.groupBy(*_CELL).count())
+    crowded = materialize(_crowded_cells(wide_cells, points_per_tile))
     in_cells = _in_cells(in_wide_cells.join(crowded, _CELL, "left"), F.coalesce("finer_level", "level"))
-    cells = materialize(_tiled_cells(in_cells, points_per_tile))
+    finer_cells = in_cells.where(F.col("finer_level").isNotNull()).groupBy(*_CELL).count()
+    occupied = wide_cells.where(F.col("count") <= points_per_tile).union(finer_cells)
+    cells = materialize(_tiled_cells(occupied, points_per_tile))
     placed = in_cells.join(cells, _CELL)
-    candidates = _without_hidden_points(placed, k)
+    candidates = materialize(_without_hidden_points(placed, k).select(*_POINT, "tile", "slices"))
 
-    pending = materialize(_search_tiles(placed.select(*points.columns, "tile", "slices"), candidates, k))
-    finished = [points.where(F.col("kind").isNull()).withColumn("neighbors", F.array().cast(_NEIGHBORS))]
-    pending, radius = pending.withColumn("best", F.col("neighbors")), _FIRST_RADIUS_METRES
     # With fewer than k neighbours so far the first term is null, which `least` skips.
     reach = F.least(F.get("best", k - 1)["metres"] + _SLACK_METRES, F.lit(extent_metres))
+    at_home = materialize(
+        _search_tiles(placed.select(*points.columns, "tile", "tile_end", "slices"), candidates, k)
+        .withColumnRenamed("neighbors", "best")
+        .select(*_POINT, "tile", "best", _stays_in_tile(reach).alias("settled"))
+    )
+    finished = [
+        points.where(F.col("kind").isNull()).select(*_POINT, F.array().cast(_NEIGHBORS).alias("neighbors")),
+        at_home.where("settled").select(*_POINT, "best"),
+    ]
+    pending = materialize(at_home.where(~F.col("settled")).drop("settled"))
+    pending, radius = pending.withColumn("neighbors", F.col("best")), _FIRST_RADIUS_METRES
     merged = F.coalesce(F.slice(F.sort_array(F.concat("neighbors", "further")), 1, k), "neighbors")
     while not pending.isEmpty():
         visits = _visits(pending.withColumn("reach", F.least(reach, F.lit(radius))), cells, crowded, radius)
-        abroad = _search_tiles(visits, candidates, k).groupBy(*_SEEKER)
+        offered = candidates
+        if radius > _FIRST_RADIUS_METRES:
+            # The first step crosses the borders of all tiles. The lone points left after it visit only a few.
+            visits = materialize(visits)
+            offered = candidates.join(materialize(visits.select(*_TILE).distinct()), _TILE, "left_semi")
+        abroad = _search_tiles(visits, offered, k).groupBy(*_SEEKER)
         further = abroad.agg(F.flatten(F.collect_list("neighbors")).alias("further"))
         searched = materialize(pending.join(further, _SEEKER, "left").withColumn("best", merged).drop("further"))
-        finished.append(searched.where(reach <= radius).select(*points.columns, "best"))
+        finished.append(searched.where(reach <= radius).select(*_POINT, "best"))
         pending, radius = searched.where(reach > radius), radius * _WIDENING
-    return reduce(DataFrame.union, finished).drop("salt")
+    return reduce(DataFrame.union, finished)
 
 
 def _cell_of(position: Column) -> Column:
@@ -77,35 +96,63 @@ def _in_cells(points: DataFrame, level: Column) -> DataFrame:
     return points.withColumn("level", level).withColumns({f"cell_{axis}": _cell_of(F.col(axis)) for axis in "xy"})
 
 
-def _crowded_cells(in_wide_cells: DataFrame, points_per_tile: int) -> DataFrame:
+def _on_curve(cell_x: Column, cell_y: Column) -> Column:
+    """The place of one of the narrowest cells on the Z-order curve."""
+    # Reading binary digits in base four spaces them out, so that those of the other axis fit in between.
+    spaced_x, spaced_y = (F.conv(F.bin(cell.cast("bigint")), 4, 10).cast("bigint") for cell in (cell_x, cell_y))
+    return 2 * spaced_y + spaced_x
+
+
+def _crowded_cells(wide_cells: DataFrame, points_per_tile: int) -> DataFrame:
     """The cells with more than a tile's load, and the `finer_level` at which they fall into parts of about that."""
     load = F.col("count") / points_per_tile
     finer_level = F.greatest(F.col("level") - F.ceil(F.log(4.0, load)), F.lit(0)).cast("int")
-    return in_wide_cells.groupBy(*_CELL).count().where(load > 1).select(*_CELL, finer_level.alias("finer_level"))
+    return wide_cells.where(load > 1).select(*_CELL, finer_level.alias("finer_level"))
 
 
-def _tiled_cells(points: DataFrame, points_per_tile: int) -> DataFrame:
-    """Occupied cells with their `tile`, and the number of `slices` that the tile's seekers are dealt into."""
-    # Reading binary digits in base four spaces them out, so that those of the other axis fit in between.
-    corner = ((F.col(f"cell_{axis}") * F.pow(2, "level")).cast("bigint") for axis in "xy")
-    spaced_x, spaced_y = (F.conv(F.bin(position), 4, 10).cast("bigint") for position in corner)
+def _tiled_cells(occupied: DataFrame, points_per_tile: int) -> DataFrame:
+    """Occupied cells with their `tile`, and the number of `slices` that the tile's seekers are dealt into.
+
+    No other tile of the kind has a cell on the curve from the place `tile` to just before `tile_end`.
+    """
+    corner = (F.col(f"cell_{axis}") * F.pow(2, "level") for axis in "xy")
     along_curve = Window.partitionBy("kind", "block").orderBy("z")
     tile = Window.partitionBy("kind", "block", "stretch")
+    block_start, block_end = (F.shiftleft(F.col("block") + step, _BLOCK_BITS) for step in (0, 1))
+    cell_end = F.col("z") + F.pow(4, "level").cast("bigint")
     return (
-        points.groupBy(*_CELL)
-        .count()
-        .withColumn("z", 2 * spaced_y + spaced_x)
+        occupied.withColumn("z", _on_curve(*corner))
         .withColumn("block", F.shiftright("z", _BLOCK_BITS))
-        .withColumn("stretch", F.floor((F.sum("count").over(along_curve) - F.col("count")) / points_per_tile))
+        .withColumns(
+            {
+                "stretch": F.floor((F.sum("count").over(along_curve) - F.col("count")) / points_per_tile),
+                "previous_end": F.coalesce(F.lag(cell_end).over(along_curve), block_start),
+                "next_start": F.coalesce(F.lead("z").over(along_curve), block_end),
+            }
+        )
         .select(
             *_CELL,
             "count",
-            F.min("z").over(tile).alias("tile"),
+            F.min("previous_end").over(tile).alias("tile"),
+            F.max("next_start").over(tile).alias("tile_end"),
             F.ceil(F.sum("count").over(tile) / (2 * points_per_tile)).alias("slices"),
         )
     )
 
 
+def _stays_in_tile(reach: Column) -> Column:
+    """Whether everything within `reach` of a point lies on its own tile's part of the curve.
+
+    Places on the curve grow with either coordinate, so a square lies between its lowest and its highest corner.
+    """
+
+    def corner(sign: int) -> Column:
+        positions = (F.greatest(F.col(axis) + sign * reach, F.lit(0.0)) for axis in "xy")
+        return _on_curve(*(F.floor(position / _NARROWEST_CELL_METRES) for position in positions))
+
+    return (corner(-1) >= F.col("tile")) & (corner(1) < F.col("tile_end"))
+
+
 def _without_hidden_points(placed: DataFrame, k: int) -> DataFrame:
     """The points that can be someone's neighbour.
 
@@ -170,18 +217,15 @@ def _visits(pending: DataFrame, cells: DataFrame, crowded: DataFrame, radius: fl
 
 def _search_tiles(seekers: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """The seekers with their `neighbors` among the candidates of the tile that each one names."""
-    kept = seekers.drop("slices")
+    kept = seekers.drop("salt", "slices")
     columns, schema = kept.columns, kept.withColumn("neighbors", F.lit(None).cast(_NEIGHBORS)).schema
 
     def search(seeking: pa.Table, offered: pa.Table) -> pa.Table:
         return seeking.select(columns).append_column("neighbors", _neighbors(seeking, offered, k))
 
-    dealt = seekers.withColumn("slice", F.pmod(F.xxhash64("salt"), F.col("slices")))
+    dealt = seekers.select(*columns, F.pmod(F.xxhash64("salt"), F.col("slices")).alias("slice"))
     every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
-    # Fresh aliases keep the two sides of the cogroup apart although they share their source.
-    copied = candidates.select(
-        *(F.col(name).alias(name) for name in ("kind", "tile", "x", "y", "owner", "value")), every_slice
-    )
+    copied = candidates.select(*_POINT, "tile", every_slice)
     return dealt.groupBy(*_SEARCH_GROUP).cogroup(copied.groupBy(*_SEARCH_GROUP)).applyInArrow(search, schema)
 
 

@@ -189,3 +189,49 @@ def test_a_crowded_spot_leaves_other_cells_wide_and_a_lone_point_visits_only_nea
     lone = nearest_neighbors(frame, 2, 200_000, points_per_tile=10).where("x = 30000")
     assert lone.select("neighbors.owner").first()[0] == [27_900, 32_100]
     assert levels == {(True, 4), (False, 6)} and len(visited) < len(tiles) / 2
+
+
+def test_only_border_points_search_on_and_candidates_are_thinned_once(spark, monkeypatch):
+    def storing(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return store(rows)
+
+    def visiting(pending, *others):
+        searching_on.append(pending.count())
+        return plan_visits(pending, *others)
+
+    def searching(seekers, candidates, k):
+        offered.append(candidates.count())
+        return search(seekers, candidates, k)
+
+    store, plan_visits, search = nearest.materialize, nearest._visits, nearest._search_tiles
+    plans, searching_on, offered = [], [], []
+    for name, recording in {"materialize": storing, "_visits": visiting, "_search_tiles": searching}.items():
+        monkeypatch.setattr(nearest, name, recording)
+    city = [("a", 32.0 * (n % 64) + 16, 32.0 * (n // 64) + 16, n, 0) for n in range(64 * 64)]
+    road = [("b", float(x), 0.0, x if abs(x - 3000) > 2000 else 0, 0) for x in range(0, 6000, 4)]
+    frame = spark.createDataFrame(city + road, "kind string, x double, y double, owner bigint, value int")
+    assert nearest_neighbors(frame, 2, 10_000, points_per_tile=512).count() == len(city) + len(road)
+    assert sum("row_number()" in plan for plan in plans) == 1
+    assert searching_on[0] < len(road) + len(city) / 4
+    assert offered == [len(city) + len(road)] * 2 + [len(road)]
+
+
+@pytest.mark.parametrize("points_per_tile", [3, 10_000])
+def test_nearest_neighbors_of_repeated_and_kindless_points_on_every_border(spark, points_per_tile):
+    # The edges of the plane, and both sides of where a cell ends and of where a block of cells ends.
+    places = [0.0, 255.9, 256.0, 524_287.9, 524_288.0, 600_000.0]
+    grid = [("a", x, y, n % 17, n % 3) for n, (x, y) in enumerate(itertools.product(places, places))]
+    points = [*grid, *grid[::5], *[(None, 0.0, 0.0, 1, 1), (None, 1.0, 0.0, 2, 1), ("", 0.0, 0.0, 1, 1)] * 2]
+
+    def neighbors(kind, x, y, owner, _):
+        rivals = [other for other in points if kind is not None and other[0] == kind and other[3] != owner]
+        return sorted((round(math.dist((x, y), other[1:3]) * 1000), *other[3:]) for other in rivals)[:2]
+
+    frame = spark.createDataFrame(points, "kind string, x double, y double, owner bigint, value int")
+    found = nearest_neighbors(frame, 2, 600_000, points_per_tile).collect()
+    assert_rows(
+        [(*row[:5], [neighbor[:3] for neighbor in row.neighbors]) for row in found],
+        [(*point, neighbors(*point)) for point in points],
+    )
+    assert nearest_neighbors(frame.limit(0), 2, 600_000, points_per_tile).isEmpty()

@@ -1,6 +1,9 @@
 """What a sold property should have cost, and which prices are too odd to trust."""
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlake.functions.metrics import percent_above
@@ -9,25 +12,39 @@ from rentlake.operators.clipping import sigma_clipped
 from rentlake.operators.quantiles import values_at
 from rentlake.storage.scratch import materialize
 
+_MARKET = [*AREA, "building_class_category"]
 _ROUNDING_NOISE = 1e-9
 
 
-def from_comparables(sales: DataFrame, days_back: int = 365) -> DataFrame:
-    """Every sale valued at the price per square foot of earlier sales of its area and building class.
+def from_comparables(sales: DataFrame, days_back: int = 365, sales_per_window: int = 20_000) -> DataFrame:
+    """Every sale valued at the price per square foot of earlier sales of its market: its area and building class.
 
-    The window slides over daily totals, so its size follows the calendar and not the number of sales.
+    In most markets the window slides over the sales themselves, which takes one shuffle. In a busy one, with more
+    than `sales_per_window` sales, it slides over daily totals, so its size follows the calendar and not the sales.
     """
-    sales = with_sale_area(sales)
-    market = [*AREA, "building_class_category"]
-    earlier = Window.partitionBy(*market).orderBy(F.unix_date("sale_date")).rangeBetween(-days_back, -1)
+    sales = with_sale_area(sales).select(*_MARKET, "address", "sale_date", "sale_price", "gross_square_feet")
+    # Structs match on null fields too, so many sales without a neighbourhood or class are a busy market as well.
+    market, day = F.struct(*_MARKET), [*_MARKET, "sale_date"]
+    sizes = sales.groupBy(*_MARKET).count()
+    busy_markets = materialize(sizes.where(F.col("count") > sales_per_window).select(market.alias("market")))
+    quiet = sales.join(busy_markets, market == F.col("market"), "left_anti")
+    busy = materialize(sales.join(busy_markets, market == F.col("market"), "left_semi"))
+
+    amounts = {"count": F.lit(1), "paid": F.col("sale_price"), "feet": F.col("gross_square_feet")}
+    is_comparable = reduce(and_, map(F.isnotnull, day))
+    quiet = quiet.withColumns(
+        {name: F.when(is_comparable, _earlier_total(amount, days_back)) for name, amount in amounts.items()}
+    )
     comparables = (
-        sales.groupBy(*market, "sale_date")
-        .agg(F.count("*").alias("count"), F.sum("sale_price").alias("paid"), F.sum("gross_square_feet").alias("feet"))
-        .select(*market, "sale_date", *(F.sum(name).over(earlier).alias(name) for name in ("count", "paid", "feet")))
+        busy.groupBy(*day)
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .withColumns({name: _earlier_total(F.col(name), days_back) for name in amounts})
     )
+    compared = quiet.unionByName(busy.join(comparables, day, "left"))
+
     estimate = F.col("gross_square_feet") * F.col("paid").cast("double") / F.col("feet")
     difference = percent_above(F.col("sale_price"), estimate)
-    return sales.join(comparables, [*market, "sale_date"], "left").select(
+    return compared.select(
         "borough_name",
         "address",
         "sale_date",
@@ -62,3 +79,15 @@ def clipped_prices(sales: DataFrame, deviations: int = 3) -> DataFrame:
     return sigma_clipped(named, AREA, "sale_price", deviations).withColumnsRenamed(
         {"row_count": "sales_count", "kept_mean": "clipped_avg_price", "passes": "rounds"}
     )
+
+
+def _earlier_total(amount: Column, days_back: int) -> Column:
+    """The sum of a whole number over the market's rows dated 1 to `days_back` days earlier; null if there are none.
+
+    It is the difference of two running totals, because Spark adds up a sliding frame anew each time that it moves.
+    Rows without a date are in both totals and cancel out.
+    """
+    by_day = Window.partitionBy(*_MARKET).orderBy(F.unix_date("sale_date"))
+    earlier, too_old = (by_day.rangeBetween(Window.unboundedPreceding, -days) for days in (1, days_back + 1))
+    total, count = F.sum(amount), F.count(amount)
+    return F.when(count.over(earlier) > count.over(too_old), total.over(earlier) - F.zeroifnull(total.over(too_old)))

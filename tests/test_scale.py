@@ -107,3 +107,15 @@ def test_without_broadcasts_every_join_of_sales_splits_a_hot_key(hot_sales, stor
     plan = executed_plan(job(hot_sales, stored_opportunities))
     assert "Broadcast" not in plan
     assert plan.count("SortMergeJoin(skew=true)") == plan.count("SortMergeJoin") > 0
+
+
+def test_the_sales_of_quiet_markets_are_valued_in_one_shuffle(stored_sales):
+    assert executed_plan(valuation.from_comparables(stored_sales)).count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("neighborhood", ["HARLEM", None])
+def test_no_window_holds_the_sales_of_a_busy_market(stored_sales, neighborhood):
+    market = {"borough_name": "Manhattan", "neighborhood": neighborhood, "building_class_category": "07 RENTALS"}
+    sales = materialize(stored_sales.withColumns({name: F.lit(text).cast("string") for name, text in market.items()}))
+    plan = executed_plan(valuation.from_comparables(sales, sales_per_window=100))
+    assert not re.search(r"Window .*sum\(sale_price", plan)

Shuffle narrower rows in layer_reconciliation

Symptom: layer_reconciliation wrote and read 250 MB of shuffle for 58 MB of input.
Evidence: 247 MB of it was the count of copies, where every short text field carried 8 bytes and padding of its own although only the area and date columns are needed afterwards.
Fix: Apply the cleaning rules before that shuffle and send the text that no key needs as one escaped line. Copies are still judged exactly on every column, with no hash and no broadcast.
Effect: at 1 GB of input CPU 349 -> 357 s, shuffle 2.51 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 1193 -> 1162 s, shuffle 15.04 -> 10.23 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 3.50 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 872 -> 671 MB; with hot keys, at 1 GB of input CPU 347 -> 367 s, shuffle 2.51 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlake.functions.conversions import has_fraction, whole_number
+from rentlake.functions.names import quoted
 from rentlake.functions.places import AREA, borough_name, place_name
 from rentlake.operators.copies import with_copy_counts
 from rentlake.plans import rules
@@ -41,11 +42,12 @@ def reconciliation(listings: DataFrame, sales: DataFrame, weather: DataFrame) ->
     listing_rules, sale_rules, weather_rules = rules.listing_rules(), rules.sale_rules(), rules.weather_rules()
     listing_area = _key("listings", place_name("neighbourhood"), F.col("neighbourhood_group"))
     sale_area = _key("property_sales", place_name("neighborhood"), borough_name(sale_rules.typed["borough"]))
+    sale_day = _key("sale_dates", date=sale_rules.typed["sale_date"])
     tallies = _union(
         [
-            _tally(listings, listing_rules, listing_area),
-            _tally(sales, sale_rules, sale_area, _key("sale_dates", date=sale_rules.typed["sale_date"])),
-            _tally(weather, weather_rules, _key("weather_sheet", date=weather_rules.typed["location"])),
+            _tally(listings, listing_rules, ["neighbourhood", "neighbourhood_group"], listing_area),
+            _tally(sales, sale_rules, ["neighborhood", "borough", "sale_date"], sale_area, sale_day),
+            _tally(weather, weather_rules, ["location"], _key("weather_sheet", date=weather_rules.typed["location"])),
         ]
     )
     has_key = F.col("neighborhood").isNotNull() | F.col("date").isNotNull()
@@ -86,11 +88,29 @@ def _key(tally: str, name: Column | None = None, borough: Column | None = None,
     return F.struct(*map(F.lit, (tally, name, borough, date))).cast(f"struct<{fields}>")
 
 
-def _tally(raw: DataFrame, table_rules: rules.Rules, *keys: Column) -> DataFrame:
+def _tally(raw: DataFrame, table_rules: rules.Rules, key_columns: list[str], *keys: Column) -> DataFrame:
+    """Raw and distinct rows per verdict of the rules and per key. The keys may read only `key_columns`.
+
+    Rows are tested before copies are counted, so their other text serves only to tell them apart. It is shuffled
+    as one line, because Spark adds 8 bytes and padding to each field, which is more than most of the fields hold.
+    """
+    joined = [name for name, data_type in raw.dtypes if data_type == "string" and name not in key_columns]
+    apart = [quoted(name) for name in raw.columns if name not in joined]
+    tested = raw.select(*apart, _as_line(joined).alias("other_text"), (~table_rules.rejects()).alias("clean"))
     return (
-        with_copy_counts(raw)
-        .withColumn("clean", ~table_rules.rejects())
+        with_copy_counts(tested)
         .select("clean", "copies", F.inline_outer(F.array(*keys)))
         .groupBy("tally", "clean", *AREA, "date")
         .agg(F.sum("copies").alias("raw_rows"), F.count("*").alias("distinct_rows"))
     )
+
+
+def _as_line(columns: list[str]) -> Column:
+    """Text columns joined by `|`, with `~` as escape and `~N` for null, so that only equal rows give equal lines."""
+
+    def field(name: str) -> Column:
+        # Searching is cheaper than replacing, and few texts hold either sign.
+        has_sign = f"contains({name}, '|') OR contains({name}, '~')"
+        return F.expr(f"if({has_sign}, replace(replace({name}, '~', '~~'), '|', '~|'), coalesce({name}, '~N'))")
+
+    return F.concat_ws("|", *(field(quoted(name)) for name in columns))
